@@ -1,0 +1,4 @@
+-- uses: export_objects
+SELECT line_no, (doc ->> '/_id/$oid') AS brand_id, (doc ->> '/cpg/$id/$oid') AS cpg_id
+FROM export_objects
+WHERE source = 'brands'

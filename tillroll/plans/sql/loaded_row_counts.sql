@@ -1,0 +1,2 @@
+-- uses: full_refresh_load
+SELECT table_name, loaded_rows AS appended_rows FROM full_refresh_load
