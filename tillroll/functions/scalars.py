@@ -40,6 +40,11 @@ def cents(dollars: Column) -> Column:
     return F.round(dollars * 100)
 
 
+def signed_log(value: Column | str) -> Column:
+    """A logarithmic scale that keeps the order of all numbers, zero and negative ones included."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def money_text(dollars: Column) -> Column:
     """An amount as in ``$1234.50``; null stays null."""
     return F.when(dollars.isNotNull(), F.format_string("$%.2f", dollars))

@@ -110,7 +110,7 @@ def lines_with_bad_items(lines: DataFrame) -> DataFrame:
     listed = F.col("listed_items")
     return (
         receipt_lines.select("line_no", "receipt_id", "listed_items")
-        .withColumn("kept_items", evaluate_once(normalize.items_before_first_bad(listed)))
+        .withColumn("kept_items", evaluate_once(F.size(normalize.kept_items(listed))))
         .where(F.col("kept_items") < F.size(listed))
     )
 

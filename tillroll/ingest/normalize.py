@@ -157,7 +157,7 @@ def receipt_items(
         raise ValueError(f"on_bad_item must be 'truncate' or 'skip', not {on_bad_item!r}")
     listed = F.col("listed_items")
     if on_bad_item == "truncate":
-        listed = F.slice(listed, 1, items_before_first_bad(listed))
+        listed = kept_items(listed)
     return (
         receipt_lines.select("*", F.posexplode(listed).alias("pos", "item"))
         .where(F.col("item").isNotNull())
@@ -166,9 +166,11 @@ def receipt_items(
     )
 
 
-def items_before_first_bad(listed_items: Column) -> Column:
+def kept_items(listed_items: Column) -> Column:
+    """The items before the first bad one."""
     is_bad = F.transform(listed_items, lambda item: item.isNull())
-    return (F.array_position(F.array_append(is_bad, True), True) - 1).cast("int")
+    first_bad = F.array_position(F.array_append(is_bad, True), True)
+    return F.slice(listed_items, 1, (first_bad - 1).cast("int"))
 
 
 def build_rows(

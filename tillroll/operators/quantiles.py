@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.scalars import signed_log
+
 # The values in one band differ by at most 0.1%, or by 0.001 near zero.
 BANDS_PER_LOG_UNIT = 1000
 
@@ -29,8 +31,7 @@ def banded_running_counts(histogram: DataFrame, keys: Sequence[str], value: str)
     The count runs within narrow bands of values, each in a task of its own, and is then shifted
     by the rows in all lower bands. Keys and values must not be null.
     """
-    band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-    banded = histogram.withColumn("_band", band)
+    banded = histogram.withColumn("_band", F.floor(signed_log(value) * BANDS_PER_LOG_UNIT))
     band_keys = [*keys, "_band"]
     band_counts = banded.groupBy(band_keys).agg(F.sum("count").alias("count"))
     shifts = running_counts(band_counts, keys, "_band").select(

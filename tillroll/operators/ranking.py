@@ -1,23 +1,23 @@
 """Picking the first, the top and the best-ranked rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+def keep_first(rows: DataFrame, key: str | Sequence[str], order: Column | str) -> DataFrame:
     """For each key, null included, the whole row that is lowest in ``order``.
 
     An aggregate rather than a window: every task reduces its own copies of a key before the
     shuffle, so a key that is repeated a billion times costs no more than any other.
     """
-    return _keep_one(rows, key, F.min_by(_other_columns(rows, key), order))
+    return _keep_one(rows, key, F.min_by, order)
 
 
-def keep_last(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+def keep_last(rows: DataFrame, key: str | Sequence[str], order: Column | str) -> DataFrame:
     """For each key, null included, the whole row that is highest in ``order``."""
-    return _keep_one(rows, key, F.max_by(_other_columns(rows, key), order))
+    return _keep_one(rows, key, F.max_by, order)
 
 
 def top_k(rows: DataFrame, k: int, measure: Column | str, tie_break: str) -> DataFrame:
@@ -30,10 +30,10 @@ def rank_within(groups: Sequence[str], measure: str) -> Column:
     return F.rank().over(Window.partitionBy(*groups).orderBy(F.desc(measure)))
 
 
-def _other_columns(rows: DataFrame, key: str) -> Column:
-    return F.struct(*(column for column in rows.columns if column != key))
-
-
-def _keep_one(rows: DataFrame, key: str, choice: Column) -> DataFrame:
-    chosen = rows.groupBy(key).agg(choice.alias("_row"))
-    return chosen.select(key, "_row.*").select(*rows.columns)
+def _keep_one(
+    rows: DataFrame, key: str | Sequence[str], choose: Callable, order: Column | str
+) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = F.struct(*(column for column in rows.columns if column not in keys))
+    chosen = rows.groupBy(keys).agg(choose(rest, order).alias("_rest"))
+    return chosen.select(*keys, "_rest.*").select(rows.columns)

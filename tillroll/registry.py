@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import queries as analytics_queries
 from tillroll.ingest import queries as ingest_queries
 from tillroll.ingest import traces
+from tillroll.models import queries as model_queries
 from tillroll.plans import queries as job_queries
 from tillroll.quality import queries as quality_queries
 from tillroll.reports import drilldowns
 from tillroll.reports import queries as report_queries
+from tillroll.streaming import queries as streaming_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +25,8 @@ QUERY_MODULES = (
     drilldowns,
     quality_queries,
     analytics_queries,
+    streaming_queries,
+    model_queries,
 )
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import cents, line_amount, month_label, month_number, sum_or_zero
 from tillroll.operators.ranking import rank_within, top_k
-from tillroll.reports.purchases import brand_purchases, of_known_users, reporting_day, with_users
+from tillroll.reports.purchases import (
+    brand_purchases,
+    months_since_scan,
+    of_known_users,
+    reporting_day,
+    with_users,
+)
 from tillroll.sources.tables import Tables
 
 TOP_BRANDS = 5
@@ -81,7 +87,7 @@ def top_brand_by_transactions(tables: Tables) -> DataFrame:
 def top_brands_current_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
-    receipts = tables.receipts.where(_months_since_scan(tables, as_of) == 0)
+    receipts = tables.receipts.where(months_since_scan(tables.receipts, as_of) == 0)
     return top_brands_by_receipts(tables.replacing(receipts=receipts), k)
 
 
@@ -89,7 +95,7 @@ def brand_month_over_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
     """The top brands of the reporting month, with their standing in the calendar month before."""
-    receipts = tables.receipts.withColumn("age", _months_since_scan(tables, as_of))
+    receipts = tables.receipts.withColumn("age", months_since_scan(tables.receipts, as_of))
     recent = tables.replacing(receipts=receipts.where(F.col("age").isin(0, 1)))
     totals = brand_totals(brand_purchases(recent, "age"), "age")
 
@@ -154,7 +160,3 @@ def new_user_brands_by_month(tables: Tables, months: int = NEW_USER_MONTHS) -> D
         F.col("by_receipts.name").alias("txn_brand"),
         F.col("by_receipts.receipts").alias("txn_count"),
     )
-
-
-def _months_since_scan(tables: Tables, as_of: date | None) -> Column:
-    return month_number(reporting_day(tables.receipts, as_of)) - month_number("scanned_date")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.scalars import fold
+from tillroll.functions.scalars import fold, month_number
 from tillroll.operators.joins import lookup
 from tillroll.sources.tables import Tables
 
@@ -68,6 +68,11 @@ def reporting_day(receipts: DataFrame, as_of: date | None = None) -> Column:
     return F.lit(as_of) if as_of else receipts.agg(F.max("scanned_date")).scalar()
 
 
+def months_since_scan(receipts: DataFrame, as_of: date | None = None) -> Column:
+    """Calendar months from a receipt's scan to the reporting day: 0 within the same month."""
+    return month_number(reporting_day(receipts, as_of)) - month_number("scanned_date")
+
+
 def units_per_receipt(items: DataFrame) -> DataFrame:
     """``(receipt_id, item_rows, units)``; ``units`` is null if no item has a quantity."""
     return items.groupBy("receipt_id").agg(

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name() -> str:
@@ -33,25 +33,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that must not exist yet. Readers see all of it or nothing."""
-    draft = f"{path.rpartition('/')[0]}/.draft-{unique_name()}"
+    draft = _draft_beside(path)
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    publish(spark, draft, path)
+    _publish(spark, draft, path)
 
 
-def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file or folder its final name, which must still be free."""
-    file_system, source = _resolve(spark, draft)
-    _, target = _resolve(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"Another writer has already published {path}")
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(source, target):
-        raise OSError(f"Could not rename {draft} to {path}")
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder unless it is already there. Readers see all of it or nothing."""
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        draft = _draft_beside(path)
+        rows.write.parquet(draft)
+        _publish(spark, draft, path)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -68,6 +66,20 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def _draft_beside(path: str) -> str:
+    """Spark's readers skip names that start with an underscore."""
+    return f"{path.rpartition('/')[0]}/_draft-{unique_name()}"
+
+
+def _publish(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, source = _resolve(spark, draft)
+    _, target = _resolve(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(f"Another writer has already published {path}")
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not rename {draft} to {path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
