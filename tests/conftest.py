@@ -3,8 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy_data import messy_tables
 from tests.support import write_data_folder
+from tests.worked_example import example_exports
+from tillroll.plans.refresh import full_refresh
 from tillroll.session import build_session
+from tillroll.sources import files
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -24,11 +28,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which joins take the path for tables that are too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
 @pytest.fixture
 def data_folder(tmp_path_factory):
     """Builds a data folder from rows. Tables that are not given are empty."""
@@ -38,3 +55,26 @@ def data_folder(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def example_warehouse(spark, tmp_path_factory) -> Warehouse:
+    """The worked example, loaded. Tests only read it."""
+    loaded = Warehouse(spark, str(tmp_path_factory.mktemp("example")))
+    full_refresh(example_exports(spark), loaded)
+    return loaded
+
+
+@pytest.fixture
+def stopped_before_release(monkeypatch):
+    """Runs a job and stops it at the worst moment: its files are written but not yet released."""
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    def run(job) -> None:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+            patch.setattr(files, "create_text", stop)
+            job()
+
+    return run

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.definitions import sql_definition
 from tillroll.schema import TABLES
 from tillroll.session import small_frame
+from tillroll.sources.data_folder import STORED_NAMES
 from tillroll.sources.exports import LINE_SCHEMA, SOURCES
-from tillroll.sources.tables import STORED_NAMES
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -73,8 +73,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
-    found, expected = actual.toArrow(), run_sql(data_dir, sql_definition(name))
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    return tuples(run_sql(data_dir, sql_definition(name)))
+
+
+def assert_matches_definition(found: pa.Table, name: str, data_dir: str) -> None:
+    expected = run_sql(data_dir, sql_definition(name))
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_rows(found, tuples(expected))
 
@@ -95,11 +99,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-def without_broadcasts(spark: SparkSession):
-    """Make joins take the path that they take for tables too large to broadcast."""
-    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -1,9 +1,11 @@
 """Every query that plain SQL can state returns what its SQL definition returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.messy_data import messy_tables
-from tests.support import assert_matches_definition, without_broadcasts, write_data_folder
+from tests.support import assert_matches_definition, write_data_folder
 from tillroll.registry import all_queries
 
 QUERIES = all_queries()
@@ -30,20 +32,64 @@ WITHOUT_DEFINITION = {
 }
 DEFINED = [name for name in QUERIES if name not in WITHOUT_DEFINITION]
 
+# On empty tables, queries give no rows, except for these fixed lists of tables, rules or checks.
+ROWS_WHEN_EMPTY = {
+    "append_exports_to_catalog": 4,
+    "catalog_dictionary": 35,
+    "check_constraints": 21,
+    "column_profile": 35,
+    "database_roundtrip": 35,
+    "full_refresh_load": 4,
+    "orphan_keys": 3,
+    "profile_missing_fields": 34,
+    "recreate_catalog_tables": 4,
+    "report_lines": 6,
+    "run_named_checks": 5,
+    "strict_refresh_load": 4,
+    "validate_report_queries": 5,
+    "validate_required_columns": 35,
+    "warehouse_validation": 40,
+}
+
+
+def run_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the queries of all selected tests that use a fixture. Tiny jobs overlap well."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+        for name in (test.callspec.params["name"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="module")
-def messy_data(tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+def sample_results(request, spark, sample_data):
+    yield from run_ahead(request, spark, sample_data)
+
+
+@pytest.fixture(scope="module")
+def messy_results(request, shuffling_spark, messy_data):
+    yield from run_ahead(request, shuffling_spark, messy_data)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    yield from run_ahead(request, spark, write_data_folder(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_data, name):
-    result = QUERIES[name](spark, sample_data)
-    assert_matches_definition(result, DEFINED_AS.get(name, name), sample_data)
+def test_on_sample_data(sample_results, sample_data, name):
+    assert_matches_definition(
+        sample_results[name].result(), DEFINED_AS.get(name, name), sample_data
+    )
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_data_with_shuffled_joins(spark, messy_data, name):
-    with without_broadcasts(spark):
-        result = QUERIES[name](spark, messy_data)
-        assert_matches_definition(result, DEFINED_AS.get(name, name), messy_data)
+def test_on_messy_data_with_shuffled_joins(messy_results, messy_data, name):
+    assert_matches_definition(messy_results[name].result(), DEFINED_AS.get(name, name), messy_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WHEN_EMPTY.get(name, 0)

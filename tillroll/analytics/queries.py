@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import baskets, identities, sketches, users
+from tillroll.sources.data_folder import read_tables
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import read_tables
 from tillroll.sources.warehouse import Warehouse
 
 

@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--properties", type=_json_file, default={}, help="a JSON file of connection properties"
     )
-    command.add_argument("--connections", type=int, default=8, help="per table, at a time")
+    command.add_argument("--connections", type=int, default=8, help="how many at a time")
 
     command = add("query", query)
     command.add_argument("name", choices=all_queries(), metavar="NAME")

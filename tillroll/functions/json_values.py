@@ -4,12 +4,13 @@ A member is a variant column. It is SQL null where the key is absent and a varia
 document says ``null``. The difference matters: only an absent key takes a default.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.scalars import utc_day
+from tillroll.functions.scalars import MAX_EPOCH_MS, MIN_EPOCH_MS, utc_day
 
 # Stricter than Spark's cast, which also reads "NaN", "1d" and hexadecimal text as numbers.
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -18,11 +19,19 @@ DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 EMPTY_DATES = ("null", '""', "{}", "[]", "false")
 
 
-class Converted(NamedTuple):
-    """A converted value and, for conversions that can fail, whether this one did."""
+class Conversion(NamedTuple):
+    """How a member becomes a value.
 
-    value: Column
-    failed: Column | None = None
+    ``read`` does the costly work on the variant. ``value`` and ``failed`` are cheap functions of
+    that reading, so a member is read once. A conversion without ``failed`` accepts anything.
+    """
+
+    read: Callable[[Column], Column]
+    value: Callable[[Column], Column] = lambda reading: reading
+    failed: Callable[[Column], Column] | None = None
+
+    def apply(self, member: Column) -> Column:
+        return self.value(self.read(member))
 
 
 def as_type(member: Column, ddl: str) -> Column:
@@ -65,72 +74,77 @@ def default_if_absent(member: Column, value: Column, default: object) -> Column:
     return F.when(member.isNull(), default).otherwise(value)
 
 
-def text(member: Column) -> Converted:
-    """Text as it is; a number becomes its digits."""
-    return Converted(as_type(member, "string"))
+def _text(member: Column) -> Column:
+    return as_type(member, "string")
 
 
-def text_or_empty(member: Column) -> Converted:
-    return Converted(default_if_absent(member, as_type(member, "string"), ""))
+def _amount(member: Column) -> Column:
+    number = F.regexp_extract(_text(member), DECIMAL_TEXT, 0).try_cast("double")
+    return default_if_absent(member, number, 0.0)
 
 
-def upper_text(member: Column) -> Converted:
-    """A string in upper case, empty if absent. Any other value fails."""
-    value = default_if_absent(member, F.upper(only_string(member)), "")
-    return Converted(value, value.isNull())
+def _wrapper(member: Column, key: str, ddl: str) -> Column:
+    """An object as a struct of its one key. Absent counts as empty; a non-object gives null."""
+    return as_type(F.coalesce(member, F.parse_json(F.lit("{}"))), f"struct<`{key}`: {ddl}>")
 
 
-def flag(member: Column) -> Converted:
-    """A boolean, false if absent."""
-    return Converted(default_if_absent(member, as_type(member, "boolean"), False))
+def _id_wrapper(member: Column) -> Column:
+    return _wrapper(member, "$oid", "string")
 
 
-def counter(member: Column) -> Converted:
-    """A whole number, 0 if there is none."""
-    return Converted(F.coalesce(as_type(member, "int"), F.lit(0)))
+def _required_id_wrapper(member: Column) -> Column:
+    return F.when(child(member, "$oid").isNotNull(), _id_wrapper(member))
 
 
-def quantity(member: Column) -> Converted:
-    """A number cut toward zero or an integer string, 1 if absent. Any other value fails."""
-    value = default_if_absent(member, as_type(member, "int"), 1)
-    return Converted(value, value.isNull())
+def _linked_id_wrapper(member: Column) -> Column:
+    return F.when(member.isNull() | is_object(member), _id_wrapper(child(member, "$id")))
 
 
-def amount(member: Column) -> Converted:
-    """A number or a decimal string, 0 if absent. Any other value fails."""
-    digits = F.regexp_extract(as_type(member, "string"), DECIMAL_TEXT, 0)
-    value = default_if_absent(member, digits.try_cast("double"), 0.0)
-    return Converted(value, value.isNull())
+def _unwrap_id(wrapper: Column) -> Column:
+    return wrapper["$oid"]
 
 
-def object_id(member: Column) -> Converted:
-    """The id in ``{"$oid": id}``, null if there is none. A wrapper that is no object fails."""
-    return Converted(child(member, "$oid", "string"), _is_broken_wrapper(member))
+def _epoch_ms(member: Column) -> Column:
+    """The time in a date wrapper; 0 if there is none, and null if it is unreadable."""
+    # As JSON text a string keeps its quotes, so only real numbers survive the cast.
+    written = F.to_json(child(member, "$date"))
+    is_empty = is_object(member) & F.coalesce(written.isin(*EMPTY_DATES), F.lit(True))
+    return F.coalesce(written.try_cast("double"), F.when(member.isNull() | is_empty, 0.0))
 
 
-def required_object_id(member: Column) -> Converted:
-    """The id in ``{"$oid": id}``. It may be null, but the wrapper and its key must be there."""
-    return Converted(child(member, "$oid", "string"), child(member, "$oid").isNull())
+def _is_no_time(epoch_ms: Column) -> Column:
+    return epoch_ms.isNull() | ~epoch_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
 
 
-def linked_id(member: Column) -> Converted:
-    """The id in a link to another collection, ``{"$id": {"$oid": id}}``."""
-    target = object_id(child(member, "$id"))
-    return Converted(target.value, _is_broken_wrapper(member) | target.failed)
+# Text as it is; a number becomes its digits.
+TEXT = Conversion(_text)
+TEXT_OR_EMPTY = Conversion(lambda member: default_if_absent(member, _text(member), ""))
 
+# A string in upper case, empty if absent.
+UPPER_TEXT = Conversion(
+    lambda member: default_if_absent(member, only_string(member), ""), F.upper, F.isnull
+)
 
-def day(member: Column) -> Converted:
-    """The UTC day of ``{"$date": epoch milliseconds}``, null if absent or empty.
+# A boolean, false if absent.
+FLAG = Conversion(lambda member: default_if_absent(member, as_type(member, "boolean"), False))
 
-    It fails for a wrapper that is no object, a time that is no number and an impossible year.
-    """
-    # As JSON text a string keeps its quotes, so only real numbers survive the cast.
-    written = F.to_json(child(member, "$date"))
-    epoch_ms = written.try_cast("double")
-    value = utc_day(epoch_ms)
-    is_empty = written.isNull() | written.isin(*EMPTY_DATES) | epoch_ms.eqNullSafe(0)
-    return Converted(value, value.isNull() & (_is_broken_wrapper(member) | ~is_empty))
+# A whole number, 0 if there is none.
+COUNTER = Conversion(lambda member: F.coalesce(as_type(member, "int"), F.lit(0)))
+
+# A number cut toward zero, or an integer string; 1 if absent.
+QUANTITY = Conversion(
+    lambda member: default_if_absent(member, as_type(member, "int"), 1), failed=F.isnull
+)
+
+# A number or a decimal string; 0 if absent.
+AMOUNT = Conversion(_amount, failed=F.isnull)
+
+# {"$oid": id}. A required id may be null, but its wrapper and key must be there.
+OBJECT_ID = Conversion(_id_wrapper, _unwrap_id, F.isnull)
+REQUIRED_OBJECT_ID = Conversion(_required_id_wrapper, _unwrap_id, F.isnull)
 
+# A link to another collection: {"$id": {"$oid": id}}.
+LINKED_ID = Conversion(_linked_id_wrapper, _unwrap_id, F.isnull)
 
-def _is_broken_wrapper(member: Column) -> Column:
-    return member.isNotNull() & ~is_object(member)
+# {"$date": epoch milliseconds} as a UTC day, null if absent or empty.
+DAY = Conversion(_epoch_ms, utc_day, _is_no_time)

@@ -5,7 +5,7 @@ functions pick the wanted rows from that result. All of it also works on streams
 ``first_per_key``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,51 +29,51 @@ class Field(NamedTuple):
 
     key: str
     column: str
-    convert: Callable[[Column], json_values.Converted]
+    conversion: json_values.Conversion
 
 
 # A line with several bad fields is rejected for the one that is listed first.
 USER_FIELDS = (
-    Field("_id", "user_id", json_values.object_id),
-    Field("state", "state", json_values.text),
-    Field("role", "role", json_values.upper_text),
-    Field("createdDate", "created_date", json_values.day),
-    Field("lastLogin", "last_login", json_values.day),
-    Field("active", "active", json_values.flag),
+    Field("_id", "user_id", json_values.OBJECT_ID),
+    Field("state", "state", json_values.TEXT),
+    Field("role", "role", json_values.UPPER_TEXT),
+    Field("createdDate", "created_date", json_values.DAY),
+    Field("lastLogin", "last_login", json_values.DAY),
+    Field("active", "active", json_values.FLAG),
 )
 BRAND_FIELDS = (
-    Field("_id", "brand_id", json_values.object_id),
-    Field("barcode", "barcode", json_values.text),
-    Field("brandCode", "brand_code", json_values.text),
-    Field("category", "category", json_values.text),
-    Field("categoryCode", "category_code", json_values.text),
-    Field("cpg", "cpg_id", json_values.linked_id),
-    Field("topBrand", "top_brand", json_values.flag),
-    Field("name", "name", json_values.text),
+    Field("_id", "brand_id", json_values.OBJECT_ID),
+    Field("barcode", "barcode", json_values.TEXT),
+    Field("brandCode", "brand_code", json_values.TEXT),
+    Field("category", "category", json_values.TEXT),
+    Field("categoryCode", "category_code", json_values.TEXT),
+    Field("cpg", "cpg_id", json_values.LINKED_ID),
+    Field("topBrand", "top_brand", json_values.FLAG),
+    Field("name", "name", json_values.TEXT),
 )
 RECEIPT_FIELDS = (
-    Field("_id", "receipt_id", json_values.required_object_id),
-    Field("userId", "user_id", json_values.text),
-    Field("bonusPointsEarned", "bonus_points_earned", json_values.counter),
-    Field("bonusPointsEarnedReason", "bonus_reason", json_values.text),
-    Field("createDate", "create_date", json_values.day),
-    Field("dateScanned", "scanned_date", json_values.day),
-    Field("finishedDate", "finished_date", json_values.day),
-    Field("modifyDate", "modify_date", json_values.day),
-    Field("pointsAwardedDate", "points_awarded_date", json_values.day),
-    Field("pointsEarned", "points_earned", json_values.amount),
-    Field("purchaseDate", "purchase_date", json_values.day),
-    Field("purchasedItemCount", "item_count", json_values.counter),
-    Field("rewardsReceiptStatus", "status", json_values.text),
-    Field("totalSpent", "total_spent", json_values.amount),
+    Field("_id", "receipt_id", json_values.REQUIRED_OBJECT_ID),
+    Field("userId", "user_id", json_values.TEXT),
+    Field("bonusPointsEarned", "bonus_points_earned", json_values.COUNTER),
+    Field("bonusPointsEarnedReason", "bonus_reason", json_values.TEXT),
+    Field("createDate", "create_date", json_values.DAY),
+    Field("dateScanned", "scanned_date", json_values.DAY),
+    Field("finishedDate", "finished_date", json_values.DAY),
+    Field("modifyDate", "modify_date", json_values.DAY),
+    Field("pointsAwardedDate", "points_awarded_date", json_values.DAY),
+    Field("pointsEarned", "points_earned", json_values.AMOUNT),
+    Field("purchaseDate", "purchase_date", json_values.DAY),
+    Field("purchasedItemCount", "item_count", json_values.COUNTER),
+    Field("rewardsReceiptStatus", "status", json_values.TEXT),
+    Field("totalSpent", "total_spent", json_values.AMOUNT),
 )
 ITEM_LIST_KEY = "rewardsReceiptItemList"
 ITEM_FIELDS = (
-    Field("barcode", "barcode", json_values.text),
-    Field("description", "description", json_values.text_or_empty),
-    Field("itemPrice", "item_price", json_values.amount),
-    Field("finalPrice", "final_price", json_values.amount),
-    Field("quantityPurchased", "quantity_purchased", json_values.quantity),
+    Field("barcode", "barcode", json_values.TEXT),
+    Field("description", "description", json_values.TEXT_OR_EMPTY),
+    Field("itemPrice", "item_price", json_values.AMOUNT),
+    Field("finalPrice", "final_price", json_values.AMOUNT),
+    Field("quantityPurchased", "quantity_purchased", json_values.QUANTITY),
 )
 
 
@@ -130,7 +130,8 @@ def rejected_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
 
 def first_per_key(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """The first sound line of each key. A rejected line does not use up its key."""
-    return keep_first(sound_lines(parsed).select("line_no", *spec.column_names), spec.key, "line_no")
+    rows = sound_lines(parsed).select("line_no", *spec.column_names)
+    return keep_first(rows, spec.key, "line_no")
 
 
 def normalize_users(lines: DataFrame) -> DataFrame:
@@ -187,42 +188,49 @@ def build_rows(
 
 
 def fill_numeric_nulls(rows: DataFrame) -> DataFrame:
-    """Give rows that came by other means the load's rule: a missing number is 0, other nulls stay."""
+    """Apply the load's rule to rows from elsewhere: a missing number is 0; other nulls stay."""
     return rows.fillna(0)
 
 
 def _convert(documents: DataFrame, fields: Sequence[Field], *more: Column) -> DataFrame:
     document = F.col("document")
-    converted = {field: field.convert(document[field.key]) for field in fields}
+    readings = {column: conversion.read(document[key]) for key, column, conversion in fields}
     faults = [
-        F.when(result.failed, field.key)
-        for field, result in converted.items()
-        if result.failed is not None
+        F.when(conversion.failed(F.col(column)), key)
+        for key, column, conversion in fields
+        if conversion.failed
     ]
+    first_fault = F.when(document.isNotNull(), F.coalesce(*faults))
     reason = (
         F.when(~F.col("is_json"), "malformed")
         .when(document.isNull(), "not_object")
         .when(F.col("field").isNotNull(), "bad_field")
     )
-    first_fault = F.when(document.isNotNull(), F.coalesce(*faults))
-    return documents.withColumn("field", evaluate_once(first_fault)).select(
-        "line_no",
-        reason.alias("reason"),
-        "field",
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-        *(result.value.alias(field.column) for field, result in converted.items()),
-        *more,
+    return (
+        documents.withColumns(readings)
+        .withColumn("field", evaluate_once(first_fault))
+        .select(
+            "line_no",
+            reason.alias("reason"),
+            "field",
+            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+            *(conversion.value(F.col(column)).alias(column) for _, column, conversion in fields),
+            *more,
+        )
     )
 
 
 def _convert_items(item_list: Column) -> Column:
-    def convert(item: Column) -> Column:
-        values = [field.convert(item[field.key]).value.alias(field.column) for field in ITEM_FIELDS]
-        return F.when(item.isNotNull(), F.struct(*values))
-
-    def null_if_bad(item: Column) -> Column:
-        # Absent numbers have defaults, so a null here is a value that did not convert.
-        numbers = item["item_price"] + item["final_price"] + item["quantity_purchased"]
-        return F.when(numbers.isNotNull(), item)
-
-    return F.transform(F.transform(item_list, convert), null_if_bad)
+    def read(item: Column) -> Column:
+        readings = [conversion.read(item[key]).alias(key) for key, _, conversion in ITEM_FIELDS]
+        return F.when(item.isNotNull(), F.struct(*readings))
+
+    def finish(item: Column) -> Column:
+        is_bad, values = item.isNull(), []
+        for key, column, conversion in ITEM_FIELDS:
+            values.append(conversion.value(item[key]).alias(column))
+            if conversion.failed:
+                is_bad |= conversion.failed(item[key])
+        return F.when(~is_bad, F.struct(*values))
+
+    return F.transform(F.transform(item_list, read), finish)

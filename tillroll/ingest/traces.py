@@ -1,6 +1,6 @@
 """Raw values beside what the load makes of them, for tracing a stored value back to its line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +61,8 @@ def unwrapped_brand_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(read_archived_lines(spark, data_dir, "brands"), normalize.BRAND_SHAPE)
     return documents.where(F.isnotnull("document")).select(
         "line_no",
-        json_values.object_id(F.col("document._id")).value.alias("brand_id"),
-        json_values.linked_id(F.col("document.cpg")).value.alias("cpg_id"),
+        json_values.OBJECT_ID.apply(F.col("document._id")).alias("brand_id"),
+        json_values.LINKED_ID.apply(F.col("document.cpg")).alias("cpg_id"),
     )
 
 
@@ -70,31 +70,33 @@ def converted_receipt_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt time as written, and its UTC day."""
     lines = read_archived_lines(spark, data_dir, "receipts")
     documents = _documents(lines, normalize.RECEIPT_SHAPE)
-    return trace_fields(documents, normalize.RECEIPT_FIELDS, json_values.day)
+    return trace_fields(documents, normalize.RECEIPT_FIELDS, json_values.DAY)
 
 
 def converted_receipt_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt's total and points as written, and as numbers."""
     lines = read_archived_lines(spark, data_dir, "receipts")
     documents = _documents(lines, normalize.RECEIPT_SHAPE)
-    return trace_fields(documents, normalize.RECEIPT_FIELDS, json_values.amount)
+    return trace_fields(documents, normalize.RECEIPT_FIELDS, json_values.AMOUNT)
 
 
 def converted_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's quantity as written, and as a whole number."""
     documents = _item_documents(read_archived_lines(spark, data_dir, "receipts"))
-    return trace_fields(documents, normalize.ITEM_FIELDS, json_values.quantity)
+    return trace_fields(documents, normalize.ITEM_FIELDS, json_values.QUANTITY)
 
 
 def defaulted_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item prices that are stored as 0 only because their key is absent."""
     documents = _item_documents(read_archived_lines(spark, data_dir, "receipts"))
-    prices = trace_fields(documents, normalize.ITEM_FIELDS, json_values.amount)
+    prices = trace_fields(documents, normalize.ITEM_FIELDS, json_values.AMOUNT)
     return prices.where(F.col("written").isNull()).select("line_no", "pos", "field", "value")
 
 
-def trace_fields(documents: DataFrame, fields: Sequence[Field], convert: Callable) -> DataFrame:
-    """One row per document and field that uses the conversion ``convert``.
+def trace_fields(
+    documents: DataFrame, fields: Sequence[Field], conversion: json_values.Conversion
+) -> DataFrame:
+    """One row per document and field that uses ``conversion``.
 
     ``written`` is the value as JSON, or null if its key is absent; ``value`` is the converted
     value; ``failed`` says whether the load refuses it.
@@ -102,15 +104,15 @@ def trace_fields(documents: DataFrame, fields: Sequence[Field], convert: Callabl
 
     def traced(field: Field) -> Column:
         member = F.col("document")[field.key]
-        result = convert(member)
+        reading = conversion.read(member)
         return F.struct(
             F.lit(field.key).alias("field"),
             F.to_json(member).alias("written"),
-            result.value.alias("value"),
-            result.failed.alias("failed"),
+            conversion.value(reading).alias("value"),
+            conversion.failed(reading).alias("failed"),
         )
 
-    traces = [traced(field) for field in fields if field.convert is convert]
+    traces = [traced(field) for field in fields if field.conversion is conversion]
     objects = documents.where(F.col("document").isNotNull())
     return objects.select("*", F.inline(F.array(*traces))).drop("document")
 

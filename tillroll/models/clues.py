@@ -32,7 +32,7 @@ def fit_and_save(examples: DataFrame, path: str) -> None:
 
 
 def predict(cases: DataFrame, key: str, path: str) -> DataFrame:
-    """``(key, label)`` for rows of ``(key, clue)``: the label that the weightiest clues point to."""
+    """``(key, label)`` for rows of ``(key, clue)``: the label with the most weight behind it."""
     model = cases.sparkSession.read.schema("clue string, label string, weight double").parquet(path)
     return (
         lookup(cases, model, "clue", spread_by=key)

@@ -15,8 +15,8 @@ from tillroll.models import (
     rejection,
     segments,
 )
+from tillroll.sources.data_folder import read_tables
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import read_tables
 
 
 def predict_receipt_rejection(

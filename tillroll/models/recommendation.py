@@ -86,7 +86,8 @@ def best_unbought(
     """``(user_id, pick_rank, name, score)``. Equal scores go to the more popular brand."""
     name_count = names.count()
     width = max(1, max_cells // max(name_count, 1))
-    slices = [range(name_count)[start : start + width] for start in range(0, name_count or 1, width)]
+    starts = range(0, max(name_count, 1), width)
+    slices = [range(start, min(start + width, name_count)) for start in starts]
     candidates = union_all(
         _best_in_slice(histories, _matrix(similarities, name_count, part), part, picks, width)
         for part in slices

@@ -82,5 +82,6 @@ def _profiles(members: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("segment", "category")
         .agg(F.sum(F.col("matches") / F.col("matched_rows")).alias("shares"))
         .join(sizes, "segment")
-        .select("segment", "users", "category", (F.col("shares") / F.col("users")).alias("mean_share"))
+        .withColumn("mean_share", F.col("shares") / F.col("users"))
+        .select("segment", "users", "category", "mean_share")
     )

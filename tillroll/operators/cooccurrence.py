@@ -52,7 +52,8 @@ def cooccurrence_counts(
         .groupBy("shard")
         .applyInArrow(multiply, "left string, right string, groups bigint")
         .groupBy(
-            F.least("left", "right").alias("member_a"), F.greatest("left", "right").alias("member_b")
+            F.least("left", "right").alias("member_a"),
+            F.greatest("left", "right").alias("member_b"),
         )
         .agg(F.sum("groups").alias("groups"))
     )

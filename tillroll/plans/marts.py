@@ -51,7 +51,8 @@ def write_purchase_facts(tables: Tables, warehouse: Warehouse) -> None:
 
 def brand_counts(tables: Tables) -> DataFrame:
     """Distinct receipts per purchase month and brand name."""
-    return monthly_totals(tables).select("month", F.col("name").alias("brand_name"), "receipt_count")
+    totals = monthly_totals(tables).withColumnRenamed("name", "brand_name")
+    return totals.select("month", "brand_name", "receipt_count")
 
 
 def rebuild_brand_counts(warehouse: Warehouse) -> None:

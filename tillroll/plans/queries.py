@@ -20,6 +20,7 @@ from tillroll.schema import RECEIPTS, TABLES
 from tillroll.session import small_frame
 from tillroll.sources import files
 from tillroll.sources.catalog import CatalogDatabase
+from tillroll.sources.data_folder import read_tables
 from tillroll.sources.exports import (
     read_archived_exports,
     read_archived_lines,
@@ -28,7 +29,7 @@ from tillroll.sources.exports import (
 )
 from tillroll.sources.jdbc import SqlDatabase, in_process_database
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import Tables, read_tables
+from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,8 +86,7 @@ def validate_report_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each required column is present, and in how many rows it holds a value."""
-    presence = validation.check_columns(spark, read_tables(spark, data_dir, as_found=True))
-    return presence.join(_filled_rows(read_tables(spark, data_dir)), ["table_name", "column_name"])
+    return validation.check_column_contents(spark, read_tables(spark, data_dir, as_found=True))
 
 
 def database_roundtrip(
@@ -133,7 +133,8 @@ def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = small_frame(
         spark, listed, "table_name string, column_name string, position int, data_type string"
     )
-    return columns.join(_filled_rows(database.tables()), ["table_name", "column_name"])
+    contents = validation.check_column_contents(spark, database.tables()).drop("present")
+    return columns.join(contents, ["table_name", "column_name"])
 
 
 def append_new_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -240,12 +241,6 @@ def _row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def _filled_rows(tables: Tables) -> DataFrame:
-    totals = union_all(column_totals(tables[name], name) for name in TABLES)
-    filled = (F.col("row_count") - F.col("null_count")).alias("filled_rows")
-    return totals.select("table_name", "column_name", filled)
-
-
 def _receipts_with_item_totals(tables: Tables) -> DataFrame:
     totals = units_per_receipt(tables.items)
     return tables.receipts.join(totals, "receipt_id", "left").fillna(0, ["item_rows", "units"])

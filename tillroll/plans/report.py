@@ -32,9 +32,8 @@ def answer_questions(tables: Tables) -> DataFrame:
     user, so its totals by month and kind of user add up to those that each question needs.
     """
     receipts = mark_known_users(tables.receipts, tables.users.select("user_id"))
-    purchases = brand_purchases(
-        tables.replacing(receipts=receipts), month_label("purchase_date").alias("month"), "known_user"
-    )
+    month = month_label("purchase_date").alias("month")
+    purchases = brand_purchases(tables.replacing(receipts=receipts), month, "known_user")
     totals = materialize(brands.brand_totals(purchases, "month", "known_user"))
     known_totals = _add_up(totals.where("known_user"))
     ranking = brands.monthly_leaders(_add_up(totals, "month"))

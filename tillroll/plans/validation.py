@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import union_all
 from tillroll.quality.checks import run_checks
+from tillroll.quality.profile import column_totals
 from tillroll.reports import brands, statuses
 from tillroll.schema import TABLES
 from tillroll.session import in_parallel, small_frame
@@ -42,6 +44,18 @@ def check_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     return small_frame(spark, rows, "table_name string, column_name string, present boolean")
 
 
+def check_column_contents(spark: SparkSession, tables: Tables) -> DataFrame:
+    """``check_columns`` with ``filled_rows``, since a column of nulls is as good as missing."""
+    presence = check_columns(spark, tables)
+    readable = {row.table_name for row in presence.where("present").collect()}
+    if not readable:
+        return presence.withColumn("filled_rows", F.lit(None).cast("bigint"))
+    totals = union_all(column_totals(tables[name], name) for name in sorted(readable))
+    filled = (F.col("row_count") - F.col("null_count")).alias("filled_rows")
+    joined = presence.join(totals, ["table_name", "column_name"], "left")
+    return joined.select(*presence.columns, filled)
+
+
 def check_reports(spark: SparkSession, tables: Tables) -> DataFrame:
     """Run the report queries themselves, not copies of them, and class each outcome."""
     return run_checks(

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import count_while, in_parallel, small_frame
-from tillroll.sources.tables import STORED_NAMES, Tables
+from tillroll.sources.data_folder import STORED_NAMES
+from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 

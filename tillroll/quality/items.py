@@ -16,10 +16,8 @@ MIN_PRICES = 10
 
 def bad_items(items: DataFrame) -> DataFrame:
     """The items that lack a barcode, a final price or a quantity."""
-    barcode = F.col("barcode")
-    return items.where(
-        barcode.isNull() | (barcode == "") | F.isnull("final_price") | F.isnull("quantity_purchased")
-    )
+    lacks_number = F.isnull("final_price") | F.isnull("quantity_purchased")
+    return items.where(~has_text("barcode") | lacks_number)
 
 
 def bad_items_per_receipt(items: DataFrame) -> DataFrame:

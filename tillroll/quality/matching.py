@@ -75,12 +75,13 @@ def brand_match_rate(tables: Tables) -> DataFrame:
         .groupBy("scan_month")
         .agg(*(F.sum(name).alias(name) for name in per_receipt.drop("receipt_id").columns))
     )
+    unmatched = F.col("item_rows") - F.col("missing_rows") - F.col("matched_rows")
     return totals.select(
         "scan_month",
         "item_rows",
         "missing_rows",
         "matched_rows",
-        (F.col("item_rows") - F.col("missing_rows") - F.col("matched_rows")).alias("unmatched_rows"),
+        unmatched.alias("unmatched_rows"),
         (F.col("matched_rows") / F.col("item_rows")).alias("match_rate"),
         "spend",
         "matched_spend",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.quality import checks, duplicates, items, matching, profile, receipts
 from tillroll.schema import NOT_FOUND_MARKER
-from tillroll.sources.tables import read_tables
+from tillroll.sources.data_folder import read_tables
 
 
 def bad_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:

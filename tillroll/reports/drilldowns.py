@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import line_amount, money_text, month_label
 from tillroll.ingest.normalize import fill_numeric_nulls
 from tillroll.reports import brands, purchases, statuses
-from tillroll.sources.tables import Tables, read_tables
+from tillroll.sources.data_folder import read_tables
+from tillroll.sources.tables import Tables
 
 
 def reviewed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

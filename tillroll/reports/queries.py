@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.reports import brands, breakdowns, statuses
 from tillroll.schema import REVIEW_OUTCOMES
-from tillroll.sources.tables import read_tables
+from tillroll.sources.data_folder import read_tables
 
 
 def top_brands_by_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillroll.schema import TableSpec
 from tillroll.session import count_while
@@ -12,6 +11,8 @@ from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+BUCKET_COLUMN = "receipt_id"
+
 
 class CatalogDatabase:
     """A catalog database of external Parquet tables. Dropping one leaves its files in place."""
@@ -25,13 +26,22 @@ class CatalogDatabase:
             {"name": name, "location": self.location},
         )
 
-    def recreate(self, spec: TableSpec) -> None:
-        """Drop a table if it is there, and create it typed and empty."""
-        table = self._qualified(spec.name)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    def recreate(self, spec: TableSpec, buckets: int | None = None) -> None:
+        """Drop a table if it is there, and create it typed and empty.
+
+        With ``buckets``, receipts and items are bucketed by receipt id. Reports on them then
+        join the two, and count distinct receipts, without shuffling either.
+        """
         folder = f"{self.location}/{spec.name}/{files.unique_name()}"
         files.create_folder(self.spark, folder)
-        self.spark.catalog.createTable(table, folder, "parquet", StructType.fromDDL(spec.ddl))
+        bucketed = buckets and BUCKET_COLUMN in spec.column_names
+        layout = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {buckets:d} BUCKETS" if bucketed else ""
+        table = {"table": self._qualified(spec.name)}
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", table)
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:table) ({spec.ddl}) USING parquet {layout} LOCATION :folder",
+            {**table, "folder": folder},
+        )
 
     def append(self, name: str, frame: DataFrame) -> int:
         """Add rows to a table by column name and return their number. No rows, no write."""

@@ -52,12 +52,13 @@ class Warehouse:
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         return max(numbers, default=0)
 
-    def folders(self, name: str) -> list[str]:
-        """Where the current files of a table are, for tools that read Parquet directly."""
-        return self._paths(self._stored_table(name))
+    def folders(self, name: str, release: int | None = None) -> list[str]:
+        """Where the files of a table are, for tools that read Parquet directly."""
+        return self._paths(self._stored_table(name, release))
 
-    def read(self, name: str) -> DataFrame:
-        table = self._stored_table(name)
+    def read(self, name: str, release: int | None = None) -> DataFrame:
+        """A table as it is now, or as it was in an earlier release."""
+        table = self._stored_table(name, release)
         reader, paths = self.spark.read.schema(table.struct), self._paths(table)
         if table.split_by:
             # Spark discovers partitions under one root at a time, and puts their column last.
@@ -65,10 +66,14 @@ class Warehouse:
         return reader.parquet(*paths)
 
     def tables(self, *, as_found: bool = False) -> Tables:
-        """The four core tables; with ``as_found``, with the columns that their files hold."""
+        """The tables of the current release, which they keep showing whatever is loaded later.
+
+        With ``as_found`` they have the columns that their files really hold.
+        """
+        release = self.release()
         if as_found:
-            return Tables(lambda name: self.spark.read.parquet(*self.folders(name)))
-        return Tables(self.read)
+            return Tables(lambda name: self.spark.read.parquet(*self.folders(name, release)))
+        return Tables(lambda name: self.read(name, release))
 
     def replace(
         self, frames: Mapping[str, DataFrame], split_by: Mapping[str, list[str]] | None = None
@@ -139,8 +144,8 @@ class Warehouse:
         entries = json.loads(files.read_text(self.spark, self._release_path(release)))
         return {name: _StoredTable(**entry) for name, entry in entries.items()}
 
-    def _stored_table(self, name: str) -> _StoredTable:
-        tables = self._stored_tables(self.release())
+    def _stored_table(self, name: str, release: int | None = None) -> _StoredTable:
+        tables = self._stored_tables(self.release() if release is None else release)
         if name not in tables:
             raise MissingTableError(f"The warehouse at {self.root} has no table {name!r}")
         return tables[name]

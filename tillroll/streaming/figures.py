@@ -106,7 +106,7 @@ class MonthlyBrandRanking:
 
 
 class DailyItemQuality:
-    """Missing barcodes and unread items per scan day. Late lines correct the days they belong to."""
+    """Missing barcodes and unread items per scan day. Late lines correct past days."""
 
     def __init__(
         self, spark: SparkSession, target: str, max_missing_share: float = MAX_MISSING_SHARE

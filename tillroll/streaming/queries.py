@@ -6,9 +6,9 @@ new folder in the session's scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.data_folder import read_tables
 from tillroll.sources.exports import read_archived_lines
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import read_tables
 from tillroll.streaming import figures, loading
 from tillroll.streaming.replay import Feed, in_any_order, in_line_order, replay
 from tillroll.streaming.sessions import ScanSessions
