@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, defined_rows, run_sql, tuples
+from tests.support import assert_rows, defined_rows, run_sql, session_settings, tuples
 from tillroll.analytics import queries, sketches
 
 
@@ -51,7 +51,8 @@ def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark):
         assert bisect_right(values, spend) >= (percent / 100 - 0.001) * count
 
 
-def test_frequent_barcodes_are_found_among_more_barcodes_than_counters(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_frequent_barcodes_are_found_among_more_barcodes_than_counters(spark, tmp_path, adaptive):
     spark.range(400_000).selectExpr(
         """
         CASE
@@ -63,8 +64,10 @@ def test_frequent_barcodes_are_found_among_more_barcodes_than_counters(spark, tm
         END AS barcode
         """
     ).write.parquet(str(tmp_path / "items"))
-    found = sketches.frequent_barcodes(spark.read.parquet(str(tmp_path / "items")))
-    assert {barcode: (rows, total) for barcode, rows, total in tuples(found)} == {
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "64"}
+    with session_settings(spark, settings):
+        found = tuples(sketches.frequent_barcodes(spark.read.parquet(str(tmp_path / "items"))))
+    assert {barcode: (rows, total) for barcode, rows, total in found} == {
         "hot": (pytest.approx(100_000, abs=150), 300_000),
         "just frequent": (pytest.approx(625, abs=150), 300_000),
     }

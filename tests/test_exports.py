@@ -1,26 +1,26 @@
-import\u2028gzip
+import gzip
 
-from\u2028tests.support\u2028import\u2028assert_rows,\u2028session_settings
-from\u2028tillroll.sources.exports\u2028import\u2028read_json_lines
+from tests.support import assert_rows, session_settings
+from tillroll.sources.exports import read_json_lines
 
 
-def\u2028test_lines_keep_their_numbers_however_the_file_is_split(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028texts\u2028=\u2028[""\u2028if\u2028number\u2028%\u20287\u2028==\u20280\u2028else\u2028f"é{number}"\u2028*\u2028(number\u2028%\u20289)\u2028for\u2028number\u2028in\u2028range(600)]
-\u2028\u2028\u2028\u2028path\u2028=\u2028tmp_path\u2028/\u2028"export.json"
-\u2028\u2028\u2028\u2028path.write_text("\n".join(texts),\u2028encoding="utf-8")
-\u2028\u2028\u2028\u2028with\u2028session_settings(spark,\u2028{"spark.sql.files.maxPartitionBytes":\u2028"500"}):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert_rows(read_json_lines(spark,\u2028str(path)),\u2028enumerate(texts,\u2028start=1))
+def test_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_path):
+    texts = ["" if number % 7 == 0 else f"é{number}" * (number % 9) for number in range(600)]
+    path = tmp_path / "export.json"
+    path.write_text("\n".join(texts), encoding="utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_rows(read_json_lines(spark, str(path)), enumerate(texts, start=1))
 
 
-def\u2028test_a_folder_is_read_in_name_order_with_numbers_by_value(shuffling_spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"part-10.json").write_text("e\n"\u2028*\u20283)
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"part-9.json.gz").write_bytes(gzip.compress(b"c\nd\n"))
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"part-2.json").write_text("")
-\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"part-1.json").write_text("a\nb")
-\u2028\u2028\u2028\u2028assert_rows(read_json_lines(shuffling_spark,\u2028str(tmp_path)),\u2028enumerate("abcdeee",\u2028start=1))
+def test_a_folder_is_read_in_name_order_with_numbers_by_value(shuffling_spark, tmp_path):
+    (tmp_path / "part-10.json").write_text("e\n" * 3)
+    (tmp_path / "part-9.json.gz").write_bytes(gzip.compress(b"c\nd\n"))
+    (tmp_path / "part-2.json").write_text("")
+    (tmp_path / "part-1.json").write_text("a\nb")
+    assert_rows(read_json_lines(shuffling_spark, str(tmp_path)), enumerate("abcdeee", start=1))
 
 
-def\u2028test_only_a_line_feed_ends_a_line_and_a_byte_order_mark_is_dropped(spark,\u2028tmp_path):
-\u2028\u2028\u2028\u2028path\u2028=\u2028tmp_path\u2028/\u2028"export.json"
-\u2028\u2028\u2028\u2028path.write_bytes('\ufeff{\r}\r\n"a b"\n'.encode())
-\u2028\u2028\u2028\u2028assert_rows(read_json_lines(spark,\u2028str(path)),\u2028[(1,\u2028"{\r}\r"),\u2028(2,\u2028'"a b"')])
+def test_only_a_line_feed_ends_a_line_and_a_byte_order_mark_is_dropped(spark, tmp_path):
+    path = tmp_path / "export.json"
+    path.write_bytes('\ufeff{\r}\r\n"a\u2028b"\n'.encode())
+    assert_rows(read_json_lines(spark, str(path)), [(1, "{\r}\r"), (2, '"a\u2028b"')])

@@ -77,25 +77,23 @@ def spend_quantiles(
 
 def frequent_barcodes(items: DataFrame, min_share: float = MIN_BARCODE_SHARE) -> DataFrame:
     """The barcodes estimated to be on at least ``min_share`` of the items that have one."""
-    group = F.pmod(F.hash(F.input_file_name()), F.lit(MERGE_GROUPS)).alias("group")
-    barcodes = items.where(has_text("barcode")).select(group, "barcode")
-    # Spark cannot merge zero sketches. A null is counted nowhere, but makes sure of one sketch.
-    placeholder = items.sparkSession.range(1).select(F.lit(0), F.lit(None).cast("string"))
     partial = (
-        barcodes.union(placeholder)
-        .groupBy("group")
+        items.where(has_text("barcode"))
+        .groupBy(F.pmod(F.hash(F.input_file_name()), F.lit(MERGE_GROUPS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(barcode, {BARCODE_COUNTERS})").alias("sketch"),
-            F.count("barcode").alias("rows"),
+            F.count("*").alias("rows"),
         )
     )
     most_that_can_qualify = min(BARCODE_COUNTERS, int(2 / min_share))
     merged = f"approx_top_k_combine(sketch, {BARCODE_COUNTERS})"
     return (
-        partial.agg(
+        # Without a group key, a task that has no sketches would try to merge none, and fail.
+        partial.groupBy(F.lit("all"))
+        .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_that_can_qualify})").alias("leaders"),
             F.sum("rows").alias("total_rows"),
         )
         .select(F.inline("leaders").alias("barcode", "row_estimate"), "total_rows")
-        .where(F.isnotnull("barcode") & (F.col("row_estimate") >= F.col("total_rows") * min_share))
+        .where(F.col("row_estimate") >= F.col("total_rows") * min_share)
     )
