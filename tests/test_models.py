@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, run_sql, tuples
-from tillroll.models import attribution, forecast, lapse, queries, recommendation, rejection
+from tillroll.models import attribution, forecast, lapse, queries, rejection
 from tillroll.models.evaluation import holdout_cutoff
-from tillroll.session import small_frame
 from tillroll.sources.data_folder import read_tables
 
+EARLY = date(2024, 1, 1)
 CUTOFF = "(SELECT max(scanned_date) - 90 FROM receipts)"
 PURCHASES = "receipts JOIN receipt_items USING (receipt_id) JOIN brands USING (barcode)"
 
@@ -152,17 +152,18 @@ def test_recommendations_are_unbought_and_beat_popularity(spark, sample_data, tm
     assert hits >= 1.1 * baseline_hits
 
 
-def test_a_model_applied_in_slices_recommends_the_same(spark):
-    pick = random.Random(6)
-    bought = {f"u{n}": pick.sample(range(12), n % 12 + 1) for n in range(24)}
-    rows = [(user, f"name{number}") for user, numbers in bought.items() for number in numbers]
-    model = recommendation.fit(small_frame(spark, rows, "user_id string, name string"))
-    histories = small_frame(spark, list(bought.items()), "user_id string, bought array<int>")
-
-    whole = tuples(recommendation.best_unbought(histories, **model, picks=3))
-    assert_rows(recommendation.best_unbought(histories, **model, picks=3, max_cells=60), whole)
-    available = Counter({user: min(3, 12 - len(numbers)) for user, numbers in bought.items()})
-    assert Counter(user for user, *_ in whole) == available
+def test_short_lists_are_filled_with_popular_brands_as_far_as_there_are_any(spark, data_folder):
+    bought = {"all": "abcd", "most": "abc", "pair": "ab", "one": "a", "loner": "e"}
+    receipts = [{"receipt_id": user, "user_id": user, "scanned_date": EARLY} for user in bought]
+    folder = data_folder(
+        brands=[{"barcode": name, "name": name} for name in "abcde"],
+        receipts=[*receipts, {"scanned_date": EARLY + timedelta(90)}],
+        items=[{"receipt_id": user, "barcode": name} for user in bought for name in bought[user]],
+    )
+    offers = defaultdict(str)
+    for user, _, name, _ in sorted(tuples(queries.recommend_brands(spark, folder))):
+        offers[user] += name
+    assert offers == {"all": "e", "most": "de", "pair": "cde", "one": "bcde", "loner": "abcd"}
 
 
 def test_the_forecast_beats_repeating_and_does_not_see_its_month(spark, sample_data, tmp_path):
@@ -188,8 +189,7 @@ def test_the_forecast_beats_repeating_and_does_not_see_its_month(spark, sample_d
 
 def test_planted_faults_rank_as_the_most_unusual_receipts(spark, data_folder):
     pick = random.Random(7)
-    day = date(2024, 1, 1)
-    usual = {"scanned_date": day, "purchase_date": day, "finished_date": day, "item_count": 1}
+    usual = {"scanned_date": EARLY, "purchase_date": EARLY, "finished_date": EARLY, "item_count": 1}
     prices = {f"r{number}": pick.choice([8.0, 10.0, 12.0]) for number in range(200)}
     receipts = [{"receipt_id": key, "total_spent": price, **usual} for key, price in prices.items()]
     receipts[1]["total_spent"] *= 100

@@ -43,6 +43,19 @@ def test_a_database_that_alters_values_is_caught(spark, awkward_tables):
         publish.publish_to_database(awkward_tables, database)
 
 
+def test_rows_that_a_repeated_task_inserted_twice_are_written_afresh(spark, awkward_tables):
+    written = []
+
+    class StutteringDatabase(SqlDatabase):
+        def replace_table(self, name, frame, key):
+            super().replace_table(name, frame if written else frame.union(frame), key)
+            written.append(name)
+
+    database = StutteringDatabase(in_process_database(spark).url)
+    assert publish.publish_to_database(awkward_tables, database).users.count() == 2
+    assert written == ["users", *TABLES]
+
+
 def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_warehouse, tmp_path):
     database = CatalogDatabase(spark, "recreated", str(tmp_path))
     users = example_warehouse.read("users")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from tillroll.session import default_settings, small_frame
 from tillroll.sources import files, scratch
+from tillroll.sources.data_folder import read_tables, table_folders
 from tillroll.sources.warehouse import MissingTableError
 
 
@@ -44,6 +45,22 @@ def test_a_split_table_keeps_its_types_order_and_null_partition(spark, warehouse
     assert (Path(warehouse.folders("t")[0]) / "part=007").is_dir()
 
 
+def test_an_adopted_table_changes_but_its_source_does_not(spark, warehouse, data_folder):
+    source = data_folder(users=[{"user_id": "stored"}])
+    warehouse.adopt({"users": table_folders(spark, source, "users")})
+    warehouse.append({"users": warehouse.read("users").withColumn("user_id", F.lit("added"))})
+    assert_rows(warehouse.read("users").select("user_id"), [("stored",), ("added",)])
+    assert_rows(read_tables(spark, source).users.select("user_id"), [("stored",)])
+
+
+def test_only_folders_that_no_kept_release_uses_are_stale(spark, warehouse):
+    warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
+    replaced = warehouse.folders("a")
+    warehouse.replace({"a": spark.range(2)})
+    assert warehouse.stale_folders() == replaced
+    assert warehouse.stale_folders(keep_releases=5) == []
+
+
 def test_an_unknown_table_is_reported(warehouse):
     assert "t" not in warehouse
     with pytest.raises(MissingTableError):

@@ -21,8 +21,9 @@ def utc_day(epoch_ms: Column) -> Column:
     return F.when(epoch_ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS) & (epoch_ms != 0), day)
 
 
-def month_label(day: Column | str) -> Column:
-    return F.date_format(day, "yyyy-MM")
+def month_label(day: str) -> Column:
+    """A date's ``yyyy-MM``. Unlike ``date_format``, this takes no detour through a time zone."""
+    return F.substring_index(F.col(day).cast("string"), "-", 2)
 
 
 def month_number(day: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import json_values
 from tillroll.ingest import audits, normalize
-from tillroll.ingest.documents import parse_documents
+from tillroll.ingest.documents import object_shape, parse_documents
 from tillroll.ingest.normalize import ITEM_LIST_KEY, Field
 from tillroll.operators.joins import union_all
 from tillroll.schema import RECEIPTS
@@ -56,13 +56,18 @@ def item_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("item_id", "receipt_id", "line_no", "pos")
 
 
-def unwrapped_brand_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry and maker ids of each brand document, taken out of their wrappers."""
-    documents = _documents(read_archived_lines(spark, data_dir, "brands"), normalize.BRAND_SHAPE)
-    return documents.where(F.isnotnull("document")).select(
-        "line_no",
-        json_values.OBJECT_ID.apply(F.col("document._id")).alias("brand_id"),
-        json_values.LINKED_ID.apply(F.col("document.cpg")).alias("cpg_id"),
+def unwrapped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every document and, for brands, of its maker, taken out of their wrappers."""
+    return union_all(
+        _documents(lines, object_shape(["_id", "cpg"]))
+        .where(F.isnotnull("document"))
+        .select(
+            F.lit(source).alias("source"),
+            "line_no",
+            json_values.OBJECT_ID.apply(F.col("document._id")).alias("document_id"),
+            json_values.LINKED_ID.apply(F.col("document.cpg")).alias("cpg_id"),
+        )
+        for source, lines in read_archived_exports(spark, data_dir).items()
     )
 
 

@@ -1,38 +1,32 @@
 """Recommending brands by item-to-item collaborative filtering.
 
-Two brands are similar by the cosine of their sets of buyers, and a user's score for a brand is
-its summed similarity to the brands that the user has bought. The model grows with the catalog
-and not with the users, and unlike a factorization it never gathers the buyers of a popular brand
-in one task.
+Two brands are similar by the cosine of their sets of buyers. Every brand that a user has bought
+votes for its nearest neighbours, with their similarity. The model grows with the catalog and not
+with the users, and unlike a factorization it never gathers a popular brand's buyers in one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.models import evaluation
 from tillroll.operators.cooccurrence import cooccurrence_counts
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import lookup
 from tillroll.reports.purchases import brand_purchases
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
 
 PICKS = 10
-
-# No matrix that is broadcast or built in a task has more cells than this: 64 MB of doubles. A
-# larger model is applied in several slices.
-MAX_CELLS = 8_000_000
+NEIGHBOURS = 20
+# Added to the cosine's denominator, so that brands with a handful of buyers do not look alike.
+SHRINKAGE = 10
 
 
 def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFrame:
     """For each buyer up to the cutoff, the best brands that they had not bought by then.
 
     The model goes to ``folder``, with its hits after the cutoff beside those of a baseline that
-    offers everyone the most popular brands.
+    offers everyone the most popular brands. The baseline also fills up lists that are too short.
     """
     is_past = F.col("scanned_date") <= evaluation.holdout_cutoff(tables.receipts)
     bought = materialize(
@@ -41,116 +35,82 @@ def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFra
         .dropna()
         .distinct()
     )
-    past = bought.where("is_past").drop("is_past")
-    later = bought.where(~F.col("is_past")).drop("is_past")
-
     model = Warehouse(bought.sparkSession, f"{folder}/model")
-    model.replace(fit(past))
+    model.replace(_fit(bought.where("is_past")))
+
     names = model.read("names")
-    histories = materialize(_histories(past, names))
-    offers = materialize(best_unbought(histories, names, model.read("similarities"), picks))
+    numbered = lookup(bought, names, "name", spread_by="user_id")
+    past, later = numbered.where("is_past"), numbered.where(~F.col("is_past"))
+    baseline = materialize(_most_popular_unbought(past, names.count(), picks))
+    candidates = (
+        _best(_votes(past, model.read("neighbours")), picks)
+        .unionByName(baseline, allowMissingColumns=True)
+        .groupBy("user_id", "name_no")
+        .agg(F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
+    )
+    offers = materialize(_best(candidates, picks))
 
-    hits = {
-        "hits": offers.join(later, ["user_id", "name"], "left_semi").count(),
-        "baseline_hits": _popular_hits(histories, later, names, picks),
-    }
-    evaluation.record_metrics(bought.sparkSession, folder, hits)
-    return offers
+    def hits(offered: DataFrame) -> int:
+        return offered.join(later, ["user_id", "name_no"], "left_semi").count()
 
+    metrics = {"hits": hits(offers), "baseline_hits": hits(baseline)}
+    evaluation.record_metrics(bought.sparkSession, folder, metrics)
+    named = lookup(offers, names, "name_no", spread_by="user_id")
+    return named.select("user_id", "pick_rank", "name", "score")
 
-def fit(purchases: DataFrame) -> dict[str, DataFrame]:
-    """From distinct ``(user_id, name)``: the names, numbered by popularity, and their cosines."""
-    by_popularity = Window.orderBy(F.desc("buyers"), "name")
+
+def _fit(purchases: DataFrame) -> dict[str, DataFrame]:
+    """The catalog's names, numbered from the most popular, and each one's nearest neighbours."""
     names = materialize(
         purchases.groupBy("name")
         .agg(F.count("*").alias("buyers"))
-        .withColumn("name_no", F.row_number().over(by_popularity) - 1)
+        .withColumn("name_no", F.row_number().over(Window.orderBy(F.desc("buyers"), "name")))
     )
-    cosine = F.col("groups") / F.sqrt("buyers_a") / F.sqrt("buyers_b")
-    similarities = (
+    similarity = F.col("groups") / (F.sqrt("buyers_a") * F.sqrt("buyers_b") + SHRINKAGE)
+    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("bought_no", "name_no")
+    nearest_first = Window.partitionBy("bought_no").orderBy(F.desc("similarity"), "name_no")
+    neighbours = (
         cooccurrence_counts(purchases, "user_id", "name")
         .join(names.toDF("member_a", "buyers_a", "a"), "member_a")
         .join(names.toDF("member_b", "buyers_b", "b"), "member_b")
-        .select("a", "b", cosine.alias("similarity"))
-    )
-    return {"names": names, "similarities": similarities}
-
-
-def best_unbought(
-    histories: DataFrame,
-    names: DataFrame,
-    similarities: DataFrame,
-    picks: int = PICKS,
-    max_cells: int = MAX_CELLS,
-) -> DataFrame:
-    """``(user_id, pick_rank, name, score)``. Equal scores go to the more popular brand."""
-    name_count = names.count()
-    width = max(1, max_cells // max(name_count, 1))
-    starts = range(0, max(name_count, 1), width)
-    slices = [range(start, min(start + width, name_count)) for start in starts]
-    candidates = union_all(
-        _best_in_slice(histories, _matrix(similarities, name_count, part), part, picks, width)
-        for part in slices
+        .select(both_ways, similarity.alias("similarity"))
+        .withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= NEIGHBOURS)
+        .drop("place")
     )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "name_no")
-    best = candidates.withColumn("pick_rank", F.row_number().over(best_first))
-    return lookup(
-        best.where(F.col("pick_rank") <= picks), names, "name_no", spread_by="user_id"
-    ).select("user_id", "pick_rank", "name", "score")
-
-
-def _histories(purchases: DataFrame, names: DataFrame) -> DataFrame:
-    """Each user's brands as numbers. A list is at most as long as the catalog has names."""
-    numbered = lookup(purchases, names, "name", spread_by="user_id")
-    return numbered.groupBy("user_id").agg(F.collect_list("name_no").alias("bought"))
-
-
-def _matrix(similarities: DataFrame, name_count: int, part: range) -> np.ndarray:
-    """The similarity of every name, by row, to each of the names in ``part``, by column."""
-    both_ways = similarities.union(similarities.select("b", "a", "similarity"))
-    cells = both_ways.where(F.col("b").between(part.start, part.stop - 1)).toArrow()
-    rows, columns, values = (column.to_numpy() for column in cells.columns)
-    matrix = np.zeros((name_count, len(part)))
-    matrix[rows, columns - part.start] = values
-    return matrix
-
-
-def _best_in_slice(
-    histories: DataFrame, matrix: np.ndarray, part: range, picks: int, users_at_once: int
-) -> DataFrame:
-    shared_matrix = histories.sparkSession.sparkContext.broadcast(matrix)
-
-    def best_for(users: pa.RecordBatch) -> pa.RecordBatch:
-        similarity = shared_matrix.value
-        lengths = users["bought"].value_lengths().to_numpy()
-        owned = np.zeros((len(users), len(similarity)))
-        owned[np.repeat(np.arange(len(users)), lengths), users["bought"].flatten().to_numpy()] = 1
-
-        scores = np.round(owned @ similarity, 9)
-        scores[owned[:, part.start : part.stop] > 0] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :picks]
-        user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        column = best[user, place]
-        return pa.record_batch(
-            [users["user_id"].take(user), column + part.start, scores[user, column]],
-            names=["user_id", "name_no", "score"],
-        )
+    return {"names": names, "neighbours": neighbours}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), users_at_once):
-                yield best_for(batch.slice(start, users_at_once))
 
-    return histories.mapInArrow(score, "user_id string, name_no bigint, score double")
+def _votes(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """``(user_id, name_no, score)`` for the unbought neighbours of each user's brands.
 
-
-def _popular_hits(histories: DataFrame, later: DataFrame, names: DataFrame, picks: int) -> int:
-    """Later purchases that were among their user's ``picks`` most popular unbought names."""
-    number = F.col("name_no")
-    unbought_ahead = number - F.size(F.filter("bought", lambda other: other < number))
+    A link from each brand to itself marks it as bought. With that, and the purchases placed by
+    user beforehand, the votes are added up where they arise and never shuffled.
+    """
+    to_itself = neighbours.select("bought_no", "bought_no", F.lit(0.0)).distinct()
+    by_user = purchases.repartition("user_id").withColumnRenamed("name_no", "bought_no")
     return (
-        lookup(later, names, "name", spread_by="user_id")
-        .join(histories, "user_id")
-        .where(~F.array_contains("bought", number) & (unbought_ahead < picks))
-        .count()
+        lookup(by_user, neighbours.union(to_itself), "bought_no", spread_by="user_id")
+        .groupBy("user_id", "name_no")
+        .agg(
+            F.round(F.sum("similarity"), 9).alias("score"),
+            F.bool_and(F.col("name_no") != F.col("bought_no")).alias("is_unbought"),
+        )
+        .where("is_unbought")
+        .drop("is_unbought")
     )
+
+
+def _most_popular_unbought(purchases: DataFrame, name_count: int, picks: int) -> DataFrame:
+    """Each user's lowest unbought name numbers. A user's list is no longer than the catalog."""
+    lists = purchases.groupBy("user_id").agg(F.collect_list("name_no").alias("bought"))
+    enough = F.sequence(F.lit(1), F.least(F.size("bought") + picks, F.lit(name_count)))
+    unbought = F.slice(F.array_except(enough, "bought"), 1, picks)
+    return lists.select("user_id", F.explode(unbought).alias("name_no"))
+
+
+def _best(scores: DataFrame, picks: int) -> DataFrame:
+    """Each user's top scores with their ``pick_rank``. Ties go to the more popular brand."""
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "name_no")
+    ranked = scores.withColumn("pick_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("pick_rank") <= picks)

@@ -34,7 +34,7 @@ def purchase_facts(tables: Tables) -> DataFrame:
         F.upper("status").alias("status"),
         month_label("purchase_date").alias("purchase_month"),
     )
-    return with_receipts(with_catalog(tables.items, catalog, "left"), receipts).select(
+    return with_catalog(with_receipts(tables.items, receipts), catalog, "left").select(
         "item_id",
         "receipt_id",
         "brand_id",

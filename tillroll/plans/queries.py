@@ -1,7 +1,8 @@
 """The jobs, run on a data folder, each returning the figures by which its run is judged.
 
 The data folder is never changed. A job writes under ``target`` or, without one, under a new
-folder in the session's scratch space. A job that changes existing tables first copies them there.
+folder in the session's scratch space. A job that changes existing tables works on a warehouse
+there that starts out with the data folder's tables.
 """
 
 import logging
@@ -20,7 +21,7 @@ from tillroll.schema import RECEIPTS, TABLES
 from tillroll.session import small_frame
 from tillroll.sources import files
 from tillroll.sources.catalog import CatalogDatabase
-from tillroll.sources.data_folder import read_tables
+from tillroll.sources.data_folder import read_tables, table_folders
 from tillroll.sources.exports import (
     read_archived_exports,
     read_archived_lines,
@@ -211,8 +212,8 @@ def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
 
 
 def _copy_of(spark: SparkSession, data_dir: str, target: str | None, *names: str) -> Warehouse:
-    tables, warehouse = read_tables(spark, data_dir), _warehouse(spark, target)
-    warehouse.replace({name: tables[name] for name in names})
+    warehouse = _warehouse(spark, target)
+    warehouse.adopt({name: table_folders(spark, data_dir, name) for name in names})
     return warehouse
 
 

@@ -44,7 +44,8 @@ def brand_purchases(tables: Tables, *receipt_columns: Column | str) -> DataFrame
     """
     catalog = tables.brands.groupBy("barcode", "name").agg(F.count("*").alias("entries"))
     receipts = tables.receipts.select("receipt_id", *receipt_columns)
-    return with_receipts(with_catalog(tables.items, catalog), receipts)
+    # Receipts come first, so that the one large shuffle carries neither names nor their fan-out.
+    return with_catalog(with_receipts(tables.items, receipts), catalog)
 
 
 def of_known_users(tables: Tables) -> Tables:

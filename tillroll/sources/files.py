@@ -9,6 +9,11 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

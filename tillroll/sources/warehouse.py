@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import union_all
+from tillroll.schema import TABLES
 from tillroll.session import count_while, in_parallel
 from tillroll.sources import files
 from tillroll.sources.tables import Tables
@@ -56,6 +57,19 @@ class Warehouse:
         """Where the files of a table are, for tools that read Parquet directly."""
         return self._paths(self._stored_table(name, release))
 
+    def stale_folders(self, keep_releases: int = 1) -> list[str]:
+        """The warehouse's folders that its newest releases do not use, for a clean-up job."""
+        newest = self.release()
+        kept = [self._stored_tables(newest - age) for age in range(min(keep_releases, newest))]
+        in_use = {path for tables in kept for table in tables.values() for path in table.folders}
+        return [
+            f"{self.root}/{name}/{attempt}"
+            for name in self._stored_tables(newest)
+            for attempt in files.list_names(self.spark, f"{self.root}/{name}")
+            # A folder for the next release may belong to a job that is still running.
+            if f"{name}/{attempt}" not in in_use and attempt < f"{newest + 1:08d}"
+        ]
+
     def read(self, name: str, release: int | None = None) -> DataFrame:
         """A table as it is now, or as it was in an earlier release."""
         table = self._stored_table(name, release)
@@ -109,6 +123,21 @@ class Warehouse:
             log.info("Appended %d rows to table %s", count, name)
         return counts
 
+    def adopt(self, folders: Mapping[str, list[str]]) -> None:
+        """Start core tables from existing Parquet folders, without copying their rows.
+
+        The folders are only ever read, so each table behaves as a copy while they stay in place.
+        """
+        adopted = {
+            name: _StoredTable(
+                StructType.fromDDL(TABLES[name].ddl).jsonValue(),
+                split_by=[],
+                folders=[files.full_uri(self.spark, path) for path in paths],
+            )
+            for name, paths in folders.items()
+        }
+        self._add_release(self.release(), adopted)
+
     def _add_rows(
         self, tables: Mapping[str, _StoredTable], frames: Mapping[str, DataFrame]
     ) -> dict[str, int]:
@@ -124,16 +153,21 @@ class Warehouse:
             return count_while(frame, lambda rows: rows.write.parquet(path, partitionBy=split_by))
 
         counts = in_parallel(self.spark, write, frames)
-        current = self._stored_tables(previous)
-        for name in frames:
-            folders = [*tables[name].folders, f"{name}/{attempt}"]
-            current[name] = replace(tables[name], folders=folders)
-        text = json.dumps({name: asdict(table) for name, table in current.items()})
-        files.create_text(self.spark, self._release_path(previous + 1), text)
+        grown = {
+            name: replace(tables[name], folders=[*tables[name].folders, f"{name}/{attempt}"])
+            for name in frames
+        }
+        self._add_release(previous, grown)
         return counts
 
+    def _add_release(self, previous: int, changed: Mapping[str, _StoredTable]) -> None:
+        tables = {**self._stored_tables(previous), **changed}
+        text = json.dumps({name: asdict(table) for name, table in tables.items()})
+        files.create_text(self.spark, self._release_path(previous + 1), text)
+
     def _paths(self, table: _StoredTable) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in table.folders]
+        """The warehouse's own folders are relative, so that it can be moved. Others are URIs."""
+        return [path if ":" in path else f"{self.root}/{path}" for path in table.folders]
 
     def _release_path(self, release: int) -> str:
         return f"{self.root}/_releases/{release:08d}.json"
