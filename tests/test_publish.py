@@ -1,5 +1,6 @@
 """Publishing. The SQL database here lives inside the test's own process and opens no port."""
 
+import os
 from datetime import date
 
 import pytest
@@ -57,7 +58,7 @@ def test_rows_that_a_repeated_task_inserted_twice_are_written_afresh(spark, awkw
 
 
 def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_warehouse, tmp_path):
-    database = CatalogDatabase(spark, "recreated", str(tmp_path))
+    database = CatalogDatabase(spark, "recreated", os.path.relpath(tmp_path))
     users = example_warehouse.read("users")
     assert database.columns("users") == {}
     for _ in range(2):
@@ -66,6 +67,7 @@ def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_wa
         assert database.append("users", users.select(sorted(users.columns))) == 3
     assert database.append("users", users.limit(0)) == 0
     assert_rows(database.read("users"), tuples(users))
+    assert all(f"{tmp_path}/users/" in path for path in database.read("users").inputFiles())
 
 
 def test_the_dictionary_lists_the_declared_columns(spark, example_warehouse):

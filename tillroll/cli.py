@@ -7,22 +7,37 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.scalars import money_text
 from tillroll.plans import incremental, marts, publish, refresh, report, validation
 from tillroll.quality.checks import run_sql_checks
 from tillroll.registry import all_queries
 from tillroll.reports.purchases import with_folded_keys
 from tillroll.session import build_session
-from tillroll.sources.exports import SOURCES, read_exports, read_json_lines
+from tillroll.sources.catalog import CatalogDatabase
+from tillroll.sources.exports import LINE_SCHEMA, SOURCES, read_exports, read_json_lines
 from tillroll.sources.jdbc import SqlDatabase
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import MissingTableError, Warehouse
+from tillroll.streaming.figures import DailyItemQuality
+from tillroll.streaming.loading import ReceiptIngest, ReceiptUpsert, UserDedup
+from tillroll.streaming.runtime import read_landing
+from tillroll.streaming.sessions import ScanSessions
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+# Failures whose message says all there is to know, such as a path that does not exist.
+EXPLAINED_ERRORS = (
+    AnalysisException,
+    MissingTableError,
+    publish.AlteredRowsError,
+    refresh.LoadRefusedError,
+)
+
 MERGES = {
     "users": incremental.upsert_users,
     "brands": incremental.sync_brands,
@@ -30,6 +45,13 @@ MERGES = {
     "new-receipts": incremental.append_new_receipts,
     "receipts-and-counts": marts.upsert_receipts_and_counts,
 }
+STREAMS = {
+    "ingest": ReceiptIngest,
+    "users": UserDedup,
+    "receipts": ReceiptUpsert,
+    "item-quality": DailyItemQuality,
+    "sessions": ScanSessions,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,21 +63,21 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
         return 0
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    return args.run(spark, args) or 0
+    spark.sparkContext.setLogLevel(args.spark_log_level)
+    try:
+        return args.run(spark, args) or 0
+    except EXPLAINED_ERRORS as error:
+        log.error("%s", str(error).partition("\n")[0])
+        return 1
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> int:
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse's four tables by three JSON-lines exports."""
     warehouse = Warehouse(spark, args.warehouse)
     exports = read_exports(spark, {source: getattr(args, source) for source in SOURCES})
     run_refresh = refresh.strict_refresh if args.strict else refresh.full_refresh
-    try:
-        run_refresh(exports, warehouse, args.on_bad_item)
-    except refresh.LoadRefusedError as refusal:
-        log.error("%s", refusal)
-        return 1
-    _show(refresh.load_summary(warehouse))
-    return 0
+    run_refresh(exports, warehouse, args.on_bad_item)
+    _show(refresh.load_summary(warehouse).withColumn("amount", money_text(F.col("amount"))))
 
 
 def write_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,9 +93,10 @@ def write_report(spark: SparkSession, args: argparse.Namespace) -> None:
         print(row.line)
 
 
-def run_all(spark: SparkSession, args: argparse.Namespace) -> int | None:
+def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the exports, check the items and write the report, in that order."""
-    return load(spark, args) or write_report(spark, args)
+    load(spark, args)
+    write_report(spark, args)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -106,6 +129,20 @@ def publish_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.publish_to_database(Warehouse(spark, args.warehouse).tables(), database)
 
 
+def register_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the four tables to a database in Spark's catalog."""
+    database = CatalogDatabase(spark, args.database, args.location)
+    publish.publish_to_catalog(Warehouse(spark, args.warehouse).tables(), database, args.buckets)
+    _show(publish.data_dictionary(database).orderBy("table_name", "position"))
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Process the export lines that land in a folder, resuming where the last run ended."""
+    job = STREAMS[args.job](spark, args.target)
+    lines = read_landing(spark, args.landing, LINE_SCHEMA, args.max_files)
+    job.start(lines, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the queries that "list" names."""
     rows = all_queries()[args.name](spark, args.data_dir)
@@ -133,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillroll", description="Receipt analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=["ERROR", "WARN", "INFO"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -160,6 +198,18 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--connections", type=int, default=8, help="how many at a time")
 
+    command = add("catalog", register_tables, stored)
+    command.add_argument("database")
+    command.add_argument("location", help="the folder for the database's files")
+    command.add_argument("--buckets", type=int, help="bucket receipts and items by receipt id")
+
+    command = add("stream", stream)
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("landing", help="a folder that gets Parquet files of line_no, line_text")
+    command.add_argument("target", help="the folder for the job's tables and progress")
+    command.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
+    command.add_argument("--max-files", type=int, help="the most files in one batch")
+
     command = add("query", query)
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("data_dir", help="a data folder or a warehouse")

@@ -23,12 +23,14 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
+    broadcast_up_to: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``dimension``.
 
-    A dimension within the broadcast threshold is broadcast. Otherwise the hot keys of ``facts``
-    are salted and all other keys are shuffled as usual. Adaptive execution alone would not do:
-    it cannot split a join whose other side is an aggregate on the same key.
+    A dimension within the session's threshold, or ``broadcast_up_to`` bytes, is broadcast.
+    Otherwise the hot keys of ``facts`` are salted and all other keys are shuffled as usual.
+    Adaptive execution alone would not do: it cannot split a join whose other side is an
+    aggregate on the same key.
 
     ``spread_by`` is a column of ``facts`` that varies within a key. The salt is a hash of it and
     not a random number, so a task that is run again sends each row to the same place.
@@ -36,7 +38,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, broadcast_up_to):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
         # A stream cannot be sampled ahead, so any key may turn out to be hot.

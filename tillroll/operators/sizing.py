@@ -1,4 +1,4 @@
-"""Size checks on DataFrames. They read the optimizer's statistics and run no job."""
+"""Decisions by the size of a DataFrame, which the optimizer's statistics tell without a job."""
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +9,9 @@ SPREAD_FROM_BYTES = 1 << 20
 SPREAD_UP_TO_BYTES = 256 << 20
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size(_plan(frame)) <= _broadcast_limit(frame)
+def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``frame`` is within ``limit`` or else ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _size(_plan(frame)) <= (limit or _broadcast_limit(frame))
 
 
 def reads_little(frame: DataFrame) -> bool:

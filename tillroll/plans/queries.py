@@ -19,8 +19,7 @@ from tillroll.quality.profile import column_totals
 from tillroll.reports.purchases import units_per_receipt
 from tillroll.schema import RECEIPTS, TABLES
 from tillroll.session import small_frame
-from tillroll.sources import files
-from tillroll.sources.catalog import CatalogDatabase
+from tillroll.sources.catalog import trial_database
 from tillroll.sources.data_folder import read_tables, table_folders
 from tillroll.sources.exports import (
     read_archived_exports,
@@ -102,40 +101,33 @@ def database_roundtrip(
 
 def recreate_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four tables afresh in Spark's catalog, fill them and count their rows by name."""
-    return _row_counts(_catalog_copy_of(spark, data_dir).tables())
+    with trial_database(spark) as database:
+        publish.publish_to_catalog(read_tables(spark, data_dir), database)
+        return _row_counts(database.tables())
 
 
 def append_exports_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the exports' storable rows to empty catalog tables, and give the number added."""
-    database = _new_catalog_database(spark)
     staged = normalize.stage_exports(read_archived_exports(spark, data_dir))
-    screened = constraints.screen_rows(staged)
-    storable = Tables(lambda name: screened[name].where(F.col("refusal").isNull()))
-    counts = publish.publish_to_catalog(storable, database)
+    rows = constraints.storable_rows(constraints.screen_rows(staged))
+    with trial_database(spark) as database:
+        counts = publish.publish_to_catalog(Tables(rows.get), database)
     return small_frame(spark, list(counts.items()), "table_name string, appended_rows bigint")
 
 
 def scan_catalog_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts as a tool sees them that reads the published table by name."""
-    database = _new_catalog_database(spark)
-    database.recreate(RECEIPTS)
-    database.append("receipts", read_tables(spark, data_dir).receipts)
-    return database.read("receipts")
+    with trial_database(spark) as database:
+        database.recreate(RECEIPTS)
+        database.append("receipts", read_tables(spark, data_dir).receipts)
+        return database.read("receipts")
 
 
 def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published tables' columns as the catalog lists them, with their filled rows."""
-    database = _catalog_copy_of(spark, data_dir)
-    listed = [
-        (name, column, position, data_type)
-        for name in TABLES
-        for position, (column, data_type) in enumerate(database.columns(name).items(), start=1)
-    ]
-    columns = small_frame(
-        spark, listed, "table_name string, column_name string, position int, data_type string"
-    )
-    contents = validation.check_column_contents(spark, database.tables()).drop("present")
-    return columns.join(contents, ["table_name", "column_name"])
+    with trial_database(spark) as database:
+        publish.publish_to_catalog(read_tables(spark, data_dir), database)
+        return publish.data_dictionary(database)
 
 
 def append_new_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -224,17 +216,6 @@ def _loaded_from_files(spark: SparkSession, data_dir: str, target: str | None) -
     return warehouse
 
 
-def _new_catalog_database(spark: SparkSession) -> CatalogDatabase:
-    name = f"tillroll_{files.unique_name()}"
-    return CatalogDatabase(spark, name, scratch_folder(spark, "catalog"))
-
-
-def _catalog_copy_of(spark: SparkSession, data_dir: str) -> CatalogDatabase:
-    database = _new_catalog_database(spark)
-    publish.publish_to_catalog(read_tables(spark, data_dir), database)
-    return database
-
-
 def _row_counts(tables: Tables) -> DataFrame:
     return union_all(
         tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

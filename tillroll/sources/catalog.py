@@ -1,12 +1,15 @@
 """The four tables as a database in Spark's catalog, for tools that query by table name."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import TableSpec
 from tillroll.session import count_while
 from tillroll.sources import files
+from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -20,10 +23,10 @@ class CatalogDatabase:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        self.location = location.rstrip("/")
+        self.location = files.full_uri(spark, location)
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": name, "location": self.location},
+            {"name": name, "location": f"{self.location}/_database"},
         )
 
     def recreate(self, spec: TableSpec, buckets: int | None = None) -> None:
@@ -69,3 +72,17 @@ class CatalogDatabase:
 
     def _qualified(self, name: str) -> str:
         return f"{self.name}.{name}"
+
+
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[CatalogDatabase]:
+    """A new database in scratch space that leaves the catalog again when the block ends.
+
+    Its tables' files stay, so DataFrames that were opened within the block remain readable.
+    """
+    name = f"tillroll_{files.unique_name()}"
+    database = CatalogDatabase(spark, name, scratch_folder(spark, "catalog"))
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")

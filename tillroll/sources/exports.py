@@ -16,6 +16,9 @@ from tillroll.sources.scratch import materialize
 SOURCES = ("users", "brands", "receipts")
 LINE_SCHEMA = "line_no bigint, line_text string"
 
+# A block's shift takes 16 bytes, so this lets a petabyte of text be numbered without a shuffle.
+MAX_SHIFT_BYTES = 128 << 20
+
 # The lines of each export, by source.
 Exports = Mapping[str, DataFrame]
 
@@ -26,21 +29,25 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     Each task numbers the lines of its own blocks; a running total over the blocks' line counts
     then shifts those numbers into place, so the lines themselves are never sorted.
     """
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     # Spark sizes blocks by the executors that it has, so a second scan could be cut differently.
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
+            file.alias("file"),
+            start.alias("start"),
+            F.xxhash64(file, start).alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
     )
-    blocks = lines.groupBy("file", "block").agg(
+    blocks = lines.groupBy("file", "start", "block").agg(
         F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id")
     )
-    last_line_no = F.sum("line_count").over(Window.orderBy(_by_number("file"), "file", "block"))
-    shifts = blocks.select("file", "block", (last_line_no - F.col("last_row_id")).alias("shift"))
-    numbered = lookup(lines, measured(shifts), ["file", "block"], spread_by="row_id")
+    last_line_no = F.sum("line_count").over(Window.orderBy(_by_number("file"), "file", "start"))
+    shifts = blocks.select("block", (last_line_no - F.col("last_row_id")).alias("shift"))
+    numbered = lookup(
+        lines, measured(shifts), "block", spread_by="row_id", broadcast_up_to=MAX_SHIFT_BYTES
+    )
     return numbered.select((F.col("row_id") + F.col("shift")).alias("line_no"), "line_text")
 
 

@@ -1,14 +1,17 @@
 """Reading landing folders, and starting streams in the way that all jobs here need."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import default_settings
+from tillroll.session import default_settings, runs_on_one_machine
 from tillroll.sources import files
 
+log = logging.getLogger(__name__)
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,14 +49,15 @@ def start_stream(
         # the batch then goes to several tables or, on a repeat, to none.
         batch.persist()
         try:
-            batch.count()
+            row_count = batch.count()
             apply_batch(batch, batch_id)
+            log.info("Applied batch %d, of %d rows, for %s", batch_id, row_count, progress_folder)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(evaluate_and_apply).outputMode(output_mode)
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         return writer.trigger(**trigger).start(checkpointLocation=progress_folder)
 
 
@@ -72,3 +76,11 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State has a store per shuffle partition, and Spark's default 200 would swamp one machine."""
+    if not runs_on_one_machine(spark):
+        return STATE_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
