@@ -101,9 +101,10 @@ def _receipts_and_items(pick: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def _item(pick: random.Random) -> dict:
+    is_loose_good = pick.random() < 0.4
     return {
-        "barcode": "7" if pick.random() < 0.33 else pick.choice(BARCODES),
-        "description": pick.choice(DESCRIPTIONS),
+        "barcode": pick.choice([*["7"] * 8, "007", None] if is_loose_good else BARCODES),
+        "description": pick.choice(["Leeks", " LEEKS ", "Tea"] if is_loose_good else DESCRIPTIONS),
         "item_price": pick.choice(PRICES),
         "final_price": pick.choice(PRICES),
         "quantity_purchased": pick.choice([None, 0, 1, 1, 1, 1, 2, 2]),

@@ -80,6 +80,7 @@ def defined_rows(name: str, data_dir: str) -> list[tuple]:
 def assert_matches_definition(found: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, sql_definition(name))
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
+    assert len(expected) > 0, "the data gives this query nothing to find"
     assert_rows(found, tuples(expected))
 
 

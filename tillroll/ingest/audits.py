@@ -83,7 +83,7 @@ def repeated_documents(exports: Exports) -> DataFrame:
     """
     document_id = json_values.only_string(json_values.child(F.col("document._id"), "$oid"))
     lines = union_all(
-        parse_documents(lines, object_shape(["_id"])).select(
+        parse_documents(lines, object_shape("_id")).select(
             F.lit(source).alias("source"),
             document_id.alias("document_id"),
             F.unhex(F.sha2("line_text", 256)).alias("digest"),

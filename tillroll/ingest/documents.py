@@ -1,7 +1,5 @@
 """Parsing export lines as JSON documents."""
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +24,9 @@ def parse_documents(lines: DataFrame, shape: str) -> DataFrame:
     )
 
 
-def object_shape(keys: Iterable[str], typed_keys: Mapping[str, str] | None = None) -> str:
+def object_shape(*keys: str, **typed_keys: str) -> str:
     """The type of a document that has ``keys`` as variants, and ``typed_keys`` with their types."""
-    types = {**dict.fromkeys(keys, "variant"), **(typed_keys or {})}
+    types = {**dict.fromkeys(keys, "variant"), **typed_keys}
     return "struct<" + ", ".join(f"`{key}`: {ddl}" for key, ddl in types.items()) + ">"
 
 

@@ -81,11 +81,10 @@ def keys_of(fields: Sequence[Field]) -> list[str]:
     return [field.key for field in fields]
 
 
-USER_SHAPE = object_shape(keys_of(USER_FIELDS))
-BRAND_SHAPE = object_shape(keys_of(BRAND_FIELDS))
-RECEIPT_SHAPE = object_shape(
-    keys_of(RECEIPT_FIELDS), {ITEM_LIST_KEY: f"array<{object_shape(keys_of(ITEM_FIELDS))}>"}
-)
+USER_SHAPE = object_shape(*keys_of(USER_FIELDS))
+BRAND_SHAPE = object_shape(*keys_of(BRAND_FIELDS))
+ITEM_LIST_SHAPE = f"array<{object_shape(*keys_of(ITEM_FIELDS))}>"
+RECEIPT_SHAPE = object_shape(*keys_of(RECEIPT_FIELDS), **{ITEM_LIST_KEY: ITEM_LIST_SHAPE})
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
@@ -102,16 +101,17 @@ def parse_receipts(lines: DataFrame) -> DataFrame:
     return _convert(parse_documents(lines, RECEIPT_SHAPE), RECEIPT_FIELDS, listed_items)
 
 
+PARSERS = {"users": parse_users, "brands": parse_brands, "receipts": parse_receipts}
+
+
 def parse_exports(exports: Exports) -> dict[str, DataFrame]:
-    parsers = {"users": parse_users, "brands": parse_brands, "receipts": parse_receipts}
-    return {source: parsers[source](lines) for source, lines in exports.items()}
+    return {source: PARSERS[source](lines) for source, lines in exports.items()}
 
 
 def stage_exports(exports: Exports) -> dict[str, DataFrame]:
     """Parse the exports into tables, for jobs that go through their rows more than once."""
-    parsed = parse_exports(exports)
     spark = exports["receipts"].sparkSession
-    return in_parallel(spark, lambda source: materialize(parsed[source]), parsed)
+    return in_parallel(spark, lambda source: materialize(PARSERS[source](exports[source])), exports)
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:

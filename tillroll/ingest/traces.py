@@ -59,7 +59,7 @@ def item_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrapped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every document and, for brands, of its maker, taken out of their wrappers."""
     return union_all(
-        _documents(lines, object_shape(["_id", "cpg"]))
+        _documents(lines, object_shape("_id", "cpg"))
         .where(F.isnotnull("document"))
         .select(
             F.lit(source).alias("source"),

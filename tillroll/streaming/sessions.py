@@ -62,7 +62,7 @@ def scans_of(lines: DataFrame) -> DataFrame:
     """The lines that have a receipt id, a user and a scan time, whatever else is wrong in them."""
     document = F.col("document")
     return (
-        parse_documents(lines, object_shape(["_id", "userId", "dateScanned"]))
+        parse_documents(lines, object_shape("_id", "userId", "dateScanned"))
         .select(
             only_string(document["userId"]).alias("user_id"),
             only_string(child(document["_id"], "$oid")).alias("receipt_id"),
