@@ -6,6 +6,7 @@ from tests.support import assert_rows
 from tests.worked_example import DOCUMENTS, receipt, write_lines
 from tillroll.cli import main
 from tillroll.registry import all_queries
+from tillroll.streaming.loading import ReceiptUpsert
 
 
 @pytest.fixture
@@ -30,6 +31,17 @@ def test_exports_are_loaded_reported_merged_and_queried(
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("Acorn", 3), ("Cedar", 3), ("Birch", 2)])
 
 
+def test_a_later_export_wins_a_tie_and_counts_once_however_often_it_lands(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    first = write_lines(tmp_path / "1.json", [{}, receipt("r", totalSpent=1)])
+    second = write_lines(tmp_path / "2.json", [receipt("r", totalSpent=2)])
+    for number, export in [(2, second), (1, first), (2, second)]:
+        assert main(["land", export, landing, f"--number={number}"]) == 0
+    assert main(["stream", "receipts", landing, target]) == 0
+    current = ReceiptUpsert(spark, target).receipts.read()
+    assert_rows(current.select("total_spent", "version_count"), [(2.0, 2)])
+
+
 def test_faults_give_exit_code_1(warehouse, export_options, tmp_path):
     stored = f"--warehouse={warehouse.root}"
     write_lines(tmp_path / "users.json", ["a made-up line that is not JSON"])

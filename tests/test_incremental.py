@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_rows, lines_of, tuples
 from tests.worked_example import FEB_01, FEB_10, document, receipt
 from tillroll.plans import incremental, marts
+from tillroll.plans import queries as jobs
 from tillroll.plans.refresh import REJECTED_LINES
 from tillroll.schema import TABLES
 
@@ -95,11 +96,26 @@ def test_a_second_sync_finds_no_changes_and_keeps_the_log(spark, stocked):
 def test_corrected_counts_equal_fresh_ones_even_after_a_stop_and_a_repeat(
     spark, stocked, stopped_before_release
 ):
-    marts.rebuild_brand_counts(stocked)
+    marts.ensure_brand_counts(stocked)
     lines = lines_of(spark, [receipt("r2", {"barcode": "200"}, purchaseDate=FEB_01), receipt("r4")])
     stopped_before_release(lambda: marts.upsert_receipts_and_counts(lines, stocked))
+    release = stocked.release()
     marts.upsert_receipts_and_counts(lines, stocked)
     marts.upsert_receipts_and_counts(lines, stocked)
+    assert stocked.release() == release + 2, "current counts were rebuilt"
     expected = [(month, name, 1) for month in ("2021-01", "2021-02") for name in ("Acorn", "Birch")]
     assert_rows(stocked.read(marts.BRAND_COUNTS), expected)
     assert_rows(marts.brand_counts(stocked.tables()), expected)
+
+
+def test_counts_that_another_job_outdated_are_rebuilt_before_they_are_corrected(spark, stocked):
+    marts.ensure_brand_counts(stocked)
+    incremental.sync_brands(lines_of(spark, [document("b9", barcode="999", name="Fir")]), stocked)
+    marts.upsert_receipts_and_counts(lines_of(spark, [receipt("r9", {"barcode": "999"})]), stocked)
+    assert_rows(stocked.read(marts.BRAND_COUNTS), [(None, "Fir", 2)])
+
+
+def test_a_job_that_is_given_the_same_target_again_goes_on_from_there(spark, data_folder, tmp_path):
+    folder = data_folder(receipts=[{"receipt_id": "stored"}], raw_receipts=[receipt("new", {})])
+    assert_rows(jobs.append_new_receipts(spark, folder, str(tmp_path)), [(None, 2, 1, 1)])
+    assert_rows(jobs.append_new_receipts(spark, folder, str(tmp_path)), [(None, 2, 0, 1)])

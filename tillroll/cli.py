@@ -23,7 +23,7 @@ from tillroll.sources.jdbc import SqlDatabase
 from tillroll.sources.warehouse import MissingTableError, Warehouse
 from tillroll.streaming.figures import DailyItemQuality
 from tillroll.streaming.loading import ReceiptIngest, ReceiptUpsert, UserDedup
-from tillroll.streaming.runtime import read_landing
+from tillroll.streaming.runtime import land_export, read_landing
 from tillroll.streaming.sessions import ScanSessions
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
@@ -117,10 +118,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_marts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the purchase facts and the monthly brand counts."""
+    """Bring the purchase facts and the monthly brand counts up to date."""
     warehouse = Warehouse(spark, args.warehouse)
     marts.write_purchase_facts(warehouse.tables(), warehouse)
-    marts.rebuild_brand_counts(warehouse)
+    marts.ensure_brand_counts(warehouse)
 
 
 def publish_tables(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,6 +137,11 @@ def register_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(publish.data_dictionary(database).orderBy("table_name", "position"))
 
 
+def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hand a JSON-lines export to the streams that watch a landing folder."""
+    land_export(read_json_lines(spark, args.export), args.landing, args.number)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the export lines that land in a folder, resuming where the last run ended."""
     job = STREAMS[args.job](spark, args.target)
@@ -203,9 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("location", help="the folder for the database's files")
     command.add_argument("--buckets", type=int, help="bucket receipts and items by receipt id")
 
+    command = add("land", land)
+    command.add_argument("export", help="a JSON-lines file or folder")
+    command.add_argument("landing")
+    command.add_argument("--number", type=int, required=True, help="its place among the exports")
+
     command = add("stream", stream)
     command.add_argument("job", choices=STREAMS)
-    command.add_argument("landing", help="a folder that gets Parquet files of line_no, line_text")
+    command.add_argument("landing", help='a folder that "land" fills')
     command.add_argument("target", help="the folder for the job's tables and progress")
     command.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
     command.add_argument("--max-files", type=int, help="the most files in one batch")

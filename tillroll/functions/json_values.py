@@ -35,10 +35,12 @@ class Conversion(NamedTuple):
 
 
 def as_type(member: Column, ddl: str) -> Column:
+    """A member cast to a type, or null if it cannot be."""
     return F.try_variant_get(member, "$", ddl)
 
 
 def child(member: Column, key: str, ddl: str = "variant") -> Column:
+    """What an object holds under ``key``; null if it lacks the key or is no object."""
     return F.try_variant_get(member, f"$['{key}']", ddl)
 
 
@@ -71,6 +73,7 @@ def only_integer(member: Column) -> Column:
 
 
 def default_if_absent(member: Column, value: Column, default: object) -> Column:
+    """``default`` where the key is absent, and otherwise ``value``, even for a JSON null."""
     return F.when(member.isNull(), default).otherwise(value)
 
 

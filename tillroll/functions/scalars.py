@@ -57,6 +57,7 @@ def count_text(count: Column, unit: str) -> Column:
 
 
 def sum_or_zero(values: Column | str) -> Column:
+    """Aggregate: a sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 

@@ -105,6 +105,7 @@ PARSERS = {"users": parse_users, "brands": parse_brands, "receipts": parse_recei
 
 
 def parse_exports(exports: Exports) -> dict[str, DataFrame]:
+    """Parse each export by its own rules, lazily."""
     return {source: PARSERS[source](lines) for source, lines in exports.items()}
 
 
@@ -115,6 +116,7 @@ def stage_exports(exports: Exports) -> dict[str, DataFrame]:
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are not rejected."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "field", "line_text")
 
 
@@ -135,14 +137,17 @@ def first_per_key(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def normalize_users(lines: DataFrame) -> DataFrame:
+    """Rows for the users table. All lines without an id share one null key."""
     return first_per_key(parse_users(lines), USERS).drop("line_no")
 
 
 def normalize_brands(lines: DataFrame) -> DataFrame:
+    """Rows for the brands table. All lines without an id share one null key."""
     return first_per_key(parse_brands(lines), BRANDS).drop("line_no")
 
 
 def receipt_headers(receipt_lines: DataFrame) -> DataFrame:
+    """The header of each sound receipt line, with its ``line_no``. Repeated ids stay."""
     return receipt_lines.select("line_no", *RECEIPTS.column_names)
 
 

@@ -1 +1 @@
-"""Predictions. A model is fitted, saved, applied from the saved copy and judged on unseen rows."""
+"""Predictions. A model is fitted, saved, applied from the saved copy and scored on unseen rows."""

@@ -31,6 +31,7 @@ def ranking_quality(scored: DataFrame, probability: str) -> dict:
 
 
 def accuracy(held_out: DataFrame, is_right: Column) -> dict:
+    """The share of the held-out rows that were predicted right; none if there are no rows."""
     rows, right = held_out.agg(F.count("*"), F.count_if(is_right)).first()
     return {"held_out_rows": rows, "accuracy": right / rows if rows else None}
 

@@ -28,9 +28,9 @@ def lookup(
     """Join ``facts``, whose keys may be badly skewed, to ``dimension``.
 
     A dimension within the session's threshold, or ``broadcast_up_to`` bytes, is broadcast.
-    Otherwise the hot keys of ``facts`` are salted and all other keys are shuffled as usual.
-    Adaptive execution alone would not do: it cannot split a join whose other side is an
-    aggregate on the same key.
+    Otherwise a job samples ``facts`` for hot keys; those are salted, and all others are shuffled
+    as usual. Adaptive execution alone would not do: it cannot split a join whose other side is
+    an aggregate on the same key.
 
     ``spread_by`` is a column of ``facts`` that varies within a key. The salt is a hash of it and
     not a random number, so a task that is run again sends each row to the same place.

@@ -62,6 +62,7 @@ def sync_brands(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The entries that were added, removed or edited between two states of the catalog."""
     changed = _changed_columns(BRANDS)
     change_type = (
         F.when(F.col("old").isNull(), "added")

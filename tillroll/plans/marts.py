@@ -46,6 +46,7 @@ def purchase_facts(tables: Tables) -> DataFrame:
 
 
 def write_purchase_facts(tables: Tables, warehouse: Warehouse) -> None:
+    """Replace the warehouse's purchase facts, split by purchase month."""
     warehouse.replace({PURCHASE_FACTS: purchase_facts(tables)}, SPLIT_BY)
 
 
@@ -55,9 +56,11 @@ def brand_counts(tables: Tables) -> DataFrame:
     return totals.select("month", "brand_name", "receipt_count")
 
 
-def rebuild_brand_counts(warehouse: Warehouse) -> None:
-    """Count all receipts afresh, as is needed after a full refresh or a change to the catalog."""
-    warehouse.replace({BRAND_COUNTS: brand_counts(warehouse.tables())}, SPLIT_BY)
+def ensure_brand_counts(warehouse: Warehouse) -> None:
+    """Count all receipts afresh, unless the stored counts are as new as the tables behind them."""
+    newest_input = max(map(warehouse.changed_in, ("receipts", "items", "brands")))
+    if BRAND_COUNTS not in warehouse or warehouse.changed_in(BRAND_COUNTS) < newest_input:
+        warehouse.replace({BRAND_COUNTS: brand_counts(warehouse.tables())}, SPLIT_BY)
 
 
 def upsert_receipts_and_counts(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -67,6 +70,7 @@ def upsert_receipts_and_counts(lines: DataFrame, warehouse: Warehouse) -> None:
     and those of the winners added. The counts are stored in the same step as the merged tables,
     so no correction is ever lost or applied twice.
     """
+    ensure_brand_counts(warehouse)
     merge = ReceiptMerge(lines, warehouse.tables())
     taken_off = brand_counts(merge.leaving()).withColumn("receipt_count", -F.col("receipt_count"))
     counts = (

@@ -1,8 +1,8 @@
-"""The jobs, run on a data folder, each returning the figures by which its run is judged.
+"""The jobs, run on a data folder, each returning the control figures of its run.
 
 The data folder is never changed. A job writes under ``target`` or, without one, under a new
 folder in the session's scratch space. A job that changes existing tables works on a warehouse
-there that starts out with the data folder's tables.
+there, which takes from the data folder those tables that it does not have yet.
 """
 
 import logging
@@ -42,7 +42,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str, target: str | None = N
 
 def strict_refresh_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored tables by the exports only if those have no faults at all."""
-    warehouse = _copy_of(spark, data_dir, target, *TABLES)
+    warehouse = _stocked(spark, data_dir, target, *TABLES)
     faults = dict.fromkeys(TABLES, refresh.TableFaults())
     try:
         refresh.strict_refresh(read_archived_exports(spark, data_dir), warehouse)
@@ -132,7 +132,7 @@ def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the export's unseen receipts with their items, and total the result by scan month."""
-    warehouse = _copy_of(spark, data_dir, target, "receipts", "items")
+    warehouse = _stocked(spark, data_dir, target, "receipts", "items")
     lines = read_archived_lines(spark, data_dir, "receipts")
     added = incremental.append_new_receipts(lines, warehouse)
     return (
@@ -149,14 +149,14 @@ def append_new_receipts(spark: SparkSession, data_dir: str, target: str | None =
 
 def upsert_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the users export into the stored users, and list them with what became of each."""
-    warehouse = _copy_of(spark, data_dir, target, "users")
+    warehouse = _stocked(spark, data_dir, target, "users")
     changes = incremental.upsert_users(read_archived_lines(spark, data_dir, "users"), warehouse)
     return warehouse.read("users").join(changes, "user_id", "left").fillna("kept", "change_type")
 
 
 def upsert_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge late and repeated receipt versions, and list the receipts with what became of each."""
-    warehouse = _copy_of(spark, data_dir, target, "receipts", "items")
+    warehouse = _stocked(spark, data_dir, target, "receipts", "items")
     lines = read_archived_lines(spark, data_dir, "receipts")
     changes = incremental.upsert_receipts(lines, warehouse)
     return (
@@ -176,7 +176,7 @@ def upsert_receipts(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def sync_brand_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the stored catalog in line with the export, and list the entries that changed."""
-    warehouse = _copy_of(spark, data_dir, target, "brands")
+    warehouse = _stocked(spark, data_dir, target, "brands")
     return incremental.sync_brands(read_archived_lines(spark, data_dir, "brands"), warehouse)
 
 
@@ -184,8 +184,8 @@ def refresh_monthly_brand_counts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store monthly brand counts, correct them for late receipt versions and show both states."""
-    warehouse = _copy_of(spark, data_dir, target, "receipts", "items", "brands")
-    marts.rebuild_brand_counts(warehouse)
+    warehouse = _stocked(spark, data_dir, target, "receipts", "items", "brands")
+    marts.ensure_brand_counts(warehouse)
     before = warehouse.read(marts.BRAND_COUNTS).withColumnRenamed("receipt_count", "count_before")
     marts.upsert_receipts_and_counts(read_archived_lines(spark, data_dir, "receipts"), warehouse)
     after = warehouse.read(marts.BRAND_COUNTS).withColumnRenamed("receipt_count", "count_after")
@@ -203,9 +203,11 @@ def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
 
 
-def _copy_of(spark: SparkSession, data_dir: str, target: str | None, *names: str) -> Warehouse:
+def _stocked(spark: SparkSession, data_dir: str, target: str | None, *names: str) -> Warehouse:
     warehouse = _warehouse(spark, target)
-    warehouse.adopt({name: table_folders(spark, data_dir, name) for name in names})
+    lacking = [name for name in names if name not in warehouse]
+    if lacking:
+        warehouse.adopt({name: table_folders(spark, data_dir, name) for name in lacking})
     return warehouse
 
 

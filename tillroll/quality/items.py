@@ -21,10 +21,12 @@ def bad_items(items: DataFrame) -> DataFrame:
 
 
 def bad_items_per_receipt(items: DataFrame) -> DataFrame:
+    """``(receipt_id, issue_count)``. An item with several faults counts once."""
     return bad_items(items).groupBy("receipt_id").agg(F.count("*").alias("issue_count"))
 
 
 def not_found_per_receipt(items: DataFrame, marker: str = NOT_FOUND_MARKER) -> DataFrame:
+    """``(receipt_id, not_found_count)`` for items whose description is exactly ``marker``."""
     unread = items.where(F.col("description") == marker)
     return unread.groupBy("receipt_id").agg(F.count("*").alias("not_found_count"))
 

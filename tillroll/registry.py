@@ -31,6 +31,7 @@ QUERY_MODULES = (
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules that start with ``(spark, data_dir)``."""
     return {
         name: function
         for module in QUERY_MODULES

@@ -42,18 +42,22 @@ def monthly_totals(tables: Tables, day: str = "purchase_date") -> DataFrame:
 
 
 def most_receipts(totals: DataFrame, k: int = TOP_BRANDS) -> DataFrame:
+    """The ``k`` brands of ``totals`` with the most receipts."""
     return top_k(totals.select("name", "receipt_count"), k, "receipt_count", "name")
 
 
 def most_transactions(totals: DataFrame) -> DataFrame:
+    """The one brand of ``totals`` with the most receipts, as ``(name, txn_count)``."""
     return most_receipts(totals, 1).withColumnRenamed("receipt_count", "txn_count")
 
 
 def most_spend(totals: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` brands of ``totals`` with the most spend, compared in whole cents."""
     return top_k(totals.select("name", "total_spend"), k, cents(F.col("total_spend")), "name")
 
 
 def monthly_ranks(totals: DataFrame) -> DataFrame:
+    """Rank the brands of monthly totals by receipts within each month."""
     return totals.select(
         F.col("name").alias("brand_name"),
         "month",
@@ -68,25 +72,30 @@ def monthly_leaders(totals: DataFrame, max_rank: int = RANKED_BRANDS) -> DataFra
 
 
 def top_brands_by_receipts(tables: Tables, k: int = TOP_BRANDS) -> DataFrame:
+    """The ``k`` brands on the most receipts, of any date, status and user."""
     return most_receipts(brand_totals(brand_purchases(tables)), k)
 
 
 def monthly_brand_ranking(tables: Tables, max_rank: int = RANKED_BRANDS) -> DataFrame:
+    """The leading brands of every purchase month, by month (null first) and rank."""
     leaders = monthly_leaders(monthly_totals(tables), max_rank)
     return leaders.orderBy("month", "brand_rank", "brand_name")
 
 
 def top_brand_by_spend(tables: Tables) -> DataFrame:
+    """The brand on which the users in ``tables`` spent the most."""
     return most_spend(brand_totals(brand_purchases(of_known_users(tables))))
 
 
 def top_brand_by_transactions(tables: Tables) -> DataFrame:
+    """The brand on the most receipts of the users in ``tables``."""
     return most_transactions(brand_totals(brand_purchases(of_known_users(tables))))
 
 
 def top_brands_current_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
+    """The ``k`` brands on the most receipts scanned in the month of the reporting day."""
     receipts = tables.receipts.where(months_since_scan(tables.receipts, as_of) == 0)
     return top_brands_by_receipts(tables.replacing(receipts=receipts), k)
 

@@ -20,6 +20,7 @@ def with_status(receipts: DataFrame, statuses: Sequence[str] = REVIEW_OUTCOMES)
 
 
 def avg_spend_by_status(tables: Tables, statuses: Sequence[str] = REVIEW_OUTCOMES) -> DataFrame:
+    """The mean total per status. A total that the load stored as 0 counts; a null does not."""
     receipts = with_status(tables.receipts, statuses)
     return receipts.groupBy("status").agg(F.avg("total_spent").alias("avg_spend"))
 

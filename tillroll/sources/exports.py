@@ -63,6 +63,7 @@ def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> Data
 
 
 def read_archived_exports(spark: SparkSession, data_dir: str) -> Exports:
+    """All three archived exports of a data folder."""
     return {source: read_archived_lines(spark, data_dir, source) for source in SOURCES}
 
 

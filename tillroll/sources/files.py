@@ -10,6 +10,7 @@ def unique_name() -> str:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system and no relative part, which means the same everywhere."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()
 

@@ -26,6 +26,7 @@ class _StoredTable:
     schema: dict
     split_by: list[str]
     folders: list[str]
+    changed_in: int = 0
 
     @property
     def struct(self) -> StructType:
@@ -53,6 +54,10 @@ class Warehouse:
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         return max(numbers, default=0)
 
+    def changed_in(self, name: str) -> int:
+        """The release that last changed a table."""
+        return self._stored_table(name).changed_in
+
     def folders(self, name: str, release: int | None = None) -> list[str]:
         """Where the files of a table are, for tools that read Parquet directly."""
         return self._paths(self._stored_table(name, release))
@@ -161,7 +166,9 @@ class Warehouse:
         return counts
 
     def _add_release(self, previous: int, changed: Mapping[str, _StoredTable]) -> None:
-        tables = {**self._stored_tables(previous), **changed}
+        tables = self._stored_tables(previous)
+        for name, table in changed.items():
+            tables[name] = replace(table, changed_in=previous + 1)
         text = json.dumps({name: asdict(table) for name, table in tables.items()})
         files.create_text(self.spark, self._release_path(previous + 1), text)
 

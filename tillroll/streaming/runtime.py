@@ -12,6 +12,8 @@ from tillroll.sources import files
 
 log = logging.getLogger(__name__)
 
+MAX_LINES_PER_EXPORT = 10**12
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,15 @@ STATE_SETTINGS = {
 }
 
 
+def land_export(lines: DataFrame, folder: str, number: int) -> None:
+    """Put the ``number``-th export into a landing folder, unless it has landed already.
+
+    Its lines are renumbered to come after those of all earlier exports.
+    """
+    renumbered = lines.withColumn("line_no", F.col("line_no") + number * MAX_LINES_PER_EXPORT)
+    files.write_once(renumbered, f"{folder}/export-{number}")
+
+
 def read_landing(
     spark: SparkSession, folder: str, ddl: str, max_files: int | None = None
 ) -> DataFrame:
