@@ -123,7 +123,8 @@ def test_cooccurrence_counts_groups_of_every_size(spark):
     assert_rows(found, [(*pair, count) for pair, count in expected.items()])
 
 
-def test_pagerank_equals_the_matrix_iteration(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
+def test_pagerank_equals_the_matrix_iteration(spark, max_broadcast_nodes):
     pick = random.Random(4)
     size, iterations = 12, 7
     edges = [(*pair, pick.randint(1, 9)) for pair in pick.sample([*combinations(range(9), 2)], 12)]
@@ -137,7 +138,8 @@ def test_pagerank_equals_the_matrix_iteration(spark):
 
     links = small_frame(spark, edges, "a bigint, b bigint, weight bigint")
     expected = zip(range(size), (weights > 0).sum(axis=1).tolist(), scores.tolist())
-    assert_rows(pagerank(spark.range(size), links, iterations), expected)
+    found = pagerank(spark.range(size), links, iterations, max_broadcast_nodes=max_broadcast_nodes)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.8, 5), (0.5, 2)])

@@ -1,58 +1,55 @@
 """Weighted PageRank on an undirected graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
+# The scores of a graph with at most this many nodes are broadcast, so that its edges never move.
+MAX_BROADCAST_NODES = 200_000
 ITERATIONS_PER_JOB = 5
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """``(node, neighbours, score)`` after a fixed number of iterations. Scores sum to 1.
 
     ``nodes`` has one column. ``edges`` has the two ends and the weight of each edge, once. A node
     passes its score to its neighbours by weight or, if it has none, to all nodes evenly.
     """
-    edges = edges.toDF("source", "target", "weight")
-    both_ways = F.array(
-        F.struct("source", "target"),
-        F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
-    )
-    directed = materialize(edges.select(F.inline(both_ways), "weight"))
-    degrees = directed.groupBy("source").agg(
-        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-    )
-    shares = materialize(
-        directed.join(degrees, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-    )
-    vertices = materialize(
-        nodes.toDF("node")
-        .join(degrees.select(F.col("source").alias("node"), "neighbours"), "node", "left")
-        .fillna(0, "neighbours")
-    )
-    total, isolated = vertices.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
-    if total == 0:
-        return vertices.withColumn("score", F.lit(0.0))
+    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("source", "node")
+    directed = materialize(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
+    nodes = materialize(nodes.toDF("node"))
+    total = max(nodes.count(), 1)
 
     # Nodes without neighbours get only what every node gets, so one number stands for them all
     # and an iteration needs no extra pass to add up their scores.
     base = 1 / total
-    scores = vertices.where(F.col("neighbours") > 0).select("node", F.lit(base).alias("score"))
+    scores = materialize(_per_node(directed, F.lit(base)))
+    isolated = total - scores.count()
+
     for iteration in range(1, iterations + 1):
+        rates = scores.select("node", F.col("score") / F.col("strength")).toDF("source", "rate")
+        if total <= max_broadcast_nodes:
+            flows = directed.join(F.broadcast(rates), "source")
+        else:
+            flows = lookup(directed, materialize(rates), "source", spread_by="node")
         base = (1 - damping + damping * isolated * base) / total
-        inflow = F.sum(F.col("score") * F.col("share"))
-        scores = (
-            shares.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((base + damping * inflow).alias("score"))
-        )
+        scores = _per_node(flows, base + damping * F.sum(F.col("rate") * F.col("weight")))
         if iteration % ITERATIONS_PER_JOB == 0:
             scores = materialize(scores)
-    return vertices.join(scores, "node", "left").fillna(base, "score")
+    ranked = nodes.join(scores.drop("strength"), "node", "left")
+    return ranked.fillna({"neighbours": 0, "score": base})
+
+
+def _per_node(directed: DataFrame, score: Column) -> DataFrame:
+    """Every edge runs both ways, so what arrives at a node also tells its outgoing weight."""
+    return directed.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength"), score.alias("score")
+    )
