@@ -1,4 +1,5 @@
 import gzip
+import random
 
 from tests.support import assert_rows, session_settings
 from tillroll.sources.exports import read_json_lines
@@ -20,6 +21,15 @@ def test_a_folder_is_read_in_name_order_with_numbers_by_value(shuffling_spark, t
     assert_rows(read_json_lines(shuffling_spark, str(tmp_path)), enumerate("abcdeee", start=1))
 
 
+def test_one_unsplittable_file_is_still_parsed_on_all_cores(spark, tmp_path):
+    noise = random.Random(0)
+    texts = [noise.randbytes(500).hex() for _ in range(3000)]
+    (tmp_path / "export.json.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
+    lines = read_json_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_rows(lines, enumerate(texts, start=1))
+
+
 def test_only_a_line_feed_ends_a_line_and_a_byte_order_mark_is_dropped(spark, tmp_path):
     path = tmp_path / "export.json"
     path.write_bytes('\ufeff{\r}\r\n"a\u2028b"\n'.encode())

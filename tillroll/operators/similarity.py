@@ -43,7 +43,7 @@ def similar_sets(tokens: DataFrame, threshold: float, min_size: int) -> DataFram
     ordered = materialize(_rarest_first(tokens, sets.drop("copies")))
 
     width = max(1, min(WIDE_SIGNATURE, int(threshold * min_size)))
-    unequal = _verify(_candidates(ordered, threshold, width), ordered, threshold)
+    unequal = _verify(materialize(_candidates(ordered, threshold, width)), ordered, threshold)
     equal = sets.where(F.col("copies") > 1).select(
         F.col("set").alias("set_a"),
         F.col("set").alias("set_b"),
@@ -54,6 +54,7 @@ def similar_sets(tokens: DataFrame, threshold: float, min_size: int) -> DataFram
 
 
 def _rarest_first(tokens: DataFrame, sets: DataFrame) -> DataFrame:
+    """The tokens of one copy of each set, with their ``place`` in the order by frequency."""
     frequencies = measured(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
     rows = lookup(tokens, frequencies, "token", spread_by="id")
     place = F.row_number().over(Window.partitionBy("id").orderBy("frequency", "token"))
@@ -71,14 +72,14 @@ def _candidates(ordered: DataFrame, threshold: float, width: int) -> DataFrame:
         signatures = _wide_signatures(ordered.where(wide), overlap_share, width).unionByName(
             _token_signatures(ordered.where(size > wide_up_to), overlap_share)
         )
-        return signatures.toDF("signature", f"set_{side}", f"size_{side}")
+        return materialize(signatures.toDF("signature", f"set_{side}", f"size_{side}"))
 
     # The smaller set decides which kind of signature a pair meets on. It must also share more
     # of its own tokens than the larger one, so its prefix is shorter.
     smaller = signed("a", 2 * threshold / (1 + threshold), size <= wide_up_to)
     larger = signed("b", threshold, size * threshold <= wide_up_to + EPSILON)
     return (
-        lookup(larger, materialize(smaller), "signature", spread_by="set_b")
+        lookup(larger, smaller, "signature", spread_by="set_b")
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
         .where(F.col("size_a") + EPSILON >= F.col("size_b") * threshold)
         .drop("signature")
@@ -97,6 +98,7 @@ def _token_signatures(ordered: DataFrame, overlap_share: float) -> DataFrame:
 
 
 def _wide_signatures(ordered: DataFrame, overlap_share: float, width: int) -> DataFrame:
+    """Hash every ``width``-subset of each prefix. The limit on slack keeps prefixes short."""
     subsets = (
         _prefixes(ordered, overlap_share, width)
         .groupBy(F.xxhash64("block").alias("signature"), "set", "size")
@@ -113,6 +115,7 @@ def _wide_signatures(ordered: DataFrame, overlap_share: float, width: int) -> Da
 
 
 def _verify(candidates: DataFrame, ordered: DataFrame, threshold: float) -> DataFrame:
+    """Count the tokens that each pair shares by a join, so that no set is ever gathered."""
     tokens = ordered.select("set", "token")
     in_a = lookup(candidates, tokens.toDF("set_a", "token"), "set_a", spread_by="set_b")
     in_both = in_a.join(tokens.toDF("set_b", "token"), ["set_b", "token"], "left_semi")

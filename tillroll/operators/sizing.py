@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.sources.scratch import materialize
 
-# Compressed inputs in this range are worth parallel work, yet have too few row groups for it.
+# Below the first size parallel work does not pay. Above the second there are row groups enough.
 SPREAD_FROM_BYTES = 1 << 20
-SPREAD_UP_TO_BYTES = 256 << 20
+SPREAD_UP_TO_BYTES_PER_CORE = 256 << 20
 
 
 def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
@@ -28,11 +28,16 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if reads_little(summary) else materialize(summary)
 
 
-def spread_if_small(frame: DataFrame, column: str) -> DataFrame:
-    """Share a modest input among all cores ahead of costly work on each row."""
-    if not SPREAD_FROM_BYTES <= _input_size(frame) <= SPREAD_UP_TO_BYTES:
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
+def spread_over_cores(frame: DataFrame, column: str) -> DataFrame:
+    """Ahead of costly work on each row, share out an input whose few files would idle most cores.
+
+    Large inputs, and those that already come in many files, are left as they are.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_modest = SPREAD_FROM_BYTES <= _input_size(frame) <= cores * SPREAD_UP_TO_BYTES_PER_CORE
+    if is_modest and 2 * len(frame.inputFiles()) < cores:
+        return frame.repartition(cores, column)
+    return frame
 
 
 def _plan(frame: DataFrame):

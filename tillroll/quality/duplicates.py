@@ -111,7 +111,7 @@ def near_duplicates(
 
     owners = tables.receipts.select("receipt_id", "user_id")
     pairs = lookup(measured(pairs), owners.toDF("id_a", "user_a"), "id_a", spread_by="id_b")
-    pairs = lookup(pairs, owners.toDF("id_b", "user_b"), "id_b", spread_by="id_a")
+    pairs = lookup(measured(pairs), owners.toDF("id_b", "user_b"), "id_b", spread_by="id_a")
     return pairs.select(
         F.col("id_a").alias("receipt_a"),
         F.col("id_b").alias("receipt_b"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import measured, spread_if_small
+from tillroll.operators.sizing import measured, spread_over_cores
 from tillroll.session import in_parallel
 from tillroll.sources.scratch import materialize
 
@@ -48,7 +48,8 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = lookup(
         lines, measured(shifts), "block", spread_by="row_id", broadcast_up_to=MAX_SHIFT_BYTES
     )
-    return numbered.select((F.col("row_id") + F.col("shift")).alias("line_no"), "line_text")
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return spread_over_cores(numbered.select(line_no, "line_text"), "line_no")
 
 
 def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> Exports:
@@ -58,8 +59,7 @@ def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> Exports:
 
 def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The lines of one export from its archive table in a data folder."""
-    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/raw_{source}.parquet")
-    return spread_if_small(lines, "line_no")
+    return spread_over_cores(_archive(spark, data_dir, source), "line_no")
 
 
 def read_archived_exports(spark: SparkSession, data_dir: str) -> Exports:
@@ -72,13 +72,16 @@ def restore_exports(spark: SparkSession, data_dir: str, folder: str) -> dict[str
 
     def restore(source: str) -> str:
         path = f"{folder}/{source}.json"
-        lines = read_archived_lines(spark, data_dir, source)
-        lines.orderBy("line_no").select("line_text").write.text(path)
+        _archive(spark, data_dir, source).orderBy("line_no").select("line_text").write.text(path)
         return path
 
     return in_parallel(spark, restore, SOURCES)
 
 
+def _archive(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/raw_{source}.parquet")
+
+
 def _by_number(name: str) -> Column:
     """A sort key that puts ``part-9`` before ``part-10``, by padding numbers to one width."""
     padded = F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1")
