@@ -45,12 +45,19 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(shuffling_spark):
 
 
 def test_a_lookup_neither_salts_even_keys_nor_shuffles_for_a_small_table(spark, shuffling_spark):
-    even = lookup(shuffling_spark.range(60_000), shuffling_spark.range(9), "id", spread_by="id")
+    even_or_null = skewed_facts(shuffling_spark).where("key IS DISTINCT FROM 7")
+    even = lookup(even_or_null, shuffling_spark.range(9).toDF("key"), "key", spread_by="id")
     assert "_salt" not in executed_plan(even)
     small = lookup(skewed_facts(spark), spark.range(9).toDF("key"), "key", spread_by="id")
     assert "Exchange hashpartitioning" not in executed_plan(small)
 
 
+def test_a_salted_lookup_refuses_keys_of_different_types(shuffling_spark):
+    dimension = shuffling_spark.range(9).selectExpr("int(id) AS key")
+    with pytest.raises(TypeError, match="same key types"):
+        lookup(skewed_facts(shuffling_spark), dimension, "key", spread_by="id")
+
+
 def test_keep_first_takes_whole_rows_and_treats_null_as_a_key(spark):
     rows = [(3, "a", "late"), (1, "a", None), (4, None, "y"), (2, None, "x")]
     frame = small_frame(spark, rows, "line int, key string, value string").repartition(3)

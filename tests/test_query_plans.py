@@ -1,14 +1,18 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import executed_plan
 from tillroll.registry import all_queries
+from tillroll.reports import brands
+from tillroll.sources.data_folder import read_tables
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
+SHUFFLE_KEYS = r"Exchange hashpartitioning\((.*), \d+\)"
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -42,3 +46,30 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_data):
 def test_the_quality_filter_reaches_the_files(spark, sample_data):
     plan = executed_plan(QUERIES["bad_items_per_receipt"](spark, sample_data))
     assert "PushedFilters: [Or(Or(IsNull(barcode),EqualTo(barcode,))" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("top_brands_current_month", "GreaterThanOrEqual(scanned_date,2024-03-01)"),
+        ("brand_month_over_month", "GreaterThanOrEqual(scanned_date,2024-02-01)"),
+        ("new_user_top_spend", "GreaterThanOrEqual(created_date,2023-09-30)"),
+    ],
+)
+def test_date_windows_reach_the_files(spark, sample_data, name, pushed):
+    assert pushed in executed_plan(QUERIES[name](spark, sample_data, as_of=date(2024, 3, 31)))
+
+
+def test_large_items_are_shuffled_once_for_the_join_and_the_distinct_count(spark, sample_data):
+    receipts = spark.range(10**7).selectExpr("string(id) AS receipt_id")
+    items = spark.range(10**7).selectExpr(
+        "string(id) AS item_id",
+        "string(id div 5) AS receipt_id",
+        "string(id % 99) AS barcode",
+        "1.5D AS final_price",
+        "1 AS quantity_purchased",
+    )
+    tables = read_tables(spark, sample_data).replacing(receipts=receipts, items=items)
+    plan = executed_plan(brands.top_brands_by_receipts(tables))
+    shuffle_keys = [re.sub(r"#\d+", "", keys) for keys in re.findall(SHUFFLE_KEYS, plan)]
+    assert sorted(shuffle_keys) == ["barcode, name", "name", "receipt_id", "receipt_id"]

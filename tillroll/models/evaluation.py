@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.reports.purchases import latest_scan
 from tillroll.sources import files
 
 log = logging.getLogger(__name__)
@@ -17,8 +18,7 @@ HOLDOUT_DAYS = 90
 
 def holdout_cutoff(receipts: DataFrame) -> date:
     """The last day that a model may learn from. Any day will do if nothing was ever scanned."""
-    latest = receipts.agg(F.max("scanned_date")).first()[0] or date(1970, 1, 1)
-    return latest - timedelta(HOLDOUT_DAYS)
+    return (latest_scan(receipts) or date(1970, 1, 1)) - timedelta(HOLDOUT_DAYS)
 
 
 def ranking_quality(scored: DataFrame, probability: str) -> dict:

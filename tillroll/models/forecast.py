@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import sum_or_zero
 from tillroll.models import evaluation
 from tillroll.reports.brands import brand_totals
-from tillroll.reports.purchases import brand_purchases, months_since_scan
+from tillroll.reports.purchases import brand_purchases, months_since_scan, reporting_day
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
@@ -25,7 +25,8 @@ GROWTH_MONTHS = 6
 
 def forecast_brand_receipts(tables: Tables, folder: str) -> DataFrame:
     """``(name, previous_count, actual_count, forecast)``. The errors go to ``folder``."""
-    purchases = brand_purchases(tables, months_since_scan(tables.receipts).alias("age"))
+    age = months_since_scan(reporting_day(tables.receipts))
+    purchases = brand_purchases(tables, age.alias("age"))
     counts = materialize(
         brand_totals(purchases, "age").select("name", "age", "receipt_count").dropna()
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import fits_broadcast, reads_little
 
-# A key is hot if it holds at least this share of a sample, so there are at most 1 / share of them.
-HOT_KEY_SHARE = 0.001
+# A key is hot if it would fill half a shuffle partition, and holds at least this share of the rows.
+# So there are at most a thousand; adaptive execution is left to deal with lesser ones.
+MIN_HOT_SHARE = 0.001
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
@@ -44,11 +45,14 @@ def lookup(
         # A stream cannot be sampled ahead, so any key may turn out to be hot.
         return _salted_join(facts, dimension, keys, how, spread_by, F.lit(True), MIN_SALTS)
 
-    hot = [] if reads_little(facts) else _hot_key_hashes(facts, keys)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Rows without a key are shuffled only by the joins that keep unmatched rows.
+    shuffled = facts if how in ("left", "left_anti") else facts.dropna(subset=keys)
+    hot = [] if reads_little(facts) else _hot_key_hashes(shuffled, keys, partitions)
     if not hot:
         return facts.join(dimension, keys, how)
-    salts = max(MIN_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return _salted_join(facts, dimension, keys, how, spread_by, F.xxhash64(*keys).isin(hot), salts)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return _salted_join(facts, dimension, keys, how, spread_by, is_hot, max(MIN_SALTS, partitions))
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -64,12 +68,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
+def _hot_key_hashes(facts: DataFrame, keys: list[str], partitions: int) -> list[int]:
     """Find the hot keys in a sample. It steers where rows go, never which rows are joined."""
     sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("key").count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(total * HOT_KEY_SHARE, F.lit(MIN_SAMPLED_ROWS)))
+    least = counts.agg(F.sum("count")).scalar() * max(MIN_HOT_SHARE, 0.5 / partitions)
+    hot = counts.where(F.col("count") >= F.greatest(least, F.lit(MIN_SAMPLED_ROWS)))
     return [row.key for row in hot.collect()]
 
 
@@ -82,6 +86,8 @@ def _salted_join(
     is_hot: Column,
     salts: int,
 ) -> DataFrame:
+    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
+        raise TypeError("Hot keys are known by their hash, so both sides need the same key types")
     key_salts = F.when(is_hot, salts).otherwise(1)
     scattered = facts.withColumn("_salt", F.pmod(F.hash(spread_by), key_salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))

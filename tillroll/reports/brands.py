@@ -12,6 +12,7 @@ from tillroll.functions.scalars import cents, line_amount, month_label, month_nu
 from tillroll.operators.ranking import rank_within, top_k
 from tillroll.reports.purchases import (
     brand_purchases,
+    in_latest_months,
     months_since_scan,
     of_known_users,
     reporting_day,
@@ -96,17 +97,17 @@ def top_brands_current_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
     """The ``k`` brands on the most receipts scanned in the month of the reporting day."""
-    receipts = tables.receipts.where(months_since_scan(tables.receipts, as_of) == 0)
-    return top_brands_by_receipts(tables.replacing(receipts=receipts), k)
+    day = reporting_day(tables.receipts, as_of)
+    return top_brands_by_receipts(in_latest_months(tables, day, 1), k)
 
 
 def brand_month_over_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
     """The top brands of the reporting month, with their standing in the calendar month before."""
-    receipts = tables.receipts.withColumn("age", months_since_scan(tables.receipts, as_of))
-    recent = tables.replacing(receipts=receipts.where(F.col("age").isin(0, 1)))
-    totals = brand_totals(brand_purchases(recent, "age"), "age")
+    day = reporting_day(tables.receipts, as_of)
+    recent = in_latest_months(tables, day, 2)
+    totals = brand_totals(brand_purchases(recent, months_since_scan(day).alias("age")), "age")
 
     def at_age(age: int, column: str) -> Column:
         return F.max(F.when(F.col("age") == age, F.col(column)))

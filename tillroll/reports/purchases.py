@@ -65,13 +65,27 @@ def with_folded_keys(tables: Tables) -> Tables:
 
 
 def reporting_day(receipts: DataFrame, as_of: date | None = None) -> Column:
-    """``as_of`` or else the day of the latest scan. Never the clock, so that reruns agree."""
-    return F.lit(as_of) if as_of else receipts.agg(F.max("scanned_date")).scalar()
+    """``as_of`` or else the day of the latest scan. Never the clock, so that reruns agree.
+
+    The day is looked up at once, because only a filter on a constant lets the scan skip files.
+    """
+    return F.lit(as_of or latest_scan(receipts)).cast("date")
+
+
+def latest_scan(receipts: DataFrame) -> date | None:
+    return receipts.agg(F.max("scanned_date")).first()[0]
+
+
+def months_since_scan(day: Column) -> Column:
+    """Calendar months from a receipt's scan to ``day``: 0 within the same month."""
+    return month_number(day) - month_number("scanned_date")
 
 
-def months_since_scan(receipts: DataFrame, as_of: date | None = None) -> Column:
-    """Calendar months from a receipt's scan to the reporting day: 0 within the same month."""
-    return month_number(reporting_day(receipts, as_of)) - month_number("scanned_date")
+def in_latest_months(tables: Tables, day: Column, months: int) -> Tables:
+    """Keep the receipts scanned in the ``months`` calendar months that end with that of ``day``."""
+    first_day = F.add_months(F.trunc(day, "month"), 1 - months)
+    is_recent = F.col("scanned_date").between(first_day, F.last_day(day))
+    return tables.replacing(receipts=tables.receipts.where(is_recent))
 
 
 def units_per_receipt(items: DataFrame) -> DataFrame:
