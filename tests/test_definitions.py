@@ -1,7 +1,9 @@
 """Every query that plain SQL can state returns what its SQL definition returns."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -58,7 +60,7 @@ def run_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
     pool = ThreadPoolExecutor(4)
     yield {
         name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
-        for name in (test.callspec.params["name"] for test in tests)
+        for name in dict.fromkeys(test.callspec.params["name"] for test in tests)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -93,3 +95,10 @@ def test_on_messy_data_with_shuffled_joins(messy_results, messy_data, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(empty_results, name):
     assert len(empty_results[name].result()) == ROWS_WHEN_EMPTY.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_columns_are_as_documented(empty_results, name):
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = re.search(rf"^\| `{name}` \|.*\| (.*) \|$", catalogue, re.MULTILINE)
+    assert empty_results[name].result().column_names == documented.group(1).split(", ")
