@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillroll.session import default_settings, small_frame
-from tillroll.sources import files, scratch
+from tillroll.sources import files, jdbc, scratch
 from tillroll.sources.data_folder import read_tables, table_folders
 from tillroll.sources.warehouse import MissingTableError
 
@@ -82,6 +83,16 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert folder != scratch.scratch_folder(spark, "job")
 
 
+def test_a_cluster_gets_neither_a_local_folder_nor_an_in_process_database():
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(cluster, "job")
+    with pytest.raises(ValueError, match="in-process"):
+        jdbc.in_process_database(cluster)
+
+
 def test_default_settings_give_way_to_the_owner_and_are_taken_back(spark):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "3"}
     with default_settings(spark, defaults):

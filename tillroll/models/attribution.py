@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.scalars import has_text, names_a_product, wording
 from tillroll.models import clues, evaluation
 from tillroll.operators.joins import lookup
-from tillroll.reports.purchases import with_catalog
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
@@ -26,24 +25,30 @@ def infer_item_brands(tables: Tables, folder: str) -> DataFrame:
         .where(F.col("known_name") == F.col("last_name"))
         .drop("last_name")
     )
-    worded = tables.items.withColumn("wording", wording("description"))
-    items = with_catalog(worded.where(names_a_product(F.col("wording"))), sole_names, "left")
     is_example = F.isnotnull("known_name") & ~F.col("barcode").endswith(HOLDOUT_SUFFIX)
 
+    def described(rows: DataFrame, spread_by: str) -> DataFrame:
+        named = lookup(rows, sole_names, "barcode", "left", spread_by=spread_by)
+        worded = named.withColumn("wording", wording("description"))
+        return worded.where(names_a_product(F.col("wording")))
+
+    line_counts = tables.items.groupBy("barcode", "description").count()
+    lines = described(materialize(line_counts), "description")
     model = f"{folder}/model"
-    examples = materialize(items.where(is_example).groupBy("wording", "known_name").count())
-    clues.fit_and_save(_wording_clues(_under_usual_spelling(examples)), model)
+    clues.fit_and_save(_wording_clues(_under_usual_spelling(lines.where(is_example))), model)
 
-    cases = items.where(~is_example)
+    cases = lines.where(~is_example)
     case_clues = _wording_clues(cases.select("wording").distinct())
     predictions = materialize(clues.predict(case_clues, "wording", model))
-    predicted = lookup(cases, predictions, "wording", "left", spread_by="item_id").select(
+    scored = lookup(cases, predictions, "wording", spread_by="barcode")
+    is_right = wording("label") == wording("known_name")
+    quality = evaluation.accuracy(scored.dropna(subset="known_name"), is_right, F.col("count"))
+    evaluation.record_metrics(predictions.sparkSession, folder, quality)
+
+    items = described(tables.items, "item_id").where(~is_example)
+    return lookup(items, predictions, "wording", "left", spread_by="item_id").select(
         "item_id", "known_name", F.col("label").alias("predicted_name")
     )
-    is_right = wording("predicted_name") == wording("known_name")
-    quality = evaluation.accuracy(predicted.dropna(subset="known_name"), is_right)
-    evaluation.record_metrics(predicted.sparkSession, folder, quality)
-    return predicted
 
 
 def infer_categories(tables: Tables, folder: str) -> DataFrame:
@@ -86,7 +91,7 @@ def infer_categories(tables: Tables, folder: str) -> DataFrame:
 
 
 def _under_usual_spelling(examples: DataFrame) -> DataFrame:
-    """Label examples by their brand's most used spelling, so that variants pool their evidence."""
+    """Label wordings by their brand's most used spelling, so that variants pool their evidence."""
     keyed = examples.withColumn("brand", wording("known_name"))
     spellings = (
         keyed.groupBy("brand", "known_name")
@@ -94,7 +99,8 @@ def _under_usual_spelling(examples: DataFrame) -> DataFrame:
         .groupBy("brand")
         .agg(F.min_by("known_name", F.struct(-F.col("uses"), "known_name")).alias("label"))
     )
-    return lookup(keyed, spellings, "brand", spread_by="wording").select("wording", "label")
+    wordings = keyed.select("wording", "brand").distinct()
+    return lookup(wordings, spellings, "brand", spread_by="wording").drop("brand")
 
 
 def _wording_clues(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.scalars import sum_or_zero
 from tillroll.reports.purchases import latest_scan
 from tillroll.sources import files
 
@@ -30,9 +31,11 @@ def ranking_quality(scored: DataFrame, probability: str) -> dict:
     return {"labelled_rows": rows, "positives": positives, "area_under_roc": area}
 
 
-def accuracy(held_out: DataFrame, is_right: Column) -> dict:
-    """The share of the held-out rows that were predicted right; none if there are no rows."""
-    rows, right = held_out.agg(F.count("*"), F.count_if(is_right)).first()
+def accuracy(held_out: DataFrame, is_right: Column, weight: Column | int = 1) -> dict:
+    """The share of right predictions, where a row stands for ``weight`` of them."""
+    rows, right = held_out.agg(
+        sum_or_zero(F.lit(weight)), sum_or_zero(F.when(is_right, weight))
+    ).first()
     return {"held_out_rows": rows, "accuracy": right / rows if rows else None}
 
 

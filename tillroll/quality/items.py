@@ -33,12 +33,9 @@ def not_found_per_receipt(items: DataFrame, marker: str = NOT_FOUND_MARKER) -> D
 
 def suggest_barcodes(items: DataFrame) -> DataFrame:
     """For items without a barcode, the one that most items with the same wording carry."""
-    worded = items.withColumn("wording", wording("description")).where(
-        names_a_product(F.col("wording"))
-    )
     suggestions = (
-        worded.where(has_text("barcode"))
-        .groupBy("wording", "barcode")
+        items.where(has_text("barcode"))
+        .groupBy(wording("description").alias("wording"), "barcode")
         .count()
         .groupBy("wording")
         .agg(
@@ -46,9 +43,9 @@ def suggest_barcodes(items: DataFrame) -> DataFrame:
             F.max("count").alias("votes"),
             F.sum("count").alias("donor_rows"),
         )
-        .where(F.col("votes") * 2 > F.col("donor_rows"))
+        .where(names_a_product(F.col("wording")) & (F.col("votes") * 2 > F.col("donor_rows")))
     )
-    lacking = worded.where(~has_text("barcode"))
+    lacking = items.where(~has_text("barcode")).withColumn("wording", wording("description"))
     return lookup(lacking, measured(suggestions), "wording", spread_by="item_id").select(
         "item_id", "suggested_barcode", "votes", "donor_rows"
     )
