@@ -45,16 +45,18 @@ def test_a_database_that_alters_values_is_caught(spark, awkward_tables):
 
 
 def test_rows_that_a_repeated_task_inserted_twice_are_written_afresh(spark, awkward_tables):
-    written = []
+    inserted = []
 
     class StutteringDatabase(SqlDatabase):
-        def replace_table(self, name, frame, key):
-            super().replace_table(name, frame if written else frame.union(frame), key)
-            written.append(name)
+        def _insert(self, name, sliced, mode):
+            rows = sliced if inserted else sliced.union(sliced.where("state IS NULL"))
+            inserted.append(rows.count())
+            super()._insert(name, rows, mode)
 
     database = StutteringDatabase(in_process_database(spark).url)
-    assert publish.publish_to_database(awkward_tables, database).users.count() == 2
-    assert written == ["users", *TABLES]
+    database.replace_table("users", awkward_tables.users, "user_id")
+    assert_rows(database.read_table(spark, "users"), tuples(awkward_tables.users))
+    assert inserted == [3, 1]
 
 
 def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_warehouse, tmp_path):

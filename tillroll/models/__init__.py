@@ -1 +1 @@
-"""Predictions. A model is fitted, saved, applied from the saved copy and scored on unseen rows."""
+"""Predictions, each scored on rows that it did not learn from; segments and anomaly scores."""

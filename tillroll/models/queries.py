@@ -1,6 +1,6 @@
 """The models, fitted and applied on the stored tables of a data folder.
 
-Each saves itself and its ``metrics.json`` in the new folder ``target`` or, without one, in the
+What is fitted, and its ``metrics.json``, goes to the new folder ``target`` or, without one, to the
 session's scratch space. The cutoff is 90 days before the latest scan.
 """
 
