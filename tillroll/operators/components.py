@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Intermediates
 
 
 def components_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
@@ -32,13 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its lowest node.
     """
     left, right = (F.col(name) for name in edges.columns)
-    links = materialize(
-        edges.where(left != right)
-        .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .distinct()
-    )
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    with Intermediates() as scratch:
+        links = scratch.table(
+            edges.where(left != right)
+            .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+            .distinct()
+        )
+        while not _only_stars(links):
+            handed_over = scratch.table(_large_star(links))
+            scratch.release(links)
+            links = scratch.table(_small_star(handed_over))
+            scratch.release(handed_over)
+        scratch.keep(links)
     centres = links.select("low").distinct().select("low", "low")
     return links.union(centres).toDF("node", "component")
 

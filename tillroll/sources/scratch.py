@@ -1,36 +1,85 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import runs_on_one_machine
 from tillroll.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path for the outputs of a job whose caller named no target."""
     return f"{_scratch_root(spark)}/{label}-{files.unique_name()}"
 
 
+def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{_scratch_root(spark)}/intermediate")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a table that lasts as long as the application.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage of iterative jobs,
     lets each reader prune columns and tells the optimizer its true size.
     """
-    spark = frame.sparkSession
-    path = files.create_temporary_folder(spark, f"{_scratch_root(spark)}/intermediate") + "/rows"
-    frame.write.parquet(path)
+    return _written(frame, temporary_folder(frame.sparkSession))
+
+
+class Intermediates:
+    """Tables that a job needs only while it runs. Leaving the ``with`` block removes them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def __enter__(self) -> "Intermediates":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, for the length of the block."""
+        folder = temporary_folder(frame.sparkSession)
+        table = _written(frame, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this block last as long as the application."""
+        del self._folders[table]
+        return table
+
+
+def _written(frame: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
+    """Once the table is written, Spark may also drop the shuffle files that led to it."""
+    spark, path = frame.sparkSession, f"{folder.path}/rows"
+    left_open = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if left_open:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if left_open:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillroll"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_on_one_machine(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _folder_on_this_machine()).rstrip('/')}/tillroll"
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tillroll-")
