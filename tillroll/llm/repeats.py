@@ -56,14 +56,16 @@ def repeated_spans(
         return materialize(_merge_overlaps(marks.withColumnRenamed("piece", "doc_id")))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int = MAX_ANCHOR_BYTES
+) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every document: its ``repeated_spans`` and the rest.
 
     ``kept`` is binary, since a span may end within a character. A null text counts as empty, and an
     empty table gives no rows.
     """
     spans = (
-        repeated_spans(docs, min_bytes)
+        repeated_spans(docs, min_bytes, max_anchor_bytes)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
