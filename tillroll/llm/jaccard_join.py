@@ -1,10 +1,10 @@
 """An exact Jaccard self-join on word shingles, by a forest of signature trees.
 
 1. Equal sets are reduced to one, with a count.
-2. Similar sets share one of their rarest tokens, their prefix. Each set is planted in a tree with
+2. Similar sets share several of their rarest tokens, their prefix. Each set is planted in a tree with
    the others that have its most widely shared prefix token; a large group gets many trees.
-3. Trees that share a prefix token are compared by their roots, which hold the OR of their sets'
-   token bitmaps and the range of their sizes.
+3. Trees that share enough prefix tokens are compared by their roots, which hold the OR of their
+   sets' token bitmaps and the range of their sizes.
 4. Each pair of trees that is left, and each tree with itself, is traversed in a task. A task
    returns link counts and a spanning forest, never the pairs.
 """
@@ -31,6 +31,9 @@ TREE_TOKENS = 1 << 18
 # Smaller sets count as this many tokens, which also bounds the number of sets in a tree.
 MIN_SET_WEIGHT = 256
 ROOT_BITS = 4096
+# A prefix is long enough to hold one in this many of the tokens that a link needs. A longer one
+# costs more postings, and lets fewer documents through that only share a passage.
+PREFIX_WITNESS_RATE = 12
 
 
 def similarity_classes(
@@ -58,6 +61,7 @@ def similarity_classes(
             .agg(
                 F.min("doc_id").alias("set_id"),
                 F.count("*").alias("copies"),
+                F.first("witnesses").alias("witnesses"),
                 F.first("prefix").alias("prefix"),
             )
         )
@@ -97,27 +101,33 @@ def drop_near_duplicates(
 
 
 def _summaries(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Each document's set size, a 128-bit digest of the set, and its prefix."""
+    """Each document's set size, a 128-bit digest of the set, and its prefix.
+
+    A linked set lacks at most ``size - needed`` of its tokens. So the first ``witnesses`` tokens that
+    the two share lie within both their prefixes.
+    """
     order = PerWorker(texts.sparkSession, RarityOrder, *common_shingles(texts, width))
 
     def summarise(rows: pa.RecordBatch) -> list:
         sets = shingle_sets(rows["text"], width)
         sizes = np.array([len(each) for each in sets])
         needed = -(-sizes * least.numerator // least.denominator)
-        prefixes = [each[:n] for each, n in zip(order.get().sort(sets), sizes - needed + 1)]
+        witnesses = needed // PREFIX_WITNESS_RATE + 1
+        prefixes = [each[:n] for each, n in zip(order.get().sort(sets), sizes - needed + witnesses)]
         return [
             rows["doc_id"],
             sizes,
+            witnesses,
             [xxhash.xxh3_128_digest(each) for each in sets],
             lists_of(np.concatenate(prefixes).view(np.int64), offsets_of([*map(len, prefixes)])),
         ]
 
-    columns = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+    columns = "doc_id long, n_shingles long, witnesses long, digest binary, prefix array<long>"
     return map_texts(texts, summarise, columns)
 
 
 def _plant(sets: DataFrame, tree_tokens: int, scratch: Intermediates) -> DataFrame:
-    """``(set_id, copies, tree, shared)`` for the sets that share prefix tokens with any other."""
+    """The sets that share enough prefix tokens with others, with these and their ``tree``."""
     postings = sets.select("set_id", F.explode("prefix").alias("token"))
     shared = scratch.table(postings.groupBy("token").count().where("count > 1"))
     grouped = (
@@ -128,13 +138,15 @@ def _plant(sets: DataFrame, tree_tokens: int, scratch: Intermediates) -> DataFra
             F.collect_list("token").alias("shared"),
         )
     )
-    suspects = scratch.table(grouped.join(sets.select("set_id", "n_shingles", "copies"), "set_id"))
+    suspects = scratch.table(
+        grouped.join(sets.drop("digest", "prefix"), "set_id").where("size(shared) >= witnesses")
+    )
     weight = F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)))
     groves = suspects.groupBy("grove").agg(F.ceil(weight / tree_tokens).alias("n_trees"))
     large = scratch.table(groves.where("n_trees > 1"))
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_trees", F.lit(1)))
     return lookup(suspects, large, "grove", "left", spread_by="set_id").select(
-        "set_id", "copies", F.xxhash64("grove", part).alias("tree"), "shared"
+        "set_id", "copies", F.xxhash64("grove", part).alias("tree"), "shared", "witnesses"
     )
 
 
@@ -181,13 +193,20 @@ def _root_bitmaps(leaves: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
 
 
 def _hopeful_pairs(planted: DataFrame, trees: DataFrame, least: Fraction) -> DataFrame:
-    """``(light, heavy)``: two trees that share a prefix token and whose roots allow a link."""
-    tokens = planted.select("tree", F.explode("shared").alias("token")).distinct()
-    touching = tokens.toDF("a", "token").join(tokens.toDF("b", "token"), "token").where("a < b")
+    """``(light, heavy)``: trees that share enough prefix tokens and whose roots allow a link."""
+    tokens = (
+        planted.select("tree", F.explode("shared").alias("token"), "witnesses")
+        .groupBy("tree", "token")
+        .agg(F.min("witnesses"))
+    )
     roots = trees.select("tree", "root")
     pairs = (
-        touching.select("a", "b")
-        .distinct()
+        tokens.toDF("a", "token", "for_a")
+        .join(tokens.toDF("b", "token", "for_b"), "token")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg((F.count("*") >= F.min(F.greatest("for_a", "for_b"))).alias("enough"))
+        .where("enough")
         .join(roots.toDF("a", "ours"), "a")
         .join(roots.toDF("b", "theirs"), "b")
         .where(_may_link(F.col("ours"), F.col("theirs"), least))
