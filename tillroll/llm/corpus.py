@@ -52,6 +52,15 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.struct("*").alias("document"))
 
 
+def beside_texts(results: DataFrame) -> DataFrame:
+    """Mark a table with a row per document for a join with the texts.
+
+    It grows with the corpus, and the optimizer underestimates lists and compressed ids, so it is
+    never broadcast. Hashing its part of each partition spares sorting the far larger texts.
+    """
+    return results.hint("shuffle_hash")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, even if ``body`` reads it within a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

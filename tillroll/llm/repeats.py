@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import GOLDEN, eight_bytes, mix, ranges, run_heads
 from tillroll.llm.batches import bytes_of, map_batches, map_texts, slices
-from tillroll.llm.corpus import let, texts_of, unique_documents
+from tillroll.llm.corpus import beside_texts, let, texts_of, unique_documents
 from tillroll.llm.run_index import RunIndex
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Intermediates, materialize
@@ -69,7 +69,7 @@ def remove_repeats(
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    marked = _byte_texts(docs).join(spans, "doc_id", "left")
+    marked = _byte_texts(docs).join(beside_texts(spans), "doc_id", "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -184,7 +184,8 @@ def _with_texts(places: DataFrame, pieces: DataFrame) -> DataFrame:
             "wanted", lambda w: w.withField("text", F.substring(text, w.offset + 1, w.length))
         )
 
-    return wanted.join(pieces, "piece").select(F.inline(let(F.col("text"), read))).drop("offset")
+    found = beside_texts(wanted).join(pieces, "piece")
+    return found.select(F.inline(let(F.col("text"), read))).drop("offset")
 
 
 def _index_and_match(segments: DataFrame, window: int) -> DataFrame:
