@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import WORD, packed, texts_of, unique_documents
+from tillroll.llm.corpus import WORD, beside_texts, packed, texts_of, unique_documents
 from tillroll.llm.ordering import with_totals_before
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Intermediates, materialize
@@ -75,7 +75,7 @@ def plan_curriculum(
 
 def in_training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows of ``docs``, each as often as it is taken, range-sorted by position."""
-    taken = packed(unique_documents(docs)).join(curriculum.order, "doc_id")
+    taken = packed(unique_documents(docs)).join(beside_texts(curriculum.order), "doc_id")
     return taken.orderBy("position").select("document.*")
 
 

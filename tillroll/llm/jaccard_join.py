@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets_of, owners, run_heads
 from tillroll.llm.batches import PerWorker, bytes_of, lists_of, map_batches, map_texts, slices
-from tillroll.llm.corpus import texts_of, unique_documents
+from tillroll.llm.corpus import beside_texts, texts_of, unique_documents
 from tillroll.llm.shingles import RarityOrder, common_shingles, shingle_sets
 from tillroll.llm.signature_tree import Sets, similar_sets
 from tillroll.operators.components import connected_components
@@ -97,7 +97,7 @@ def drop_near_duplicates(
     """The document with the lowest id in each of the ``similarity_classes``, with all columns."""
     firsts = similarity_classes(docs, shingle_words, threshold).where("doc_id = component_id")
     docs = unique_documents(docs)
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    return docs.join(beside_texts(firsts), docs["doc_id"] == firsts["doc_id"], "left_semi")
 
 
 def _summaries(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -162,7 +162,7 @@ def _grow(planted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         for rows in slices(batch, batch["weight"].to_numpy(), TREE_TOKENS):
             yield [*rows.columns, *_root_bitmaps(rows["leaves"])]
 
-    members = planted.drop("shared").join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
+    members = beside_texts(planted.drop("shared")).join(texts.toDF("set_id", "text"), "set_id")
     leaf = "size long, set_id long, copies long, tokens binary"
     trees = (
         map_texts(members, shingle, f"tree long, {leaf}")

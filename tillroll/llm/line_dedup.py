@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import WHITE_SPACE, let, packed, texts_of, unique_documents
+from tillroll.llm.corpus import WHITE_SPACE, beside_texts, let, packed, texts_of, unique_documents
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import Intermediates, materialize
 
@@ -64,7 +64,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, *, keep_first: b
     shortened = F.when(F.col("keep").isNull(), text).otherwise(kept_text(text, F.col("keep")))
     return (
         packed(unique_documents(docs))
-        .join(bitmaps, "doc_id", "left")
+        .join(beside_texts(bitmaps), "doc_id", "left")
         .select(F.col("document").withField("text", shortened).alias("document"))
         .select("document.*")
     )

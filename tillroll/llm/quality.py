@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import sums
 from tillroll.llm.batches import bytes_of, map_texts
-from tillroll.llm.corpus import texts_of, unique_documents
+from tillroll.llm.corpus import beside_texts, texts_of, unique_documents
 from tillroll.llm.kneser_ney import LanguageModels, fit_language_models, perplexities
 from tillroll.llm.words import hash_words, in_words, window_hashes
 from tillroll.operators.joins import lookup
@@ -61,7 +61,7 @@ def drop_low_quality(docs: DataFrame, **rules) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     kept = judge_quality(docs, **rules).where("kept")
     docs = unique_documents(docs)
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    return docs.join(beside_texts(kept), docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:

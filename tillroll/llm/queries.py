@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_documents, texts_of, tokenizer_file, unique_documents
+from tillroll.llm.corpus import (
+    beside_texts,
+    read_documents,
+    texts_of,
+    tokenizer_file,
+    unique_documents,
+)
 from tillroll.llm.curriculum import plan_curriculum, ramp_from_even
 from tillroll.llm.jaccard_join import similarity_classes
 from tillroll.llm.licenses import scan_licenses
@@ -102,6 +108,6 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     bitmaps = keep_bitmaps(docs, min_documents=10, keep_first=False)
     digest = F.sha2(kept_text(F.col("text"), F.col("keep")), 256)
-    return bitmaps.join(texts_of(unique_documents(docs)), "doc_id").select(
+    return beside_texts(bitmaps).join(texts_of(unique_documents(docs)), "doc_id").select(
         "doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256")
     )
