@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, untidy, words_of
 from tests.support import assert_rows, tuples
-from tillroll.llm.kneser_ney import fit_language_models, perplexities
+from tillroll.llm.kneser_ney import fit_language_models, log_losses
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.queries import quality_verdicts
 
@@ -66,13 +66,12 @@ class PlainKneserNey:
         own = counts.get(gram[-1], 0) - taken.get(gram[-1], 0)
         return (own + sum(taken.values()) * shorter) / sum(counts.values())
 
-    def perplexity(self, text: str | None) -> float:
-        losses = [-math.log(self.probability(gram)) for gram in self.grams(text)]
-        return math.exp(sum(losses) / len(losses))
+    def log_loss(self, text: str | None) -> float:
+        return -sum(math.log(self.probability(gram)) for gram in self.grams(text))
 
 
 @pytest.mark.parametrize(("order", "shard_entries"), [(3, 10**6), (5, 4000)])
-def test_perplexities_of_unseen_texts_follow_the_formulas(spark, order, shard_entries):
+def test_losses_on_unseen_texts_follow_the_formulas(spark, order, shard_entries):
     corpus = {"aa": [prose(n, 60) for n in range(20)], None: ODD_TEXTS}
     training = [(0, text, lang) for lang, texts in corpus.items() for text in texts]
     models = fit_language_models(documents(spark, training), order, shard_entries)
@@ -82,8 +81,8 @@ def test_perplexities_of_unseen_texts_follow_the_formulas(spark, order, shard_en
     context = b" ther"[1 - order :]
     assert sum(plain["aa"].probability(context + bytes([n])) for n in range(256)) == pytest.approx(1)
     cases = [(text, lang) for lang in plain for text in [*ODD_TEXTS, prose("unseen", 50)]]
-    found = perplexities(documents(spark, [(n, *case) for n, case in enumerate(cases)]), models)
-    expected = {n: plain[lang].perplexity(text) for n, (text, lang) in enumerate(cases)}
+    found = log_losses(documents(spark, [(n, *case) for n, case in enumerate(cases)]), models)
+    expected = {n: plain[lang].log_loss(text) for n, (text, lang) in enumerate(cases)}
     assert dict(tuples(found)) == pytest.approx(expected, rel=1e-5)
 
 
@@ -91,7 +90,7 @@ def test_each_language_rejects_what_lies_outside_its_own_band(shuffling_spark):
     chance = random.Random(1)
     # Made-up junk: random letters, and padding in which no three words repeat.
     gibberish = " ".join("".join(chance.choices(string.ascii_letters, k=6)) for _ in range(60))
-    padding = " ".join("x" * length for length in range(30, 90))
+    padding = " ".join(word[:2] for word in prose("short words", 60).split())
     good = [(prose(n, 300), "aa") for n in range(30)] + [(prose("long", 100_000), "aa")]
     good += [(prose(n, 100).upper(), None) for n in range(10)] + [(gibberish, "only this")]
     outside = [(gibberish, "aa"), (padding, "aa")]
@@ -111,4 +110,4 @@ def test_the_sample_keeps_what_people_labelled_good(spark, sample_data):
     labelled = verdicts.join(pq.read_table(f"{sample_data}/labels.parquet"), "doc_id").to_pandas()
     judged = labelled[~labelled.base_failed].groupby("quality").kept.mean()
     assert judged[1] > 0.98
-    assert judged[0] < 0.7
+    assert judged[0] < 0.05

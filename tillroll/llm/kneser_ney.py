@@ -66,11 +66,11 @@ def fit_language_models(
         return LanguageModels(order, n_shards, materialize(shards))
 
 
-def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``(doc_id, perplexity)`` per byte of each whole text and its end, under its language's model.
+def log_losses(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """``(doc_id, log_loss)``: minus the natural log of each whole text's probability in its language.
 
-    One shard at a time is broadcast, for one pass over the texts, which are never shuffled. A
-    language without a model has perplexity 256. Rows count as in ``unique_documents``.
+    One shard at a time is broadcast, for one pass over the texts, which are never shuffled. In a
+    language without a model all bytes are equally likely. Rows count as in ``unique_documents``.
     """
     if not models.shards.where(F.col("n_entries") > MAX_SHARD_ENTRIES).isEmpty():
         raise ValueError("A shard is too large to broadcast; fit with a lower order or more shards")
@@ -78,7 +78,7 @@ def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
     with Intermediates() as scratch:
         parts = [_score(texts, models, shard, scratch) for shard in range(models.n_shards)]
         losses = reduce(DataFrame.union, parts).groupBy("doc_id")
-        return materialize(losses.agg(F.exp(F.sum("loss")).alias("perplexity")))
+        return materialize(losses.agg(F.sum("loss").alias("log_loss")))
 
 
 def _by_language(docs: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ class _Shard:
 
 
 def _score(texts: DataFrame, models: LanguageModels, shard: int, scratch: Intermediates):
-    """``(doc_id, loss)``: what the predictions of one shard add to each text's mean log loss."""
+    """``(doc_id, loss)``: what the predictions of one shard add to each text's log loss."""
     order, n_shards = models.order, models.n_shards
     arrays = models.shards.where(F.col("shard") == shard).select("keys", "values").first()
     shared = PerWorker(texts.sparkSession, _Shard, *(arrays or ()))
@@ -223,7 +223,7 @@ def _score(texts: DataFrame, models: LanguageModels, shard: int, scratch: Interm
                 here = (language % n_shards + (distinct >> 8) % 256) % n_shards == shard
                 losses = np.zeros(len(distinct))
                 losses[here] = -np.log(shared.get().probabilities(language, distinct[here], order))
-                yield [part["doc_id"], sums(losses[codes], offsets, float) / np.diff(offsets)]
+                yield [part["doc_id"], sums(losses[codes], offsets, float)]
 
     losses = scratch.table(map_batches(texts, score, "doc_id long, loss double"))
     shared.release()

@@ -1,7 +1,8 @@
 """Rejecting documents that are too short, too repetitive, or unlike the rest of their language.
 
-Gibberish has a far higher perplexity than its language's usual text, and templates and padding a
-far lower one. What is usual differs by language, so each language gets its own band.
+Perplexity is taken per term, a run of letters and digits. Gibberish, markup and symbols cost
+probability without adding terms, and so lie far above their language's usual text; templates and
+padding lie far below. What is usual differs by language, so each language gets its own band.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import sums
 from tillroll.llm.batches import bytes_of, map_texts
 from tillroll.llm.corpus import beside_texts, texts_of, unique_documents
-from tillroll.llm.kneser_ney import LanguageModels, fit_language_models, perplexities
+from tillroll.llm.kneser_ney import LanguageModels, fit_language_models, log_losses
 from tillroll.llm.words import hash_words, in_words, window_hashes
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
@@ -22,6 +23,9 @@ from tillroll.sources.scratch import materialize
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+# Every character beyond ASCII is taken for a letter.
+_IN_TERM = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
+
 
 def judge_quality(
     docs: DataFrame,
@@ -36,9 +40,9 @@ def judge_quality(
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. The others are kept if their perplexity lies
-    in their language's band, ends included. On a log scale the band reaches ``spreads``
-    interquartile ranges to either side of their median, and at least a factor of ``min_ratio``.
-    Without ``models``, these are counted from all of ``docs``.
+    in their language's band, ends included. The band is set on the entropy, the log of perplexity:
+    it may differ from their median by the ratio of their quartiles to the power of ``spreads``, and
+    in any case by ``min_ratio``. Without ``models``, these are counted from all of ``docs``.
 
     A null or empty text fails the base rules. A null language is one like any other, and one whose
     documents all fail has no band. Rows count as in ``unique_documents``; other columns are
@@ -49,12 +53,18 @@ def judge_quality(
     scored = materialize(
         text_measures(docs)
         .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
-        .join(perplexities(docs, models or fit_language_models(docs)), "doc_id")
+        .join(log_losses(docs, models or fit_language_models(docs)), "doc_id")
+        .withColumn("entropy", F.col("log_loss") / (F.col("n_terms") + 1))
     ).withColumn("language", F.struct("lang"))
     bands = materialize(_bands(scored.where(~F.col("base_failed")), spreads, min_ratio))
-    usual = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    banded = lookup(scored, bands, "language", "left", spread_by="doc_id").drop("language")
-    return banded.withColumn("kept", ~F.col("base_failed") & usual)
+    usual = F.col("entropy").between(F.col("least"), F.col("most"))
+    return lookup(scored, bands, "language", "left", spread_by="doc_id").select(
+        *scored.drop("language", "log_loss", "entropy").columns,
+        F.exp("entropy").alias("perplexity"),
+        F.exp("least").alias("lowest"),
+        F.exp("most").alias("highest"),
+        (~F.col("base_failed") & usual).alias("kept"),
+    )
 
 
 def drop_low_quality(docs: DataFrame, **rules) -> DataFrame:
@@ -68,6 +78,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """For every row, ``doc_id``, ``lang`` and these counts, which are 0 for a null text:
 
     - ``n_words``, and ``word_chars``, the code points in them;
+    - ``n_terms``: runs of letters and digits;
     - ``n_symbols``: characters among ``SYMBOLS``;
     - ``n_dup_lines``: lines that have a word and equal an earlier line;
     - ``n_repeat_words``: words in a three-word window that the text has more than once.
@@ -84,18 +95,25 @@ def text_measures(docs: DataFrame) -> DataFrame:
             rows["lang"],
             np.diff(words.offsets),
             sums(in_words(data) & starts_character, offsets),
+            _count_runs(_IN_TERM[data], offsets),
             [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
             [_duplicate_lines(text) for text in texts],
             [_words_in_repeats(own[: 1 - REPEAT_WINDOW]) for own in windows],
         ]
 
     columns = (
-        "doc_id long, lang string, n_words long, word_chars long, n_symbols long,"
+        "doc_id long, lang string, n_words long, word_chars long, n_terms long, n_symbols long,"
         " n_dup_lines long, n_repeat_words long"
     )
     return map_texts(texts_of(docs, F.col("lang").cast("string").alias("lang")), measure, columns)
 
 
+def _count_runs(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    follows_mark = np.append(False, marked)
+    follows_mark[offsets] = False
+    return sums(marked & ~follows_mark[:-1], offsets)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
@@ -112,8 +130,8 @@ def _words_in_repeats(windows: np.ndarray) -> int:
 
 def _bands(scored: DataFrame, spreads: float, min_ratio: float) -> DataFrame:
     # Rounding leaves a few thousand different values, so exact quartiles need little memory.
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round(F.log("entropy"), 3), [0.25, 0.5, 0.75])
     reach = F.greatest(spreads * (quartiles[2] - quartiles[0]), F.lit(math.log(min_ratio)))
     return scored.groupBy("language").agg(
-        F.exp(quartiles[1] - reach).alias("lowest"), F.exp(quartiles[1] + reach).alias("highest")
+        F.exp(quartiles[1] - reach).alias("least"), F.exp(quartiles[1] + reach).alias("most")
     )
