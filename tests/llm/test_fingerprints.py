@@ -32,7 +32,8 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     digest = digests(spark, set().union(*(paragraphs_of(text) for pair in pairs for text in pair)))
 
     versions = small_frame(spark, pairs, "old string, new string")
-    found = versions.select(compare_sketches(sketch(F.col("old")), sketch(F.col("new")))).collect()
+    sketches = versions.withColumns({name: sketch(F.col(name)) for name in versions.columns})
+    found = sketches.select(compare_sketches("old", "new")).collect()
     for (difference,), pair in zip(found, pairs, strict=True):
         old, new = map(paragraphs_of, pair)
         assert difference.complete

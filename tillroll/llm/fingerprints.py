@@ -63,8 +63,8 @@ def subtract_fingerprints(old: Column, new: Column) -> Column:
     return _report(_peel(_subtract(_parse(old), _parse(new)), F.lit(WIDTH)))
 
 
-def compare_sketches(old: Column, new: Column) -> Column:
-    """``(removed, added, complete, width, likeness)`` for two results of ``sketch``.
+def compare_sketches(old: str, new: str) -> Column:
+    """``(removed, added, complete, width, likeness)`` for two named columns made by ``sketch``.
 
     Where peeling gets stuck, both tables are built again four times as wide, until it succeeds.
     ``likeness`` is the Jaccard similarity of the paragraphs, and 1 if neither text has any.
@@ -83,7 +83,7 @@ def compare_sketches(old: Column, new: Column) -> Column:
         first = _peel(_subtract(pair.old.cells, pair.new.cells), F.lit(WIDTH))
         return let(_report(F.aggregate(F.lit(RETRY_WIDTHS), first, retry)), with_likeness)
 
-    return let(F.struct(old.alias("old"), new.alias("new")), compare)
+    return let(F.struct(F.col(old).alias("old"), F.col(new).alias("new")), compare)
 
 
 def _cell(index: Column, n: Column, digests: Column, checks: Column) -> Column:
