@@ -19,7 +19,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal():
 
 
 def test_a_full_memo_still_answers_for_every_word(monkeypatch):
-    monkeypatch.setattr(words, "MEMO_WORDS", 5)
+    monkeypatch.setattr(words, "MEMO_BYTES", 600)
     memo = words.WordMemo(lambda batch: [word.upper() for word in batch], pa.string())
     for texts in ([""], [prose(1, 40), "x"], [prose(2, 40), prose(1, 40)]):
         results, offsets = memo(pa.array(texts))

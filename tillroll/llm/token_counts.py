@@ -21,7 +21,7 @@ from tillroll.llm.words import WordMemo
 
 CONTINUATION = "##"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
 _WORDS = regex.compile(rf"[{_PUNCTUATION}]|[^{_PUNCTUATION}\p{{White_Space}}]+")
 _WORD_ROOT, _CONTINUATION_ROOT = 0, 1

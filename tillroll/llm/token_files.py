@@ -32,8 +32,8 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 MAGIC = b"TOKDAC01"
 TRAILER = b"TOKDEND\n"
 
-BLOCK_TEXT_BYTES = 6 << 20
-BLOCKS_PER_FILE = 16
+BLOCK_TEXT_BYTES = 3 << 20
+BLOCKS_PER_FILE = 32
 MAX_BROADCAST_INDEX_BYTES = 64 << 20
 
 
@@ -60,7 +60,7 @@ def write_token_files(
 
     def encode(rows: pa.RecordBatch) -> list:
         tokens, offsets = encoder.get()(rows["text"])
-        codes = DirectCodes.encode(np.insert(tokens, offsets[1:], end_id))
+        codes = DirectCodes.encode(np.insert(tokens.astype(np.uint32), offsets[1:], end_id))
         ends = offsets[1:] + np.arange(1, len(offsets))
         return [[_block_bytes(TokenBlock(rows["doc_id"].to_numpy(), ends, codes))]]
 
@@ -144,7 +144,7 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    id_lists = pa.list_(pa.uint32())
+    id_lists = pa.list_(pa.uint16() if max(tokenizer.get_vocab().values()) >> 16 == 0 else pa.uint32())
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

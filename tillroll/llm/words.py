@@ -1,17 +1,16 @@
 """Splitting many texts into words at once. A word is a run of anything but ASCII white space."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillroll.llm.arrays import GOLDEN, eight_bytes, mix, offsets_of, ranges, sums
 from tillroll.llm.batches import bytes_of
 
-MEMO_WORDS = 1_000_000
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 4096
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -21,6 +20,7 @@ class HashedWords(NamedTuple):
     """The words of several texts, end to end; those of text ``i`` start at ``offsets[i]``."""
 
     hashes: np.ndarray
+    byte_starts: np.ndarray
     byte_lengths: np.ndarray
     offsets: np.ndarray
 
@@ -48,7 +48,7 @@ def hash_words(texts: pa.Array) -> HashedWords:
     word, skipped = np.repeat(long, n_tails), 8 * ranges(1, n_tails)
     tails = chunks[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     hashes[long] += sums(mix(mix(tails) + skipped.view(np.uint64)), offsets_of(n_tails), np.uint64)
-    return HashedWords(hashes, lengths, np.searchsorted(starts, offsets))
+    return HashedWords(hashes, starts, lengths, np.searchsorted(starts, offsets))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -64,28 +64,40 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordMemo:
     """Applies a costly function of a word to whole texts, once per distinct word.
 
-    It remembers the first ``MEMO_WORDS`` words, which soon include all frequent ones. Others are
-    computed again when they return, so results do not depend on what is remembered.
+    Results are remembered under the words' 64-bit hashes until they fill ``MEMO_BYTES``, by when
+    they include all frequent words. Later ones are computed again whenever they return.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType):
         self._compute = compute
-        self._words = pa.array([], pa.string())
+        self._sorted_hashes = np.empty(0, np.uint64)
+        self._rows = np.empty(0, np.int32)
         self._results = pa.array([], result_type)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The result for every word, and the offsets of each text's words.
-
-        White space at either end of a text shows up as an empty word.
-        """
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        words, parts = coded.dictionary, [self._results]
-        for start in range(known, len(words), _WORDS_PER_CALL):
-            fresh = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            parts.append(pa.array(self._compute(fresh), self._results.type))
-        results = pa.concat_arrays(parts)
-        room = min(MEMO_WORDS, np.searchsorted(bytes_of(words)[1], MEMO_BYTES) - 1)
-        self._words, self._results = words[:room], results[:room]
-        return results.take(coded.indices[known:]), split.offsets.to_numpy()
+        """The result for every word, and the offsets of each text's words."""
+        words = hash_words(texts)
+        codes, distinct = pd.factorize(words.hashes, sort=True, size_hint=1 << 16)
+        places = np.searchsorted(self._sorted_hashes, distinct)
+        is_new = np.searchsorted(self._sorted_hashes, distinct, "right") == places
+
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        new = examples[is_new]
+        computed = self._computed(texts, words.byte_starts[new], words.byte_lengths[new])
+        results = pa.concat_arrays([self._results, *computed])
+        rows = len(self._results) - 1 + np.cumsum(is_new)
+        rows[~is_new] = self._rows[places[~is_new]]
+
+        if results.nbytes + self._sorted_hashes.nbytes + self._rows.nbytes <= MEMO_BYTES:
+            self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], distinct[is_new])
+            self._rows, self._results = np.insert(self._rows, places[is_new], rows[is_new]), results
+        return results.take(rows).take(codes), words.offsets
+
+    def _computed(self, texts: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> Iterator:
+        data, ends = bytes_of(texts)[0].tobytes(), starts + lengths
+        for first in range(0, len(starts), _WORDS_PER_CALL):
+            portion = slice(first, first + _WORDS_PER_CALL)
+            spans = zip(starts[portion].tolist(), ends[portion].tolist())
+            words = [data[start:end].decode() for start, end in spans]
+            yield pa.array(self._compute(words), self._results.type)
