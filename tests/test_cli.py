@@ -1,10 +1,12 @@
 import json
+import re
 
 import pytest
 
 from tests.support import assert_rows
 from tests.worked_example import DOCUMENTS, receipt, write_lines
 from tillroll.cli import main
+from tillroll.quality.checks import read_findings
 from tillroll.registry import all_queries
 from tillroll.streaming.loading import ReceiptUpsert
 
@@ -21,9 +23,11 @@ def test_exports_are_loaded_reported_merged_and_queried(
     spark, warehouse, export_options, tmp_path, capsys
 ):
     stored = f"--warehouse={warehouse.root}"
-    assert main(["run", stored, *export_options]) == 0
-    assert "  Birch — $52.00\n" in capsys.readouterr().out
-    assert main(["validate", stored]) == 0
+    for _ in range(2):
+        assert main(["run", stored, *export_options, f"--out={tmp_path}/texts"]) == 0
+        assert "  Birch — $52.00\n" in capsys.readouterr().out
+    assert main(["validate", stored, f"--out={tmp_path}/rows"]) == 0
+    assert_rows(read_findings(spark, f"{tmp_path}/rows")["top_brand_by_spend"], [("Birch", 52.0)])
 
     late = write_lines(tmp_path / "late.json", [receipt("r9", {"barcode": "300"})])
     assert main(["merge", stored, "receipts", late]) == 0
@@ -31,6 +35,20 @@ def test_exports_are_loaded_reported_merged_and_queried(
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("Acorn", 3), ("Cedar", 3), ("Birch", 2)])
 
 
+def test_the_next_exports_are_compared_merged_and_mended(warehouse, export_options, tmp_path, capsys):
+    stored = f"--warehouse={warehouse.root}"
+    assert main(["load", stored, *export_options]) == 0
+    late = [receipt("r9", {"barcode": "300", "finalPrice": 70}, userId="u1")]
+    assert main(["drift", stored, write_lines(tmp_path / "receipts.json", late)]) == 1
+    capsys.readouterr()
+    assert main(["update", stored, *export_options]) == 0
+    assert re.search(r"5\| *Cedar\|.*after\| *NULL\| *79.0", capsys.readouterr().out)
+    assert main(["mend", stored]) == 0
+    assert re.search(r"users\| *mended\| *2", capsys.readouterr().out)
+    assert main(["stale", stored]) == 0
+    assert capsys.readouterr().out.splitlines() == warehouse.stale_folders() != []
+
+
 def test_a_later_export_wins_a_tie_and_counts_once_however_often_it_lands(spark, tmp_path):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
     first = write_lines(tmp_path / "1.json", [{}, receipt("r", totalSpent=1)])

@@ -1,6 +1,8 @@
 import gzip
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, session_settings
 from tillroll.sources.exports import read_json_lines
 
@@ -25,9 +27,11 @@ def test_one_unsplittable_file_is_still_parsed_on_all_cores(spark, tmp_path):
     noise = random.Random(0)
     texts = [noise.randbytes(500).hex() for _ in range(3000)]
     (tmp_path / "export.json.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
-    lines = read_json_lines(spark, str(tmp_path))
-    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert_rows(lines, enumerate(texts, start=1))
+    lines = read_json_lines(
+        spark, str(tmp_path), lambda lines: lines.withColumn("task", F.spark_partition_id())
+    )
+    assert lines.select("task").distinct().count() == spark.sparkContext.defaultParallelism
+    assert_rows(lines.drop("task"), enumerate(texts, start=1))
 
 
 def test_only_a_line_feed_ends_a_line_and_a_byte_order_mark_is_dropped(spark, tmp_path):

@@ -2,12 +2,17 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, lines_of, tuples
-from tests.worked_example import FEB_01, FEB_10, document, receipt
+from tests.support import assert_rows, defined_rows, lines_of, run_sql, tuples
+from tests.worked_example import FEB_01, FEB_10, JAN_15, document, example_exports, receipt
+from tillroll.definitions import sql_definition
+from tillroll.ingest import queries as ingest
+from tillroll.ingest.quarantine import REJECTED_LINES
 from tillroll.plans import incremental, marts
 from tillroll.plans import queries as jobs
-from tillroll.plans.refresh import REJECTED_LINES
+from tillroll.plans.refresh import full_refresh
 from tillroll.schema import TABLES
+from tillroll.sources.data_folder import table_folders
+from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -119,3 +124,102 @@ def test_a_job_that_is_given_the_same_target_again_goes_on_from_there(spark, dat
     folder = data_folder(receipts=[{"receipt_id": "stored"}], raw_receipts=[receipt("new", {})])
     assert_rows(jobs.append_new_receipts(spark, folder, str(tmp_path)), [(None, 2, 1, 1)])
     assert_rows(jobs.append_new_receipts(spark, folder, str(tmp_path)), [(None, 2, 0, 1)])
+
+
+def test_each_rejected_line_is_in_the_quarantine_once_whatever_is_merged(spark, warehouse):
+    exports = example_exports(spark)
+    full_refresh(exports, warehouse)
+    loaded = tuples(warehouse.read(REJECTED_LINES).select("source", "line_no", "reason"))
+    # Two different exports that begin with the same made-up broken line.
+    late, later = (lines_of(spark, ["{cut", receipt(name)]) for name in ("r20", "r21"))
+    for export in (late, late, later):
+        incremental.upsert_receipts(export, warehouse)
+    incremental.merge_exports(exports, warehouse)
+    assert_rows(
+        warehouse.read(REJECTED_LINES).select("source", "line_no", "reason"),
+        [*loaded, *[("receipts", 1, "malformed")] * 2],
+    )
+
+
+def test_normalizing_sets_bad_lines_aside_with_their_reasons(spark, data_folder, tmp_path):
+    # The broken lines are made up.
+    folder = data_folder(
+        raw_users=[document("u"), document("v", role=None)],
+        raw_brands=["[]", document("b")],
+        raw_receipts=[receipt("r"), "{cut"],
+    )
+    for query in (ingest.normalize_users, ingest.normalize_brands, *[ingest.normalize_receipts] * 2):
+        assert query(spark, folder, str(tmp_path)).count() == 1
+    assert_rows(
+        Warehouse(spark, str(tmp_path)).read(REJECTED_LINES).drop("line_text", "export"),
+        [
+            ("users", 2, "bad_field", "role"),
+            ("brands", 1, "not_object", None),
+            ("receipts", 2, "malformed", None),
+        ],
+    )
+
+
+def test_a_merge_writes_only_the_months_that_a_receipt_leaves_or_enters(spark, warehouse):
+    full_refresh(example_exports(spark), warehouse)
+    marts.ensure_brand_counts(warehouse)
+    names = ("receipts", "items", marts.BRAND_COUNTS)
+    before = {name: set(warehouse.folders(name)) for name in names}
+
+    march = {"$date": 1_614_556_800_000}
+    moved = receipt("r1", {"barcode": "300"}, dateScanned=march, purchaseDate=JAN_15)
+    marts.upsert_receipts_and_counts(lines_of(spark, [moved]), warehouse)
+
+    def months(folders: set[str]) -> list[str]:
+        return sorted(folder.rpartition("=")[2] for folder in folders)
+
+    after = {name: set(warehouse.folders(name)) for name in names}
+    assert [months(before[name] - after[name]) for name in names] == [["2021-01"]] * 3
+    assert [months(after[name] - before[name]) for name in names] == [
+        ["2021-03"],
+        ["2021-03"],
+        ["2021-01"],
+    ]
+    assert (warehouse.read("receipts").count(), barcodes_of(warehouse, "r1")) == (6, ["300"])
+    assert_rows(warehouse.read(marts.BRAND_COUNTS), tuples(marts.brand_counts(warehouse.tables())))
+
+
+def test_items_that_came_before_their_receipt_are_replaced_with_it(spark, data_folder, warehouse):
+    folder = data_folder(items=[{"receipt_id": name, "barcode": "early"} for name in "abc"])
+    jobs.upsert_receipts(spark, folder, warehouse.root)
+    appended = receipt("a", {"barcode": "appended"}, dateScanned=FEB_01)
+    incremental.append_new_receipts(lines_of(spark, [appended]), warehouse)
+    assert warehouse.tables().pruned_to(["2021-02"]).items.where("receipt_id = 'a'").count() == 2
+
+    merged = [receipt(name, {"barcode": "merged"}, dateScanned=JAN_15) for name in "ab"]
+    incremental.upsert_receipts(lines_of(spark, merged), warehouse)
+    assert [barcodes_of(warehouse, name) for name in "abc"] == [["merged"], ["merged"], ["early"]]
+
+
+def test_three_exports_change_the_report_in_one_step(
+    spark, messy_data, data_folder, warehouse, stopped_before_release
+):
+    def defined(name: str) -> list[dict]:
+        return run_sql(messy_data, sql_definition(name)).to_pylist()
+
+    def report_of(folder: str) -> dict:
+        answers = {row[:3]: (row[4], row[3]) for row in defined_rows("stakeholder_report", folder)}
+        findings = defined_rows("bad_items_per_receipt", folder)
+        return answers | {(0, label, None): (float(count), None) for label, count in findings}
+
+    merged = data_folder(
+        users=defined("upsert_users"),
+        brands=[row for row in defined("normalize_brands") if row["brand_id"] is not None],
+        receipts=defined("merged_receipts"),
+        items=defined("merged_items"),
+    )
+    before, after, expected = report_of(messy_data), report_of(merged), []
+    for key in before.keys() | after.keys():
+        presence = "after" if key not in before else "both" if key in after else "before"
+        figures, ranks = zip(*(side.get(key, (None, None)) for side in (before, after)))
+        expected.append((*key, presence, *figures, *ranks))
+
+    warehouse.adopt({name: table_folders(spark, messy_data, name) for name in TABLES})
+    stopped_before_release(lambda: jobs.merge_exports_and_report(spark, messy_data, warehouse.root))
+    assert_rows(jobs.merge_exports_and_report(spark, messy_data, warehouse.root), expected)
+    assert {warehouse.changed_in(name) for name in (*TABLES, REJECTED_LINES)} == {2}

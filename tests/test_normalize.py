@@ -76,6 +76,7 @@ def test_dates_are_utc_days(spark):
 def test_amounts_are_numbers_or_decimal_strings(spark):
     readable = [(3, 3.0), (0.1, 0.1), (" -2.50 ", -2.5), ("1.5e1", 15.0), (".5", 0.5), ("+7.", 7.0)]
     unreadable = [None, "", " ", "n/a", "12,50", "$4", "NaN", "Infinity", "1d", "0x10", [1], {}]
+    unreadable += ["1e999", "-1e999"]
     values = [raw for raw, _ in readable] + unreadable
     lines = lines_of(spark, [receipt("r", totalSpent=raw) for raw in values] + [receipt("r")])
     expected = [number for _, number in readable] + [REJECTED] * len(unreadable) + [0.0]

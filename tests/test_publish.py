@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, tuples
+from tests.worked_example import DOCUMENTS
 from tillroll.plans import publish
 from tillroll.plans import queries as jobs
 from tillroll.reports import statuses
@@ -36,27 +37,75 @@ def test_values_come_back_unchanged_and_a_second_run_doubles_nothing(spark, awkw
 
 def test_a_database_that_alters_values_is_caught(spark, awkward_tables):
     class TrimmingDatabase(SqlDatabase):
-        def read_table(self, spark, name):
-            return super().read_table(spark, name).withColumn("state", F.rtrim("state"))
+        def read_table(self, spec, like):
+            return super().read_table(spec, like).withColumn("state", F.rtrim("state"))
 
     database = TrimmingDatabase(in_process_database(spark).url)
     with pytest.raises(publish.AlteredRowsError, match="users"):
         publish.publish_to_database(awkward_tables, database)
 
 
-def test_rows_that_a_repeated_task_inserted_twice_are_written_afresh(spark, awkward_tables):
-    inserted = []
+def test_a_task_that_is_run_again_after_its_commit_doubles_nothing(spark, awkward_tables):
+    offered = []
 
     class StutteringDatabase(SqlDatabase):
-        def _insert(self, name, sliced, mode):
-            rows = sliced if inserted else sliced.union(sliced.where("state IS NULL"))
-            inserted.append(rows.count())
-            super()._insert(name, rows, mode)
+        def _insert(self, spec, rows):
+            offered.append(rows.count())
+            if len(offered) == 1:
+                super()._insert(spec, rows.where("role = ''"))
+            super()._insert(spec, rows)
 
     database = StutteringDatabase(in_process_database(spark).url)
-    database.replace_table("users", awkward_tables.users, "user_id")
-    assert_rows(database.read_table(spark, "users"), tuples(awkward_tables.users))
-    assert inserted == [3, 1]
+    database.replace_table(USERS, awkward_tables.users)
+    assert_rows(database.read_table(USERS, awkward_tables.users), tuples(awkward_tables.users))
+    assert offered == [2, 1]
+
+
+def test_a_loaded_database_declares_and_enforces_keys_and_lengths(spark, data_folder):
+    database = in_process_database(spark, "constrained")
+    folder = data_folder(**{f"raw_{source}": lines for source, lines in DOCUMENTS.items()})
+    columns = jobs.load_constrained_database(spark, folder, database)
+    assert columns.count() == 35
+    assert_rows(
+        columns.where("table_name = 'items'").drop("table_name"),
+        [
+            ("item_id", 1, True, 50, 10, 0),
+            ("receipt_id", 2, False, 50, 10, 0),
+            ("barcode", 3, False, 100, 10, 1),
+            ("description", 4, False, None, 10, 1),
+            ("item_price", 5, False, None, 10, 0),
+            ("final_price", 6, False, None, 10, 0),
+            ("quantity_purchased", 7, False, None, 10, 0),
+        ],
+    )
+    refusals = {
+        "SELECT 'WI' AS state": "NULL value",
+        "SELECT 'u1' AS user_id": "duplicate key",
+        "SELECT 'u8' AS user_id, 'eleven long' AS state": "truncation",
+    }
+    for query, reason in refusals.items():
+        with pytest.raises(Exception, match=reason):
+            spark.sql(query).write.jdbc(database.url, "users", "append")
+
+
+def test_stored_rows_that_break_a_declaration_are_published_all_the_same(spark, data_folder):
+    folder = data_folder(users=[{"user_id": "a", "state": "😀" * 10}, {"user_id": "a "}])
+    users, database = read_tables(spark, folder).users, in_process_database(spark)
+    database.replace_table(USERS, users)
+    assert_rows(database.read_table(USERS, users), tuples(users))
+    assert database.declarations(spark, "users")[:2] == [
+        ("user_id", 1, False, 50),
+        ("state", 2, False, 20),
+    ]
+
+
+def test_a_table_is_read_once_in_ranges_of_its_key(spark, data_folder):
+    users = read_tables(spark, data_folder(users=[{}] * 900)).users
+    database = in_process_database(spark)
+    database.replace_table(USERS, users)
+    received = database.read_table(USERS, users)
+    sizes = [size for _, size in tuples(received.groupBy(F.spark_partition_id()).count())]
+    assert (len(sizes), sum(sizes)) == (database.connections, 900)
 
 
 def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_warehouse, tmp_path):
@@ -72,6 +121,20 @@ def test_a_catalog_table_is_recreated_empty_and_filled_by_name(spark, example_wa
     assert all(f"{tmp_path}/users/" in path for path in database.read("users").inputFiles())
 
 
+def test_an_append_keeps_the_rows_that_a_catalog_table_has(spark, example_warehouse, tmp_path):
+    database = CatalogDatabase(spark, "appended", str(tmp_path))
+    users = example_warehouse.read("users")
+    database.recreate(USERS)
+    assert database.append("users", users.where("user_id = 'u1'")) == 1
+    assert database.append("users", users.where("user_id != 'u1'")) == 2
+    assert_rows(database.read("users"), tuples(users))
+
+
+def test_reading_by_name_copies_nothing(spark, sample_data):
+    (file,) = jobs.scan_catalog_receipts(spark, sample_data).inputFiles()
+    assert file.endswith(f"{sample_data}/receipts.parquet")
+
+
 def test_the_dictionary_lists_the_declared_columns(spark, example_warehouse):
     dictionary = jobs.catalog_dictionary(spark, example_warehouse.root)
     expected = [

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import assert_matches_definition, executed_plan
 from tillroll.registry import all_queries
 from tillroll.reports import brands
 from tillroll.sources.data_folder import read_tables
@@ -23,7 +23,7 @@ def test_reports_use_no_python_and_no_nested_loops(spark, sample_data, name):
 
 @pytest.mark.parametrize(
     ("name", "exports"),
-    [("normalize_users", 1), ("explode_items", 1), ("profile_missing_fields", 3)],
+    [("first_receipt_lines", 1), ("explode_items", 1), ("profile_missing_fields", 3)],
 )
 def test_each_line_is_parsed_once(spark, sample_data, name, exports):
     assert executed_plan(QUERIES[name](spark, sample_data)).count("parseJson(") == exports
@@ -73,3 +73,38 @@ def test_large_items_are_shuffled_once_for_the_join_and_the_distinct_count(spark
     plan = executed_plan(brands.top_brands_by_receipts(tables))
     shuffle_keys = [re.sub(r"#\d+", "", keys) for keys in re.findall(SHUFFLE_KEYS, plan)]
     assert sorted(shuffle_keys) == ["barcode, name", "name", "receipt_id", "receipt_id"]
+
+
+def test_large_tables_are_sampled_once_and_without_a_join(spark, data_folder, monkeypatch):
+    folder = data_folder(
+        users=[{"user_id": f"u{n}"} for n in range(0, 3000, 2)],
+        brands=[{"barcode": str(n % 40), "name": f"brand {n % 7}"} for n in range(50)],
+        receipts=[{"receipt_id": f"r{n}", "user_id": f"u{n * (n % 3)}"} for n in range(3000)],
+        items=[
+            {
+                "receipt_id": f"r{n % 3000 * (n % 3)}",
+                "barcode": str(n % 50 * (n % 2)),
+                "final_price": 0.25 * (n % 9),
+                "quantity_purchased": 1,
+            }
+            for n in range(9000)
+        ],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame_type, sampled = type(session.range(0)), []
+
+    def collect(frame, collect=frame_type.collect):
+        sampled.append(executed_plan(frame))
+        return collect(frame)
+
+    names = ["top_brands_by_receipts", "monthly_brand_ranking"]
+    names += ["top_brand_by_spend", "top_brand_by_transactions"]
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", collect)
+        reports = {name: QUERIES[name](session, folder) for name in names}
+    assert len(sampled) == 3, "one sample each of the items' two keys and of the receipts' users"
+    assert not any("Join" in plan for plan in sampled)
+    for name, report in reports.items():
+        assert "_salt" in executed_plan(report)
+        assert_matches_definition(report.toArrow(), name, folder)

@@ -1,13 +1,15 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, tuples
 from tillroll.plans import report
 from tillroll.quality import items, matching
-from tillroll.reports import brands, statuses
+from tillroll.reports import brands, drilldowns, statuses
 from tillroll.reports.purchases import with_folded_keys
 from tillroll.sources.data_folder import read_tables
+from tillroll.sources.runs import latest_run
 
 
 @pytest.fixture(scope="module")
@@ -95,11 +97,21 @@ def test_folded_keys_match_despite_case_and_trailing_spaces(spark, data_folder):
     assert_rows(brands.top_brands_by_receipts(with_folded_keys(exact)), [("oak", 2)])
 
 
-def test_the_texts_have_a_heading_per_question_and_a_line_per_answer(tables, tmp_path):
+def test_the_league_table_is_in_reading_order(spark, messy_data):
+    rows = tuples(drilldowns.scan_month_league_table(spark, messy_data))
+    order = [(month or "", rank, name is not None, name or "") for name, month, _, rank in rows]
+    assert order == sorted(order) and order[0][0] == "" != order[-1][0]
+
+
+def test_the_texts_have_a_heading_per_question_and_a_line_per_answer_after_any_reruns(
+    spark, tables, tmp_path, stopped_before_release
+):
+    report.write_report(tables, str(tmp_path))
+    stopped_before_release(lambda: report.check_and_report(tables, str(tmp_path)))
     report.check_and_report(tables, str(tmp_path))
 
     def text_of(folder: str) -> list[str]:
-        parts = sorted((tmp_path / folder).glob("part-*"))
+        parts = sorted(Path(latest_run(spark, str(tmp_path)), folder).glob("part-*"))
         return "".join(part.read_text(encoding="utf-8") for part in parts).splitlines()
 
     assert text_of("quality") == ["Receipt r3 — 2 bad item(s)"]

@@ -1,4 +1,4 @@
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, tuples
 from tillroll.plans import queries as jobs
 from tillroll.quality import checks
 from tillroll.quality.queries import run_named_checks
@@ -38,7 +38,8 @@ def test_any_sql_query_can_be_a_check_but_no_other_statement(spark, example_ware
         "own steps": "WITH big AS (SELECT * FROM receipts WHERE total_spent > 30) FROM big",
         "no table": "SELECT '{}'",
     }
-    outcomes = checks.run_sql_checks(spark, example_warehouse.tables(), named_sql)
+    wanted = checks.sql_checks(spark, example_warehouse.tables(), named_sql)
+    outcomes = checks.run_checks(spark, wanted)
     assert tuples(outcomes.selectExpr("outcome", "row_count", "error_text <> ''")) == [
         *[("failed", None, True)] * 3,
         ("empty", 0, None),
@@ -49,9 +50,38 @@ def test_any_sql_query_can_be_a_check_but_no_other_statement(spark, example_ware
     assert not spark.catalog.tableExists("receipts")
 
 
-def test_the_standard_checks_count_what_another_database_counts(spark, messy_data):
-    counts = dict(tuples(run_named_checks(spark, messy_data).select("check_name", "row_count")))
-    assert counts == {
-        name: None if name == "missing_store" else len(run_sql(messy_data, sql))
-        for name, sql in checks.STANDARD_CHECKS.items()
-    }
+def test_the_standard_checks_find_their_cases_and_no_others(spark, data_folder):
+    folder = data_folder(
+        receipts=[
+            {"receipt_id": "paid", "status": "rejected", "points_earned": 0.5},
+            {"receipt_id": "padded", "status": "REJECTED ", "points_earned": 5.0},
+            {"receipt_id": "unpaid", "status": "REJECTED", "points_earned": 0.0},
+            {"receipt_id": "unknown", "status": "REJECTED"},
+        ],
+        items=[
+            {"receipt_id": "paid", "final_price": -0.01},
+            {"receipt_id": "PADDED", "final_price": 0.0},
+            {"receipt_id": None, "final_price": -2.0},
+            {"receipt_id": "paid"},
+        ],
+    )
+    assert tuples(run_named_checks(spark, folder).drop("error_text")) == [
+        ("negative_prices", "has_rows", 2),
+        ("repeated_receipt_ids", "empty", 0),
+        ("missing_store", "failed", None),
+        ("receipts_without_items", "has_rows", 3),
+        ("points_on_rejected", "has_rows", 1),
+    ]
+
+
+def test_checks_write_all_their_columns_and_a_rerun_replaces_them(spark, example_warehouse, tmp_path):
+    def findings(named_sql: dict) -> dict:
+        wanted = checks.sql_checks(spark, example_warehouse.tables(), named_sql)
+        checks.run_checks(spark, wanted, str(tmp_path))
+        found = checks.read_findings(spark, str(tmp_path))
+        return {name: tuples(rows) for name, rows in found.items()}
+
+    dear = "SELECT barcode, Barcode, NULL, final_price * 2 FROM items WHERE final_price > {}"
+    first = {"../dear": dear.format(20), "DEAR": "SELECT 1", "broken": "SELECT nothing"}
+    assert findings(first) == {"../dear": [("300", "300", None, 100.0)], "DEAR": [(1,)]}
+    assert findings({"../dear": dear.format(99), "DEAR": "SELECT nothing"}) == {"../dear": []}

@@ -9,7 +9,8 @@ from tests.support import assert_rows
 from tillroll.session import default_settings, small_frame
 from tillroll.sources import files, jdbc, scratch
 from tillroll.sources.data_folder import read_tables, table_folders
-from tillroll.sources.warehouse import MissingTableError
+from tillroll.sources.runs import latest_run, new_run
+from tillroll.sources.warehouse import MissingTableError, Parts
 
 
 def test_a_failed_write_changes_no_table(spark, warehouse):
@@ -41,9 +42,19 @@ def test_rows_are_appended_by_column_name_and_no_rows_write_nothing(spark, wareh
 
 def test_a_split_table_keeps_its_types_order_and_null_partition(spark, warehouse):
     rows = [("007", date(1, 1, 1)), (None, date(9999, 12, 31))]
-    warehouse.replace({"t": small_frame(spark, rows, "part string, day date")}, {"t": ["part"]})
+    warehouse.replace({"t": Parts(small_frame(spark, rows, "part string, day date"), "part")})
     assert_rows(warehouse.read("t"), rows)
-    assert (Path(warehouse.folders("t")[0]) / "part=007").is_dir()
+    assert Path(warehouse.folders("t")[0]).name == "part=007"
+
+
+def test_only_the_named_parts_and_those_with_new_rows_are_replaced(spark, warehouse):
+    def parts(rows, only=None):
+        return {"t": Parts(small_frame(spark, rows, "part string, n int"), "part", only)}
+
+    warehouse.replace(parts([("stays", 1), ("changes", 1), ("empties", 1), (None, 1)]))
+    warehouse.replace(parts([("changes", 2), ("new", 2)], only=["empties", None]))
+    assert_rows(warehouse.read("t"), [("stays", 1), ("changes", 2), ("new", 2)])
+    assert len(warehouse.stale_folders()) == 3
 
 
 def test_an_adopted_table_changes_but_its_source_does_not(spark, warehouse, data_folder):
@@ -77,9 +88,8 @@ def test_a_second_writer_cannot_overwrite_a_release(spark, tmp_path):
 
 
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
     folder = scratch.scratch_folder(spark, "job")
-    assert folder.startswith(shared or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert folder != scratch.scratch_folder(spark, "job")
 
 
@@ -98,3 +108,28 @@ def test_default_settings_give_way_to_the_owner_and_are_taken_back(spark):
     with default_settings(spark, defaults):
         assert [spark.conf.get(name) for name in defaults] == ["8", "3"]
     assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
+def test_intermediate_tables_go_when_released_or_at_the_end_unless_kept(spark):
+    def is_there(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    with scratch.Intermediates() as intermediates:
+        early, late, kept = (intermediates.table(spark.range(1)) for _ in range(3))
+        intermediates.release(early)
+        intermediates.keep(kept)
+        assert [*map(is_there, (early, late, kept))] == [False, True, True]
+    assert [*map(is_there, (early, late, kept))] == [False, False, True]
+
+
+def test_a_stopped_run_never_becomes_the_latest(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        latest_run(spark, str(tmp_path))
+    with new_run(spark, str(tmp_path)) as first:
+        pass
+    with pytest.raises(OSError), new_run(spark, str(tmp_path)) as stopped:
+        raise OSError("stopped for the test")
+    assert latest_run(spark, str(tmp_path)) == first
+    with new_run(spark, str(tmp_path)) as third:
+        assert third not in (first, stopped)
+    assert latest_run(spark, str(tmp_path)) == third

@@ -12,14 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import money_text
-from tillroll.plans import incremental, marts, publish, refresh, report, validation
-from tillroll.quality.checks import run_sql_checks
+from tillroll.plans import (
+    erasure,
+    history,
+    incremental,
+    marts,
+    publish,
+    recovery,
+    refresh,
+    report,
+    validation,
+)
+from tillroll.quality import drift
+from tillroll.quality.checks import run_checks, sql_checks
 from tillroll.registry import all_queries
 from tillroll.reports.purchases import with_folded_keys
 from tillroll.session import build_session
 from tillroll.sources.catalog import CatalogDatabase
-from tillroll.sources.exports import LINE_SCHEMA, SOURCES, read_exports, read_json_lines
+from tillroll.sources.exports import LINE_SCHEMA, SOURCES, Exports, read_json_lines
 from tillroll.sources.jdbc import SqlDatabase
+from tillroll.sources.runs import latest_run
 from tillroll.sources.warehouse import MissingTableError, Warehouse
 from tillroll.streaming.figures import DailyItemQuality
 from tillroll.streaming.loading import ReceiptIngest, ReceiptUpsert, UserDedup
@@ -34,6 +46,7 @@ SHOWN_ROWS = 50
 EXPLAINED_ERRORS = (
     AnalysisException,
     MissingTableError,
+    erasure.TargetInUseError,
     publish.AlteredRowsError,
     refresh.LoadRefusedError,
 )
@@ -44,6 +57,7 @@ MERGES = {
     "receipts": incremental.upsert_receipts,
     "new-receipts": incremental.append_new_receipts,
     "receipts-and-counts": marts.upsert_receipts_and_counts,
+    "history": history.record_history,
 }
 STREAMS = {
     "ingest": ReceiptIngest,
@@ -75,18 +89,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse's four tables by three JSON-lines exports."""
     warehouse = Warehouse(spark, args.warehouse)
-    exports = read_exports(spark, {source: getattr(args, source) for source in SOURCES})
     run_refresh = refresh.strict_refresh if args.strict else refresh.full_refresh
-    run_refresh(exports, warehouse, args.on_bad_item)
+    run_refresh(_exports(args), warehouse, args.on_bad_item)
     _show(refresh.load_summary(warehouse).withColumn("amount", money_text(F.col("amount"))))
+    if args.url:
+        publish_tables(spark, args)
 
 
 def write_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the items, and write the findings and the six answers as text."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = with_folded_keys(warehouse.tables()) if args.fold_keys else warehouse.tables()
-    folder = args.out or report.report_folder(warehouse)
-    rows = report.check_and_report(tables, folder)
+    target = args.out or report.report_folder(warehouse)
+    rows = report.check_and_report(tables, target)
+    folder = latest_run(spark, target)
     is_finding = F.col("question") == report.QUALITY_QUESTION
     log.info("%d receipts have bad items; see %s/quality", rows.where(is_finding).count(), folder)
     log.info("The report is in %s/report", folder)
@@ -100,21 +116,53 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     write_report(spark, args)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge three exports as one change, write the report, and show the answers that moved."""
+    moved = report.merge_and_report(_exports(args), Warehouse(spark, args.warehouse), args.out)
+    differs = ~F.col("figure_before").eqNullSafe(F.col("figure_after"))
+    _show(moved.where(differs).orderBy(F.desc("question"), "month", "label"))
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Confirm that the tables have their columns and that the report queries run."""
     tables = Warehouse(spark, args.warehouse).tables(as_found=True)
-    return _show_outcomes(validation.validate(spark, tables))
+    return _show_outcomes(validation.validate(spark, tables, args.out))
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run your own SQL checks on the warehouse."""
     tables = Warehouse(spark, args.warehouse).tables(as_found=True)
-    return _show_outcomes(run_sql_checks(spark, tables, args.checks))
+    return _show_outcomes(run_checks(spark, sql_checks(spark, tables, args.checks), args.out))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring one export into the warehouse without reloading it."""
-    MERGES[args.kind](read_json_lines(spark, args.export), Warehouse(spark, args.warehouse))
+    MERGES[args.kind](args.export, Warehouse(spark, args.warehouse))
+
+
+def check_drift(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Before a receipts export is merged, compare its values with the warehouse's."""
+    stored = Warehouse(spark, args.warehouse).tables()
+    columns = drift.export_drift(stored, args.export, args.threshold)
+    _show(columns)
+    return 0 if columns.where("drifted").isEmpty() else 1
+
+
+def mend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Win back the quarantined lines that can be mended."""
+    outcomes = recovery.replay_quarantine(Warehouse(spark, args.warehouse))
+    _show(outcomes.groupBy("source", "outcome").count().orderBy("source", "outcome"))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a data folder anew without a list of users."""
+    _show(erasure.erase_users(spark, args.data_dir, spark.read.text(args.user_ids), args.target))
+
+
+def list_stale(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that only older releases use, which may then be removed."""
+    for folder in Warehouse(spark, args.warehouse).stale_folders(args.keep_releases):
+        print(folder)
 
 
 def build_marts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,14 +210,25 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder of the tables")
 
-    loading = argparse.ArgumentParser(add_help=False)
+    exported = argparse.ArgumentParser(add_help=False)
     for source in SOURCES:
-        loading.add_argument(f"--{source}", required=True, help="a JSON-lines file or folder")
+        exported.add_argument(f"--{source}", required=True, help="a JSON-lines file or folder")
+
+    connected = argparse.ArgumentParser(add_help=False)
+    connected.add_argument(
+        "--properties", type=_json_file, default={}, help="a JSON file of connection properties"
+    )
+    connected.add_argument("--connections", type=int, default=8, help="how many at a time")
+
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--out", help="where the results go, in a numbered folder for each run")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[exported, connected])
+    loading.add_argument("--database", dest="url", help="a JDBC URL to load the tables into too")
     loading.add_argument("--strict", action="store_true", help="refuse an export with any fault")
     loading.add_argument("--on-bad-item", choices=["truncate", "skip"], default="truncate")
 
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--out", help="a new folder for the texts; by default in the warehouse")
+    reporting = argparse.ArgumentParser(add_help=False, parents=[writing])
     reporting.add_argument(
         "--fold-keys", action="store_true", help="ignore case and trailing spaces when matching"
     )
@@ -187,22 +246,32 @@ def _parser() -> argparse.ArgumentParser:
     add("run", run_all, stored, loading, reporting)
     add("load", load, stored, loading)
     add("report", write_report, stored, reporting)
-    add("validate", validate, stored)
+    add("update", update, stored, exported, writing)
+    add("validate", validate, stored, writing)
+    add("mend", mend, stored)
     add("marts", build_marts, stored)
 
-    command = add("check", check, stored)
+    command = add("check", check, stored, writing)
     command.add_argument("checks", type=_json_file, help="a JSON file of names and SQL texts")
 
     command = add("merge", merge, stored)
     command.add_argument("kind", choices=MERGES)
     command.add_argument("export", help="a JSON-lines file or folder")
 
-    command = add("publish", publish_tables, stored)
+    command = add("drift", check_drift, stored)
+    command.add_argument("export", help="a JSON-lines file or folder")
+    command.add_argument("--threshold", type=float, default=drift.MAX_DISTANCE)
+
+    command = add("erase", erase)
+    command.add_argument("data_dir")
+    command.add_argument("user_ids", help="a text file or folder with one id to a line")
+    command.add_argument("target", help="the data folder to write")
+
+    command = add("stale", list_stale, stored)
+    command.add_argument("--keep-releases", type=int, default=1)
+
+    command = add("publish", publish_tables, stored, connected)
     command.add_argument("url", help="a JDBC URL")
-    command.add_argument(
-        "--properties", type=_json_file, default={}, help="a JSON file of connection properties"
-    )
-    command.add_argument("--connections", type=int, default=8, help="how many at a time")
 
     command = add("catalog", register_tables, stored)
     command.add_argument("database")
@@ -230,6 +299,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _exports(args: argparse.Namespace) -> Exports:
+    return {source: getattr(args, source) for source in SOURCES}
+
+
 def _json_file(path: str) -> dict:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))

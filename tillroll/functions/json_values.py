@@ -86,6 +86,10 @@ def _amount(member: Column) -> Column:
     return default_if_absent(member, number, 0.0)
 
 
+def _is_no_amount(number: Column) -> Column:
+    return number.isNull() | (F.abs(number) == float("inf"))
+
+
 def _wrapper(member: Column, key: str, ddl: str) -> Column:
     """An object as a struct of its one key. Absent counts as empty; a non-object gives null."""
     return as_type(F.coalesce(member, F.parse_json(F.lit("{}"))), f"struct<`{key}`: {ddl}>")
@@ -139,8 +143,8 @@ QUANTITY = Conversion(
     lambda member: default_if_absent(member, as_type(member, "int"), 1), failed=F.isnull
 )
 
-# A number or a decimal string; 0 if absent.
-AMOUNT = Conversion(_amount, failed=F.isnull)
+# A number or a decimal string that a double can hold; 0 if absent.
+AMOUNT = Conversion(_amount, failed=_is_no_amount)
 
 # {"$oid": id}. A required id may be null, but its wrapper and key must be there.
 OBJECT_ID = Conversion(_id_wrapper, _unwrap_id, F.isnull)

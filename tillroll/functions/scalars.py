@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.schema import NOT_FOUND_MARKER
+from tillroll.schema import NOT_FOUND_MARKER, SCAN_MONTH, UNDATED
 
 MS_PER_DAY = 86_400_000
 
@@ -26,6 +26,11 @@ def month_label(day: str) -> Column:
     return F.substring_index(F.col(day).cast("string"), "-", 2)
 
 
+def scan_month() -> Column:
+    """The part of a warehouse's tables in which a receipt and its items are stored."""
+    return F.coalesce(month_label("scanned_date"), F.lit(UNDATED)).alias(SCAN_MONTH)
+
+
 def month_number(day: Column | str) -> Column:
     """Months since the year 0, so that a difference counts calendar months."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -5,10 +5,10 @@ functions pick the wanted rows from that result. All of it also works on streams
 ``first_per_key``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import json_values
@@ -18,7 +18,7 @@ from tillroll.operators.joins import union_all
 from tillroll.operators.ranking import keep_first
 from tillroll.schema import BRANDS, ITEMS, RECEIPTS, USERS, TableSpec
 from tillroll.session import in_parallel
-from tillroll.sources.exports import Exports
+from tillroll.sources.exports import Export, Exports, Step, read_json_lines
 from tillroll.sources.scratch import materialize
 
 OnBadItem = Literal["truncate", "skip"]
@@ -32,6 +32,9 @@ class Field(NamedTuple):
     conversion: json_values.Conversion
 
 
+# Gives what to convert in place of a document's member.
+Mend = Callable[[Field, Column], Column]
+
 # A line with several bad fields is rejected for the one that is listed first.
 USER_FIELDS = (
     Field("_id", "user_id", json_values.OBJECT_ID),
@@ -87,32 +90,46 @@ ITEM_LIST_SHAPE = f"array<{object_shape(*keys_of(ITEM_FIELDS))}>"
 RECEIPT_SHAPE = object_shape(*keys_of(RECEIPT_FIELDS), **{ITEM_LIST_KEY: ITEM_LIST_SHAPE})
 
 
-def parse_users(lines: DataFrame) -> DataFrame:
-    return _convert(parse_documents(lines, USER_SHAPE), USER_FIELDS)
+def parse_users(lines: DataFrame, mend: Mend | None = None) -> DataFrame:
+    return _convert(parse_documents(lines, USER_SHAPE), USER_FIELDS, mend)
+
 
+def parse_brands(lines: DataFrame, mend: Mend | None = None) -> DataFrame:
+    return _convert(parse_documents(lines, BRAND_SHAPE), BRAND_FIELDS, mend)
 
-def parse_brands(lines: DataFrame) -> DataFrame:
-    return _convert(parse_documents(lines, BRAND_SHAPE), BRAND_FIELDS)
 
+def parse_receipts(
+    lines: DataFrame, mend: Mend | None = None, more: Sequence[Column] = ()
+) -> DataFrame:
+    """Header columns and ``listed_items``, the typed item list with null for each bad item.
 
-def parse_receipts(lines: DataFrame) -> DataFrame:
-    """Header columns and ``listed_items``, the typed item list with null for each bad item."""
+    ``more`` are further columns to take from the ``document``.
+    """
     listed_items = _convert_items(F.col("document")[ITEM_LIST_KEY]).alias("listed_items")
-    return _convert(parse_documents(lines, RECEIPT_SHAPE), RECEIPT_FIELDS, listed_items)
+    return _convert(parse_documents(lines, RECEIPT_SHAPE), RECEIPT_FIELDS, mend, listed_items, *more)
 
 
 PARSERS = {"users": parse_users, "brands": parse_brands, "receipts": parse_receipts}
 
 
-def parse_exports(exports: Exports) -> dict[str, DataFrame]:
+def parse_exports(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Parse each export by its own rules, lazily."""
     return {source: PARSERS[source](lines) for source, lines in exports.items()}
 
 
-def stage_exports(exports: Exports) -> dict[str, DataFrame]:
-    """Parse the exports into tables, for jobs that go through their rows more than once."""
-    spark = exports["receipts"].sparkSession
-    return in_parallel(spark, lambda source: materialize(PARSERS[source](exports[source])), exports)
+def stage_export(
+    spark: SparkSession, source: str, export: Export, stage: Step = materialize
+) -> DataFrame:
+    """Parse an export into one table, for jobs that go through its rows more than once."""
+    if isinstance(export, str):
+        return read_json_lines(spark, export, PARSERS[source], stage)
+    return stage(PARSERS[source](export))
+
+
+def stage_exports(
+    spark: SparkSession, exports: Exports, stage: Step = materialize
+) -> dict[str, DataFrame]:
+    return in_parallel(spark, lambda name: stage_export(spark, name, exports[name], stage), exports)
 
 
 def sound_lines(parsed: DataFrame) -> DataFrame:
@@ -131,21 +148,11 @@ def rejected_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def first_per_key(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The first sound line of each key. A rejected line does not use up its key."""
+    """The first sound line of each key, null included. A rejected line does not use up its key."""
     rows = sound_lines(parsed).select("line_no", *spec.column_names)
     return keep_first(rows, spec.key, "line_no")
 
 
-def normalize_users(lines: DataFrame) -> DataFrame:
-    """Rows for the users table. All lines without an id share one null key."""
-    return first_per_key(parse_users(lines), USERS).drop("line_no")
-
-
-def normalize_brands(lines: DataFrame) -> DataFrame:
-    """Rows for the brands table. All lines without an id share one null key."""
-    return first_per_key(parse_brands(lines), BRANDS).drop("line_no")
-
-
 def receipt_headers(receipt_lines: DataFrame) -> DataFrame:
     """The header of each sound receipt line, with its ``line_no``. Repeated ids stay."""
     return receipt_lines.select("line_no", *RECEIPTS.column_names)
@@ -197,8 +204,15 @@ def fill_numeric_nulls(rows: DataFrame) -> DataFrame:
     return rows.fillna(0)
 
 
-def _convert(documents: DataFrame, fields: Sequence[Field], *more: Column) -> DataFrame:
+def _convert(
+    documents: DataFrame, fields: Sequence[Field], mend: Mend | None, *more: Column
+) -> DataFrame:
     document = F.col("document")
+    if mend:
+        mended = document
+        for field in fields:
+            mended = mended.withField(field.key, mend(field, document[field.key]))
+        documents = documents.withColumn("document", evaluate_once(mended))
     readings = {column: conversion.read(document[key]) for key, column, conversion in fields}
     faults = [
         F.when(conversion.failed(F.col(column)), key)

@@ -1,26 +1,33 @@
-"""Queries on the archived exports of a data folder."""
+"""Queries on the archived exports of a data folder.
+
+Those with a ``target`` set lines aside there or, without one, in the session's scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.ingest import audits, constraints, normalize
+from tillroll.ingest import audits, constraints, normalize, quarantine
+from tillroll.ingest.quarantine import REJECTED_LINES
+from tillroll.schema import BRANDS, USERS
 from tillroll.sources.exports import read_archived_exports, read_archived_lines
 from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.sources.warehouse import Warehouse
 
 
-def normalize_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed user rows: the first sound document of each user."""
-    return normalize.normalize_users(read_archived_lines(spark, data_dir, "users"))
+def normalize_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed user rows: the first sound document of each user. Bad lines are quarantined."""
+    parsed = _parse_and_quarantine(spark, data_dir, "users", target)
+    return normalize.first_per_key(parsed, USERS).drop("line_no")
 
 
-def normalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed catalog rows: the first sound document of each entry."""
-    return normalize.normalize_brands(read_archived_lines(spark, data_dir, "brands"))
+def normalize_brands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed catalog rows: the first sound document of each entry. Bad lines are quarantined."""
+    parsed = _parse_and_quarantine(spark, data_dir, "brands", target)
+    return normalize.first_per_key(parsed, BRANDS).drop("line_no")
 
 
-def normalize_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed header row for every sound receipt line, repeated ids included."""
-    parsed = normalize.parse_receipts(read_archived_lines(spark, data_dir, "receipts"))
+def normalize_receipts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A typed header for every sound receipt line, repeats included. Bad lines are quarantined."""
+    parsed = _parse_and_quarantine(spark, data_dir, "receipts", target)
     return normalize.receipt_headers(normalize.sound_lines(parsed))
 
 
@@ -32,15 +39,14 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the lines that cannot be converted, so that they can be mended at the source."""
-    quarantine = Warehouse(spark, target or scratch_folder(spark, "quarantine"))
-    parsed = normalize.parse_exports(read_archived_exports(spark, data_dir))
-    quarantine.replace({"rejected_lines": normalize.rejected_lines(parsed)})
-    return quarantine.read("rejected_lines")
+    store = _quarantine(spark, target)
+    quarantine.fill(read_archived_exports(spark, data_dir), store)
+    return store.read(REJECTED_LINES).drop(quarantine.EXPORT)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the exports' rows would break each primary key and text length."""
-    staged = normalize.stage_exports(read_archived_exports(spark, data_dir))
+    staged = normalize.stage_exports(spark, read_archived_exports(spark, data_dir))
     return constraints.count_violations(normalize.build_rows(staged))
 
 
@@ -67,3 +73,15 @@ def lost_items_audit(spark: SparkSession, data_dir: str, target: str | None = No
     output = Warehouse(spark, target or scratch_folder(spark, "lost-items"))
     output.replace({"recoverable_items": audits.recoverable_items(damaged)})
     return audits.item_losses(damaged)
+
+
+def _quarantine(spark: SparkSession, target: str | None) -> Warehouse:
+    return Warehouse(spark, target or scratch_folder(spark, "quarantine"))
+
+
+def _parse_and_quarantine(
+    spark: SparkSession, data_dir: str, source: str, target: str | None
+) -> DataFrame:
+    parsed = normalize.stage_export(spark, source, read_archived_lines(spark, data_dir, source))
+    _quarantine(spark, target).replace({REJECTED_LINES: quarantine.entries({source: parsed})})
+    return parsed

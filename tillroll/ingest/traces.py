@@ -11,10 +11,11 @@ from tillroll.ingest.documents import object_shape, parse_documents
 from tillroll.ingest.normalize import ITEM_LIST_KEY, Field
 from tillroll.operators.joins import union_all
 from tillroll.schema import RECEIPTS
+from tillroll.session import in_parallel
 from tillroll.sources.exports import (
     read_archived_exports,
     read_archived_lines,
-    read_exports,
+    read_json_lines,
     restore_exports,
 )
 from tillroll.sources.scratch import scratch_folder
@@ -23,14 +24,17 @@ from tillroll.sources.scratch import scratch_folder
 def export_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the JSON-lines files with its number and JSON type, null if malformed."""
     paths = restore_exports(spark, data_dir, scratch_folder(spark, "exports"))
-    return union_all(
-        parse_documents(lines, "variant").select(
-            F.lit(source).alias("source"),
+
+    def describe(lines: DataFrame) -> DataFrame:
+        return parse_documents(lines, "variant").select(
             "line_no",
             json_values.json_type(F.col("document")).alias("json_type"),
             F.length("line_text").alias("line_length"),
         )
-        for source, lines in read_exports(spark, paths).items()
+
+    described = in_parallel(spark, lambda name: read_json_lines(spark, paths[name], describe), paths)
+    return union_all(
+        lines.select(F.lit(source).alias("source"), "*") for source, lines in described.items()
     )
 
 
@@ -92,10 +96,20 @@ def converted_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defaulted_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item prices that are stored as 0 only because their key is absent."""
-    documents = _item_documents(read_archived_lines(spark, data_dir, "receipts"))
-    prices = trace_fields(documents, normalize.ITEM_FIELDS, json_values.AMOUNT)
-    return prices.where(F.col("written").isNull()).select("line_no", "pos", "field", "value")
+    """The prices that the load's items get as 0 only because their key is absent."""
+    prices = [field for field in normalize.ITEM_FIELDS if field.conversion is json_values.AMOUNT]
+    absent = F.transform(
+        F.col("document")[ITEM_LIST_KEY],
+        lambda item: F.array_compact(F.array(*(F.when(item[p.key].isNull(), p.key) for p in prices))),
+    )
+    lines = read_archived_lines(spark, data_dir, "receipts")
+    sound = normalize.sound_lines(normalize.parse_receipts(lines, more=[absent.alias("absent")]))
+    value = F.coalesce(*(F.when(F.col("field") == p.key, F.col(p.column)) for p in prices))
+    return (
+        normalize.receipt_items(sound, carry=["absent"])
+        .withColumn("field", F.explode(F.get("absent", "pos")))
+        .select("line_no", "pos", "field", value.alias("value"))
+    )
 
 
 def trace_fields(

@@ -2,19 +2,25 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import fits_broadcast, reads_little
 
-# A key is hot if it would fill half a shuffle partition, and holds at least this share of the rows.
-# So there are at most a thousand; adaptive execution is left to deal with lesser ones.
-MIN_HOT_SHARE = 0.001
+# A key is hot if it would fill this much of a shuffle partition, so there are at most twice as many
+# hot keys as partitions. Each is split into pieces of an eighth of a partition or less.
+HOT_FILL = 0.5
+PIECES_PER_PARTITION = 8
+MIN_SALTS = 32
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
-MIN_SALTS = 32
+# For each session, the hot keys of the tables that it has sampled. An outdated entry costs only speed.
+_HOT_KEYS: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, list[int]]]] = WeakKeyDictionary()
+MAX_REMEMBERED_SAMPLES = 256
 
 
 def lookup(
@@ -25,13 +31,15 @@ def lookup(
     *,
     spread_by: str,
     broadcast_up_to: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``dimension``.
 
     A dimension within the session's threshold, or ``broadcast_up_to`` bytes, is broadcast.
     Otherwise a job samples ``facts`` for hot keys; those are salted, and all others are shuffled
     as usual. Adaptive execution alone would not do: it cannot split a join whose other side is
-    an aggregate on the same key.
+    an aggregate on the same key. A table is sampled once per session and key. If ``facts`` is
+    itself a join, pass the table behind its key as ``keys_from``, and no join is run to sample it.
 
     ``spread_by`` is a column of ``facts`` that varies within a key. The salt is a hash of it and
     not a random number, so a task that is run again sends each row to the same place.
@@ -43,16 +51,16 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
         # A stream cannot be sampled ahead, so any key may turn out to be hot.
-        return _salted_join(facts, dimension, keys, how, spread_by, F.lit(True), MIN_SALTS)
+        return _salted_join(facts, dimension, keys, how, spread_by, F.lit(MIN_SALTS))
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    source = facts if keys_from is None else keys_from
     # Rows without a key are shuffled only by the joins that keep unmatched rows.
-    shuffled = facts if how in ("left", "left_anti") else facts.dropna(subset=keys)
-    hot = [] if reads_little(facts) else _hot_key_hashes(shuffled, keys, partitions)
+    shuffled = source if how in ("left", "left_anti") else source.dropna(subset=keys)
+    hot = {} if reads_little(source) else _hot_keys(shuffled.select(F.xxhash64(*keys).alias("key")))
     if not hot:
         return facts.join(dimension, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    return _salted_join(facts, dimension, keys, how, spread_by, is_hot, max(MIN_SALTS, partitions))
+    choices = [F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in hot.items()]
+    return _salted_join(facts, dimension, keys, how, spread_by, F.coalesce(*choices, F.lit(1)))
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -68,27 +76,37 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str], partitions: int) -> list[int]:
-    """Find the hot keys in a sample. It steers where rows go, never which rows are joined."""
-    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("key").count()
-    least = counts.agg(F.sum("count")).scalar() * max(MIN_HOT_SHARE, 0.5 / partitions)
-    hot = counts.where(F.col("count") >= F.greatest(least, F.lit(MIN_SAMPLED_ROWS)))
-    return [row.key for row in hot.collect()]
+def _hot_keys(hashes: DataFrame) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of salts that they need.
+
+    They come from a sample, which steers where rows go, never which rows are joined.
+    """
+    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remembered = _HOT_KEYS.setdefault(hashes.sparkSession, {})
+    question = hashes.semanticHash(), partitions
+    if (hot := remembered.get(question)) is not None:
+        return hot
+    counts = hashes.sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    fill = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    pieces = F.pow(2, F.ceil(F.log2(F.col("fill") * PIECES_PER_PARTITION))).cast("int")
+    hot = dict(
+        counts.withColumn("fill", fill)
+        .where((F.col("fill") >= HOT_FILL) & (F.col("count") >= MIN_SAMPLED_ROWS))
+        .groupBy(F.greatest(pieces, F.lit(MIN_SALTS)))
+        .agg(F.collect_list("key"))
+        .collect()
+    )
+    if len(remembered) >= MAX_REMEMBERED_SAMPLES:
+        remembered.clear()
+    remembered[question] = hot
+    return hot
 
 
 def _salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: list[str],
-    how: str,
-    spread_by: str,
-    is_hot: Column,
-    salts: int,
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: str, salts: Column
 ) -> DataFrame:
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
         raise TypeError("Hot keys are known by their hash, so both sides need the same key types")
-    key_salts = F.when(is_hot, salts).otherwise(1)
-    scattered = facts.withColumn("_salt", F.pmod(F.hash(spread_by), key_salts))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
+    scattered = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")

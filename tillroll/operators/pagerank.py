@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Intermediates, materialize
 
 # The scores of a graph with at most this many nodes are broadcast, so that its edges never move.
 MAX_BROADCAST_NODES = 200_000
@@ -24,28 +24,32 @@ def pagerank(
     passes its score to its neighbours by weight or, if it has none, to all nodes evenly.
     """
     both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("source", "node")
-    directed = materialize(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
-    nodes = materialize(nodes.toDF("node"))
-    total = max(nodes.count(), 1)
-
-    # Nodes without neighbours get only what every node gets, so one number stands for them all
-    # and an iteration needs no extra pass to add up their scores.
-    base = 1 / total
-    scores = materialize(_per_node(directed, F.lit(base)))
-    isolated = total - scores.count()
-
-    for iteration in range(1, iterations + 1):
-        rates = scores.select("node", F.col("score") / F.col("strength")).toDF("source", "rate")
-        if total <= max_broadcast_nodes:
-            flows = directed.join(F.broadcast(rates), "source")
-        else:
-            flows = lookup(directed, materialize(rates), "source", spread_by="node")
-        base = (1 - damping + damping * isolated * base) / total
-        scores = _per_node(flows, base + damping * F.sum(F.col("rate") * F.col("weight")))
-        if iteration % ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores)
-    ranked = nodes.join(scores.drop("strength"), "node", "left")
-    return ranked.fillna({"neighbours": 0, "score": base})
+    with Intermediates() as scratch:
+        directed = scratch.table(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
+        nodes = scratch.table(nodes.toDF("node"))
+        total = max(nodes.count(), 1)
+        is_small = total <= max_broadcast_nodes
+
+        # Nodes without neighbours get only what every node gets, so one number stands for them all
+        # and an iteration needs no extra pass to add up their scores.
+        base = 1 / total
+        scores = written = scratch.table(_per_node(directed, F.lit(base)))
+        isolated = total - scores.count()
+
+        for iteration in range(1, iterations + 1):
+            rates = scores.select("node", F.col("score") / F.col("strength")).toDF("source", "rate")
+            if is_small:
+                flows = directed.join(F.broadcast(rates), "source")
+            else:
+                flows = lookup(directed, rates, "source", spread_by="node")
+            base = (1 - damping + damping * isolated * base) / total
+            scores = _per_node(flows, base + damping * F.sum(F.col("rate") * F.col("weight")))
+            if iteration % ITERATIONS_PER_JOB == 0 or not is_small:
+                scores = scratch.table(scores)
+                scratch.release(written)
+                written = scores
+        ranked = nodes.join(scores.drop("strength"), "node", "left")
+        return materialize(ranked.fillna({"neighbours": 0, "score": base}))
 
 
 def _per_node(directed: DataFrame, score: Column) -> DataFrame:

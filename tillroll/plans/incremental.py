@@ -1,64 +1,88 @@
-"""Bringing an export into a warehouse that already has rows, without reloading it.
+"""Bringing exports into a warehouse that already has rows, without reloading it.
 
-Each job changes all of its tables in one step. After a stop it is simply run again, and running
-it twice with the same export leaves the tables as the first run did.
+Each job changes all of its tables, and adds to the quarantine, in one step. After a stop it is
+simply run again, and running it twice with the same export leaves the tables as the first run did.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.ingest import normalize
+from tillroll.functions.scalars import scan_month
+from tillroll.ingest import normalize, quarantine
+from tillroll.ingest.quarantine import REJECTED_LINES
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import keep_first, keep_last
-from tillroll.plans.refresh import REJECTED_LINES
-from tillroll.schema import BRANDS, ITEMS, RECEIPTS, USERS, TableSpec
-from tillroll.sources.scratch import materialize
+from tillroll.schema import (
+    BRANDS,
+    RECEIPTS,
+    SCAN_MONTH,
+    SPLIT_TABLES,
+    TABLES,
+    UNPLACED,
+    USERS,
+    TableSpec,
+)
+from tillroll.sources.exports import Export, Exports
+from tillroll.sources.scratch import Intermediates, materialize
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Parts, Warehouse
 
 BRAND_CHANGES = "brand_changes"
 
 
-def append_new_receipts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the first line of each unseen receipt, with its items. Returns the added headers."""
-    incoming = _with_id(normalize.parse_receipts(lines))
-    stored_ids = warehouse.read("receipts").select("receipt_id")
-    unseen = materialize(
-        keep_first(incoming, "receipt_id", "line_no").join(stored_ids, "receipt_id", "left_anti")
-    )
-    warehouse.append({"receipts": unseen, "items": normalize.receipt_items(unseen)})
-    return unseen.select(RECEIPTS.column_names)
+class Merge(NamedTuple):
+    """What an export would do to a warehouse: the rows to write, and a list of the changes."""
 
+    writes: dict[str, DataFrame | Parts]
+    changes: DataFrame
 
-def upsert_users(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert new users and replace known ones whole. Returns ``change_type`` per incoming user."""
-    stored = warehouse.read("users")
-    incoming = materialize(normalize.normalize_users(lines).dropna(subset="user_id"))
-    untouched = stored.join(incoming.select("user_id"), "user_id", "left_anti")
-    warehouse.replace({"users": untouched.unionByName(incoming)})
 
-    change_type = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.size(_changed_columns(USERS)) > 0, "updated")
-        .otherwise("unchanged")
-    )
-    return _side_by_side(stored, incoming, USERS, "right").select(
-        "user_id", change_type.alias("change_type")
-    )
+def merge_exports(exports: Exports, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Apply any of the three exports as one change, and return the changes that each one made."""
+    plans = {"users": _user_merge, "brands": _brand_merge, "receipts": _receipt_merge}
+    with Intermediates() as scratch:
+        parsed = normalize.stage_exports(warehouse.spark, exports, scratch.table)
+        merges = {source: plans[source](parsed[source], warehouse, scratch) for source in parsed}
+        writes = {name: rows for merge in merges.values() for name, rows in merge.writes.items()}
+        warehouse.replace({**writes, REJECTED_LINES: quarantine.entries(parsed)})
+    return {source: merge.changes for source, merge in merges.items()}
+
 
+def upsert_users(export: Export, warehouse: Warehouse) -> DataFrame:
+    """Insert new users and replace known ones whole. Returns ``change_type`` per incoming user."""
+    return merge_exports({"users": export}, warehouse)["users"]
 
-def sync_brands(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def sync_brands(export: Export, warehouse: Warehouse) -> DataFrame:
     """Make the catalog equal a newer export, and return the entries that this changed.
 
     They are also added to the table ``brand_changes``, under the release that made them.
     """
-    incoming = materialize(normalize.normalize_brands(lines).dropna(subset="brand_id"))
-    changes = materialize(catalog_changes(warehouse.read("brands"), incoming))
-    change_log = changes.withColumn("release", F.lit(warehouse.release() + 1))
-    if BRAND_CHANGES in warehouse:
-        change_log = warehouse.read(BRAND_CHANGES).unionByName(change_log)
-    warehouse.replace({"brands": incoming, BRAND_CHANGES: change_log})
-    return changes
+    return merge_exports({"brands": export}, warehouse)["brands"]
+
+
+def upsert_receipts(export: Export, warehouse: Warehouse) -> DataFrame:
+    """Keep each receipt's newest version. Returns ``change_type`` per receipt that changed."""
+    return merge_exports({"receipts": export}, warehouse)["receipts"]
+
+
+def append_new_receipts(export: Export, warehouse: Warehouse) -> DataFrame:
+    """Add the first line of each unseen receipt, with its items. Returns the added headers.
+
+    No stored file is rewritten. The rejected lines are quarantined in a step of their own, first.
+    """
+    with Intermediates() as scratch:
+        parsed = normalize.stage_export(warehouse.spark, "receipts", export, scratch.table)
+        rejected = quarantine.entries({"receipts": parsed})
+        if not rejected.rows.isEmpty():
+            warehouse.replace({REJECTED_LINES: rejected})
+        firsts = keep_first(receipt_versions(parsed), "receipt_id", "line_no")
+        unseen = materialize(firsts.join(warehouse.read("receipts"), "receipt_id", "left_anti"))
+    items = normalize.receipt_items(unseen, carry=[SCAN_MONTH])
+    warehouse.append({"receipts": unseen, "items": items})
+    return unseen.select(RECEIPTS.column_names)
 
 
 def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -85,67 +109,117 @@ def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def receipt_versions(parsed_receipts: DataFrame) -> DataFrame:
+    """The sound lines that have a receipt id, with their scan month."""
+    sound = normalize.sound_lines(parsed_receipts)
+    return sound.dropna(subset="receipt_id").select("*", scan_month())
+
+
+def distinct_values(rows: DataFrame, column: str) -> set:
+    """The values of a partition column, of which there are as few as there are folders."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
 class ReceiptMerge:
-    """The outcome of merging an export's receipt versions into stored tables, not yet written.
+    """The outcome of merging an export's receipt versions into a warehouse, not yet written.
 
     The latest ``modify_date`` wins, null being oldest. Ties go to the export, and within it to
     the later line. A winning version brings its own items, even if it has none.
+
+    Of the stored receipts, three columns are scanned to find the winners. Only the scan months that
+    they leave or enter are then read whole and written again. Tables that are not yet split by scan
+    month, as adopted ones, are split by their first merge.
     """
 
-    def __init__(self, lines: DataFrame, stored: Tables):
-        self.stored = stored
-        self._parsed = materialize(normalize.parse_receipts(lines))
-        newest = keep_last(_with_id(self._parsed), "receipt_id", F.struct("modify_date", "line_no"))
-        versions = stored.receipts.select("receipt_id", F.struct("modify_date").alias("stored"))
-        is_new = F.col("stored").isNull()
-        self._winners = materialize(
-            newest.join(versions, "receipt_id", "left")
-            .where(is_new | (F.struct("modify_date") >= F.col("stored")))
-            .withColumn("change_type", F.when(is_new, "inserted").otherwise("updated"))
-            .drop("stored")
+    def __init__(self, parsed: DataFrame, warehouse: Warehouse, scratch: Intermediates):
+        self._warehouse, self._tables = warehouse, warehouse.tables()
+        self._is_split = all(map(warehouse.is_split, SPLIT_TABLES))
+        age = F.struct("modify_date")
+        newest = keep_last(receipt_versions(parsed), "receipt_id", F.struct(age, "line_no"))
+        stored = self._tables.receipts.select(
+            "receipt_id", age.alias("stored_age"), scan_month().alias("stored_month")
+        )
+        self._winners = scratch.table(
+            newest.join(stored, "receipt_id", "left").where(
+                F.col("stored_age").isNull() | (age >= F.col("stored_age"))
+            )
         )
 
     def changes(self) -> DataFrame:
-        return self._winners.select("receipt_id", "change_type")
+        change_type = F.when(F.col("stored_age").isNull(), "inserted").otherwise("updated")
+        return self._winners.select("receipt_id", change_type.alias("change_type"))
 
     def arriving(self) -> Tables:
         """The winning versions and their items."""
-        return self.stored.replacing(
-            receipts=self._winners.select(RECEIPTS.column_names),
-            items=normalize.receipt_items(self._winners).select(ITEMS.column_names),
-        )
+        items = normalize.receipt_items(self._winners, carry=[SCAN_MONTH])
+        return self._tables.replacing(receipts=self._winners, items=items)
 
     def leaving(self) -> Tables:
         """The stored receipts and items that the winners displace."""
-        return self._stored_rows("left_semi")
-
-    def merged_tables(self) -> dict[str, DataFrame]:
-        staying, arriving = self._stored_rows("left_anti"), self.arriving()
-        return {
-            "receipts": staying.receipts.unionByName(arriving.receipts),
-            "items": staying.items.unionByName(arriving.items),
-            REJECTED_LINES: normalize.rejected_lines({"receipts": self._parsed}),
-        }
+        months = distinct_values(self._winners, "stored_month") | {UNPLACED}
+        return self._tables.replacing(
+            **{name: self._stored(name, months, "left_semi") for name in SPLIT_TABLES}
+        )
 
-    def _stored_rows(self, how: str) -> Tables:
+    def writes(self) -> dict[str, Parts]:
+        arriving, leaving, writes = self.arriving(), self._is_split and self.leaving(), {}
+        for name in SPLIT_TABLES:
+            columns = [*TABLES[name].column_names, SCAN_MONTH]
+            new, months = arriving[name].select(columns), None
+            if leaving:
+                months = distinct_values(new.unionByName(leaving[name]), SCAN_MONTH)
+            merged = new.unionByName(self._stored(name, months, "left_anti"))
+            writes[name] = Parts(merged, SCAN_MONTH, only=months)
+        return writes
+
+    def _stored(self, name: str, months: set[str] | None, how: str) -> DataFrame:
+        """A table's rows of these months, with their month, that do or do not meet a winner."""
+        if self._is_split:
+            rows = source = self._warehouse.read_parts(name, months)
+        else:
+            rows, source = _with_scan_month(self._tables, name), self._tables[name]
         ids = self._winners.select("receipt_id")
-        return self.stored.replacing(
-            receipts=self.stored.receipts.join(ids, "receipt_id", how),
-            items=lookup(self.stored.items, ids, "receipt_id", how, spread_by="item_id").select(
-                ITEMS.column_names
-            ),
-        )
+        if name == "receipts":
+            return rows.join(ids, "receipt_id", how)
+        return lookup(rows, ids, "receipt_id", how, spread_by="item_id", keys_from=source)
 
 
-def upsert_receipts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep each receipt's newest version. Returns ``change_type`` per receipt that changed."""
-    merge = ReceiptMerge(lines, warehouse.tables())
-    warehouse.replace(merge.merged_tables())
-    return merge.changes()
+def _with_scan_month(tables: Tables, name: str) -> DataFrame:
+    if name == "receipts":
+        return tables.receipts.select("*", scan_month())
+    months = tables.receipts.select("receipt_id", scan_month())
+    placed = lookup(tables.items, months, "receipt_id", "left", spread_by="item_id")
+    return placed.fillna(UNPLACED, SCAN_MONTH)
+
+
+def _receipt_merge(parsed: DataFrame, warehouse: Warehouse, scratch: Intermediates) -> Merge:
+    merge = ReceiptMerge(parsed, warehouse, scratch)
+    return Merge(merge.writes(), materialize(merge.changes()))
+
+
+def _user_merge(parsed: DataFrame, warehouse: Warehouse, scratch: Intermediates) -> Merge:
+    stored, incoming = warehouse.read("users"), scratch.table(_keyed_rows(parsed, USERS))
+    change_type = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.size(_changed_columns(USERS)) > 0, "updated")
+        .otherwise("unchanged")
+    )
+    changes = _side_by_side(stored, incoming, USERS, "right").select(
+        "user_id", change_type.alias("change_type")
+    )
+    untouched = stored.join(incoming, "user_id", "left_anti")
+    return Merge({"users": untouched.unionByName(incoming)}, materialize(changes))
+
+
+def _brand_merge(parsed: DataFrame, warehouse: Warehouse, scratch: Intermediates) -> Merge:
+    incoming = scratch.table(_keyed_rows(parsed, BRANDS))
+    changes = materialize(catalog_changes(warehouse.read("brands"), incoming))
+    logged = changes.withColumn("release", F.lit(warehouse.release() + 1))
+    return Merge({"brands": incoming, BRAND_CHANGES: Parts(logged, "release", only=())}, changes)
 
 
-def _with_id(parsed_receipts: DataFrame) -> DataFrame:
-    return normalize.sound_lines(parsed_receipts).dropna(subset="receipt_id")
+def _keyed_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    return normalize.first_per_key(parsed, spec).dropna(subset=spec.key).drop("line_no")
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, spec: TableSpec, how: str) -> DataFrame:

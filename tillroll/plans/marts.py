@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import line_amount, month_label
+from tillroll.ingest import normalize, quarantine
 from tillroll.operators.joins import lookup, union_all
-from tillroll.plans.incremental import ReceiptMerge
+from tillroll.plans.incremental import ReceiptMerge, distinct_values
 from tillroll.reports.brands import monthly_totals
 from tillroll.reports.purchases import mark_known_users, with_catalog, with_receipts
-from tillroll.sources.scratch import materialize
+from tillroll.sources.exports import Export
+from tillroll.sources.scratch import Intermediates, materialize
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Parts, Warehouse
 
 PURCHASE_FACTS = "purchase_facts"
 BRAND_COUNTS = "monthly_brand_counts"
 
-SPLIT_BY = {PURCHASE_FACTS: ["purchase_month"], BRAND_COUNTS: ["month"]}
-
 
 def purchase_facts(tables: Tables) -> DataFrame:
     """One row per item of a stored receipt and matching catalog entry, or one if none matches.
@@ -34,7 +34,8 @@ def purchase_facts(tables: Tables) -> DataFrame:
         F.upper("status").alias("status"),
         month_label("purchase_date").alias("purchase_month"),
     )
-    return with_catalog(with_receipts(tables.items, receipts), catalog, "left").select(
+    lines = with_receipts(tables.items, receipts)
+    return with_catalog(lines, catalog, "left", keys_from=tables.items).select(
         "item_id",
         "receipt_id",
         "brand_id",
@@ -47,7 +48,7 @@ def purchase_facts(tables: Tables) -> DataFrame:
 
 def write_purchase_facts(tables: Tables, warehouse: Warehouse) -> None:
     """Replace the warehouse's purchase facts, split by purchase month."""
-    warehouse.replace({PURCHASE_FACTS: purchase_facts(tables)}, SPLIT_BY)
+    warehouse.replace({PURCHASE_FACTS: Parts(purchase_facts(tables), "purchase_month")})
 
 
 def brand_counts(tables: Tables) -> DataFrame:
@@ -60,23 +61,37 @@ def ensure_brand_counts(warehouse: Warehouse) -> None:
     """Count all receipts afresh, unless the stored counts are as new as the tables behind them."""
     newest_input = max(map(warehouse.changed_in, ("receipts", "items", "brands")))
     if BRAND_COUNTS not in warehouse or warehouse.changed_in(BRAND_COUNTS) < newest_input:
-        warehouse.replace({BRAND_COUNTS: brand_counts(warehouse.tables())}, SPLIT_BY)
+        warehouse.replace({BRAND_COUNTS: Parts(brand_counts(warehouse.tables()), "month")})
 
 
-def upsert_receipts_and_counts(lines: DataFrame, warehouse: Warehouse) -> None:
+def upsert_receipts_and_counts(export: Export, warehouse: Warehouse) -> None:
     """Merge receipt versions, and correct the stored brand counts by the changed receipts alone.
 
     A receipt adds at most 1 to a count, so the counts of the displaced versions can be taken off
     and those of the winners added. The counts are stored in the same step as the merged tables,
-    so no correction is ever lost or applied twice.
+    so no correction is ever lost or applied twice. Only months with a correction are written.
     """
     ensure_brand_counts(warehouse)
-    merge = ReceiptMerge(lines, warehouse.tables())
-    taken_off = brand_counts(merge.leaving()).withColumn("receipt_count", -F.col("receipt_count"))
-    counts = (
-        union_all([warehouse.read(BRAND_COUNTS), taken_off, brand_counts(merge.arriving())])
+    with Intermediates() as scratch:
+        parsed = normalize.stage_export(warehouse.spark, "receipts", export, scratch.table)
+        merge = ReceiptMerge(parsed, warehouse, scratch)
+        lost = brand_counts(merge.leaving()).withColumn("receipt_count", -F.col("receipt_count"))
+        corrections = scratch.table(_net_counts(lost, brand_counts(merge.arriving())))
+        months = distinct_values(corrections, "month")
+        counts = _net_counts(warehouse.read_parts(BRAND_COUNTS, months), corrections)
+        warehouse.replace(
+            {
+                **merge.writes(),
+                BRAND_COUNTS: Parts(counts, "month", only=months),
+                quarantine.REJECTED_LINES: quarantine.entries({"receipts": parsed}),
+            }
+        )
+
+
+def _net_counts(*counts: DataFrame) -> DataFrame:
+    return (
+        union_all(counts)
         .groupBy("month", "brand_name")
         .agg(F.sum("receipt_count").alias("receipt_count"))
         .where(F.col("receipt_count") != 0)
     )
-    warehouse.replace({**merge.merged_tables(), BRAND_COUNTS: counts}, SPLIT_BY)

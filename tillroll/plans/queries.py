@@ -6,29 +6,36 @@ there, which takes from the data folder those tables that it does not have yet.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import month_label, sum_or_zero
-from tillroll.ingest import constraints, normalize
+from tillroll.ingest import constraints, normalize, quarantine
 from tillroll.operators.joins import join_on_groups, union_all
-from tillroll.plans import incremental, marts, publish, refresh, report, validation
+from tillroll.plans import (
+    erasure,
+    history,
+    incremental,
+    marts,
+    publish,
+    recovery,
+    refresh,
+    report,
+    validation,
+)
+from tillroll.quality import checks
 from tillroll.quality.profile import column_totals
 from tillroll.reports.purchases import units_per_receipt
-from tillroll.schema import RECEIPTS, TABLES
+from tillroll.schema import RECEIPTS, SCAN_MONTH, TABLES
 from tillroll.session import small_frame
 from tillroll.sources.catalog import trial_database
 from tillroll.sources.data_folder import read_tables, table_folders
-from tillroll.sources.exports import (
-    read_archived_exports,
-    read_archived_lines,
-    read_exports,
-    restore_exports,
-)
+from tillroll.sources.exports import read_archived_exports, read_archived_lines, restore_exports
 from tillroll.sources.jdbc import SqlDatabase, in_process_database
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.scratch import Intermediates, scratch_folder, temporary_folder
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
 
@@ -74,14 +81,40 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_lines(report.answer_questions(read_tables(spark, data_dir)))
 
 
-def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm that the tables have their required columns and that the reports return rows."""
-    return validation.validate(spark, read_tables(spark, data_dir, as_found=True))
+def merge_exports_and_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Apply all three exports as one change, and show how the findings and answers moved."""
+    warehouse = _stocked(spark, data_dir, target, *TABLES)
+    return report.merge_and_report(read_archived_exports(spark, data_dir), warehouse)
+
+
+def warehouse_validation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Confirm that the tables have their required columns, and write out each report's rows."""
+    tables = read_tables(spark, data_dir, as_found=True)
+    return validation.validate(spark, tables, target or scratch_folder(spark, "validation"))
 
 
 def validate_report_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each report query in full, and give its row count or its reason for failing."""
-    return validation.check_reports(spark, read_tables(spark, data_dir, as_found=True))
+    tables = read_tables(spark, data_dir, as_found=True)
+    return checks.run_checks(spark, validation.report_checks(tables))
+
+
+def write_check_rows(
+    spark: SparkSession,
+    data_dir: str,
+    named_sql: Mapping[str, str] = checks.STANDARD_CHECKS,
+    target: str | None = None,
+) -> DataFrame:
+    """Write the full rows behind every named check and report query, and list them as read back."""
+    tables = read_tables(spark, data_dir, as_found=True)
+    target = target or scratch_folder(spark, "findings")
+    wanted = {**validation.report_checks(tables), **checks.sql_checks(spark, tables, named_sql)}
+    checks.run_checks(spark, wanted, target)
+    return validation.list_findings(spark, checks.read_findings(spark, target))
 
 
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +132,18 @@ def database_roundtrip(
     return union_all(column_totals(received[name], name) for name in TABLES)
 
 
+def load_constrained_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: SqlDatabase | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Load the exports into a SQL database that enforces keys and lengths, and list its columns."""
+    database = database or in_process_database(spark, "loaded")
+    tables = _loaded_from_files(spark, data_dir, target).tables()
+    return publish.declared_columns(publish.publish_to_database(tables, database), database)
+
+
 def recreate_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four tables afresh in Spark's catalog, fill them and count their rows by name."""
     with trial_database(spark) as database:
@@ -107,26 +152,28 @@ def recreate_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_exports_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the exports' storable rows to empty catalog tables, and give the number added."""
-    staged = normalize.stage_exports(read_archived_exports(spark, data_dir))
-    rows = constraints.storable_rows(constraints.screen_rows(staged))
-    with trial_database(spark) as database:
-        counts = publish.publish_to_catalog(Tables(rows.get), database)
-    return small_frame(spark, list(counts.items()), "table_name string, appended_rows bigint")
+    """Add the exports' rows with unseen keys to the published tables, and count added and all."""
+    with trial_database(spark) as database, Intermediates() as scratch:
+        publish.publish_to_catalog(read_tables(spark, data_dir), database)
+        staged = normalize.stage_exports(spark, read_archived_exports(spark, data_dir), scratch.table)
+        rows = constraints.storable_rows(constraints.screen_rows(staged))
+        counts = publish.append_to_catalog(Tables(rows.get), database)
+        added = small_frame(spark, list(counts.items()), "table_name string, appended_rows bigint")
+        return added.join(_row_counts(database.tables()), "table_name")
 
 
 def scan_catalog_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts as a tool sees them that reads the published table by name."""
+    """The receipts as a tool sees them that reads their files by a table name."""
     with trial_database(spark) as database:
-        database.recreate(RECEIPTS)
-        database.append("receipts", read_tables(spark, data_dir).receipts)
+        database.attach(RECEIPTS, table_folders(spark, data_dir, "receipts"))
         return database.read("receipts")
 
 
 def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published tables' columns as the catalog lists them, with their filled rows."""
+    """The stored tables' columns as the catalog lists them, with their filled rows."""
     with trial_database(spark) as database:
-        publish.publish_to_catalog(read_tables(spark, data_dir), database)
+        for name, spec in TABLES.items():
+            database.attach(spec, table_folders(spark, data_dir, name))
         return publish.data_dictionary(database)
 
 
@@ -199,6 +246,30 @@ def purchase_fact_table(spark: SparkSession, data_dir: str, target: str | None =
     return warehouse.read(marts.PURCHASE_FACTS)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Win back rejected lines that only write ids, dates, amounts or nulls in another form."""
+    warehouse = _warehouse(spark, target)
+    if quarantine.REJECTED_LINES not in warehouse:
+        quarantine.fill(read_archived_exports(spark, data_dir), warehouse)
+    return recovery.replay_quarantine(warehouse)
+
+
+def receipt_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep each receipt's status, points and total, with the dates between which they held."""
+    warehouse = _stocked(spark, data_dir, target, "receipts")
+    history.record_history(read_archived_lines(spark, data_dir, "receipts"), warehouse)
+    return warehouse.read(history.HISTORY).drop(SCAN_MONTH)
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, user_ids: DataFrame | None = None, target: str | None = None
+) -> DataFrame:
+    """Erase users, by default the inactive ones, from tables and exports, and count what went."""
+    if user_ids is None:
+        user_ids = read_tables(spark, data_dir).users.where(~F.col("active")).select("user_id")
+    return erasure.erase_users(spark, data_dir, user_ids, target or scratch_folder(spark, "erased"))
+
+
 def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
 
@@ -212,9 +283,9 @@ def _stocked(spark: SparkSession, data_dir: str, target: str | None, *names: str
 
 
 def _loaded_from_files(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
-    paths = restore_exports(spark, data_dir, scratch_folder(spark, "exports"))
-    warehouse = _warehouse(spark, target)
-    refresh.full_refresh(read_exports(spark, paths), warehouse)
+    warehouse, exports = _warehouse(spark, target), temporary_folder(spark)
+    refresh.full_refresh(restore_exports(spark, data_dir, exports.path), warehouse)
+    exports.remove()
     return warehouse
 
 

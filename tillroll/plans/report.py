@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import count_text, money_text, month_label
-from tillroll.operators.joins import union_all
+from tillroll.operators.joins import join_on_groups, union_all
+from tillroll.plans.incremental import merge_exports
 from tillroll.quality.items import bad_items_per_receipt
 from tillroll.reports import brands, statuses
 from tillroll.reports.purchases import brand_purchases, mark_known_users
 from tillroll.session import small_frame
-from tillroll.sources import files
+from tillroll.sources.exports import Exports
+from tillroll.sources.runs import new_run
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
@@ -72,23 +74,53 @@ def report_lines(answers: DataFrame) -> DataFrame:
     )
 
 
-def write_report(tables: Tables, folder: str) -> DataFrame:
-    """Write the report as UTF-8 text into a new folder, and return its answers."""
-    answers = materialize(answer_questions(tables))
-    report_lines(answers).select("line").write.text(folder)
-    return answers
+def write_report(tables: Tables, target: str) -> DataFrame:
+    """Write the report as UTF-8 text, as a new run under ``target``, and return its answers."""
+    with new_run(tables.receipts.sparkSession, target) as folder:
+        return _write_answers(tables, folder)
 
 
 def report_folder(warehouse: Warehouse) -> str:
-    """A new folder for texts about the warehouse's current release."""
-    return f"{warehouse.root}/_reports/{warehouse.release():08d}-{files.unique_name()}"
+    """Where texts about a warehouse go unless the caller names a place."""
+    return f"{warehouse.root}/_reports"
 
 
-def check_and_report(tables: Tables, folder: str) -> DataFrame:
-    """Write the quality findings and then the report under ``folder``, and return both."""
+def check_and_report(tables: Tables, target: str) -> DataFrame:
+    """Write the quality findings and the report, as a new run under ``target``; return both."""
     findings = materialize(quality_findings(tables))
-    findings.select(F.concat(F.lit("Receipt "), _entry())).write.text(f"{folder}/quality")
-    return findings.unionByName(write_report(tables, f"{folder}/report"))
+    with new_run(findings.sparkSession, target) as folder:
+        findings.select(F.concat(F.lit("Receipt "), _entry())).write.text(f"{folder}/quality")
+        return findings.unionByName(_write_answers(tables, folder))
+
+
+def merge_and_report(exports: Exports, warehouse: Warehouse, target: str | None = None) -> DataFrame:
+    """Merge exports as one change, write the new findings and report, and return their movements."""
+    old = warehouse.tables()
+    merge_exports(exports, warehouse)
+    after = check_and_report(warehouse.tables(), target or report_folder(warehouse))
+    return movements(quality_findings(old).unionByName(answer_questions(old)), after)
+
+
+def movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two sets of findings and answers side by side. ``presence`` tells which of them has a row."""
+    keys = ["question", "label", "month"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct("figure", "brand_rank").alias(name))
+
+    presence = F.when(F.isnull("after"), "before").when(F.isnull("before"), "after").otherwise("both")
+    return join_on_groups(side(before, "before"), side(after, "after"), keys, "full").select(
+        *keys,
+        presence.alias("presence"),
+        *(F.col(f"{name}.figure").alias(f"figure_{name}") for name in ("before", "after")),
+        *(F.col(f"{name}.brand_rank").alias(f"rank_{name}") for name in ("before", "after")),
+    )
+
+
+def _write_answers(tables: Tables, folder: str) -> DataFrame:
+    answers = materialize(answer_questions(tables))
+    report_lines(answers).select("line").write.text(f"{folder}/report")
+    return answers
 
 
 def _add_up(totals: DataFrame, *groups: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Validating a warehouse: are the required columns there, and do the reports run?"""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import union_all
-from tillroll.quality.checks import run_checks
+from tillroll.quality.checks import Checks, run_checks
 from tillroll.quality.profile import column_totals
 from tillroll.reports import brands, statuses
 from tillroll.schema import TABLES
@@ -19,6 +20,19 @@ log = logging.getLogger(__name__)
 
 FAILING_OUTCOMES = ("missing", "failed")
 
+# The columns that label and measure a row of each standard check and report query.
+HEADLINES = {
+    "negative_prices": ("item_id", "final_price"),
+    "repeated_receipt_ids": ("receipt_id", None),
+    "receipts_without_items": ("receipt_id", "total_spent"),
+    "points_on_rejected": ("receipt_id", "points_earned"),
+    "top_brands_by_receipts": ("name", None),
+    "monthly_brand_ranking": ("brand_name", "receipt_count"),
+    "avg_spend_by_status": ("status", "avg_spend"),
+    "items_by_status": ("status", "total_items"),
+    "top_brand_by_spend": ("name", "total_spend"),
+}
+
 
 def missing_columns(tables: Tables, name: str) -> list[str]:
     """The required columns that a table lacks, in order; all of them if it does not exist.
@@ -56,28 +70,50 @@ def check_column_contents(spark: SparkSession, tables: Tables) -> DataFrame:
     return joined.select(*presence.columns, filled)
 
 
-def check_reports(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Run the report queries themselves, not copies of them, and class each outcome."""
-    return run_checks(
-        spark,
-        {
-            "top_brands_by_receipts": lambda: brands.top_brands_by_receipts(tables).select("name"),
-            "monthly_brand_ranking": lambda: brands.monthly_brand_ranking(tables),
-            "avg_spend_by_status": lambda: statuses.avg_spend_by_status(tables),
-            "items_by_status": lambda: statuses.items_by_status(tables),
-            "top_brand_by_spend": lambda: brands.top_brand_by_spend(tables),
-        },
-    )
+def report_checks(tables: Tables) -> Checks:
+    """The report queries themselves, not copies of them, as checks."""
+    return {
+        "top_brands_by_receipts": lambda: brands.top_brands_by_receipts(tables).select("name"),
+        "monthly_brand_ranking": lambda: brands.monthly_brand_ranking(tables),
+        "avg_spend_by_status": lambda: statuses.avg_spend_by_status(tables),
+        "items_by_status": lambda: statuses.items_by_status(tables),
+        "top_brand_by_spend": lambda: brands.top_brand_by_spend(tables),
+    }
+
+
+def list_findings(spark: SparkSession, findings: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all checks in one list: ``(check_name, label, month, figure)``.
+
+    A check that ``HEADLINES`` does not know is labelled by its first column.
+    """
 
+    def listed(name: str, rows: DataFrame) -> DataFrame:
+        def value(column: str | None, default: Column) -> Column:
+            return rows[column] if column in rows.columns else default
 
-def validate(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Both kinds of check, on tables opened with ``as_found``. No failure stops the others."""
+        label, figure = HEADLINES.get(name, (None, None))
+        return rows.select(
+            F.lit(name).alias("check_name"),
+            value(label, rows[0]).cast("string").alias("label"),
+            value("month", F.lit(None)).cast("string").alias("month"),
+            value(figure, F.lit(None)).try_cast("double").alias("figure"),
+        )
+
+    nothing = small_frame(spark, [], "check_name string, label string, month string, figure double")
+    return union_all([nothing, *(listed(name, rows) for name, rows in findings.items())])
+
+
+def validate(spark: SparkSession, tables: Tables, target: str | None = None) -> DataFrame:
+    """Both kinds of check, on tables opened with ``as_found``. No failure stops the others.
+
+    With a ``target``, the rows of each report query are written there.
+    """
     columns = check_columns(spark, tables).select(
         F.concat_ws(".", "table_name", "column_name").alias("check_name"),
         F.lit("column").alias("kind"),
         F.when(F.col("present"), "present").otherwise("missing").alias("outcome"),
     )
-    reports = check_reports(spark, tables).select(
+    reports = run_checks(spark, report_checks(tables), target).select(
         "check_name", F.lit("query").alias("kind"), "outcome", "row_count"
     )
     return columns.unionByName(reports, allowMissingColumns=True)

@@ -4,15 +4,20 @@ import logging
 import re
 from collections.abc import Callable, Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import count_while, in_parallel, small_frame
 from tillroll.sources.data_folder import STORED_NAMES
+from tillroll.sources.runs import latest_run, new_run
 from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+Checks = Mapping[str, Callable[[], DataFrame]]
+
 RESULT_SCHEMA = "check_name string, outcome string, row_count bigint, error_text string"
 
 # The checks that run when a caller brings none. Receipts have no store_id yet, so the third
@@ -31,12 +36,39 @@ STANDARD_CHECKS = {
 }
 
 
-def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Evaluate every row and column of each check. A failure is recorded and stops nothing."""
+def run_checks(spark: SparkSession, checks: Checks, target: str | None = None) -> DataFrame:
+    """Evaluate every row and column of each check. A failure is recorded and stops nothing.
+
+    With a ``target``, the outcomes and each check's rows are written there as a new run, which
+    takes the place of earlier ones. ``read_findings`` gives the rows back.
+    """
+    if target is None:
+        return _outcomes(spark, checks, _discard)
+    with new_run(spark, target) as folder:
+        outcomes = _outcomes(spark, checks, partial(_write_rows, folder))
+        outcomes.coalesce(1).write.parquet(f"{folder}/outcomes")
+    return outcomes
+
+
+def sql_checks(spark: SparkSession, tables: Tables, named_sql: Mapping[str, str]) -> Checks:
+    """Checks from named Spark SQL queries. They may call a table by its short or stored name."""
+    return {name: partial(_select, spark, tables, text) for name, text in named_sql.items()}
+
+
+def read_findings(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The rows of each check that did not fail in the latest run under ``target``."""
+    folder = latest_run(spark, target)
+    ran = spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/outcomes").where("outcome != 'failed'")
+    names = [row.check_name for row in ran.collect()]
+    return in_parallel(spark, lambda name: spark.read.parquet(_rows_folder(folder, name)), names)
 
+
+def _outcomes(
+    spark: SparkSession, checks: Checks, consume: Callable[[str, DataFrame], None]
+) -> DataFrame:
     def run(name: str) -> tuple:
         try:
-            rows = count_while(checks[name](), _discard)
+            rows = count_while(checks[name](), partial(consume, name))
         except Exception as error:
             reason = str(error).strip().partition("\n")[0] or type(error).__name__
             log.error("Check %s failed: %s", name, reason)
@@ -47,13 +79,6 @@ def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]
     return small_frame(spark, list(in_parallel(spark, run, checks).values()), RESULT_SCHEMA)
 
 
-def run_sql_checks(spark: SparkSession, tables: Tables, checks: Mapping[str, str]) -> DataFrame:
-    """Run named Spark SQL queries. They may call a table by its short or its stored name."""
-    return run_checks(
-        spark, {name: partial(_select, spark, tables, text) for name, text in checks.items()}
-    )
-
-
 def _select(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
     """As a subquery, a check can only read, and the session's own views are left alone.
 
@@ -73,5 +98,23 @@ def _select(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
     return spark.sql(f"WITH {definitions} {escaped}", **views)
 
 
-def _discard(rows: DataFrame) -> None:
+def _discard(_: str, rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
+
+
+def _write_rows(folder: str, name: str, rows: DataFrame) -> None:
+    """SQL allows what Parquet does not: two columns of one name, and a null without a type."""
+    names: list[str] = []
+    for column in rows.columns:
+        while column.lower() in map(str.lower, names):
+            column += "_"
+        names.append(column)
+    rows = rows.toDF(*names)
+    typed = {column: F.lit(None).cast("string") for column, ddl in rows.dtypes if ddl == "void"}
+    rows.withColumns(typed).write.parquet(_rows_folder(folder, name))
+
+
+def _rows_folder(folder: str, name: str) -> str:
+    """Any text can name a check, so its folder has the harmless part of it and a hash."""
+    readable = "_".join(re.findall("[A-Za-z0-9]+", name))[:64]
+    return f"{folder}/rows/{readable}-{sha256(name.encode()).hexdigest()[:8]}"

@@ -51,12 +51,9 @@ def suggest_barcodes(items: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(
-    items: DataFrame, factor: float = OUTLIER_FACTOR, min_prices: int = MIN_PRICES
-) -> DataFrame:
-    """Items priced more than ``factor`` times above or below their barcode's exact median."""
-    price, usual = F.col("final_price"), F.col("median_price")
-    priced = items.where(has_text("barcode") & (price > 0))
+def with_usual_prices(items: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
+    """Priced items with their barcode's exact ``median_price``, where enough prices are known."""
+    priced = items.where(has_text("barcode") & (F.col("final_price") > 0))
     histogram = measured(priced.groupBy("barcode", "final_price").count())
     medians = (
         banded_running_counts(histogram, ["barcode"], "final_price")
@@ -64,10 +61,18 @@ def price_outliers(
         .groupBy("barcode")
         .agg(median("final_price").alias("median_price"), F.sum("count").alias("price_rows"))
     )
+    return lookup(priced, materialize(medians), "barcode", spread_by="item_id")
+
+
+def price_outliers(
+    items: DataFrame, factor: float = OUTLIER_FACTOR, min_prices: int = MIN_PRICES
+) -> DataFrame:
+    """Items priced more than ``factor`` times above or below their barcode's exact median."""
+    price, usual = F.col("final_price"), F.col("median_price")
     # Rounded, so that float noise does not flag a price of exactly ten times the median.
     ratio = F.round(F.greatest(price, usual) / F.least(price, usual), 9)
     return (
-        lookup(priced, materialize(medians), "barcode", spread_by="item_id")
+        with_usual_prices(items, min_prices)
         .where(ratio > factor)
         .select("item_id", "barcode", "final_price", "median_price", "price_rows")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import has_text, line_amount, month_label, sum_or_zero
+from tillroll.operators.edits import one_edit_apart
 from tillroll.operators.joins import union_all
 from tillroll.operators.ranking import top_k
 from tillroll.reports.purchases import with_catalog
@@ -116,6 +117,28 @@ def top_unmatched_barcodes(tables: Tables, k: int = WORK_LIST_LENGTH) -> DataFra
     )
 
 
+def misread_barcodes(tables: Tables) -> DataFrame:
+    """Unlisted barcodes that are one character from listed ones, and the best seller among those.
+
+    The items are first reduced to one row per barcode, so how often one is misread costs nothing.
+    """
+    sales = materialize(_sales_per_barcode(tables.items.where(has_text("barcode"))))
+    listed = tables.brands.where(has_text("barcode")).select("barcode").distinct()
+    unlisted = sales.join(listed, "barcode", "left_anti").select("barcode")
+    popularity = sales.select("barcode", "item_rows").toDF("candidate", "sold")
+    best_seller_first = F.struct(-F.coalesce("sold", F.lit(0)), "candidate")
+    return (
+        one_edit_apart(unlisted, listed.toDF("candidate"))
+        .join(popularity, "candidate", "left")
+        .groupBy("barcode")
+        .agg(
+            F.count("*").alias("candidate_count"),
+            F.min_by("candidate", best_seller_first).alias("suggested_barcode"),
+        )
+        .join(sales, "barcode")
+    )
+
+
 def _sales_per_barcode(items: DataFrame) -> DataFrame:
     return items.groupBy("barcode").agg(
         F.count("*").alias("item_rows"), sum_or_zero(line_amount()).alias("spend")

@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import checks, duplicates, items, matching, profile, receipts
+from tillroll.quality import checks, drift, duplicates, items, matching, profile, receipts
 from tillroll.schema import NOT_FOUND_MARKER
 from tillroll.sources.data_folder import read_tables
+from tillroll.sources.exports import read_archived_lines
 
 
 def bad_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,19 @@ def top_unmatched_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.top_unmatched_barcodes(read_tables(spark, data_dir))
 
 
+def match_misread_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog barcodes one character away from item barcodes that the catalog lacks."""
+    return matching.misread_barcodes(read_tables(spark, data_dir))
+
+
+def export_drift_check(
+    spark: SparkSession, data_dir: str, max_distance: float = drift.MAX_DISTANCE
+) -> DataFrame:
+    """The columns whose values in the receipts export are distributed unlike the stored ones."""
+    lines = read_archived_lines(spark, data_dir, "receipts")
+    return drift.export_drift(read_tables(spark, data_dir), lines, max_distance)
+
+
 def receipt_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each receipt's claimed total and unit count agree with its item lines."""
     return receipts.reconcile_totals(read_tables(spark, data_dir))
@@ -95,4 +109,5 @@ def run_named_checks(
     spark: SparkSession, data_dir: str, named_sql: Mapping[str, str] = checks.STANDARD_CHECKS
 ) -> DataFrame:
     """Run named SQL checks on the tables and class each as returning rows, empty or failed."""
-    return checks.run_sql_checks(spark, read_tables(spark, data_dir, as_found=True), named_sql)
+    tables = read_tables(spark, data_dir, as_found=True)
+    return checks.run_checks(spark, checks.sql_checks(spark, tables, named_sql))

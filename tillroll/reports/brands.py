@@ -12,7 +12,9 @@ from tillroll.functions.scalars import cents, line_amount, month_label, month_nu
 from tillroll.operators.ranking import rank_within, top_k
 from tillroll.reports.purchases import (
     brand_purchases,
+    brand_spend,
     in_latest_months,
+    latest_scan,
     months_since_scan,
     of_known_users,
     reporting_day,
@@ -85,7 +87,7 @@ def monthly_brand_ranking(tables: Tables, max_rank: int = RANKED_BRANDS) -> Data
 
 def top_brand_by_spend(tables: Tables) -> DataFrame:
     """The brand on which the users in ``tables`` spent the most."""
-    return most_spend(brand_totals(brand_purchases(of_known_users(tables))))
+    return most_spend(brand_spend(of_known_users(tables)))
 
 
 def top_brand_by_transactions(tables: Tables) -> DataFrame:
@@ -97,7 +99,7 @@ def top_brands_current_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
     """The ``k`` brands on the most receipts scanned in the month of the reporting day."""
-    day = reporting_day(tables.receipts, as_of)
+    day = as_of or latest_scan(tables.receipts)
     return top_brands_by_receipts(in_latest_months(tables, day, 1), k)
 
 
@@ -105,9 +107,9 @@ def brand_month_over_month(
     tables: Tables, as_of: date | None = None, k: int = TOP_BRANDS
 ) -> DataFrame:
     """The top brands of the reporting month, with their standing in the calendar month before."""
-    day = reporting_day(tables.receipts, as_of)
-    recent = in_latest_months(tables, day, 2)
-    totals = brand_totals(brand_purchases(recent, months_since_scan(day).alias("age")), "age")
+    day = as_of or latest_scan(tables.receipts)
+    months_ago = months_since_scan(F.lit(day).cast("date")).alias("age")
+    totals = brand_totals(brand_purchases(in_latest_months(tables, day, 2), months_ago), "age")
 
     def at_age(age: int, column: str) -> Column:
         return F.max(F.when(F.col("age") == age, F.col(column)))

@@ -36,8 +36,9 @@ def category_spend_rollup(tables: Tables) -> DataFrame:
     """
     entries = tables.brands.select("barcode", "brand_id", *CATALOG_LEVELS)
     catalog = keep_first(entries, "barcode", "brand_id").drop("brand_id")
+    lines = with_receipts(tables.items, tables.receipts.select("receipt_id"))
     per_receipt = (
-        with_catalog(with_receipts(tables.items, tables.receipts.select("receipt_id")), catalog)
+        with_catalog(lines, catalog, keys_from=tables.items)
         .groupBy("receipt_id", *CATALOG_LEVELS)
         .agg(F.count("*").alias("item_rows"), sum_or_zero(line_amount()).alias("spend"))
     )

@@ -92,8 +92,7 @@ def receipts_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """What known users spent on every brand."""
-    bought = purchases.brand_purchases(purchases.of_known_users(read_tables(spark, data_dir)))
-    return brands.brand_totals(bought).select("name", "total_spend")
+    return purchases.brand_spend(purchases.of_known_users(read_tables(spark, data_dir)))
 
 
 def spend_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +138,4 @@ def _receipt_lines(tables: Tables) -> DataFrame:
 
 def _branded_lines(tables: Tables) -> DataFrame:
     catalog = tables.brands.select("barcode", "brand_id", "name")
-    return purchases.with_catalog(_receipt_lines(tables), catalog)
+    return purchases.with_catalog(_receipt_lines(tables), catalog, keys_from=tables.items)

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.scalars import fold, month_number
+from tillroll.functions.scalars import fold, line_amount, month_number
 from tillroll.operators.joins import lookup
+from tillroll.operators.sizing import fits_broadcast
 from tillroll.sources.tables import Tables
 
 
@@ -20,9 +21,14 @@ def with_receipts(items: DataFrame, receipts: DataFrame) -> DataFrame:
     return lookup(items, receipts, "receipt_id", spread_by="item_id")
 
 
-def with_catalog(items: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """Items with the columns of each row of ``catalog`` that has their barcode."""
-    return lookup(items, catalog, "barcode", how, spread_by="item_id")
+def with_catalog(
+    items: DataFrame, catalog: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Items with the columns of each row of ``catalog`` that has their barcode.
+
+    If ``items`` have been through a join, ``keys_from`` is the table that they came from.
+    """
+    return lookup(items, catalog, "barcode", how, spread_by="item_id", keys_from=keys_from)
 
 
 def with_users(receipts: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
@@ -36,16 +42,43 @@ def mark_known_users(receipts: DataFrame, users: DataFrame) -> DataFrame:
     return with_users(receipts, known, "left").fillna(False, "known_user")
 
 
+def lines_of_receipts(tables: Tables, *receipt_columns: Column | str) -> DataFrame:
+    """Items with their receipt's columns, for matching with the catalog next.
+
+    Receipts come first, so that the one large shuffle carries neither names nor their fan-out. If
+    the catalog's barcodes can be broadcast, items that match none stay out of that shuffle too.
+    """
+    items, barcodes = tables.items, tables.brands.select("barcode")
+    receipts = tables.receipts.select("receipt_id", *receipt_columns)
+    if not fits_broadcast(receipts) and fits_broadcast(barcodes):
+        items = with_catalog(items, barcodes, "left_semi")
+    return lookup(items, receipts, "receipt_id", spread_by="item_id", keys_from=tables.items)
+
+
 def brand_purchases(tables: Tables, *receipt_columns: Column | str) -> DataFrame:
     """One row per item of a stored receipt and brand ``name`` that lists its barcode.
 
     Catalog entries that repeat a barcode under one name do not multiply the rows. They are
     counted in ``entries``, by which spend is weighted.
     """
-    catalog = tables.brands.groupBy("barcode", "name").agg(F.count("*").alias("entries"))
-    receipts = tables.receipts.select("receipt_id", *receipt_columns)
-    # Receipts come first, so that the one large shuffle carries neither names nor their fan-out.
-    return with_catalog(with_receipts(tables.items, receipts), catalog)
+    lines = lines_of_receipts(tables, *receipt_columns)
+    return with_catalog(lines, _entries_per_name(tables.brands), keys_from=tables.items)
+
+
+def brand_spend(tables: Tables) -> DataFrame:
+    """``(name, total_spend)`` over ``brand_purchases``.
+
+    Spend is summed per barcode before it meets the catalog, so that neither a hot barcode nor one
+    that is listed under many names multiplies any rows.
+    """
+    return (
+        lines_of_receipts(tables)
+        .groupBy("barcode")
+        .agg(F.sum(line_amount()).alias("spend"))
+        .join(_entries_per_name(tables.brands), "barcode")
+        .groupBy("name")
+        .agg(F.sum(F.col("spend") * F.col("entries")).alias("total_spend"))
+    )
 
 
 def of_known_users(tables: Tables) -> Tables:
@@ -81,11 +114,14 @@ def months_since_scan(day: Column) -> Column:
     return month_number(day) - month_number("scanned_date")
 
 
-def in_latest_months(tables: Tables, day: Column, months: int) -> Tables:
+def in_latest_months(tables: Tables, day: date | None, months: int) -> Tables:
     """Keep the receipts scanned in the ``months`` calendar months that end with that of ``day``."""
-    first_day = F.add_months(F.trunc(day, "month"), 1 - months)
-    is_recent = F.col("scanned_date").between(first_day, F.last_day(day))
-    return tables.replacing(receipts=tables.receipts.where(is_recent))
+    numbers = [day.year * 12 + day.month - 1 - age for age in range(months)] if day else []
+    recent = tables.pruned_to([f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers])
+    last_day = F.last_day(F.lit(day).cast("date"))
+    first_day = F.add_months(F.trunc(last_day, "month"), 1 - months)
+    is_recent = F.col("scanned_date").between(first_day, last_day)
+    return recent.replacing(receipts=recent.receipts.where(is_recent))
 
 
 def units_per_receipt(items: DataFrame) -> DataFrame:
@@ -93,3 +129,7 @@ def units_per_receipt(items: DataFrame) -> DataFrame:
     return items.groupBy("receipt_id").agg(
         F.count("*").alias("item_rows"), F.sum("quantity_purchased").alias("units")
     )
+
+
+def _entries_per_name(brands: DataFrame) -> DataFrame:
+    return brands.groupBy("barcode", "name").agg(F.count("*").alias("entries"))

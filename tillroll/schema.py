@@ -81,7 +81,7 @@ RECEIPTS = TableSpec(
 ITEMS = TableSpec(
     "items",
     (
-        ColumnSpec("item_id", "string"),
+        ColumnSpec("item_id", "string", 50),
         ColumnSpec("receipt_id", "string", 50),
         ColumnSpec("barcode", "string", 100),
         ColumnSpec("description", "string"),
@@ -93,6 +93,14 @@ ITEMS = TableSpec(
 
 TABLES = {spec.name: spec for spec in (USERS, BRANDS, RECEIPTS, ITEMS)}
 
+# A warehouse splits receipts and items by the receipt's scan month, so that a merge or a monthly
+# report touches few files. Two further parts hold receipts without a scan date, and items whose
+# receipt was unknown when they were written.
+SCAN_MONTH = "scan_month"
+SPLIT_TABLES = ("receipts", "items")
+UNDATED = "undated"
+UNPLACED = "unplaced"
+
 # The two statuses that end a receipt's review.
 ACCEPTED = "ACCEPTED"
 REJECTED = "REJECTED"

@@ -46,6 +46,25 @@ class CatalogDatabase:
             {**table, "folder": folder},
         )
 
+    def attach(self, spec: TableSpec, folders: list[str]) -> None:
+        """Give existing Parquet files a new name in the catalog, without copying them.
+
+        A table has one location, so files in several folders get a view over those.
+        """
+        name = {"table": self._qualified(spec.name)}
+        uris = [files.full_uri(self.spark, folder) for folder in folders]
+        if not uris:
+            self.recreate(spec)
+        elif len(uris) == 1:
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:table) ({spec.ddl}) USING parquet LOCATION :folder",
+                {**name, "folder": uris[0]},
+            )
+        else:
+            columns = ", ".join(spec.column_names)
+            scans = [f"SELECT {columns} FROM parquet.`{uri.replace('`', '``')}`" for uri in uris]
+            self.spark.sql(f"CREATE VIEW {name['table']} AS {' UNION ALL '.join(scans)}")
+
     def append(self, name: str, frame: DataFrame) -> int:
         """Add rows to a table by column name and return their number. No rows, no write."""
         if frame.isEmpty():
@@ -74,6 +93,38 @@ class CatalogDatabase:
         return f"{self.name}.{name}"
 
 
+def bucketed_copy(rows: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """``rows`` in sorted buckets by receipt id, so that joins on it leave them where they are.
+
+    The copy is made once under ``folder``, and later calls only open it. Spark knows of buckets
+    through its catalog alone, so the files get a name there for a moment.
+    """
+    spark = rows.sparkSession
+    layout = f"CLUSTERED BY ({BUCKET_COLUMN}) SORTED BY ({BUCKET_COLUMN}) INTO {buckets:d} BUCKETS"
+
+    @contextmanager
+    def named(path: str) -> Iterator[str]:
+        name = f"tillroll_{files.unique_name()}"
+        files.create_folder(spark, path)
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION :path",
+            {"path": files.full_uri(spark, path)},
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def write(draft: str) -> None:
+        with named(draft) as name:
+            rows.repartition(buckets, BUCKET_COLUMN).write.insertInto(name)
+
+    path = f"{folder}/{buckets}-buckets"
+    files.make_once(spark, path, write)
+    with named(path) as name:
+        return spark.table(name)
+
+
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[CatalogDatabase]:
     """A new database in scratch space that leaves the catalog again when the block ends.

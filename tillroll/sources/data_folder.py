@@ -27,7 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *, as_found: bool = False) -
 
     def open_table(name: str) -> DataFrame:
         reader = spark.read if as_found else spark.read.schema(TABLES[name].ddl)
-        return reader.parquet(_table_path(data_dir, name))
+        return reader.parquet(table_path(data_dir, STORED_NAMES[name]))
 
     return Tables(open_table)
 
@@ -35,8 +35,8 @@ def read_tables(spark: SparkSession, data_dir: str, *, as_found: bool = False) -
 def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where the files of one of those tables are."""
     warehouse = Warehouse(spark, data_dir)
-    return warehouse.folders(name) if warehouse.release() else [_table_path(data_dir, name)]
+    return warehouse.folders(name) if warehouse.release() else [table_path(data_dir, STORED_NAMES[name])]
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{STORED_NAMES[name]}.parquet"
+def table_path(data_dir: str, stored_name: str) -> str:
+    return f"{data_dir}/{stored_name}.parquet"

@@ -3,13 +3,13 @@
 An export comes as text files, or archived in a data folder as a Parquet table of its lines.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import measured, spread_over_cores
+from tillroll.operators.sizing import reads_little, spread_over_cores
 from tillroll.session import in_parallel
 from tillroll.sources.scratch import materialize
 
@@ -19,42 +19,47 @@ LINE_SCHEMA = "line_no bigint, line_text string"
 # A block's shift takes 16 bytes, so this lets a petabyte of text be numbered without a shuffle.
 MAX_SHIFT_BYTES = 128 << 20
 
-# The lines of each export, by source.
-Exports = Mapping[str, DataFrame]
+# Numbered lines, or the path of the JSON-lines files that hold them.
+Export = DataFrame | str
+Exports = Mapping[str, Export]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, convert: Step = lambda lines: lines, stage: Step = materialize
+) -> DataFrame:
     """Read a UTF-8 file, or a folder of files in name order, and number its lines from 1.
 
-    Each task numbers the lines of its own blocks; a running total over the blocks' line counts
-    then shifts those numbers into place, so the lines themselves are never sorted.
+    The files are read once, and only what ``convert`` makes of the lines is staged. It must keep
+    every row and pass ``line_no`` through unread, for that is still the line's place in its block.
+    A running total over the blocks' line counts then turns places into numbers, without a sort.
     """
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    # Spark sizes blocks by the executors that it has, so a second scan could be cut differently.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            file.alias("file"),
-            start.alias("start"),
-            F.xxhash64(file, start).alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    blocks = lines.groupBy("file", "start", "block").agg(
-        F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id")
+    lines = spark.read.text(path, lineSep="\n").select(place, "value").toDF("line_no", "line_text")
+    # Spark sizes blocks by the executors that it has, so a second scan could be cut differently.
+    staged = stage(convert(spread_over_cores(lines, "line_no")))
+
+    blocks = staged.groupBy("line_no.file", "line_no.start").agg(
+        F.count("*").alias("line_count"), F.max("line_no.row_id").alias("last_row_id")
     )
     last_line_no = F.sum("line_count").over(Window.orderBy(_by_number("file"), "file", "start"))
-    shifts = blocks.select("block", (last_line_no - F.col("last_row_id")).alias("shift"))
+    shifts = blocks.select(
+        F.xxhash64("file", "start").alias("_block"),
+        (last_line_no - F.col("last_row_id")).alias("_shift"),
+    )
     numbered = lookup(
-        lines, measured(shifts), "block", spread_by="row_id", broadcast_up_to=MAX_SHIFT_BYTES
+        staged.withColumn("_block", F.xxhash64("line_no.file", "line_no.start")),
+        shifts if reads_little(shifts) else stage(shifts),
+        "_block",
+        spread_by="line_no",
+        broadcast_up_to=MAX_SHIFT_BYTES,
     )
-    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return spread_over_cores(numbered.select(line_no, "line_text"), "line_no")
-
-
-def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> Exports:
-    """Read the JSON-lines files that ``paths`` names for each source."""
-    return in_parallel(spark, lambda source: read_json_lines(spark, paths[source]), SOURCES)
+    line_no = F.col("line_no.row_id") + F.col("_shift")
+    return numbered.withColumn("line_no", line_no).select(staged.columns)
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +50,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _publish(spark, draft, path)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
+def write_once(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write a Parquet folder unless it is already there. Readers see all of it or nothing."""
-    spark = rows.sparkSession
+    make_once(rows.sparkSession, path, lambda draft: rows.write.parquet(draft, partitionBy=split_by))
+
+
+def make_once(spark: SparkSession, path: str, make: Callable[[str], None]) -> None:
+    """Unless ``path`` exists, let ``make`` fill a draft beside it, and rename that into place."""
     if not exists(spark, path):
         draft = _draft_beside(path)
-        rows.write.parquet(draft)
+        make(draft)
         _publish(spark, draft, path)
 
 

@@ -1,16 +1,24 @@
 """The four stored tables as one value, so that an analysis need not know where they live."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
 
 
 class Tables:
-    """Users, brands, receipts and items. Each is opened when it is first used."""
+    """Users, brands, receipts and items. Each is opened when it is first used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    A source that stores tables by scan month also passes ``open_months``.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_months: Callable[[str, Collection[str]], DataFrame] | None = None,
+    ):
         self._open_table = cache(open_table)
+        self._open_months = open_months or (lambda name, _: self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -19,6 +27,10 @@ class Tables:
         """The same tables, except for those given by name."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
+    def pruned_to(self, scan_months: Collection[str]) -> "Tables":
+        """Leave out files that hold no receipt, and no item of a receipt, of these months."""
+        return Tables(lambda name: self._open_months(name, scan_months))
+
     @property
     def users(self) -> DataFrame:
         return self["users"]

@@ -2,35 +2,50 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import union_all
-from tillroll.schema import TABLES
-from tillroll.session import count_while, in_parallel
+from tillroll.schema import SPLIT_TABLES, TABLES, UNPLACED
+from tillroll.session import count_while, in_parallel, small_frame
 from tillroll.sources import files
 from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# What Spark calls the folder of a null partition value.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
+class Parts(NamedTuple):
+    """New rows for a table that is partitioned by the column ``split_by``.
+
+    Without ``only`` they replace the whole table. With it they replace the parts that they fall
+    into and those whose values it lists, and all other parts keep their files.
+    """
+
+    rows: DataFrame
+    split_by: str | None
+    only: Collection[str | None] | None = None
+
+
 @dataclass(frozen=True)
 class _StoredTable:
-    schema: dict
-    split_by: list[str]
+    ddl: str
+    split_by: str | None
     folders: list[str]
     changed_in: int = 0
 
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema).toNullable()
+    def folders_of(self, values: Collection[str | None]) -> list[str]:
+        parts = tuple(f"/{self.split_by}={value or NULL_PART}" for value in values)
+        return [folder for folder in self.folders if folder.endswith(parts)]
 
 
 class Warehouse:
@@ -58,31 +73,38 @@ class Warehouse:
         """The release that last changed a table."""
         return self._stored_table(name).changed_in
 
+    def is_split(self, name: str) -> bool:
+        return self._stored_table(name).split_by is not None
+
     def folders(self, name: str, release: int | None = None) -> list[str]:
         """Where the files of a table are, for tools that read Parquet directly."""
-        return self._paths(self._stored_table(name, release))
+        return self._paths(self._stored_table(name, release).folders)
 
     def stale_folders(self, keep_releases: int = 1) -> list[str]:
-        """The warehouse's folders that its newest releases do not use, for a clean-up job."""
-        newest = self.release()
-        kept = [self._stored_tables(newest - age) for age in range(min(keep_releases, newest))]
-        in_use = {path for tables in kept for table in tables.values() for path in table.folders}
-        return [
-            f"{self.root}/{name}/{attempt}"
-            for name in self._stored_tables(newest)
-            for attempt in files.list_names(self.spark, f"{self.root}/{name}")
-            # A folder for the next release may belong to a job that is still running.
-            if f"{name}/{attempt}" not in in_use and attempt < f"{newest + 1:08d}"
+        """The folders of earlier releases that the newest ones no longer use."""
+        used = [
+            {folder for table in self._stored_tables(release).values() for folder in table.folders}
+            for release in range(self.release(), 0, -1)
         ]
+        stale = set().union(*used[keep_releases:]).difference(*used[:keep_releases])
+        return self._paths(sorted(folder for folder in stale if ":" not in folder))
 
     def read(self, name: str, release: int | None = None) -> DataFrame:
         """A table as it is now, or as it was in an earlier release."""
+        return _declared_columns(name, self.read_parts(name, release=release))
+
+    def read_parts(
+        self, name: str, values: Collection[str | None] | None = None, release: int | None = None
+    ) -> DataFrame:
+        """A split table's parts with these values, and its partition column; or a whole table."""
         table = self._stored_table(name, release)
-        reader, paths = self.spark.read.schema(table.struct), self._paths(table)
-        if table.split_by:
-            # Spark discovers partitions under one root at a time, and puts their column last.
-            return union_all(reader.parquet(path) for path in paths).select(table.struct.names)
-        return reader.parquet(*paths)
+        is_pruned = table.split_by and values is not None
+        folders = table.folders_of(values) if is_pruned else table.folders
+        if not folders:
+            return small_frame(self.spark, [], table.ddl)
+        options = {"basePath": f"{self.root}/{name}"} if table.split_by else {}
+        rows = self.spark.read.schema(table.ddl).options(**options).parquet(*self._paths(folders))
+        return rows.select(StructType.fromDDL(table.ddl).names)
 
     def tables(self, *, as_found: bool = False) -> Tables:
         """The tables of the current release, which they keep showing whatever is loaded later.
@@ -90,25 +112,30 @@ class Warehouse:
         With ``as_found`` they have the columns that their files really hold.
         """
         release = self.release()
-        if as_found:
-            return Tables(lambda name: self.spark.read.parquet(*self.folders(name, release)))
-        return Tables(lambda name: self.read(name, release))
 
-    def replace(
-        self, frames: Mapping[str, DataFrame], split_by: Mapping[str, list[str]] | None = None
-    ) -> dict[str, int]:
-        """Replace or create the given tables, all or none, and return their row counts.
-
-        ``split_by`` names the partition columns of those tables that should have any.
-        """
-        emptied = {
-            name: _StoredTable(frame.schema.jsonValue(), (split_by or {}).get(name, []), [])
-            for name, frame in frames.items()
-        }
-        counts = self._add_rows(emptied, frames)
-        for name, count in counts.items():
-            log.info("Table %s now has %d rows", name, count)
-        return counts
+        def open_table(name: str) -> DataFrame:
+            folders = as_found and self.folders(name, release)
+            return self.spark.read.parquet(*folders) if folders else self.read(name, release)
+
+        def open_months(name: str, months: Collection[str]) -> DataFrame:
+            parts = [*months, UNPLACED] if name in SPLIT_TABLES else None
+            return _declared_columns(name, self.read_parts(name, parts, release))
+
+        return Tables(open_table, None if as_found else open_months)
+
+    def replace(self, changes: Mapping[str, DataFrame | Parts]) -> dict[str, int]:
+        """Replace or create tables or their parts, all or none, and count the rows written."""
+        current, staying, frames = self._stored_tables(self.release()), {}, {}
+        for name, change in changes.items():
+            rows, split_by, only = change if isinstance(change, Parts) else Parts(change, None)
+            folders = set()
+            if only is not None and name in current:
+                if current[name].split_by != split_by:
+                    raise ValueError(f"Table {name} is not split by {split_by}")
+                folders = set(current[name].folders).difference(current[name].folders_of(only))
+            ddl = rows.schema.toNullable().toDDL()
+            staying[name], frames[name] = _StoredTable(ddl, split_by, sorted(folders)), rows
+        return self._write(staying, frames, displace=True)
 
     def append(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
         """Add rows to the given tables by column name, all or none, and return their numbers.
@@ -117,15 +144,13 @@ class Warehouse:
         """
         tables = {name: self._stored_table(name) for name in frames}
         additions = {
-            name: frame.select(tables[name].struct.names).to(tables[name].struct)
+            name: frame.select((schema := StructType.fromDDL(tables[name].ddl)).names).to(schema)
             for name, frame in frames.items()
             if not frame.isEmpty()
         }
         counts = dict.fromkeys(frames, 0)
         if additions:
-            counts.update(self._add_rows(tables, additions))
-        for name, count in counts.items():
-            log.info("Appended %d rows to table %s", count, name)
+            counts.update(self._write(tables, additions, displace=False))
         return counts
 
     def adopt(self, folders: Mapping[str, list[str]]) -> None:
@@ -135,34 +160,36 @@ class Warehouse:
         """
         adopted = {
             name: _StoredTable(
-                StructType.fromDDL(TABLES[name].ddl).jsonValue(),
-                split_by=[],
-                folders=[files.full_uri(self.spark, path) for path in paths],
+                TABLES[name].ddl, None, [files.full_uri(self.spark, path) for path in paths]
             )
             for name, paths in folders.items()
         }
         self._add_release(self.release(), adopted)
 
-    def _add_rows(
-        self, tables: Mapping[str, _StoredTable], frames: Mapping[str, DataFrame]
+    def _write(
+        self, tables: Mapping[str, _StoredTable], frames: Mapping[str, DataFrame], displace: bool
     ) -> dict[str, int]:
-        previous = self.release()
-        attempt = f"{previous + 1:08d}-{files.unique_name()}"
+        """Add rows to tables. With ``displace``, a new part takes the place of an old one."""
+        previous, changed = self.release(), {}
+        # Named like a partition, so that one scan can read parts from many attempts.
+        attempt = f"attempt={previous + 1:08d}-{files.unique_name()}"
 
         def write(name: str) -> int:
-            frame, split_by = frames[name], tables[name].split_by
+            table, frame, folder = tables[name], frames[name], f"{name}/{attempt}"
+            path, split_by = f"{self.root}/{folder}", table.split_by
             if split_by:
                 # Rebalancing gives a small partition one file and a large one as many as it needs.
-                frame = frame.hint("rebalance", *split_by)
-            path = f"{self.root}/{name}/{attempt}"
-            return count_while(frame, lambda rows: rows.write.parquet(path, partitionBy=split_by))
+                frame = frame.hint("rebalance", split_by)
+            count = count_while(frame, lambda rows: rows.write.parquet(path, partitionBy=split_by))
+            parts = [f"/{part}" for part in files.list_names(self.spark, path) if "=" in part]
+            new = [folder + part for part in parts] if split_by else [folder]
+            old = [f for f in table.folders if not (displace and f.endswith(tuple(parts)))]
+            changed[name] = replace(table, folders=[*old, *new])
+            log.info("Wrote %d rows to table %s", count, name)
+            return count
 
         counts = in_parallel(self.spark, write, frames)
-        grown = {
-            name: replace(tables[name], folders=[*tables[name].folders, f"{name}/{attempt}"])
-            for name in frames
-        }
-        self._add_release(previous, grown)
+        self._add_release(previous, changed)
         return counts
 
     def _add_release(self, previous: int, changed: Mapping[str, _StoredTable]) -> None:
@@ -172,9 +199,9 @@ class Warehouse:
         text = json.dumps({name: asdict(table) for name, table in tables.items()})
         files.create_text(self.spark, self._release_path(previous + 1), text)
 
-    def _paths(self, table: _StoredTable) -> list[str]:
+    def _paths(self, folders: list[str]) -> list[str]:
         """The warehouse's own folders are relative, so that it can be moved. Others are URIs."""
-        return [path if ":" in path else f"{self.root}/{path}" for path in table.folders]
+        return [path if ":" in path else f"{self.root}/{path}" for path in folders]
 
     def _release_path(self, release: int) -> str:
         return f"{self.root}/_releases/{release:08d}.json"
@@ -190,3 +217,8 @@ class Warehouse:
         if name not in tables:
             raise MissingTableError(f"The warehouse at {self.root} has no table {name!r}")
         return tables[name]
+
+
+def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    """How a core table is split is no part of what it holds."""
+    return rows.select(TABLES[name].column_names) if name in SPLIT_TABLES else rows
