@@ -12,17 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, run_sql, tuples
-from tillroll.models import attribution, forecast, lapse, queries, rejection
+from tillroll.models import attribution, clues, forecast, lapse, queries, rejection
 from tillroll.models.evaluation import holdout_cutoff
+from tillroll.session import small_frame
 from tillroll.sources.data_folder import read_tables
+from tillroll.sources.runs import latest_run
 
 EARLY = date(2024, 1, 1)
 CUTOFF = "(SELECT max(scanned_date) - 90 FROM receipts)"
 PURCHASES = "receipts JOIN receipt_items USING (receipt_id) JOIN brands USING (barcode)"
 
 
-def metrics_in(folder: Path) -> dict:
-    return json.loads((folder / "metrics.json").read_text())
+def metrics_in(target: Path) -> dict:
+    return json.loads((target / "run-000001" / "metrics.json").read_text())
 
 
 def area_under_roc(rows: list[tuple]) -> float:
@@ -126,7 +128,7 @@ def test_segments_gather_similar_category_mixes(spark, sample_data, tmp_path):
         for (segment, category), share in by_segment.mean().stack().items()
         if share > 0
     ]
-    assert_rows(spark.read.parquet(f"{tmp_path}/profiles"), profiles)
+    assert_rows(spark.read.parquet(f"{latest_run(spark, str(tmp_path))}/profiles"), profiles)
 
 
 def test_recommendations_are_unbought_and_beat_popularity(spark, sample_data, tmp_path):
@@ -166,6 +168,33 @@ def test_short_lists_are_filled_with_popular_brands_as_far_as_there_are_any(spar
     assert offers == {"all": "e", "most": "de", "pair": "cde", "one": "bcde", "loner": "abcd"}
 
 
+def test_the_weakest_link_of_a_brand_can_decide_a_pick(spark, data_folder):
+    usual = [f"usual {n}" for n in range(25)]
+    bought = {
+        **{f"regular {n}": usual for n in range(3)},
+        "explorer": [*usual, "niche"],
+        **{f"stranger {n}": ["popular"] for n in range(5)},
+    }
+    receipts = [{"receipt_id": user, "user_id": user, "scanned_date": EARLY} for user in bought]
+    folder = data_folder(
+        brands=[{"barcode": name, "name": name} for name in [*usual, "niche", "popular"]],
+        receipts=[*receipts, {"scanned_date": EARLY + timedelta(90)}],
+        items=[{"receipt_id": user, "barcode": name} for user in bought for name in bought[user]],
+    )
+    picks = queries.recommend_brands(spark, folder).where("user_id = 'regular 0'").drop("user_id")
+    assert_rows(picks, [(1, "niche", 25 / 12), (2, "popular", 0.0)])
+
+
+def test_a_label_that_comes_second_on_every_clue_can_win(spark, tmp_path):
+    seen = [(label, clue) for clue in "abc" for label in [*[clue.upper()] * 4, *["steady"] * 3]]
+    seen += [("common", clues.FALLBACK_CLUE)] * 2 + [("A", clues.FALLBACK_CLUE)]
+    clues.fit_and_save(small_frame(spark, seen, "label string, clue string"), f"{tmp_path}/model")
+    cases = [(key, clue) for key in ("abc", "a", "z") for clue in [*key, clues.FALLBACK_CLUE]]
+    rows = small_frame(spark, cases, "key string, clue string")
+    predicted = clues.predict(rows, "key", f"{tmp_path}/model")
+    assert_rows(predicted, [("abc", "steady"), ("a", "A"), ("z", "common")])
+
+
 def test_the_forecast_beats_repeating_and_does_not_see_its_month(spark, sample_data, tmp_path):
     forecasts = queries.forecast_brand_receipts(spark, sample_data, str(tmp_path))
     expected = f"""
@@ -206,6 +235,19 @@ def test_planted_faults_rank_as_the_most_unusual_receipts(spark, data_folder):
     )
 
 
+def test_most_misread_prices_in_the_sample_rank_in_the_top_hundredth(spark, sample_data):
+    larger_sample = str(Path(sample_data).with_name("sf0.1"))
+    misread = """
+        SELECT DISTINCT receipt_id FROM receipt_items WHERE barcode <> '' AND final_price > 0
+        QUALIFY final_price > 50 * median(final_price) OVER (PARTITION BY barcode)
+    """
+    scores = queries.receipt_anomaly_scores(spark, larger_sample)
+    ranks = dict(tuples(scores.select("receipt_id", "anomaly_rank")))
+    theirs = [ranks[key] for (key,) in tuples(run_sql(larger_sample, misread)) if key in ranks]
+    assert len(theirs) > 50
+    assert np.mean(np.array(theirs) <= len(ranks) / 100) >= 0.75
+
+
 @pytest.mark.parametrize(
     ("query", "prediction"),
     [
@@ -219,6 +261,18 @@ def test_planted_faults_rank_as_the_most_unusual_receipts(spark, data_folder):
         (queries.receipt_anomaly_scores, "anomaly_score"),
     ],
 )
-def test_every_row_of_messy_data_gets_a_prediction(shuffling_spark, messy_data, query, prediction):
-    values = query(shuffling_spark, messy_data).toArrow()[prediction].to_pandas()
+def test_every_row_of_messy_data_gets_a_prediction_and_the_same_one_on_a_rerun(
+    spark, shuffling_spark, messy_data, tmp_path, query, prediction
+):
+    target = [] if query is queries.receipt_anomaly_scores else [str(tmp_path)]
+    first = query(shuffling_spark, messy_data, *target).toArrow()
+    values = first[prediction].to_pandas()
     assert len(values) > 0 and values.notna().all()
+
+    # What a run leaves behind that is stopped between its writes.
+    (tmp_path / "run-000002" / "model").mkdir(parents=True)
+    again = query(spark, messy_data, *target).toArrow()[prediction].to_pandas()
+    if prediction == "segment":
+        assert len(again) == len(values)
+    else:
+        assert sorted(again) == pytest.approx(sorted(values), abs=1e-6)

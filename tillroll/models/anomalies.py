@@ -12,10 +12,13 @@ from tillroll.functions.scalars import signed_log
 from tillroll.models.receipt_features import with_line_statistics
 from tillroll.operators.joins import lookup
 from tillroll.operators.quantiles import banded_running_counts, running_counts
+from tillroll.quality.items import with_usual_prices
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
 BINS_PER_LOG_UNIT = 8
+# With three prices of a barcode, one that is misread leaves the median sound.
+MIN_PRICES = 3
 
 
 def anomaly_scores(tables: Tables) -> DataFrame:
@@ -24,7 +27,16 @@ def anomaly_scores(tables: Tables) -> DataFrame:
     ``main_reason`` is the measure that adds most to the score, and ``main_value`` its value.
     """
     measures = {name: value.cast("double") for name, value in _measures().items()}
-    receipts = with_line_statistics(tables.receipts, tables.items).select(
+    markups = (
+        with_usual_prices(tables.items, MIN_PRICES)
+        .groupBy("receipt_id")
+        .agg(
+            F.max(F.col("final_price") / F.col("median_price")).alias("times_usual_price"),
+            F.max(F.col("final_price") - F.col("median_price")).alias("above_usual_price"),
+        )
+    )
+    marked = tables.receipts.join(markups, "receipt_id", "left")
+    receipts = with_line_statistics(marked, tables.items).select(
         "receipt_id", *(value.alias(name) for name, value in measures.items())
     )
     readings = (
@@ -66,6 +78,8 @@ def _measures() -> dict[str, Column]:
         "days_to_award": F.datediff("points_awarded_date", "finished_date"),
         "item_rows": F.coalesce("item_rows", F.lit(0)),
         "highest_price": F.col("highest_price"),
+        "times_usual_price": F.greatest("times_usual_price", F.lit(1)),
+        "above_usual_price": F.greatest("above_usual_price", F.lit(0)),
         "highest_quantity": F.col("highest_quantity"),
         "missing_barcode_share": F.col("missing_barcode_share"),
     }

@@ -1,16 +1,15 @@
 """A classifier for many classes that is nothing but a table, applied with a join.
 
-An example is a set of clues, such as words. Each clue points to the one label that it was most
-often seen with, and weighs more the more reliably it did so. With one row per clue, a word that
-occurs under hundreds of labels does not multiply the rows that are scored.
+An example is a set of clues, such as words. A clue speaks for every label that it was seen with, by
+the odds of that label against all others, and the label with the highest sum wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 
-# Every example has this clue. It points to the most common label and decides when no other can.
+# Every example has this clue. It decides, for the most common label, when no other can.
 FALLBACK_CLUE = ""
 
 # Sightings that are assumed against every clue, so that rare clues are trusted less.
@@ -19,27 +18,26 @@ DOUBT = 1.0
 
 def fit_and_save(examples: DataFrame, path: str) -> None:
     """Fit to rows of ``(label, clue)``, one per example and distinct clue."""
-    most_often_first = F.struct(-F.col("count"), "label")
-    reliability = F.max("count") / (F.sum("count") + DOUBT)
-    weight = F.when(F.col("clue") == FALLBACK_CLUE, 0.0).otherwise(reliability / (1 - reliability))
-    (
-        examples.groupBy("clue", "label")
-        .count()
-        .groupBy("clue")
-        .agg(F.min_by("label", most_often_first).alias("label"), weight.alias("weight"))
-        .write.parquet(path)
-    )
+    # A clue has at most one row per label here.
+    against = F.sum("count").over(Window.partitionBy("clue")) - F.col("count") + DOUBT
+    counts = examples.groupBy("clue", "label").count()
+    counts.select("clue", "label", (F.col("count") / against).alias("weight")).write.parquet(path)
 
 
 def predict(cases: DataFrame, key: str, path: str) -> DataFrame:
     """``(key, label)`` for rows of ``(key, clue)``: the label with the most weight behind it."""
     model = cases.sparkSession.read.schema("clue string, label string, weight double").parquet(path)
+    heaviest = F.min_by("label", F.when(F.isnotnull("label"), F.struct(-F.col("weight"), "label")))
+    is_fallback = F.col("clue") == FALLBACK_CLUE
+    most_common = model.where(is_fallback).select(heaviest).scalar()
+    # With the cases placed by key beforehand, their weights are added up where they arise.
     return (
-        lookup(cases, model, "clue", spread_by=key)
+        lookup(cases.repartition(key), model.where(~is_fallback), "clue", "left", spread_by=key)
         .groupBy(key, "label")
         .agg(F.round(F.sum("weight"), 9).alias("weight"))
         .groupBy(key)
-        .agg(F.min_by("label", F.struct(-F.col("weight"), "label")).alias("label"))
+        .agg(heaviest.alias("label"))
+        .withColumn("label", F.coalesce("label", most_common))
     )
 
 

@@ -23,8 +23,13 @@ DECAYS = (0.5, 0.7, 0.85, 0.95)
 GROWTH_MONTHS = 6
 
 
-def forecast_brand_receipts(tables: Tables, folder: str) -> DataFrame:
-    """``(name, previous_count, actual_count, forecast)``. The errors go to ``folder``."""
+def forecast_brand_receipts(
+    tables: Tables, folder: str, growth_months: int = GROWTH_MONTHS
+) -> DataFrame:
+    """``(name, previous_count, actual_count, forecast)``. The errors go to ``folder``.
+
+    All months feed the shares. The market's trend is that of the latest ``growth_months``.
+    """
     age = months_since_scan(reporting_day(tables.receipts))
     purchases = brand_purchases(tables, age.alias("age"))
     counts = materialize(
@@ -32,13 +37,13 @@ def forecast_brand_receipts(tables: Tables, folder: str) -> DataFrame:
     )
     # One total per calendar month, by its age: 0 is the month to forecast.
     market = dict(counts.groupBy("age").agg(F.sum("receipt_count")).collect())
-    decay = _best_decay(counts, market)
+    decay = _best_decay(counts, market, growth_months)
     forecasts = (
         counts.groupBy("name")
         .agg(
             _count_at(1).alias("previous_count"),
             _count_at(0).alias("actual_count"),
-            _forecast(market, 0, decay).alias("forecast"),
+            _forecast(market, 0, decay, growth_months).alias("forecast"),
             F.max("age").alias("oldest"),
         )
         .where(F.col("oldest") > 0)
@@ -50,14 +55,17 @@ def forecast_brand_receipts(tables: Tables, folder: str) -> DataFrame:
     return forecasts
 
 
-def _best_decay(counts: DataFrame, market: Mapping[int, int]) -> float:
-    misses = F.array(*(F.abs(_forecast(market, 1, decay) - _count_at(1)) for decay in DECAYS))
+def _best_decay(counts: DataFrame, market: Mapping[int, int], growth_months: int) -> float:
+    forecasts = [_forecast(market, 1, decay, growth_months) for decay in DECAYS]
+    misses = F.array(*(F.abs(forecast - _count_at(1)) for forecast in forecasts))
     trials = counts.groupBy("name").agg(misses.alias("misses"))
     errors = trials.agg(*(sum_or_zero(F.get("misses", n)) for n in range(len(DECAYS)))).first()
     return min(zip(errors, DECAYS))[1]
 
 
-def _forecast(market: Mapping[int, int], target_age: int, decay: float) -> Column:
+def _forecast(
+    market: Mapping[int, int], target_age: int, decay: float, growth_months: int
+) -> Column:
     """Aggregate: a brand's forecast for the month of ``target_age``, from older months alone."""
     history = {age: total for age, total in market.items() if age > target_age}
     if not history:
@@ -66,13 +74,13 @@ def _forecast(market: Mapping[int, int], target_age: int, decay: float) -> Colum
     weight = F.when(F.col("age") >= newest, F.pow(decay, F.col("age") - newest))
     weighted_market = sum(total * decay ** (age - newest) for age, total in sorted(history.items()))
     share = sum_or_zero(weight * F.col("receipt_count")) / weighted_market
-    return share * _next_total(history)
+    return share * _next_total(history, growth_months)
 
 
-def _next_total(history: Mapping[int, int]) -> float:
+def _next_total(history: Mapping[int, int], growth_months: int) -> float:
     """The newest total, grown at the median of the recent monthly rates and of no growth."""
     newest = min(history)
-    ages = range(newest, newest + GROWTH_MONTHS)
+    ages = range(newest, newest + growth_months)
     rates = [history[age] / history[age + 1] for age in ages if {age, age + 1} <= history.keys()]
     return history[newest] * median([1.0, *rates])
 

@@ -1,9 +1,11 @@
 """The models, fitted and applied on the stored tables of a data folder.
 
-What is fitted, and its ``metrics.json``, goes to the new folder ``target`` or, without one, to the
+What is fitted, and its ``metrics.json``, goes to a new run under ``target`` or, without one, to the
 session's scratch space. The cutoff is 90 days before the latest scan.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import (
@@ -16,59 +18,61 @@ from tillroll.models import (
     segments,
 )
 from tillroll.sources.data_folder import read_tables
+from tillroll.sources.runs import new_run
 from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.tables import Tables
 
 
 def predict_receipt_rejection(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """How likely each receipt scanned after the cutoff is to be rejected."""
-    folder = target or scratch_folder(spark, "rejection-model")
-    return rejection.predict_rejections(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(rejection.predict_rejections, spark, data_dir, target)
 
 
 def predict_user_lapse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How likely each scanning user is to hand in no receipt in the 90 days after the cutoff."""
-    folder = target or scratch_folder(spark, "lapse-model")
-    return lapse.predict_lapses(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(lapse.predict_lapses, spark, data_dir, target)
 
 
 def infer_item_brand(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A brand, learned from till descriptions, for the items that the barcode join loses."""
-    folder = target or scratch_folder(spark, "item-brand-model")
-    return attribution.infer_item_brands(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(attribution.infer_item_brands, spark, data_dir, target)
 
 
 def infer_brand_category(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """A category for the catalog entries that lack one, learned from those that have one."""
-    folder = target or scratch_folder(spark, "category-model")
-    return attribution.infer_categories(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(attribution.infer_categories, spark, data_dir, target)
 
 
 def cluster_users_by_category(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Six segments of shoppers, by the mix of categories that they buy."""
-    folder = target or scratch_folder(spark, "segment-model")
-    return segments.segment_users(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(segments.segment_users, spark, data_dir, target)
 
 
 def recommend_brands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ten brands for each shopper that they have not bought, from what similar shoppers buy."""
-    folder = target or scratch_folder(spark, "recommendation-model")
-    return recommendation.recommend_brands(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(recommendation.recommend_brands, spark, data_dir, target)
 
 
 def forecast_brand_receipts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each brand's receipts in the latest month, beside a forecast from the months before."""
-    folder = target or scratch_folder(spark, "forecast")
-    return forecast.forecast_brand_receipts(read_tables(spark, data_dir), folder)
+    return _fit_and_apply(forecast.forecast_brand_receipts, spark, data_dir, target)
 
 
 def receipt_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts ranked by how unusual their totals, points, timing and items are, and why."""
     return anomalies.anomaly_scores(read_tables(spark, data_dir))
+
+
+def _fit_and_apply(
+    model: Callable[[Tables, str], DataFrame], spark: SparkSession, data_dir: str, target: str | None
+) -> DataFrame:
+    with new_run(spark, target or scratch_folder(spark, model.__name__)) as folder:
+        return model(read_tables(spark, data_dir), folder)

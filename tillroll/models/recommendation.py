@@ -1,8 +1,8 @@
 """Recommending brands by item-to-item collaborative filtering.
 
 Two brands are similar by the cosine of their sets of buyers. Every brand that a user has bought
-votes for its nearest neighbours, with their similarity. The model grows with the catalog and not
-with the users, and unlike a factorization it never gathers a popular brand's buyers in one task.
+votes for all others, with their similarity. The model grows with the catalog and not with the
+users, and unlike a factorization it never gathers a popular brand's buyers in one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,9 +17,10 @@ from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
 
 PICKS = 10
-NEIGHBOURS = 20
 # Added to the cosine's denominator, so that brands with a handful of buyers do not look alike.
 SHRINKAGE = 10
+# Up to this size the links are broadcast, so that the many votes need no shuffle.
+MAX_BROADCAST_LINK_BYTES = 64 << 20
 
 
 def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFrame:
@@ -60,7 +61,7 @@ def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFra
 
 
 def _fit(purchases: DataFrame) -> dict[str, DataFrame]:
-    """The catalog's names, numbered from the most popular, and each one's nearest neighbours."""
+    """The catalog's names, numbered from the most popular, and all links between them."""
     names = materialize(
         purchases.groupBy("name")
         .agg(F.count("*").alias("buyers"))
@@ -68,15 +69,11 @@ def _fit(purchases: DataFrame) -> dict[str, DataFrame]:
     )
     similarity = F.col("groups") / (F.sqrt("buyers_a") * F.sqrt("buyers_b") + SHRINKAGE)
     both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("bought_no", "name_no")
-    nearest_first = Window.partitionBy("bought_no").orderBy(F.desc("similarity"), "name_no")
     neighbours = (
         cooccurrence_counts(purchases, "user_id", "name")
         .join(names.toDF("member_a", "buyers_a", "a"), "member_a")
         .join(names.toDF("member_b", "buyers_b", "b"), "member_b")
         .select(both_ways, similarity.alias("similarity"))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= NEIGHBOURS)
-        .drop("place")
     )
     return {"names": names, "neighbours": neighbours}
 
@@ -89,9 +86,15 @@ def _votes(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
     """
     to_itself = neighbours.select("bought_no", "bought_no", F.lit(0.0)).distinct()
     by_user = purchases.repartition("user_id").withColumnRenamed("name_no", "bought_no")
+    votes = lookup(
+        by_user,
+        neighbours.union(to_itself),
+        "bought_no",
+        spread_by="user_id",
+        broadcast_up_to=MAX_BROADCAST_LINK_BYTES,
+    )
     return (
-        lookup(by_user, neighbours.union(to_itself), "bought_no", spread_by="user_id")
-        .groupBy("user_id", "name_no")
+        votes.groupBy("user_id", "name_no")
         .agg(
             F.round(F.sum("similarity"), 9).alias("score"),
             F.bool_and(F.col("name_no") != F.col("bought_no")).alias("is_unbought"),

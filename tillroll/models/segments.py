@@ -47,7 +47,7 @@ def _matches_per_category(tables: Tables) -> DataFrame:
     catalog = tables.brands.dropna(subset="category").groupBy("barcode", "category").count()
     receipts = tables.receipts.select("receipt_id", "user_id").dropna()
     return (
-        with_catalog(with_receipts(tables.items, receipts), catalog)
+        with_catalog(with_receipts(tables.items, receipts), catalog, keys_from=tables.items)
         .groupBy("user_id", "category")
         .agg(F.sum("count").alias("matches"))
     )
