@@ -1,13 +1,16 @@
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_definition, assert_rows, lines_of
+from tests.support import assert_matches_definition, assert_rows, executed_plan, lines_of
 from tests.worked_example import document, receipt
 from tillroll.session import small_frame
+from tillroll.sources.data_folder import read_tables
 from tillroll.streaming import figures, loading, queries
 from tillroll.streaming.outputs import BatchFolders, UpsertTable
 from tillroll.streaming.replay import Feed, replay
-from tillroll.streaming.sessions import SESSION_GAP_MS, ScanSessions
+from tillroll.streaming.sessions import SESSION_GAP_MS, WEEK_MS, ScanSessions
 
 
 @pytest.mark.parametrize(
@@ -71,6 +74,33 @@ def test_a_late_scan_joins_two_sessions_and_their_shared_receipt_counts_once(spa
     )
 
 
+def test_a_very_late_scan_rewrites_only_the_session_that_it_touches(spark, tmp_path):
+    def scan(user: str, time: int) -> dict:
+        return receipt(f"r{time}", userId=user, dateScanned={"$date": time})
+
+    weekly = [scan(user, week * WEEK_MS) for user in ("late", "other") for week in range(1, 21)]
+    deliveries = [weekly, [scan("late", 2 * WEEK_MS - SESSION_GAP_MS)]]
+    job = ScanSessions(spark, str(tmp_path))
+    replay(Feed(f"{tmp_path}/landing", [lines_of(spark, lines) for lines in deliveries], job.start))
+    assert job.sessions.read().count() == 40
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/sessions/batch_id=1"),
+        [
+            ("late", 2 * WEEK_MS, 2 * WEEK_MS, 1, False),
+            ("late", 2 * WEEK_MS - SESSION_GAP_MS, 2 * WEEK_MS, 2, True),
+        ],
+    )
+
+
+def test_a_batch_is_brought_to_the_fixed_receipts(shuffling_spark, sample_data, tmp_path):
+    tables = read_tables(shuffling_spark, sample_data)
+    job = figures.MonthlyBrandRanking(shuffling_spark, str(tmp_path), tables)
+    large = executed_plan(job.with_months(tables.items))
+    assert large.count("Exchange") == 1 and "Bucketed: true" in large
+    small = job.with_months(small_frame(shuffling_spark, [("r",)], "receipt_id string"))
+    assert re.search(r"SelectedBucketsCount: 1 out of", executed_plan(small))
+
+
 def test_a_day_is_flagged_only_above_the_allowed_share(spark, tmp_path):
     with_barcode = {"barcode": "1"}
     lines = [

@@ -10,12 +10,18 @@ from tillroll.reports import brands
 from tillroll.reports.purchases import units_per_receipt, with_catalog
 from tillroll.reports.statuses import with_status
 from tillroll.schema import NOT_FOUND_MARKER
+from tillroll.sources.catalog import bucketed_copy
 from tillroll.sources.tables import Tables
 from tillroll.streaming.outputs import AppendTable, SnapshotTable
 from tillroll.streaming.runtime import first_arrivals, read_landing, start_stream
 
 MAX_MISSING_SHARE = 0.1
 
+RECEIPTS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+# A batch with no more receipts than this names them in a filter, which skips all other buckets.
+MAX_NAMED_RECEIPTS = 200
+
 
 class SpendByStatus:
     """Receipts, spend and units per scan day and review outcome, from two streams.
@@ -73,7 +79,8 @@ class SpendByStatus:
 class MonthlyBrandRanking:
     """The monthly brand leaderboard over a stream of items; receipts and catalog stay fixed.
 
-    A receipt is counted for a brand in the batch that brings its first item of that brand.
+    A receipt is counted for a brand in the batch that brings its first item of that brand. The
+    receipts' months are stored once, in buckets, and each batch is brought to them.
     """
 
     def __init__(
@@ -82,6 +89,9 @@ class MonthlyBrandRanking:
         self._progress = f"{target}/_progress"
         self._tables = tables
         self._max_rank = max_rank
+        months = tables.receipts.select("receipt_id", month_label("purchase_date").alias("month"))
+        buckets = max(MIN_BUCKETS, months.count() // RECEIPTS_PER_BUCKET)
+        self._months = bucketed_copy(months, f"{target}/months", buckets)
         self._counts = SnapshotTable(
             spark, f"{target}/counts", "name string, month string, receipt_count bigint"
         )
@@ -96,9 +106,16 @@ class MonthlyBrandRanking:
         first_purchases = first_arrivals(branded, ["receipt_id", "name"])
         return start_stream(first_purchases, self.apply_batch, self._progress, "update", every)
 
+    def with_months(self, purchases: DataFrame) -> DataFrame:
+        months = self._months
+        ids = purchases.select("receipt_id").distinct().take(MAX_NAMED_RECEIPTS + 1)
+        if len(ids) <= MAX_NAMED_RECEIPTS:
+            months = months.where(F.col("receipt_id").isin([row.receipt_id for row in ids]))
+        return purchases.join(months, "receipt_id")
+
     def apply_batch(self, first_purchases: DataFrame, batch_id: int) -> None:
-        increments = first_purchases.join(self._tables.receipts, "receipt_id").select(
-            "name", month_label("purchase_date").alias("month"), F.lit(1).alias("receipt_count")
+        increments = self.with_months(first_purchases).select(
+            "name", "month", F.lit(1).alias("receipt_count")
         )
         self._counts.add(batch_id, increments, ["name", "month"])
         leaders = brands.monthly_leaders(self._counts.read(batch_id), self._max_rank)

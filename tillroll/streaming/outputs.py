@@ -18,17 +18,18 @@ BATCH_PREFIX = "batch_id="
 
 
 class BatchFolders:
-    """The layout that all three kinds of table share."""
+    """The layout that all three kinds of table share. A batch may be split by a further column."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, split_by: str | None = None):
         self.spark = spark
         self.path = path
         self.ddl = ddl
+        self.split_by = split_by
         self.columns = StructType.fromDDL(ddl).names
         files.create_folder(spark, path)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        files.write_once(rows.select(self.columns), self._folder(batch_id))
+        files.write_once(rows.select(self.columns), self._folder(batch_id), self.split_by)
 
     def last_batch(self) -> int:
         """The id of the latest finished batch, or -1 before the first."""

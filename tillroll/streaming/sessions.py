@@ -1,23 +1,31 @@
 """Grouping each user's scans into sittings, while late scans can still join two of them.
 
 Without a watermark, Spark's session window rewrites every session in every batch and sorts all
-scans of a user in one task. This job instead reopens only the sessions that a batch can affect.
-It also cuts time into slots as long as the gap. Scans in one slot are always in one session, so
-only the slots of a user are put in order, however many scans they hold.
+scans of a user in one task. This job instead cuts time into slots as long as the gap. Scans in one
+slot are always in one session, so only the slots of a user are put in order, however many scans they
+hold. A batch reopens only the sessions within one gap of its scans, and reads only their weeks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.json_values import child, only_integer, only_string
-from tillroll.functions.scalars import MAX_EPOCH_MS
+from tillroll.functions.scalars import MAX_EPOCH_MS, MS_PER_DAY
 from tillroll.ingest.documents import object_shape, parse_documents
 from tillroll.operators.joins import lookup
+from tillroll.sources.scratch import Intermediates
 from tillroll.streaming.outputs import AppendTable, UpsertTable
 from tillroll.streaming.runtime import start_stream
 
 SESSION_GAP_MS = 30 * 60 * 1000
+WEEK_MS = 7 * MS_PER_DAY
+
+# Scattered weeks are covered by at most this many time ranges, to keep the filter small.
+MAX_RANGES = 16
 
 
 class ScanSessions:
@@ -29,7 +37,9 @@ class ScanSessions:
         self._scans = AppendTable(
             spark,
             f"{target}/scans",
-            "user_id string, receipt_id string, slot bigint, start_ms bigint, end_ms bigint",
+            "user_id string, receipt_id string, slot bigint, start_ms bigint, end_ms bigint,"
+            " week bigint",
+            split_by="week",
         )
         self.sessions = UpsertTable(
             spark,
@@ -44,18 +54,45 @@ class ScanSessions:
     def apply_batch(self, scans: DataFrame, batch_id: int) -> None:
         slot = F.expr(f"scan_ms div {self._gap_ms}").alias("slot")
         spans = [F.min("scan_ms").alias("start_ms"), F.max("scan_ms").alias("end_ms")]
-        self._scans.write(batch_id, scans.groupBy("user_id", "receipt_id", slot).agg(*spans))
-
-        arrived = self._scans.read_batches(batch_id, batch_id).select("user_id", "start_ms")
-        within_reach = arrived.withColumn("start_ms", F.col("start_ms") - self._gap_ms)
-        reopened = _from_first_of(self.sessions.read(batch_id - 1), within_reach, "start_ms")
-        reopened.persist()
-        try:
-            affected = arrived.unionByName(reopened.select("user_id", "start_ms"))
-            history = _from_first_of(self._scans.read(), affected, "receipt_id")
+        per_slot = scans.groupBy("user_id", "receipt_id", slot).agg(*spans)
+        self._scans.write(batch_id, per_slot.withColumn("week", self._week()))
+
+        arrived = scans.groupBy("user_id", slot).agg(*spans)
+        with Intermediates() as scratch:
+            reopened = scratch.table(self._within_reach(self.sessions.read(batch_id - 1), arrived))
+            slots = self._slots_of(reopened, margin=0).select("user_id", "slot")
+            slots = scratch.table(slots.union(arrived.select("user_id", "slot")).distinct())
+            nearby = self._scans.read().where(F.col("week").isin(self._weeks_of(slots)))
+            history = lookup(nearby, slots, ["user_id", "slot"], "left_semi", spread_by="receipt_id")
             self.sessions.apply(batch_id, _sessions(history, self._gap_ms), removals=reopened)
-        finally:
-            reopened.unpersist()
+
+    def _within_reach(self, sessions: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The sessions that have a new scan within them, or at most one gap before or after."""
+        gap = self._gap_ms
+        overlaps = (
+            (F.col("end_ms") >= first * WEEK_MS - gap)
+            & (F.col("start_ms") <= (last + 1) * WEEK_MS + 2 * gap)
+            for first, last in _covering_ranges(self._weeks_of(arrived))
+        )
+        nearby = sessions.where(reduce(or_, overlaps, F.lit(False)))
+        return (
+            self._slots_of(nearby, margin=1)
+            .join(arrived.toDF("user_id", "slot", "first_ms", "last_ms"), ["user_id", "slot"])
+            .where(f"last_ms >= start_ms - {gap} AND first_ms <= end_ms + {gap}")
+            .select(sessions.columns)
+            .distinct()
+        )
+
+    def _slots_of(self, sessions: DataFrame, margin: int) -> DataFrame:
+        first, last = (F.expr(f"{edge} div {self._gap_ms}") for edge in ("start_ms", "end_ms"))
+        return sessions.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+
+    def _week(self) -> Column:
+        return F.expr(f"slot * {self._gap_ms} div {WEEK_MS}")
+
+    def _weeks_of(self, slots: DataFrame) -> list[int]:
+        """The calendar bounds their number."""
+        return sorted(week for (week,) in slots.select(self._week()).distinct().collect())
 
 
 def scans_of(lines: DataFrame) -> DataFrame:
@@ -73,19 +110,12 @@ def scans_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def _from_first_of(rows: DataFrame, starts: DataFrame, spread_by: str) -> DataFrame:
-    """The rows that end at or after their user's earliest time in ``starts``.
-
-    The earliest time of all is applied as a constant too, so that older files are skipped.
-    """
-    earliest = starts.agg(F.min("start_ms")).first()[0]
-    per_user = starts.groupBy("user_id").agg(F.min("start_ms").alias("since_ms"))
-    recent = rows.where(F.col("end_ms") >= earliest)
-    return (
-        lookup(recent, per_user, "user_id", spread_by=spread_by)
-        .where(F.col("end_ms") >= F.col("since_ms"))
-        .drop("since_ms")
-    )
+def _covering_ranges(weeks: list[int]) -> list[tuple[int, int]]:
+    """``(first, last)`` ranges that hold all of these sorted weeks and leave out the widest gaps."""
+    gaps = [(before, after) for before, after in zip(weeks, weeks[1:]) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    edges = sorted([*weeks[:1], *(week for gap in widest for week in gap), *weeks[-1:]])
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def _sessions(scans: DataFrame, gap_ms: int) -> DataFrame:
