@@ -14,20 +14,23 @@ QUERIES = all_queries()
 
 # Queries whose rows are stated by a definition of another name.
 DEFINED_AS = {
-    "append_exports_to_catalog": "loaded_row_counts",
+    "append_exports_to_catalog": "appended_row_counts",
     "recreate_catalog_tables": "stored_row_counts",
     "scan_catalog_receipts": "stored_receipts",
     "stream_monthly_brand_ranking": "monthly_brand_ranking",
     "stream_user_dedup": "normalize_users",
 }
 
-# Estimates, models and free text. Each has tests of its own.
+# Estimates, models, free text and jobs of many steps. Each has tests of its own.
 WITHOUT_DEFINITION = {
     "approx_brand_reach",
     "approx_frequent_barcodes",
     "approx_spend_quantiles",
     "brand_copurchase_rank",
     "catalog_dictionary",
+    "load_constrained_database",
+    "merge_exports_and_report",
+    "replay_quarantine",
     "report_lines",
     "run_named_checks",
     *(name for name, query in QUERIES.items() if query.__module__.startswith("tillroll.models")),
@@ -41,7 +44,10 @@ ROWS_WHEN_EMPTY = {
     "check_constraints": 21,
     "column_profile": 35,
     "database_roundtrip": 35,
+    "erase_users": 5,
+    "export_drift_check": 10,
     "full_refresh_load": 4,
+    "load_constrained_database": 35,
     "orphan_keys": 3,
     "profile_missing_fields": 34,
     "recreate_catalog_tables": 4,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import baskets, identities, sketches, users
+from tillroll.analytics import baskets, identities, prices, sketches, users
 from tillroll.sources.data_folder import read_tables
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.warehouse import Warehouse
@@ -28,6 +28,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.rolling_active_users(read_tables(spark, data_dir).receipts)
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same products cost from month to month in each category, apart from demand."""
+    return prices.category_price_index(read_tables(spark, data_dir))
+
+
 def brand_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand loyalty: how many buyers come back, and after how many days."""
     return baskets.repeat_buyers(read_tables(spark, data_dir))

@@ -77,9 +77,10 @@ def spend_quantiles(
 
 def frequent_barcodes(items: DataFrame, min_share: float = MIN_BARCODE_SHARE) -> DataFrame:
     """The barcodes estimated to be on at least ``min_share`` of the items that have one."""
+    block = F.hash(F.input_file_name(), F.input_file_block_start())
     partial = (
         items.where(has_text("barcode"))
-        .groupBy(F.pmod(F.hash(F.input_file_name()), F.lit(MERGE_GROUPS)))
+        .groupBy(F.pmod(block, F.lit(MERGE_GROUPS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(barcode, {BARCODE_COUNTERS})").alias("sketch"),
             F.count("*").alias("rows"),
