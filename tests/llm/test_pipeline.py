@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
@@ -46,12 +47,15 @@ def test_each_filter_removes_its_own_cases_and_nothing_clean(outputs):
     assert texts_after(outputs, "jaccard_join") == originals
 
 
-def test_the_mix_follows_the_weights_and_all_of_it_is_encoded(outputs):
+def test_the_mix_follows_the_weights_and_each_repeat_is_encoded_anew_in_order(outputs):
     taken = dict(tuples(outputs["source_mixing"].groupBy("source").count()))
     assert taken == pytest.approx({"a": 25 / 6, "b": 50 / 6, None: 75 / 6}, abs=0.6)
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    decoded = [(row[0], model.decode(row[1])) for row in tuples(outputs["sentencepiece"])]
-    assert sorted(decoded) == texts_after(outputs, "source_mixing")
+    encoded = sorted(tuples(outputs["sentencepiece"].select("sequence_no", "doc_id", "ids")))
+    files = sorted(outputs["source_mixing"].inputFiles())
+    mixed = [row[:2] for file in files for row in tuples(pq.read_table(file))]
+    assert [(n, (doc_id, model.decode(ids))) for n, doc_id, ids in encoded] == [*enumerate(mixed)]
+    assert len(set(mixed)) < len({tuple(ids) for _, _, ids in encoded}) == len(mixed)
 
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):

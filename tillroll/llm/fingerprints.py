@@ -16,7 +16,7 @@ ROWS = 3
 # Cells in a row of a fingerprint: enough for some 30 differing paragraphs.
 WIDTH = 16
 RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 20)]
-PEELING_ROUNDS = 24
+PEELING_PASSES = 24
 
 _SIGNED_DIGESTS = "array<struct<digest: bigint, sign: int>>"
 
@@ -156,7 +156,7 @@ def _peel(cells: Column, width: Column) -> Column:
         return F.when(before.moving, let(freed, take_out)).otherwise(before)
 
     start = state(cells, F.array().cast(_SIGNED_DIGESTS), F.lit(True))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel_once)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_PASSES)), start, peel_once)
 
 
 def _signed(pure_cells: Column, sign: int) -> Column:

@@ -29,7 +29,7 @@ _NO_MERGE = 1 << 30
 
 
 def encode_with_dropout(
-    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0
+    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, place: str | None = None
 ) -> DataFrame:
     """``(doc_id, ids, n_tokens, lossless)`` under a SentencePiece BPE model with byte fallback.
 
@@ -37,22 +37,25 @@ def encode_with_dropout(
     own. Texts are not normalised and a literal U+2581 is spelt in bytes, so that all ids decode to
     their text; ``lossless`` reports that they did.
 
-    Every row gets a result, and rows with equal id and text get equal ids, so use a new seed for
-    each epoch. A null or empty text has no ids. Other columns are ignored. Nothing is shuffled.
+    Every row gets a result. Rows with equal id and text get equal ids, unless they differ in
+    ``place``, an integer column that is then passed on too. A null or empty text has no ids. Other
+    columns are ignored. Nothing is shuffled.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
     shared = PerWorker(docs.sparkSession, PieceModel, Path(model_path).read_bytes())
+    names = ["doc_id", place] if place else ["doc_id"]
 
     def encode(rows: pa.RecordBatch) -> list:
         model, texts = shared.get(), rows["text"].to_pylist()
-        ids, offsets = model.encode(texts, rows["key"].to_numpy().view(np.uint64), dropout)
+        ids, offsets = model.encode(texts, rows["_key"].to_numpy().view(np.uint64), dropout)
         lossless = [again == text for again, text in zip(model.decode(ids, offsets), texts)]
-        return [rows["doc_id"], lists_of(ids, offsets), np.diff(offsets), lossless]
+        return [*rows.select(names).columns, lists_of(ids, offsets), np.diff(offsets), lossless]
 
-    keyed = unicode_texts_of(docs).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
-    columns = "doc_id long, ids array<int>, n_tokens long, lossless boolean"
-    return map_texts(keyed, encode, columns, _SLICE_BYTES)
+    texts = unicode_texts_of(docs, *(F.col(name).cast("long") for name in names[1:]))
+    columns = [*(f"`{name}` long" for name in names), "ids array<int>, n_tokens long, lossless boolean"]
+    keyed = texts.withColumn("_key", F.xxhash64(F.lit(seed), *names))
+    return map_texts(keyed, encode, ", ".join(columns), _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import Intermediates
+from tillroll.sources.scratch import Intermediates, materialize
 
 RANGES_PER_PARTITION = 16
+MAX_BROADCAST_FILE_BYTES = 64 << 20
 
 
 def with_totals_before(
@@ -40,6 +42,27 @@ def with_totals_before(
     )
 
 
+def with_row_numbers(frame: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted table from 0, without shuffling them.
+
+    Spark reads Parquet files in order of size, so the numbers come from file names and places in
+    the files. Rows that do not come straight from Parquet files are first written to some.
+    """
+    place = {"_part": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    try:
+        placed = frame.withColumns(place)
+    except AnalysisException:
+        placed = materialize(frame).withColumns(place)
+    sizes = placed.groupBy("_part").agg((F.max("_row") + 1).alias("_size"))
+    with Intermediates() as scratch:
+        totals = with_totals_before(sizes, ["_part"], {"_before": F.col("_size")}, scratch)
+        starts = materialize(totals.drop("_size"))
+    numbered = lookup(
+        placed, starts, "_part", spread_by="_row", broadcast_up_to=MAX_BROADCAST_FILE_BYTES
+    )
+    return numbered.select(*frame.columns, (F.col("_before") + F.col("_row")).alias(name))
+
+
 def with_next(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Add as ``name`` the ``column`` of the next row by ``key``; the first row follows the last.
 
@@ -48,20 +71,19 @@ def with_next(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = frame.select(key).orderBy(F.xxhash64(key)).limit(RANGES_PER_PARTITION * partitions)
-    lowest = frame.select(F.min(key)).dropna()
-    openers = cuts.union(lowest).select(F.sort_array(F.collect_set(key))).scalar()
+    keys = sorted({opener for (opener,) in cuts.union(frame.select(F.min(key)).dropna()).collect()})
+    # As one text, thousands of keys reach the JVM in one call. The optimizer folds it to an array.
+    openers = F.split(F.lit(",".join(map(str, keys or [0]))), ",").cast("array<bigint>")
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get("_openers", found + step) <= F.col(key), found + step).otherwise(found)
+        return F.when(F.get(openers, found + step) <= F.col(key), found + step).otherwise(found)
 
-    steps = [1 << bit for bit in reversed(range((RANGES_PER_PARTITION * partitions).bit_length()))]
-    opens_range = F.get("_openers", "_range") == F.col(key)
+    halves = [1 << bit for bit in range(len(keys).bit_length(), -1, -1)]
+    opens_range = (F.get(openers, "_range") == F.col(key)).cast("int")
     visits = (
-        frame.withColumn("_openers", openers)
-        .withColumn("_range", F.aggregate(F.lit(steps), F.lit(0), advance))
-        .withColumns({"_visits": opens_range.cast("int"), "_ranges": F.size("_openers")})
-        .withColumn("_guest", F.explode(F.sequence(F.lit(0), "_visits")))
-        .withColumn("_range", F.pmod(F.col("_range") - F.col("_guest"), "_ranges"))
+        frame.withColumn("_range", F.aggregate(F.lit(halves), F.lit(0), advance))
+        .withColumn("_guest", F.explode(F.sequence(F.lit(0), opens_range)))
+        .withColumn("_range", F.pmod(F.col("_range") - F.col("_guest"), F.size(openers)))
     )
     following = F.lead(column).over(Window.partitionBy("_range").orderBy("_guest", key))
     return visits.withColumn(name, following).where("_guest = 0").select(*frame.columns, name)

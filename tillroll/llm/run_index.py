@@ -88,7 +88,7 @@ class RunIndex(NamedTuple):
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling, each round only among those that are still tied."""
+    """Sort suffixes by prefix doubling, each pass only among those that are still tied."""
     size = len(text)
     if size > MAX_BYTES:
         raise ValueError(f"An index holds at most {MAX_BYTES} bytes")
