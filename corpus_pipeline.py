@@ -8,6 +8,7 @@ from tillroll.llm.curriculum import in_training_order, plan_curriculum
 from tillroll.llm.jaccard_join import drop_near_duplicates
 from tillroll.llm.line_dedup import drop_shared_lines
 from tillroll.llm.merge_dropout import encode_with_dropout
+from tillroll.llm.ordering import with_row_numbers
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import PIECE_MODEL, tiered_schedule
 from tillroll.sources.scratch import Intermediates
@@ -39,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row, repeats included, into SentencePiece ids that decode to its text."""
-    return encode_with_dropout(docs, tokenizer_file(PIECE_MODEL))
+    """Turn every row into SentencePiece ids that decode to its text, each repeat differently.
+
+    ``sequence_no`` is the row's place in the training order.
+    """
+    numbered = with_row_numbers(docs.select("doc_id", "text"), "sequence_no")
+    return encode_with_dropout(numbered, tokenizer_file(PIECE_MODEL), place="sequence_no")
 
 
 STAGES = [
