@@ -21,6 +21,9 @@ CLASHING_NAMES = (
     *("start", "count", "spans", "tree", "n_words", "target", "component_id", "_range"),
 )
 
+# Keeps tiny shuffles in many partitions, so that tests cross their boundaries.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 ODD_TEXTS = [
     None,
     "",

@@ -3,7 +3,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, untidy, words_of
+from tests.llm.support import (
+    MANY_PARTITIONS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    untidy,
+    words_of,
+)
 from tests.support import session_settings, tuples
 from tillroll.llm.curriculum import in_training_order, plan_curriculum
 from tillroll.llm.queries import curriculum_mix, tiered_schedule
@@ -58,7 +66,7 @@ def test_odd_rows_and_small_sources_give_the_same_plan_on_any_partitions(spark,
     assert [row[0] for row in order] == [0, *(start + size for start, _, size in order[:-1])]
 
     docs = untidy(shuffling_spark, rows)
-    with session_settings(shuffling_spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(shuffling_spark, MANY_PARTITIONS):
         mixed = in_training_order(docs, plan_curriculum(docs, tiered_schedule()))
         assert mixed.columns == docs.columns
         assert [row[:4] for row in tuples(mixed)] == [rows[doc_id] for _, doc_id, _ in order]

@@ -62,7 +62,7 @@ def test_stored_fingerprints_alone_show_a_small_change_to_a_long_text(spark):
 def test_every_odd_row_gets_the_fingerprint_of_its_paragraphs(spark):
     docs = untidy(spark, enumerate([*ODD_TEXTS, "x\ny", "y\n\nx\nx"]))
     found = fingerprints.fingerprint_documents(docs)
-    rows = [(n, frozenset(paragraphs_of(text))) for n, text in tuples(docs.select("doc_id", "text"))]
+    rows = [(n, frozenset(paragraphs_of(text))) for n, text, *_ in tuples(docs)]
     assert not re.search("Python|Arrow|Pandas|Exchange", executed_plan(found))
     assert_rows(found.drop("fingerprint"), [(n, len(paragraphs)) for n, paragraphs in rows])
     prints, sets = [row[2] for row in tuples(found)], [row[1] for row in rows]

@@ -1,7 +1,7 @@
 import re
-import textwrap
 from hashlib import sha256
 from pathlib import Path
+from textwrap import fill, indent
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, untidy
 from tests.support import assert_rows, executed_plan
@@ -21,7 +21,7 @@ def test_a_licence_is_known_in_any_layout_but_not_with_other_terms(shuffling_spa
     whole = [
         *TEXTS.items(),
         ("MIT", f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Ada Example\r\n{mit.upper()}"),
-        ("MIT", textwrap.indent(textwrap.fill(mit.replace("sublicense", "sub-licence"), 31), " * ")),
+        ("MIT", indent(fill(mit.replace("sublicense", "sub-licence"), 31), " * ")),
         ("MIT", mit.replace('"', "”").replace("software and", "software &")),
         ("BSD-3-Clause", "© 2001 Example\nAll rights reserved.\n" + bsd.replace("HOLDER", "OWNER")),
     ]

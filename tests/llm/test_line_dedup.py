@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.support import (
+    MANY_PARTITIONS,
     ODD_TEXTS,
     ascii_lower,
     defined_rows,
@@ -45,7 +46,7 @@ def test_texts_lose_the_lines_that_enough_documents_have(shuffling_spark, keep_f
         ]
     )
     docs = untidy(shuffling_spark, texts.items())
-    with session_settings(shuffling_spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(shuffling_spark, MANY_PARTITIONS):
         shortened = drop_shared_lines(docs, 3, keep_first=keep_first)
     assert shortened.columns == docs.columns
     assert_rows(shortened.select("doc_id", "text"), without_shared_lines(texts, 3, keep_first))

@@ -3,7 +3,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, sparsely_numbered
+from tests.llm.support import MANY_PARTITIONS, documents, sparsely_numbered
 from tests.support import assert_rows, session_settings
 from tillroll.llm.ordering import with_next, with_row_numbers, with_totals_before
 from tillroll.sources.scratch import Intermediates
@@ -19,7 +19,7 @@ def test_every_row_gets_the_next_and_the_last_gets_the_first(spark, n_rows):
 
 def test_a_sorted_table_is_numbered_in_its_order_even_after_it_was_written(spark, tmp_path):
     # Later files are larger, so Spark reads them first.
-    rows = spark.range(400, numPartitions=12).selectExpr("id", "repeat(md5(string(id)), id) AS text")
+    rows = spark.range(400, numPartitions=12).selectExpr("id", "repeat('filler', id) AS text")
     rows.write.parquet(str(tmp_path / "sorted"), compression="none")
     for frame in (rows, spark.read.parquet(str(tmp_path / "sorted"))):
         assert_rows(with_row_numbers(frame.select("id"), "number"), enumerate(range(400)))
@@ -28,7 +28,6 @@ def test_a_sorted_table_is_numbered_in_its_order_even_after_it_was_written(spark
 def test_totals_run_on_across_ranges(spark):
     values = {"sum": F.col("id") % 7, "rank": F.lit(1)}
     before = [0, *accumulate(n % 7 for n in range(499, 0, -1))]
-    separate = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, separate), Intermediates() as scratch:
+    with session_settings(spark, MANY_PARTITIONS), Intermediates() as scratch:
         totals = with_totals_before(spark.range(500), [F.desc("id")], values, scratch)
         assert_rows(totals, [(499 - rank, total, rank) for rank, total in enumerate(before)])

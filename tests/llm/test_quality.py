@@ -79,7 +79,8 @@ def test_losses_on_unseen_texts_follow_the_formulas(spark, order, shard_entries)
 
     plain = {lang: PlainKneserNey(corpus.get(lang, []), order) for lang in ("aa", None, "unseen")}
     context = b" ther"[1 - order :]
-    assert sum(plain["aa"].probability(context + bytes([n])) for n in range(256)) == pytest.approx(1)
+    total = sum(plain["aa"].probability(context + bytes([byte])) for byte in range(256))
+    assert total == pytest.approx(1)
     cases = [(text, lang) for lang in plain for text in [*ODD_TEXTS, prose("unseen", 50)]]
     found = log_losses(documents(spark, [(n, *case) for n, case in enumerate(cases)]), models)
     expected = {n: plain[lang].log_loss(text) for n, (text, lang) in enumerate(cases)}
@@ -99,10 +100,11 @@ def test_each_language_rejects_what_lies_outside_its_own_band(shuffling_spark):
 
     docs = untidy(shuffling_spark, [(n, *case) for n, case in enumerate(cases)])
     verdicts = judge_quality(docs).select("doc_id", *BASE, "kept")
-    assert_rows(verdicts, [(n, *base_rules(text), n < len(good)) for n, (text, _) in enumerate(cases)])
+    expected = [(n, *base_rules(text), n < len(good)) for n, (text, _) in enumerate(cases)]
+    assert_rows(verdicts, expected)
 
 
-def test_the_sample_keeps_what_people_labelled_good(spark, sample_data):
+def test_the_sample_keeps_what_is_labelled_good(spark, sample_data):
     verdicts = quality_verdicts(spark, sample_data).toArrow()
     texts = sample_texts(sample_data)
     assert_rows(verdicts.select(["doc_id", *BASE]), [(n, *base_rules(t)) for n, t in texts.items()])

@@ -61,7 +61,8 @@ def test_the_index_holds_the_transform_and_gives_every_longest_match():
 def test_near_copies_add_few_runs():
     text = prose(1, 500).encode()
     versions = [text[:at] + b"!" + text[at:] for at in range(0, 2_000, 50)]
-    assert len(index_of(versions, [False] * 40).firsts) < 1.5 * len(index_of([text], [False]).firsts)
+    one, forty = index_of([text], [False]), index_of(versions, [False] * 40)
+    assert len(forty.symbols) < 1.5 * len(one.symbols)
 
 
 @pytest.mark.parametrize(("length", "max_anchor_bytes"), [(5, 1 << 20), (50, 400)])

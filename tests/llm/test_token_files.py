@@ -51,13 +51,14 @@ def test_the_sample_reads_back_as_the_tokenizer_encodes_it(spark, sample_data):
     assert_rows(found, [(*row[:3], zlib.crc32(row[3])) for row in expected])
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_in_many_files_and_blocks(spark, tmp_path, monkeypatch, name, by_word):
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_odd_rows_in_many_files_and_blocks(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(token_files, "BLOCK_TEXT_BYTES", 300)
     monkeypatch.setattr(token_files, "BLOCKS_PER_FILE", 3)
     texts = sparsely_numbered([*ODD_TEXTS, prose(0, 50_000), *(prose(n, n) for n in range(40))])
     folder = str(tmp_path / "with space")
-    write_token_files(untidy(spark, texts.items()), folder, tokenizer_file(name), 7, by_word=by_word)
+    docs = untidy(spark, texts.items())
+    write_token_files(docs, folder, tokenizer_file(name), 7, by_word=name == WORD_TOKENIZER)
     expected = encoded_whole(texts, name, 7)
     assert_rows(read_token_files(spark, folder), expected)
 

@@ -44,7 +44,7 @@ def plan_curriculum(
     """
     texts = texts_of(unique_documents(docs), F.col("source").cast("string").alias("source"))
     size = F.regexp_count("text", F.lit(WORD)).cast("long")
-    by_source = F.col("source").asc_nulls_last()
+    by_source, words = F.col("source").asc_nulls_last(), F.col("size")
     with Intermediates() as scratch:
         sizes = scratch.table(texts.select("doc_id", "source", size.alias("size")))
         ranked = with_totals_before(
@@ -57,7 +57,7 @@ def plan_curriculum(
         shuffled = with_totals_before(
             sizes,
             [by_source, F.xxhash64("doc_id", F.lit(seed)), "doc_id"],
-            {"start": F.col("size")},
+            {"start": words},
             scratch,
         )
         # In a struct, a null source equals itself.
@@ -66,9 +66,8 @@ def plan_curriculum(
         placed = materialize(
             lookup(shuffled.withColumn("key", key), targets, "key", spread_by="doc_id")
         )
-        order = with_totals_before(
-            _due_times(placed), ["progress", "doc_id", "epoch"], {"position": F.col("size")}, scratch
-        )
+        by_time = ["progress", "doc_id", "epoch"]
+        order = with_totals_before(_due_times(placed), by_time, {"position": words}, scratch)
         documents = placed.select("doc_id", "source", "size", "source_size", "target")
         return Curriculum(documents, materialize(order))
 

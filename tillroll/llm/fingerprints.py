@@ -2,9 +2,9 @@
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of paragraph
 digests. Each digest goes into one cell of each of three rows; a cell holds a count, the XOR of its
-digests and the XOR of their checksums. Subtracting two tables cancels the shared paragraphs, however
-many they are. A cell that is left with one digest gives it away, and taking that digest out frees
-others. Tables list only their cells that are not zero. All of this is column expressions.
+digests and the XOR of their checksums. Subtracting two tables cancels the shared paragraphs,
+however many they are. A cell that is left with one digest gives it away, and taking that digest
+out frees others. Tables list only their cells that are not zero. All of this is column expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +47,7 @@ def sketch(text: Column, separator: str = "\n") -> Column:
 
 
 def fingerprint(sketched: Column) -> Column:
-    """The table of a ``sketch`` as text: its width, then ``index:count:digests:checks`` per cell."""
+    """A ``sketch``'s table as text: its width, then ``index:count:digests:checks`` per cell."""
     cells = F.transform(
         sketched.cells,
         lambda cell: F.concat_ws(":", cell.index, cell.n, F.hex(cell.digests), cell.checks),
@@ -103,7 +103,7 @@ def _table(digests: Column, width: Column) -> Column:
 
 
 def _subtract(cells: Column, others: Column) -> Column:
-    negated = F.transform(others, lambda cell: _cell(cell.index, -cell.n, cell.digests, cell.checks))
+    negated = F.transform(others, lambda c: _cell(c.index, -c.n, c.digests, c.checks))
     return _add_up(F.concat(cells, negated))
 
 
@@ -121,15 +121,15 @@ def _add_up(entries: Column) -> Column:
             )
             return F.when(first == last, cells[first]).otherwise(summed)
 
+        def run_totals(lasts: Column) -> Column:
+            return F.transform(
+                lasts, lambda last, n: total(F.coalesce(F.get(lasts, n - 1) + 1, F.lit(0)), last)
+            )
+
         ends_run = F.transform(
             cells, lambda cell, at: F.when(~cell.index.eqNullSafe(F.get(cells, at + 1).index), at)
         )
-        return let(
-            F.filter(ends_run, lambda at: at.isNotNull()),
-            lambda lasts: F.transform(
-                lasts, lambda last, run: total(F.coalesce(F.get(lasts, run - 1) + 1, F.lit(0)), last)
-            ),
-        )
+        return let(F.filter(ends_run, lambda at: at.isNotNull()), run_totals)
 
     totals = let(F.sort_array(entries), combine)
     return F.filter(totals, lambda cell: (cell.n != 0) | (cell.digests != 0) | (cell.checks != 0))

@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by a forest of signature trees.
 
 1. Equal sets are reduced to one, with a count.
-2. Similar sets share several of their rarest tokens, their prefix. Each set is planted in a tree with
-   the others that have its most widely shared prefix token; a large group gets many trees.
+2. Similar sets share several of their rarest tokens, their prefix. Each set is planted in a tree
+   with the others that have its most widely shared prefix token; a large group gets many trees.
 3. Trees that share enough prefix tokens are compared by their roots, which hold the OR of their
    sets' token bitmaps and the range of their sizes.
 4. Each pair of trees that is left, and each tree with itself, is traversed in a task. A task
@@ -103,8 +103,8 @@ def drop_near_duplicates(
 def _summaries(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Each document's set size, a 128-bit digest of the set, and its prefix.
 
-    A linked set lacks at most ``size - needed`` of its tokens. So the first ``witnesses`` tokens that
-    the two share lie within both their prefixes.
+    A linked set lacks at most ``size - needed`` of its tokens. So the first ``witnesses`` tokens
+    that the two share lie within both their prefixes.
     """
     order = PerWorker(texts.sparkSession, RarityOrder, *common_shingles(texts, width))
 
@@ -180,7 +180,7 @@ def _grow(planted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 
 def _root_bitmaps(leaves: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
-    """For each tree, its tokens folded into ``ROOT_BITS`` bits, and the most that a set loses so."""
+    """Each tree's tokens folded into ``ROOT_BITS`` bits, and the most that a set loses thereby."""
     n_leaves, sets = leaves.value_lengths().to_numpy(), _sets_of(leaves.flatten())
     folded = (sets.tokens % np.uint64(ROOT_BITS)).view(np.int64)
     marks = np.sort(owners(sets.sizes) * ROOT_BITS + folded)

@@ -67,7 +67,7 @@ def fit_language_models(
 
 
 def log_losses(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``(doc_id, log_loss)``: minus the natural log of each whole text's probability in its language.
+    """``(doc_id, log_loss)``: minus the log of each whole text's probability in its language.
 
     One shard at a time is broadcast, for one pass over the texts, which are never shuffled. In a
     language without a model all bytes are equally likely. Rows count as in ``unique_documents``.
@@ -138,7 +138,7 @@ def _with_shorter_grams(longest: DataFrame, order: int) -> DataFrame:
 
 
 def _weights(counts: DataFrame) -> DataFrame:
-    """The discounted share of each n-gram, and the share that each context leaves to shorter ones."""
+    """Each n-gram's discounted share, and the share that each context leaves to shorter ones."""
     having = [F.count_if(F.col("n") == n) for n in range(5)]
     scale = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = {n: n - (n + 1) * scale * F.try_divide(having[n + 1], having[n]) for n in (1, 2, 3)}

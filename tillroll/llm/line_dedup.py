@@ -58,7 +58,7 @@ def kept_text(text: Column, keep: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 10, *, keep_first: bool) -> DataFrame:
-    """``docs`` with ``keep_bitmaps`` applied. A text that loses no line stays as it is, even null."""
+    """``docs`` with ``keep_bitmaps`` applied. A null text stays null."""
     bitmaps = keep_bitmaps(docs, min_documents, keep_first=keep_first).where("n_dropped > 0")
     text = F.col("document.text")
     shortened = F.when(F.col("keep").isNull(), text).otherwise(kept_text(text, F.col("keep")))

@@ -53,9 +53,10 @@ def encode_with_dropout(
         return [*rows.select(names).columns, lists_of(ids, offsets), np.diff(offsets), lossless]
 
     texts = unicode_texts_of(docs, *(F.col(name).cast("long") for name in names[1:]))
-    columns = [*(f"`{name}` long" for name in names), "ids array<int>, n_tokens long, lossless boolean"]
+    passed_on = ", ".join(f"`{name}` long" for name in names)
+    columns = f"{passed_on}, ids array<int>, n_tokens long, lossless boolean"
     keyed = texts.withColumn("_key", F.xxhash64(F.lit(seed), *names))
-    return map_texts(keyed, encode, ", ".join(columns), _SLICE_BYTES)
+    return map_texts(keyed, encode, columns, _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -201,7 +202,8 @@ class _Agenda:
             runs, slots, at = runs[taken], slots[taken], at[taken]
             entries[slots + (self.following[at] - at) * n_runs] = _NO_MERGE
             after = self._join(at)
-            has_left, has_right = np.flatnonzero(slots >= n_runs), np.flatnonzero(after < ends[runs])
+            has_left = np.flatnonzero(slots >= n_runs)
+            has_right = np.flatnonzero(after < ends[runs])
             at = np.concatenate([self.preceding[at[has_left]], at[has_right]])
             enter(np.concatenate([runs[has_left], runs[has_right]]), at, self._propose(at))
 
@@ -229,7 +231,7 @@ class _Agenda:
         return mix(self.keys[at] + self.candidates[at].view(np.uint32)) >> 32 >= self.skip_below
 
     def _join(self, at):
-        """Carry out the candidates at these places and give the places of the symbols after them."""
+        """Carry out the candidates at these places and give the places of the next symbols."""
         absorbed = self.following[at]
         after = self.following[absorbed]
         self.symbols[at], self.symbols[absorbed] = self.candidates[at], _NO_PIECE

@@ -73,7 +73,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_schedule() -> Column:
-    """Sources start out even, and average the weights 1, 2, 3, 1, ... in the order of their names."""
+    """Sources start out even, and average the weights 1, 2, 3, 1, ... in order of name."""
     return ramp_from_even(F.col("source_rank") % 3 + 1)
 
 

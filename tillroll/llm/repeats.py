@@ -172,12 +172,11 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _with_texts(places: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``(anchor, digest, copies, length, text)``: each distinct segment, read at its first place."""
+    """``(anchor, digest, copies, length, text)``: each distinct segment, from its first place."""
     first = F.min(F.struct("piece", "offset", "length")).alias("first")
     distinct = places.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), first)
-    wanted = distinct.groupBy("first.piece").agg(
-        F.collect_list(F.struct(*_SEGMENT, "copies", "first.length", "first.offset")).alias("wanted")
-    )
+    request = F.struct(*_SEGMENT, "copies", "first.length", "first.offset")
+    wanted = distinct.groupBy("first.piece").agg(F.collect_list(request).alias("wanted"))
 
     def read(text: Column) -> Column:
         return F.transform(
@@ -209,9 +208,10 @@ def _merge_overlaps(marks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
-    numbered = marks.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
     return (
-        numbered.groupBy("doc_id", "span")
+        marks.withColumn("opens", opens)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("span")
     )

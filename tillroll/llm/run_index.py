@@ -1,7 +1,7 @@
 """A run-length compressed Burrows-Wheeler index of a bounded collection of byte strings.
 
 As in Gagie, Navarro and Prezza's r-index (2018), the suffix array is kept only at the two ends of
-each run of the transform, so the index grows with what is new in the strings, not with their length.
+each run of the transform, so its samples grow with what is new in the strings, not their length.
 """
 
 from typing import NamedTuple
@@ -47,7 +47,7 @@ class RunIndex(NamedTuple):
         return cls(text, starts, transform[heads], lengths, rows[heads], rows[heads + lengths - 1])
 
     def matching_statistics(self) -> np.ndarray:
-        """For each position, the length of the longest string from there that also starts elsewhere.
+        """For each position, the length of the longest string there that also starts elsewhere.
 
         The best match of a suffix is in the row above or below. Within a run both rows follow the
         same byte, so their match is what is left of a match that began earlier. New matches thus
@@ -62,7 +62,7 @@ class RunIndex(NamedTuple):
         return np.maximum.accumulate(reach) - positions
 
     def long_matches(self, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(string, start, end)`` of the stretches that matches of ``min_length`` or more cover."""
+        """``(string, start, end)`` of what matches of ``min_length`` or more cover."""
         lengths = self.matching_statistics()
         starts = np.flatnonzero(lengths >= min_length)
         ends = starts + lengths[starts]

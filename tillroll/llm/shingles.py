@@ -1,4 +1,4 @@
-"""Sets of word shingles as sorted arrays of 64-bit tokens, and an order that puts rare ones first."""
+"""Sets of word shingles as sorted arrays of 64-bit tokens, and an order with rare ones first."""
 
 from collections.abc import Iterator
 
@@ -51,7 +51,8 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
             tokens = np.concatenate([np.concatenate(sets) for sets in parts])
             tokens.sort()
             lag = COMMON_FROM_DOCUMENTS - 1
-            common, more = np.unique(tokens[lag:][tokens[lag:] == tokens[:-lag]], return_counts=True)
+            often_enough = tokens[lag:][tokens[lag:] == tokens[:-lag]]
+            common, more = np.unique(often_enough, return_counts=True)
             yield [common.view(np.int64), more + lag]
 
     counts = map_batches(texts.select("text"), count, "token long, n long")

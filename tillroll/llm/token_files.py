@@ -144,7 +144,7 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    id_lists = pa.list_(pa.uint16() if max(tokenizer.get_vocab().values()) >> 16 == 0 else pa.uint32())
+    id_type = pa.uint16() if max(tokenizer.get_vocab().values()) < 1 << 16 else pa.uint32()
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -153,7 +153,7 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
         ids = [np.array(encode([text])[0], np.uint32) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of([*map(len, ids)])
 
-    memo = WordMemo(encode, id_lists)
+    memo = WordMemo(encode, pa.list_(id_type))
 
     def encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, first_words = memo(texts)
