@@ -11,6 +11,9 @@ from tillroll.session import build_session
 from tillroll.sources import files
 from tillroll.sources.warehouse import Warehouse
 
+# Thousands of tiny jobs gain nothing from the JVM's costly second compiler.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs gain nothing from the JVM's costly second compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

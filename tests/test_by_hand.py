@@ -158,8 +158,8 @@ def test_a_price_must_be_beyond_ten_times_the_median_of_ten_prices(spark, data_f
 
 
 def test_papers_match_by_their_lines_and_chain_users_into_rings(spark, data_folder):
-    papers = {"r1": "aab", "r2": "aba", "r3": "baa", "r4": "abb", "r5": "bab", "r6": "ab", "r7": "ab"}
-    papers |= {"r8": "ccc", "r9": "ccc"}
+    papers = {"r1": "aab", "r2": "aba", "r3": "baa", "r4": "abb", "r5": "bab"}
+    papers |= {"r6": "ab", "r7": "ab", "r8": "ccc", "r9": "ccc"}
     users = ["u", "v", None, "v", "w", "x", "y", "z", "z"]
     scans = [None, day(2), day(2), *[day(3)] * 6]
     receipts = rows("receipt_id user_id scanned_date", *zip(papers, users, scans))
@@ -182,9 +182,11 @@ def test_papers_match_by_their_lines_and_chain_users_into_rings(spark, data_fold
 def test_facts_repeat_an_item_per_entry_and_keep_unmatched_ones(spark, data_folder):
     folder = data_folder(
         users=rows("user_id state", ("u", "wi")),
-        brands=rows("brand_id barcode name", ("b", "1", "Oak"), ("c", "1", None), ("d", None, "Elm")),
+        brands=rows("brand_id barcode name", ("b", "1", "Oak"), ("c", "1", None), ("d", None, "X")),
         receipts=rows(
-            "receipt_id user_id status purchase_date", ("r", "u", "ok", day(2)), ("s", "U", None, None)
+            "receipt_id user_id status purchase_date",
+            ("r", "u", "ok", day(2)),
+            ("s", "U", None, None),
         ),
         items=lines(("r", "1", 1.5, 2), ("s", None, 1.0, None), ("no receipt", "1", 1.0, 1)),
     )
@@ -221,14 +223,15 @@ def test_the_ledger_and_the_cohorts_go_by_calendar_days_and_months(spark, data_f
 
 
 def test_two_purchases_on_one_day_are_no_return(spark, data_folder):
-    visits = [("u", day(1)), ("u", day(1, 2)), ("u", day(1, 6)), ("v", day(1)), ("v", day(1))]
+    visits = zip("01234", "uuuvv", [day(1), day(1, 2), day(1, 6), day(1), day(1)])
     folder = data_folder(
         brands=rows("barcode name", ("1", "Oak"), ("1", "Oak"), ("1", None), ("2", "Elm")),
-        receipts=rows("receipt_id user_id purchase_date", *((str(n), *v) for n, v in enumerate(visits))),
+        receipts=rows("receipt_id user_id purchase_date", *visits),
         items=rows("receipt_id barcode", *((str(n), "1") for n in range(5)), ("0", "2")),
     )
     assert_rows(
-        analytics.brand_repeat_buyers(spark, folder), [("Oak", 2, 1, 0.5, 2.5), ("Elm", 1, 0, 0.0, None)]
+        analytics.brand_repeat_buyers(spark, folder),
+        [("Oak", 2, 1, 0.5, 2.5), ("Elm", 1, 0, 0.0, None)],
     )
 
 

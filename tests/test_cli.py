@@ -35,7 +35,7 @@ def test_exports_are_loaded_reported_merged_and_queried(
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("Acorn", 3), ("Cedar", 3), ("Birch", 2)])
 
 
-def test_the_next_exports_are_compared_merged_and_mended(warehouse, export_options, tmp_path, capsys):
+def test_new_exports_are_compared_merged_and_mended(warehouse, export_options, tmp_path, capsys):
     stored = f"--warehouse={warehouse.root}"
     assert main(["load", stored, *export_options]) == 0
     late = [receipt("r9", {"barcode": "300", "finalPrice": 70}, userId="u1")]

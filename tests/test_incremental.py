@@ -148,7 +148,8 @@ def test_normalizing_sets_bad_lines_aside_with_their_reasons(spark, data_folder,
         raw_brands=["[]", document("b")],
         raw_receipts=[receipt("r"), "{cut"],
     )
-    for query in (ingest.normalize_users, ingest.normalize_brands, *[ingest.normalize_receipts] * 2):
+    queries = [ingest.normalize_users, ingest.normalize_brands, ingest.normalize_receipts]
+    for query in [*queries, ingest.normalize_receipts]:
         assert query(spark, folder, str(tmp_path)).count() == 1
     assert_rows(
         Warehouse(spark, str(tmp_path)).read(REJECTED_LINES).drop("line_text", "export"),

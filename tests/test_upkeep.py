@@ -1,7 +1,6 @@
 """Mending the quarantine, keeping history and erasing users. All broken lines here are made up."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,9 +57,8 @@ def test_only_the_known_forms_are_mended_and_a_rerun_changes_nothing(spark, data
             ({"_id": None}, "_id", STILL_REJECTED),
         ],
     }
-    folder = data_folder(
-        **{f"raw_{name}": [*(case[0] for case in own), document("ok")] for name, own in cases.items()}
-    )
+    exports = {f"raw_{source}": [case[0] for case in own] for source, own in cases.items()}
+    folder = data_folder(**{name: [*lines, document("sound")] for name, lines in exports.items()})
     expected = [
         (source, line_no, field, *outcome)
         for source, own in cases.items()
@@ -68,7 +66,8 @@ def test_only_the_known_forms_are_mended_and_a_rerun_changes_nothing(spark, data
     ]
     for _ in range(2):
         assert_rows(jobs.replay_quarantine(spark, folder, warehouse.root), expected)
-    assert_rows(warehouse.read("mended_brands").select("line_no", "cpg_id"), [(1, "maker"), (2, None)])
+    makers = warehouse.read("mended_brands").select("line_no", "cpg_id")
+    assert_rows(makers, [(1, "maker"), (2, None)])
     assert_rows(warehouse.read("mended_items").select("line_no", "barcode"), [(1, "7")])
     broken = warehouse.read(REJECTED_LINES).where("field IS NULL").select("reason", "line_text")
     assert_rows(broken, [("malformed", "{cut")])
@@ -133,7 +132,7 @@ def test_no_file_holds_an_erased_row_even_after_a_stop(spark, data_folder, tmp_p
         ("raw_receipts", 6, 2, 4),
     ]
     assert_rows(erase(*listed), counts)
-    stored = [row for file in Path(tmp_path).rglob("part-*.parquet") for row in tuples(pq.read_table(file))]
+    stored = [row for file in tmp_path.rglob("part*parquet") for row in tuples(pq.read_table(file))]
     assert len(stored) == 7 and {row[1] for row in stored} >= set(kept_lines)
 
     assert_rows(erase(*listed), [(name, after, 0, after) for name, _, _, after in counts])

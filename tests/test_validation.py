@@ -74,7 +74,7 @@ def test_the_standard_checks_find_their_cases_and_no_others(spark, data_folder):
     ]
 
 
-def test_checks_write_all_their_columns_and_a_rerun_replaces_them(spark, example_warehouse, tmp_path):
+def test_checks_write_whole_rows_and_a_rerun_replaces_them(spark, example_warehouse, tmp_path):
     def findings(named_sql: dict) -> dict:
         wanted = checks.sql_checks(spark, example_warehouse.tables(), named_sql)
         checks.run_checks(spark, wanted, str(tmp_path))

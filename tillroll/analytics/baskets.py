@@ -73,7 +73,7 @@ def frequent_sets(
     )
     # The miner takes a share of its own input; half a basket less keeps rounding on the safe side.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    # A partition holds the trees of its names in memory, so they are spread as widely as any shuffle.
+    # A partition holds the trees of its names in memory, so there should be many partitions.
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(

@@ -40,7 +40,8 @@ def category_price_index(tables: Tables) -> DataFrame:
             F.avg("rise").alias("rise"),
         )
     )
-    so_far = F.sum(F.coalesce("rise", F.lit(0.0))).over(Window.partitionBy("category").orderBy("month"))
+    up_to_now = Window.partitionBy("category").orderBy("month")
+    so_far = F.sum(F.coalesce("rise", F.lit(0.0))).over(up_to_now)
     return months.withColumn("price_index", 100 * F.exp(so_far)).select(
         "category",
         month_label("month").alias("month"),

@@ -106,7 +106,8 @@ def parse_receipts(
     ``more`` are further columns to take from the ``document``.
     """
     listed_items = _convert_items(F.col("document")[ITEM_LIST_KEY]).alias("listed_items")
-    return _convert(parse_documents(lines, RECEIPT_SHAPE), RECEIPT_FIELDS, mend, listed_items, *more)
+    documents = parse_documents(lines, RECEIPT_SHAPE)
+    return _convert(documents, RECEIPT_FIELDS, mend, listed_items, *more)
 
 
 PARSERS = {"users": parse_users, "brands": parse_brands, "receipts": parse_receipts}

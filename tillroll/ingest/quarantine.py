@@ -18,7 +18,7 @@ EXPORT = "export"
 def entries(parsed: Mapping[str, DataFrame]) -> Parts:
     """The rejected lines of staged exports, to be added to the quarantine.
 
-    An export is known by its content, so bringing it in again replaces its own entries and no others.
+    An export is known by its content, so bringing it in again replaces only its own entries.
     """
     rejected = union_all(
         normalize.rejected_lines({source: lines}).withColumn(EXPORT, _export_id(source, lines))

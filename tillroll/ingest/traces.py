@@ -32,9 +32,9 @@ def export_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             F.length("line_text").alias("line_length"),
         )
 
-    described = in_parallel(spark, lambda name: read_json_lines(spark, paths[name], describe), paths)
+    exports = in_parallel(spark, lambda name: read_json_lines(spark, paths[name], describe), paths)
     return union_all(
-        lines.select(F.lit(source).alias("source"), "*") for source, lines in described.items()
+        lines.select(F.lit(source).alias("source"), "*") for source, lines in exports.items()
     )
 
 
@@ -98,10 +98,11 @@ def converted_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 def defaulted_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that the load's items get as 0 only because their key is absent."""
     prices = [field for field in normalize.ITEM_FIELDS if field.conversion is json_values.AMOUNT]
-    absent = F.transform(
-        F.col("document")[ITEM_LIST_KEY],
-        lambda item: F.array_compact(F.array(*(F.when(item[p.key].isNull(), p.key) for p in prices))),
-    )
+
+    def absent_keys(item: Column) -> Column:
+        return F.array_compact(F.array(*(F.when(item[p.key].isNull(), p.key) for p in prices)))
+
+    absent = F.transform(F.col("document")[ITEM_LIST_KEY], absent_keys)
     lines = read_archived_lines(spark, data_dir, "receipts")
     sound = normalize.sound_lines(normalize.parse_receipts(lines, more=[absent.alias("absent")]))
     value = F.coalesce(*(F.when(F.col("field") == p.key, F.col(p.column)) for p in prices))

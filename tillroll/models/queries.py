@@ -22,6 +22,9 @@ from tillroll.sources.runs import new_run
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Tables
 
+# Fits to tables, saves what it fitted in a folder, and returns its predictions.
+Model = Callable[[Tables, str], DataFrame]
+
 
 def predict_receipt_rejection(
     spark: SparkSession, data_dir: str, target: str | None = None
@@ -72,7 +75,7 @@ def receipt_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_apply(
-    model: Callable[[Tables, str], DataFrame], spark: SparkSession, data_dir: str, target: str | None
+    model: Model, spark: SparkSession, data_dir: str, target: str | None
 ) -> DataFrame:
     with new_run(spark, target or scratch_folder(spark, model.__name__)) as folder:
         return model(read_tables(spark, data_dir), folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The pairs from two columns of distinct texts that one insertion, deletion or change turns equal.
+    """The pairs from two columns of distinct texts that differ by one character, at any place.
 
     Such texts are equal once both lose the character at one place, or the longer loses any. So the
     texts are joined on what is left of them, and every pair that meets is a match. A text meets no

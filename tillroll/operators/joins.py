@@ -18,7 +18,7 @@ MIN_SALTS = 32
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 
-# For each session, the hot keys of the tables that it has sampled. An outdated entry costs only speed.
+# The hot keys of the tables that each session has sampled. An outdated entry costs only speed.
 _HOT_KEYS: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, list[int]]]] = WeakKeyDictionary()
 MAX_REMEMBERED_SAMPLES = 256
 

@@ -32,8 +32,8 @@ def erase_users(spark: SparkSession, data_dir: str, user_ids: DataFrame, target:
     A raw line goes if it has a listed id, or the id of such a user's receipt, between two double
     quotes, valid JSON or not. The counts are returned, and recorded under ``_erasures``.
 
-    A run after a stop writes the tables that are missing. A run into a finished target confirms that
-    nothing is left to erase. For a further list, erase from that target into a new one.
+    A run after a stop writes the tables that are missing. A run into a finished target confirms
+    that nothing is left to erase. For a further list, erase from that target into a new one.
     """
     tables = read_tables(spark, data_dir)
     is_repeat = has_run(spark, f"{target}/{RECORDS}")

@@ -32,7 +32,8 @@ def record_history(export: Export, warehouse: Warehouse) -> None:
     with Intermediates() as scratch:
         parsed = normalize.stage_export(warehouse.spark, "receipts", export, scratch.table)
         key = ["receipt_id", "modify_date"]
-        incoming = _tracked(keep_last(receipt_versions(parsed).drop("listed_items"), key, "line_no"))
+        headers = receipt_versions(parsed).drop("listed_items")
+        incoming = _tracked(keep_last(headers, key, "line_no"))
         homes = warehouse.read(HISTORY).where("is_current").select("receipt_id", SCAN_MONTH)
         home = F.coalesce("home", F.min(SCAN_MONTH).over(Window.partitionBy("receipt_id")))
         incoming = scratch.table(
@@ -49,7 +50,7 @@ def record_history(export: Export, warehouse: Warehouse) -> None:
 
 
 def periods(versions: DataFrame) -> DataFrame:
-    """One row for each stretch of versions with the same values. A receipt has one version a day."""
+    """One row per stretch of versions with the same values. A receipt has one version a day."""
     by_date = Window.partitionBy("receipt_id").orderBy("modify_date")
     values = F.struct(*TRACKED)
     changed = versions.withColumn("same", values.eqNullSafe(F.lag(values).over(by_date)))

@@ -155,7 +155,8 @@ def append_exports_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the exports' rows with unseen keys to the published tables, and count added and all."""
     with trial_database(spark) as database, Intermediates() as scratch:
         publish.publish_to_catalog(read_tables(spark, data_dir), database)
-        staged = normalize.stage_exports(spark, read_archived_exports(spark, data_dir), scratch.table)
+        exports = read_archived_exports(spark, data_dir)
+        staged = normalize.stage_exports(spark, exports, scratch.table)
         rows = constraints.storable_rows(constraints.screen_rows(staged))
         counts = publish.append_to_catalog(Tables(rows.get), database)
         added = small_frame(spark, list(counts.items()), "table_name string, appended_rows bigint")

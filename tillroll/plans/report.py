@@ -93,8 +93,10 @@ def check_and_report(tables: Tables, target: str) -> DataFrame:
         return findings.unionByName(_write_answers(tables, folder))
 
 
-def merge_and_report(exports: Exports, warehouse: Warehouse, target: str | None = None) -> DataFrame:
-    """Merge exports as one change, write the new findings and report, and return their movements."""
+def merge_and_report(
+    exports: Exports, warehouse: Warehouse, target: str | None = None
+) -> DataFrame:
+    """Merge exports as one change, write the new findings and report, and tell what moved."""
     old = warehouse.tables()
     merge_exports(exports, warehouse)
     after = check_and_report(warehouse.tables(), target or report_folder(warehouse))
@@ -108,10 +110,10 @@ def movements(before: DataFrame, after: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct("figure", "brand_rank").alias(name))
 
-    presence = F.when(F.isnull("after"), "before").when(F.isnull("before"), "after").otherwise("both")
+    only = F.when(F.isnull("after"), "before").when(F.isnull("before"), "after")
     return join_on_groups(side(before, "before"), side(after, "after"), keys, "full").select(
         *keys,
-        presence.alias("presence"),
+        only.otherwise("both").alias("presence"),
         *(F.col(f"{name}.figure").alias(f"figure_{name}") for name in ("before", "after")),
         *(F.col(f"{name}.brand_rank").alias(f"rank_{name}") for name in ("before", "after")),
     )

@@ -58,8 +58,8 @@ def sql_checks(spark: SparkSession, tables: Tables, named_sql: Mapping[str, str]
 def read_findings(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The rows of each check that did not fail in the latest run under ``target``."""
     folder = latest_run(spark, target)
-    ran = spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/outcomes").where("outcome != 'failed'")
-    names = [row.check_name for row in ran.collect()]
+    outcomes = spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/outcomes").collect()
+    names = [row.check_name for row in outcomes if row.outcome != "failed"]
     return in_parallel(spark, lambda name: spark.read.parquet(_rows_folder(folder, name)), names)
 
 

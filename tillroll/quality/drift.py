@@ -35,13 +35,14 @@ TOTALS = ["old_values", "new_values", "old_nulls", "new_nulls"]
 def export_drift(stored: Tables, export: Export, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """For each watched column, both sides' values and nulls, their distance, and ``drifted``.
 
-    Numbers are compared by the Kolmogorov-Smirnov distance, the largest gap between the shares at or
-    below any value, and texts by total variation. NaN counts as null. A side without values gives no
-    distance and no drift.
+    Numbers are compared by the Kolmogorov-Smirnov distance, the largest gap between the shares at
+    or below any value, and texts by total variation. NaN counts as null. A side without values
+    gives no distance and no drift.
     """
     spark = stored.receipts.sparkSession
     with Intermediates() as scratch:
-        sound = normalize.sound_lines(normalize.stage_export(spark, "receipts", export, scratch.table))
+        parsed = normalize.stage_export(spark, "receipts", export, scratch.table)
+        sound = normalize.sound_lines(parsed)
         new = stored.replacing(receipts=sound, items=normalize.receipt_items(sound))
         counts = scratch.table(
             union_all([_cells(stored, is_new=False), _cells(new, is_new=True)])
@@ -50,11 +51,11 @@ def export_drift(stored: Tables, export: Export, max_distance: float = MAX_DISTA
         )
         has_value = F.isnotnull("number") | F.isnotnull("text")
         sums = [
-            sum_or_zero(F.when(wanted, F.col(side)))
-            for wanted in (has_value, ~has_value)
+            sum_or_zero(F.when(wanted, F.col(side))).alias(f"{side}_{kind}")
+            for kind, wanted in [("values", has_value), ("nulls", ~has_value)]
             for side in ("old", "new")
         ]
-        totals = scratch.table(counts.groupBy("column_name").agg(*sums).toDF("column_name", *TOTALS))
+        totals = scratch.table(counts.groupBy("column_name").agg(*sums))
         columns = [(table, column) for table, names in WATCHED.items() for column in names]
         drifted = F.coalesce(F.round("distance", 9) > max_distance, F.lit(False))
         return materialize(
@@ -68,7 +69,8 @@ def export_drift(stored: Tables, export: Export, max_distance: float = MAX_DISTA
 
 def _cells(tables: Tables, is_new: bool) -> DataFrame:
     def cell(name: str, data_type: str) -> Column:
-        number, text = (F.lit(None), F.col(name)) if data_type == "string" else (F.col(name), F.lit(None))
+        value, nothing = F.col(name), F.lit(None)
+        number, text = (nothing, value) if data_type == "string" else (value, nothing)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.nanvl(number.cast("double"), F.lit(None)).alias("number"),

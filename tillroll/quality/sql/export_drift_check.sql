@@ -2,8 +2,8 @@
 WITH headers AS (FROM receipts UNION ALL BY NAME FROM normalize_receipts),
 lines AS (FROM receipt_items UNION ALL BY NAME FROM explode_items),
 cells(table_name, column_name, line_no, number, text) AS (
-    SELECT 'receipts', 'points_earned', line_no, points_earned, NULL::TEXT FROM headers
-    UNION ALL SELECT 'receipts', 'bonus_points_earned', line_no, bonus_points_earned, NULL FROM headers
+    SELECT 'receipts', 'bonus_points_earned', line_no, bonus_points_earned, NULL::TEXT FROM headers
+    UNION ALL SELECT 'receipts', 'points_earned', line_no, points_earned, NULL FROM headers
     UNION ALL SELECT 'receipts', 'item_count', line_no, item_count, NULL FROM headers
     UNION ALL SELECT 'receipts', 'total_spent', line_no, total_spent, NULL FROM headers
     UNION ALL SELECT 'receipts', 'status', line_no, NULL, status FROM headers

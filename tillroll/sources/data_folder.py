@@ -35,7 +35,9 @@ def read_tables(spark: SparkSession, data_dir: str, *, as_found: bool = False) -
 def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where the files of one of those tables are."""
     warehouse = Warehouse(spark, data_dir)
-    return warehouse.folders(name) if warehouse.release() else [table_path(data_dir, STORED_NAMES[name])]
+    if warehouse.release():
+        return warehouse.folders(name)
+    return [table_path(data_dir, STORED_NAMES[name])]
 
 
 def table_path(data_dir: str, stored_name: str) -> str:

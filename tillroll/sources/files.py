@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_once(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write a Parquet folder unless it is already there. Readers see all of it or nothing."""
-    make_once(rows.sparkSession, path, lambda draft: rows.write.parquet(draft, partitionBy=split_by))
+    make_once(rows.sparkSession, path, partial(rows.write.parquet, partitionBy=split_by))
 
 
 def make_once(spark: SparkSession, path: str, make: Callable[[str], None]) -> None:

@@ -2,8 +2,8 @@
 
 Without a watermark, Spark's session window rewrites every session in every batch and sorts all
 scans of a user in one task. This job instead cuts time into slots as long as the gap. Scans in one
-slot are always in one session, so only the slots of a user are put in order, however many scans they
-hold. A batch reopens only the sessions within one gap of its scans, and reads only their weeks.
+slot are always in one session, so only the slots of a user are put in order, however many scans
+they hold. A batch reopens only the sessions within one gap of its scans and reads only their weeks.
 """
 
 from functools import reduce
@@ -63,7 +63,7 @@ class ScanSessions:
             slots = self._slots_of(reopened, margin=0).select("user_id", "slot")
             slots = scratch.table(slots.union(arrived.select("user_id", "slot")).distinct())
             nearby = self._scans.read().where(F.col("week").isin(self._weeks_of(slots)))
-            history = lookup(nearby, slots, ["user_id", "slot"], "left_semi", spread_by="receipt_id")
+            history = lookup(nearby, slots, slots.columns, "left_semi", spread_by="receipt_id")
             self.sessions.apply(batch_id, _sessions(history, self._gap_ms), removals=reopened)
 
     def _within_reach(self, sessions: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def scans_of(lines: DataFrame) -> DataFrame:
 
 
 def _covering_ranges(weeks: list[int]) -> list[tuple[int, int]]:
-    """``(first, last)`` ranges that hold all of these sorted weeks and leave out the widest gaps."""
+    """``(first, last)`` ranges that hold these sorted weeks and leave out the widest gaps."""
     gaps = [(before, after) for before, after in zip(weeks, weeks[1:]) if after > before + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
     edges = sorted([*weeks[:1], *(week for gap in widest for week in gap), *weeks[-1:]])
