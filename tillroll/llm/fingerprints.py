@@ -73,7 +73,9 @@ def compare_sketches(old: str, new: str) -> Column:
     def compare(pair: Column) -> Column:
         def retry(attempt: Column, width: Column) -> Column:
             wider = _subtract(_table(pair.old.digests, width), _table(pair.new.digests, width))
-            return F.when(F.size(attempt.cells) == 0, attempt).otherwise(_peel(wider, width))
+            too_narrow = ROWS * width < F.abs(F.size(pair.old.digests) - F.size(pair.new.digests))
+            needless = too_narrow | (F.size(attempt.cells) == 0)
+            return F.when(needless, attempt).otherwise(_peel(wider, width))
 
         def with_likeness(found: Column) -> Column:
             size = F.size(pair.old.digests)
