@@ -65,12 +65,15 @@ def test_an_adopted_table_changes_but_its_source_does_not(spark, warehouse, data
     assert_rows(read_tables(spark, source).users.select("user_id"), [("stored",)])
 
 
-def test_only_folders_that_no_kept_release_uses_are_stale(spark, warehouse):
+def test_only_folders_that_no_kept_release_uses_are_stale(spark, warehouse, stopped_before_release):
     warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
     replaced = warehouse.folders("a")
     warehouse.replace({"a": spark.range(2)})
     assert warehouse.stale_folders() == replaced
+    stopped_before_release(lambda: warehouse.replace({"b": spark.range(3)}))
     assert warehouse.stale_folders(keep_releases=5) == []
+    warehouse.replace({"b": spark.range(3)})
+    assert len(warehouse.stale_folders(keep_releases=5)) == 1
 
 
 def test_an_unknown_table_is_reported(warehouse):

@@ -144,6 +144,7 @@ class ReceiptMerge:
                 F.col("stored_age").isNull() | (age >= F.col("stored_age"))
             )
         )
+        self._old_months = distinct_values(self._winners, "stored_month") | {UNPLACED}
 
     def changes(self) -> DataFrame:
         change_type = F.when(F.col("stored_age").isNull(), "inserted").otherwise("updated")
@@ -156,21 +157,18 @@ class ReceiptMerge:
 
     def leaving(self) -> Tables:
         """The stored receipts and items that the winners displace."""
-        months = distinct_values(self._winners, "stored_month") | {UNPLACED}
         return self._tables.replacing(
-            **{name: self._stored(name, months, "left_semi") for name in SPLIT_TABLES}
+            **{name: self._stored(name, self._old_months, "left_semi") for name in SPLIT_TABLES}
         )
 
     def writes(self) -> dict[str, Parts]:
-        arriving, leaving, writes = self.arriving(), self._is_split and self.leaving(), {}
-        for name in SPLIT_TABLES:
-            columns = [*TABLES[name].column_names, SCAN_MONTH]
-            new, months = arriving[name].select(columns), None
-            if leaving:
-                months = distinct_values(new.unionByName(leaving[name]), SCAN_MONTH)
-            merged = new.unionByName(self._stored(name, months, "left_anti"))
-            writes[name] = Parts(merged, SCAN_MONTH, only=months)
-        return writes
+        return {name: self._merged(name) for name in SPLIT_TABLES}
+
+    def _merged(self, name: str) -> Parts:
+        new, months = self.arriving()[name].select(*TABLES[name].column_names, SCAN_MONTH), None
+        if self._is_split:
+            months = distinct_values(new.unionByName(self.leaving()[name]), SCAN_MONTH)
+        return Parts(new.unionByName(self._stored(name, months, "left_anti")), SCAN_MONTH, months)
 
     def _stored(self, name: str, months: set[str] | None, how: str) -> DataFrame:
         """A table's rows of these months, with their month, that do or do not meet a winner."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import sum_or_zero
 from tillroll.ingest import normalize
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import union_all
 from tillroll.operators.quantiles import banded_running_counts
 from tillroll.session import small_frame
 from tillroll.sources.exports import Export
@@ -87,7 +87,8 @@ def _cells(tables: Tables, is_new: bool) -> DataFrame:
 def _distances(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """A value's ``count`` is here the difference of its two shares, over a common denominator."""
     old_total, new_total = (F.col(name).cast("decimal(18, 0)") for name in TOTALS[:2])
-    gaps = lookup(counts, totals, "column_name", spread_by="text").select(
+    # The totals have one row per watched column.
+    gaps = counts.join(F.broadcast(totals), "column_name").select(
         "column_name",
         (old_total * new_total).alias("denominator"),
         "number",

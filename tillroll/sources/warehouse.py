@@ -81,13 +81,22 @@ class Warehouse:
         return self._paths(self._stored_table(name, release).folders)
 
     def stale_folders(self, keep_releases: int = 1) -> list[str]:
-        """The folders of earlier releases that the newest ones no longer use."""
+        """The folders that only older releases use, and those that stopped jobs left behind."""
+        newest = self.release()
         used = [
             {folder for table in self._stored_tables(release).values() for folder in table.folders}
-            for release in range(self.release(), 0, -1)
+            for release in range(newest, 0, -1)
         ]
         stale = set().union(*used[keep_releases:]).difference(*used[:keep_releases])
-        return self._paths(sorted(folder for folder in stale if ":" not in folder))
+        released = {"/".join(folder.split("/")[:2]) for folder in set().union(*used)}
+        abandoned = {
+            f"{name}/{attempt}"
+            for name in self._stored_tables(newest)
+            for attempt in files.list_names(self.spark, f"{self.root}/{name}")
+            # A folder for the next release may belong to a job that is still running.
+            if attempt < f"attempt={newest + 1:08d}"
+        } - released
+        return self._paths(sorted(folder for folder in stale | abandoned if ":" not in folder))
 
     def read(self, name: str, release: int | None = None) -> DataFrame:
         """A table as it is now, or as it was in an earlier release."""
