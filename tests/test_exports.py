@@ -1,17 +1,19 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, session_settings
 from tillroll.sources.exports import read_json_lines
 
 
-def test_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["500", "80"])
+def test_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_path, block_bytes):
     texts = ["" if number % 7 == 0 else f"é{number}" * (number % 9) for number in range(600)]
     path = tmp_path / "export.json"
     path.write_text("\n".join(texts), encoding="utf-8")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         assert_rows(read_json_lines(spark, str(path)), enumerate(texts, start=1))
 
 

@@ -6,6 +6,7 @@ functions pick the wanted rows from that result. All of it also works on streams
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,9 +106,8 @@ def parse_receipts(
 
     ``more`` are further columns to take from the ``document``.
     """
-    listed_items = _convert_items(F.col("document")[ITEM_LIST_KEY]).alias("listed_items")
     documents = parse_documents(lines, RECEIPT_SHAPE)
-    return _convert(documents, RECEIPT_FIELDS, mend, listed_items, *more)
+    return _convert(documents, RECEIPT_FIELDS, mend, _listed_items(), *more)
 
 
 PARSERS = {"users": parse_users, "brands": parse_brands, "receipts": parse_receipts}
@@ -208,12 +208,25 @@ def fill_numeric_nulls(rows: DataFrame) -> DataFrame:
 def _convert(
     documents: DataFrame, fields: Sequence[Field], mend: Mend | None, *more: Column
 ) -> DataFrame:
-    document = F.col("document")
     if mend:
-        mended = document
-        for field in fields:
-            mended = mended.withField(field.key, mend(field, document[field.key]))
-        documents = documents.withColumn("document", evaluate_once(mended))
+        documents = documents.withColumn("document", _mended_document(fields, mend))
+    readings, first_fault, results = _conversions(fields)
+    return documents.withColumns(readings).withColumn("field", first_fault).select(*results, *more)
+
+
+# The expressions below take thousands of calls into the JVM to build, so each is built once.
+@cache
+def _mended_document(fields: Sequence[Field], mend: Mend) -> Column:
+    document = mended = F.col("document")
+    for field in fields:
+        mended = mended.withField(field.key, mend(field, document[field.key]))
+    return evaluate_once(mended)
+
+
+@cache
+def _conversions(fields: Sequence[Field]) -> tuple[dict[str, Column], Column, list[Column]]:
+    """The reading of each member, the first key whose reading failed, and the parsed columns."""
+    document = F.col("document")
     readings = {column: conversion.read(document[key]) for key, column, conversion in fields}
     faults = [
         F.when(conversion.failed(F.col(column)), key)
@@ -226,21 +239,18 @@ def _convert(
         .when(document.isNull(), "not_object")
         .when(F.col("field").isNotNull(), "bad_field")
     )
-    return (
-        documents.withColumns(readings)
-        .withColumn("field", evaluate_once(first_fault))
-        .select(
-            "line_no",
-            reason.alias("reason"),
-            "field",
-            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            *(conversion.value(F.col(column)).alias(column) for _, column, conversion in fields),
-            *more,
-        )
-    )
+    results = [
+        F.col("line_no"),
+        reason.alias("reason"),
+        F.col("field"),
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        *(conversion.value(F.col(column)).alias(column) for _, column, conversion in fields),
+    ]
+    return readings, evaluate_once(first_fault), results
 
 
-def _convert_items(item_list: Column) -> Column:
+@cache
+def _listed_items() -> Column:
     def read(item: Column) -> Column:
         readings = [conversion.read(item[key]).alias(key) for key, _, conversion in ITEM_FIELDS]
         return F.when(item.isNotNull(), F.struct(*readings))
@@ -253,4 +263,5 @@ def _convert_items(item_list: Column) -> Column:
                 is_bad |= conversion.failed(item[key])
         return F.when(~is_bad, F.struct(*values))
 
-    return F.transform(F.transform(item_list, read), finish)
+    item_list = F.col("document")[ITEM_LIST_KEY]
+    return F.transform(F.transform(item_list, read), finish).alias("listed_items")

@@ -37,5 +37,5 @@ def fill(exports: Exports, warehouse: Warehouse) -> None:
 
 
 def _export_id(source: str, lines: DataFrame) -> Column:
-    content = F.bit_xor(F.xxhash64(*lines.drop("listed_items").columns))
-    return lines.select(F.concat(F.lit(f"{source}-"), F.hex(content))).scalar()
+    content = F.hex(F.bit_xor(F.xxhash64("*")))
+    return lines.drop("listed_items").select(F.concat(F.lit(f"{source}-"), content)).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import reads_little, spread_over_cores
+from tillroll.operators.sizing import spread_over_cores
 from tillroll.session import in_parallel
 from tillroll.sources.scratch import materialize
 
@@ -18,6 +18,8 @@ LINE_SCHEMA = "line_no bigint, line_text string"
 
 # A block's shift takes 16 bytes, so this lets a petabyte of text be numbered without a shuffle.
 MAX_SHIFT_BYTES = 128 << 20
+# The shifts of up to this many blocks become constants, which spares every reader a join.
+MAX_INLINED_SHIFTS = 100
 
 # Numbered lines, or the path of the JSON-lines files that hold them.
 Export = DataFrame | str
@@ -51,15 +53,17 @@ def read_json_lines(
         F.xxhash64("file", "start").alias("_block"),
         (last_line_no - F.col("last_row_id")).alias("_shift"),
     )
-    numbered = lookup(
-        staged.withColumn("_block", F.xxhash64("line_no.file", "line_no.start")),
-        shifts if reads_little(shifts) else stage(shifts),
-        "_block",
-        spread_by="line_no",
-        broadcast_up_to=MAX_SHIFT_BYTES,
-    )
+    placed = staged.withColumn("_block", F.xxhash64("line_no.file", "line_no.start"))
+    few = shifts.take(MAX_INLINED_SHIFTS + 1)
+    if len(few) <= MAX_INLINED_SHIFTS:
+        constants = F.create_map(*(F.lit(number) for row in few for number in row))
+        placed = placed.withColumn("_shift", constants.cast("map<bigint, bigint>")[F.col("_block")])
+    else:
+        placed = lookup(
+            placed, stage(shifts), "_block", spread_by="line_no", broadcast_up_to=MAX_SHIFT_BYTES
+        )
     line_no = F.col("line_no.row_id") + F.col("_shift")
-    return numbered.withColumn("line_no", line_no).select(staged.columns)
+    return placed.withColumn("line_no", line_no).select(staged.columns)
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.schema import SPLIT_TABLES, TABLES, UNPLACED
+from tillroll.schema import SCAN_MONTH, SPLIT_TABLES, TABLES, UNPLACED
 from tillroll.session import count_while, in_parallel, small_frame
 from tillroll.sources import files
 from tillroll.sources.tables import Tables
@@ -113,7 +113,7 @@ class Warehouse:
             return small_frame(self.spark, [], table.ddl)
         options = {"basePath": f"{self.root}/{name}"} if table.split_by else {}
         rows = self.spark.read.schema(table.ddl).options(**options).parquet(*self._paths(folders))
-        return rows.select(StructType.fromDDL(table.ddl).names)
+        return rows.select(StructType.fromDDL(table.ddl).names) if table.split_by else rows
 
     def tables(self, *, as_found: bool = False) -> Tables:
         """The tables of the current release, which they keep showing whatever is loaded later.
@@ -230,4 +230,4 @@ class Warehouse:
 
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     """How a core table is split is no part of what it holds."""
-    return rows.select(TABLES[name].column_names) if name in SPLIT_TABLES else rows
+    return rows.drop(SCAN_MONTH) if name in SPLIT_TABLES else rows
