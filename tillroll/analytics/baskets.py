@@ -15,6 +15,7 @@ from tillroll.operators.pagerank import pagerank
 from tillroll.operators.quantiles import median, running_counts
 from tillroll.operators.sizing import measured
 from tillroll.reports.purchases import brand_purchases
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
@@ -74,7 +75,7 @@ def frequent_sets(
     # The miner takes a share of its own input; half a basket less keeps rounding on the safe side.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
     # A partition holds the trees of its names in memory, so there should be many partitions.
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), "|").alias("names"),

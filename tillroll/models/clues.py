@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.session import shuffle_partitions
 
 # Every example has this clue. It decides, for the most common label, when no other can.
 FALLBACK_CLUE = ""
@@ -31,8 +32,9 @@ def predict(cases: DataFrame, key: str, path: str) -> DataFrame:
     is_fallback = F.col("clue") == FALLBACK_CLUE
     most_common = model.where(is_fallback).select(heaviest).scalar()
     # With the cases placed by key beforehand, their weights are added up where they arise.
+    placed = cases.repartition(shuffle_partitions(cases.sparkSession), key)
     return (
-        lookup(cases.repartition(key), model.where(~is_fallback), "clue", "left", spread_by=key)
+        lookup(placed, model.where(~is_fallback), "clue", "left", spread_by=key, keys_from=cases)
         .groupBy(key, "label")
         .agg(F.round(F.sum("weight"), 9).alias("weight"))
         .groupBy(key)

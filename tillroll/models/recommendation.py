@@ -12,6 +12,7 @@ from tillroll.models import evaluation
 from tillroll.operators.cooccurrence import cooccurrence_counts
 from tillroll.operators.joins import lookup
 from tillroll.reports.purchases import brand_purchases
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
@@ -85,9 +86,9 @@ def _votes(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
     user beforehand, the votes are added up where they arise and never shuffled.
     """
     to_itself = neighbours.select("bought_no", "bought_no", F.lit(0.0)).distinct()
-    by_user = purchases.repartition("user_id").withColumnRenamed("name_no", "bought_no")
+    by_user = purchases.repartition(shuffle_partitions(purchases.sparkSession), "user_id")
     votes = lookup(
-        by_user,
+        by_user.withColumnRenamed("name_no", "bought_no"),
         neighbours.union(to_itself),
         "bought_no",
         spread_by="user_id",

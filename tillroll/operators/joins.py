@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import fits_broadcast, reads_little
+from tillroll.session import shuffle_partitions
 
 # A key is hot if it would fill this much of a shuffle partition, so there are at most twice as many
 # hot keys as partitions. Each is split into pieces of an eighth of a partition or less.
@@ -81,7 +82,7 @@ def _hot_keys(hashes: DataFrame) -> dict[int, list[int]]:
 
     They come from a sample, which steers where rows go, never which rows are joined.
     """
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(hashes.sparkSession)
     remembered = _HOT_KEYS.setdefault(hashes.sparkSession, {})
     question = hashes.semanticHash(), partitions
     if (hot := remembered.get(question)) is not None:
