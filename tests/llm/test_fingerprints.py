@@ -15,7 +15,16 @@ def numbered(paragraphs) -> str:
 
 
 def paragraphs_of(text: str | None) -> set[str]:
-    return set((text or "").split("\n")) - {""}
+    found = set()
+    for rest in (text or "").split("\n"):
+        while rest:
+            end = 256
+            for within_mark in (False, True):
+                while end < len(rest) and (rest[end] in ".!?。！？") == within_mark:
+                    end += 1
+            found.add(rest[:end])
+            rest = rest[end:]
+    return found
 
 
 def digests(spark, paragraphs: set[str]) -> dict[str, int]:
@@ -44,6 +53,29 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     assert found[-1][0].width == 4096
 
 
+def test_long_paragraphs_are_cut_at_sentence_ends_and_lose_nothing(spark):
+    texts = ["a" * 255 + ".", "a. " * 85 + "b?! c\n\nd", "😀" * 256 + "。\r字", "no end " * 9_000]
+    expected = [texts[:1], ["a. " * 85 + "b?!", " c", "d"], ["😀" * 256 + "。", "\r字"], texts[3:]]
+    rows = small_frame(spark, [(text,) for text in [*texts, None]], "text string")
+    found = rows.select(fingerprints.paragraphs(F.col("text")))
+    assert [parts for (parts,) in found.collect()] == [*expected, []]
+
+
+def test_an_edit_to_a_text_without_breaks_leaves_the_rest_alike(spark):
+    old = " ".join(f"This is sentence {number}." for number in range(1_000))
+    new = old.replace("sentence 500.", "SENTENCE 500.")
+    versions = small_frame(spark, [(old, new)], "old string, new string")
+
+    def compared(**rule):
+        sketches = versions.withColumns({n: sketch(F.col(n), **rule) for n in versions.columns})
+        return sketches.select(compare_sketches("old", "new")).first()[0]
+
+    difference = compared()
+    assert len(difference.removed) == len(difference.added) == 1
+    assert difference.likeness > 0.95
+    assert compared(cut_after=None).likeness == 0
+
+
 def test_stored_fingerprints_alone_show_a_small_change_to_a_long_text(spark):
     old = numbered(range(20_000))
     pairs = [(old, numbered(range(2, 20_001))), (old, numbered(range(500, 20_000)))]

@@ -18,6 +18,10 @@ WIDTH = 16
 RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 20)]
 PEELING_PASSES = 24
 
+LONG_PARAGRAPH = 256
+# The marks that end a sentence, in their narrow and full-width forms.
+SENTENCE_ENDS = ".!?。！？"
+
 _SIGNED_DIGESTS = "array<struct<digest: bigint, sign: int>>"
 
 
@@ -35,11 +39,27 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def sketch(text: Column, separator: str = "\n") -> Column:
-    """``(digests, cells)``: the distinct paragraphs that are not empty, hashed, and their table."""
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
+def paragraphs(
+    text: Column, separator: str = "\n", cut_after: int | None = LONG_PARAGRAPH
+) -> Column:
+    """The paragraphs that are not empty, in order; none for a null text.
+
+    One that runs past ``cut_after`` characters ends with the sentence that it is then in, and the
+    rest is the next. So an edit to a text without breaks still leaves most of its digests as they
+    were. With ``None``, only ``separator`` ends a paragraph.
+    """
+    whole = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
+    if cut_after is None:
+        return whole
+    part = F.lit(f"(?s).{{1,{cut_after}}}+[^{SENTENCE_ENDS}]*+[{SENTENCE_ENDS}]*+")
+    return F.flatten(F.transform(whole, lambda each: F.regexp_extract_all(each, part, 0)))
+
+
+def sketch(text: Column, separator: str = "\n", cut_after: int | None = LONG_PARAGRAPH) -> Column:
+    """``(digests, cells)``: the distinct ``paragraphs``, hashed, and their table."""
+    hashed = F.transform(paragraphs(text, separator, cut_after), lambda each: F.xxhash64(each))
     return let(
-        F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph))),
+        F.array_distinct(hashed),
         lambda digests: F.struct(
             digests.alias("digests"), _table(digests, F.lit(WIDTH)).alias("cells")
         ),
