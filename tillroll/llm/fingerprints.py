@@ -15,7 +15,7 @@ from tillroll.llm.corpus import let, texts_of
 ROWS = 3
 # Cells in a row of a fingerprint: enough for some 30 differing paragraphs.
 WIDTH = 16
-RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 20)]
+ATTEMPTED_WIDTHS = [WIDTH * 4**attempt for attempt in range(20)]
 PEELING_PASSES = 24
 
 LONG_PARAGRAPH = 256
@@ -23,6 +23,7 @@ LONG_PARAGRAPH = 256
 SENTENCE_ENDS = ".!?。！？"
 
 _SIGNED_DIGESTS = "array<struct<digest: bigint, sign: int>>"
+_DIFFERENCE = "struct<removed: array<long>, added: array<long>, complete: boolean, width: long>"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def sketch(text: Column, separator: str = "\n", cut_after: int | None = LONG_PAR
     return let(
         F.array_distinct(hashed),
         lambda digests: F.struct(
-            digests.alias("digests"), _table(digests, F.lit(WIDTH)).alias("cells")
+            digests.alias("digests"), _add_up(_entries(digests, F.lit(WIDTH))).alias("cells")
         ),
     )
 
@@ -91,19 +92,22 @@ def compare_sketches(old: str, new: str) -> Column:
     """
 
     def compare(pair: Column) -> Column:
-        def retry(attempt: Column, width: Column) -> Column:
-            wider = _subtract(_table(pair.old.digests, width), _table(pair.new.digests, width))
+        def attempt(before: Column, width: Column) -> Column:
+            def cells(sketched: Column) -> Column:
+                wider = _entries(sketched.digests, width)
+                return F.when(width == WIDTH, sketched.cells).otherwise(wider)
+
+            found = _report(_peel(_subtract(cells(pair.old), cells(pair.new)), width))
             too_narrow = ROWS * width < F.abs(F.size(pair.old.digests) - F.size(pair.new.digests))
-            needless = too_narrow | (F.size(attempt.cells) == 0)
-            return F.when(needless, attempt).otherwise(_peel(wider, width))
+            return F.when(before.complete | too_narrow, before).otherwise(found)
 
         def with_likeness(found: Column) -> Column:
             size = F.size(pair.old.digests)
             likeness = F.try_divide(size - F.size(found.removed), size + F.size(found.added))
             return found.withField("likeness", F.coalesce(likeness, F.lit(1.0)))
 
-        first = _peel(_subtract(pair.old.cells, pair.new.cells), F.lit(WIDTH))
-        return let(_report(F.aggregate(F.lit(RETRY_WIDTHS), first, retry)), with_likeness)
+        untried = F.lit(None).cast(_DIFFERENCE)
+        return F.aggregate(F.lit(ATTEMPTED_WIDTHS), untried, attempt, with_likeness)
 
     return let(F.struct(F.col(old).alias("old"), F.col(new).alias("new")), compare)
 
@@ -120,8 +124,9 @@ def _cells_of(digest: Column, sign: Column, width: Column) -> Column:
     return F.array(*(_cell(index, sign, digest, F.hash(digest)) for index in indexes))
 
 
-def _table(digests: Column, width: Column) -> Column:
-    return _add_up(F.flatten(F.transform(digests, lambda d: _cells_of(d, F.lit(1), width))))
+def _entries(digests: Column, width: Column) -> Column:
+    """A table whose entries for the same cell are not yet added up."""
+    return F.flatten(F.transform(digests, lambda digest: _cells_of(digest, F.lit(1), width)))
 
 
 def _subtract(cells: Column, others: Column) -> Column:
