@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, session_settings, tuples
-from tillroll.operators import quantiles
+from tillroll.operators import quantiles, similarity
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import cooccurrence_counts
 from tillroll.operators.fingerprints import multiset_fingerprint
@@ -149,8 +149,22 @@ def test_pagerank_equals_the_matrix_iteration(spark, max_broadcast_nodes):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.8, 5), (0.5, 2)])
-def test_the_similarity_join_misses_no_pair(spark, threshold, min_size):
+def test_sets_too_large_for_one_sort_are_joined_exactly_at_the_threshold(shuffling_spark):
+    fifth = similarity.MAX_SORTED_TOKENS // 4
+    whole, least = 5 * fifth, 4 * fifth
+    # Only the first set is sorted band by band. The last is one token short of linking with it.
+    spans = [(1, 1, whole), (2, 1, least), (3, fifth + 2, whole)]
+    tokens = small_frame(shuffling_spark, spans, "id int, low int, high int").selectExpr(
+        "id", "0 AS block", "explode(sequence(low, high)) AS token"
+    )
+    assert_rows(similar_sets(tokens, 0.8, 5), [(1, 2, least, 0.8)])
+
+
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "max_sorted"), [(0.8, 5, 1000), (0.5, 2, 1000), (0.8, 5, 9)]
+)
+def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, min_size, max_sorted):
+    monkeypatch.setattr(similarity, "MAX_SORTED_TOKENS", max_sorted)
     pick = random.Random(5)
     sets = []
     for size in [2, 4, 5, 5, 6, 8, 9, 10, 15, 16, 20, 32, 39, 40, 41, 45, 50, 51, 120]:

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.fingerprints import multiset_fingerprint
 from tillroll.operators.joins import lookup
-from tillroll.operators.sizing import measured
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Intermediates, materialize
 
 # Small sets are the many, and need signatures of several tokens to be told apart. A set that may
 # miss more than MAX_WIDE_SLACK tokens would have too many of those, and is signed token by token.
 WIDE_SIGNATURE = 3
 MAX_WIDE_SLACK = 8
 
+# Tokens are ordered by band: a class of similar frequencies, cut by hash. A set of more tokens than
+# one task should sort is sorted band by band.
+CLASSES_PER_DOUBLING = 4
+BANDS_PER_CLASS = 4096
+MAX_SORTED_TOKENS = 1 << 16
+
 # Keeps float noise from moving a size across a whole number.
 EPSILON = 1e-9
 
@@ -33,37 +38,57 @@ def similar_sets(tokens: DataFrame, threshold: float, min_size: int) -> DataFram
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    tokens = materialize(tokens)
-    copies = materialize(
-        tokens.groupBy("id")
-        .agg(multiset_fingerprint(["block", "token"]).alias("set"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-    )
-    sets = copies.groupBy("set", "size").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    ordered = materialize(_rarest_first(tokens, sets.drop("copies")))
-
     width = max(1, min(WIDE_SIGNATURE, int(threshold * min_size)))
-    unequal = _verify(materialize(_candidates(ordered, threshold, width)), ordered, threshold)
-    equal = sets.where(F.col("copies") > 1).select(
-        F.col("set").alias("set_a"),
-        F.col("set").alias("set_b"),
-        F.col("size").alias("shared"),
-        F.lit(1.0).alias("similarity"),
-    )
-    return _name_copies(unequal.unionByName(equal), copies)
+    with Intermediates() as scratch:
+        tokens = scratch.table(tokens)
+        copies = materialize(
+            tokens.groupBy("id")
+            .agg(multiset_fingerprint(["block", "token"]).alias("set"), F.count("*").alias("size"))
+            .where(F.col("size") >= min_size)
+        )
+        sets = copies.groupBy("set", "size").agg(
+            F.min("id").alias("id"), F.count("*").alias("copies")
+        )
+        ordered = scratch.table(_rarest_first(tokens, sets.drop("copies"), scratch))
+        candidates = scratch.table(_candidates(ordered, threshold, width, scratch))
+        equal = sets.where(F.col("copies") > 1).select(
+            F.col("set").alias("set_a"),
+            F.col("set").alias("set_b"),
+            F.col("size").alias("shared"),
+            F.lit(1.0).alias("similarity"),
+        )
+        pairs = materialize(_verify(candidates, ordered, threshold).unionByName(equal))
+    return _name_copies(pairs, copies)
 
 
-def _rarest_first(tokens: DataFrame, sets: DataFrame) -> DataFrame:
-    """The tokens of one copy of each set, with their ``place`` in the order by frequency."""
-    frequencies = measured(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
-    rows = lookup(tokens, frequencies, "token", spread_by="id")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("frequency", "token"))
-    return lookup(rows, sets, "id", spread_by="token").select(
-        "set", "block", "size", "token", place.alias("place")
+def _rarest_first(tokens: DataFrame, sets: DataFrame, scratch: Intermediates) -> DataFrame:
+    """The tokens of one copy of each set, with their ``place`` in the order by frequency.
+
+    A large set is numbered within each band, and only its bands' sizes meet in one task.
+    """
+    rarity = F.floor(F.log2(F.count("*")) * CLASSES_PER_DOUBLING)
+    band = rarity * BANDS_PER_CLASS + F.pmod(F.xxhash64("token"), F.lit(BANDS_PER_CLASS))
+    bands = scratch.table(tokens.groupBy("token").agg(band.alias("band")))
+    banded = lookup(tokens, bands, "token", spread_by="id")
+
+    def members(chosen: DataFrame) -> DataFrame:
+        return lookup(banded, chosen, "id", spread_by="token", keys_from=tokens)
+
+    is_large = F.col("size") > MAX_SORTED_TOKENS
+    sizes = members(scratch.table(sets.where(is_large))).groupBy("id", "band").count()
+    before = F.sum("count").over(Window.partitionBy("id").orderBy("band")) - F.col("count")
+    starts = scratch.table(sizes.select("id", F.col("band").alias("part"), before.alias("before")))
+
+    rows = members(sets).withColumn("part", F.when(is_large, F.col("band")).otherwise(0))
+    within = F.row_number().over(Window.partitionBy("id", "part").orderBy("band", "token"))
+    return rows.join(starts, ["id", "part"], "left").select(
+        "set", "block", "size", "token", (F.coalesce("before", F.lit(0)) + within).alias("place")
     )
 
 
-def _candidates(ordered: DataFrame, threshold: float, width: int) -> DataFrame:
+def _candidates(
+    ordered: DataFrame, threshold: float, width: int, scratch: Intermediates
+) -> DataFrame:
     """Pairs of different sets that may qualify. Set a is the smaller one."""
     size = F.col("size")
     wide_up_to = MAX_WIDE_SLACK / max(1 - threshold, EPSILON)
@@ -72,7 +97,7 @@ def _candidates(ordered: DataFrame, threshold: float, width: int) -> DataFrame:
         signatures = _wide_signatures(ordered.where(wide), overlap_share, width).unionByName(
             _token_signatures(ordered.where(size > wide_up_to), overlap_share)
         )
-        return materialize(signatures.toDF("signature", f"set_{side}", f"size_{side}"))
+        return scratch.table(signatures.toDF("signature", f"set_{side}", f"size_{side}"))
 
     # The smaller set decides which kind of signature a pair meets on. It must also share more
     # of its own tokens than the larger one, so its prefix is shorter.
@@ -131,7 +156,7 @@ def _verify(candidates: DataFrame, ordered: DataFrame, threshold: float) -> Data
 def _name_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn qualifying pairs of sets into the pairs of ids that the result must list."""
     ids = copies.select("set", "id")
-    with_a = lookup(ids.toDF("set_a", "a"), materialize(pairs), "set_a", spread_by="a")
+    with_a = lookup(ids.toDF("set_a", "a"), pairs, "set_a", spread_by="a")
     with_both = lookup(with_a, ids.toDF("set_b", "b"), "set_b", spread_by="a")
     return with_both.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "similarity"
