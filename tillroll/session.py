@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -69,7 +70,10 @@ def in_parallel(
 ) -> dict[Key, Result]:
     """Run one Spark action per key side by side, so that small jobs do not idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
+        }
         return {key: future.result() for key, future in futures.items()}
 
 

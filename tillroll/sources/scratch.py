@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from tillroll.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path for the outputs of a job whose caller named no target."""
@@ -17,11 +22,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
-    return files.TemporaryFolder(spark, f"{_scratch_root(spark)}/intermediate")
+    """A folder that lasts until ``releasing_intermediates`` ends, or else the application."""
+    return _removed_later(_new_folder(spark))
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """When the block ends, remove the working tables that jobs have made in it.
+
+    A job's result may read such tables, so write or collect it within the block. An application
+    that runs job after job then needs no more space than its largest one. Blocks may be nested.
+    """
+    with ExitStack() as removals:
+        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a table that lasts as long as the application.
+    """Compute ``frame`` once, into a table in a ``temporary_folder``.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage of iterative jobs,
     lets each reader prune columns and tells the optimizer its true size.
@@ -43,7 +61,7 @@ class Intermediates:
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Like ``materialize``, for the length of the block."""
-        folder = temporary_folder(frame.sparkSession)
+        folder = _new_folder(frame.sparkSession)
         table = _written(frame, folder)
         self._folders[table] = folder
         return table
@@ -54,11 +72,21 @@ class Intermediates:
             self._folders.pop(table).remove()
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table of this block last as long as the application."""
-        del self._folders[table]
+        """Let a table of this block last as long as a materialized one."""
+        _removed_later(self._folders.pop(table))
         return table
 
 
+def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{_scratch_root(spark)}/intermediate")
+
+
+def _removed_later(folder: files.TemporaryFolder) -> files.TemporaryFolder:
+    if removals := _REMOVALS.get():
+        removals.callback(folder.remove)
+    return folder
+
+
 def _written(frame: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
     """Once the table is written, Spark may also drop the shuffle files that led to it."""
     spark, path = frame.sparkSession, f"{folder.path}/rows"
