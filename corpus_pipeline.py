@@ -11,7 +11,7 @@ from tillroll.llm.merge_dropout import encode_with_dropout
 from tillroll.llm.ordering import with_row_numbers
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import PIECE_MODEL, tiered_schedule
-from tillroll.sources.scratch import Intermediates
+from tillroll.sources.scratch import Intermediates, releasing_intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with Intermediates() as scratch:
         for _, stage in earlier:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            with releasing_intermediates():
+                docs = scratch.table(stage(spark, docs, sf_dir))
             scratch.release(*written)
             written = [docs]
         return last(spark, scratch.keep(docs), sf_dir)
