@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -7,6 +9,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, untidy
 from tests.support import tuples
 from tillroll.llm.corpus import tokenizer_file
 from tillroll.llm.queries import PIECE_MODEL
+from tillroll.sources.scratch import temporary_folder
 
 FOOTER = "Subscribe to our made-up newsletter"
 CLEAN = {n: prose(n, 200) for n in range(24)}
@@ -58,6 +61,16 @@ def test_the_mix_follows_the_weights_and_each_repeat_is_encoded_anew_in_order(ou
     assert len(set(mixed)) < len({tuple(ids) for _, _, ids in encoded}) == len(mixed)
 
 
+def test_a_run_gives_the_stages_rows_and_leaves_only_what_they_read(spark, outputs, tmp_path):
+    outputs["input"].write.parquet(str(tmp_path / "documents.parquet"))
+    working_space = Path(temporary_folder(spark).path).parent
+    before = set(working_space.iterdir())
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    left = {folder.name for folder in set(working_space.iterdir()) - before}
+    assert left == {Path(file).parents[1].name for file in encoded.inputFiles()}
+    assert sorted(tuples(encoded)) == sorted(tuples(outputs["sentencepiece"]))
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
