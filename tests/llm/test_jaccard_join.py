@@ -15,7 +15,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import assert_rows
-from tillroll.llm import signature_tree
+from tillroll.llm import jaccard_join, signature_tree
 from tillroll.llm.jaccard_join import similarity_classes
 from tillroll.llm.queries import near_duplicate_classes
 from tillroll.llm.signature_tree import Sets, similar_sets
@@ -100,6 +100,32 @@ def test_classes_equal_those_of_all_pairs_however_small_the_trees(shuffling_spar
     assert_rows(found, classes_by_all_pairs(texts, 5, Fraction(4, 5)))
 
 
+def test_a_crowd_of_near_copies_is_classed_without_pairing_all_its_trees(spark, monkeypatch):
+    page = words_of(prose("page", 60))
+    tail = [f"tail{n}" for n in range(20)]
+    texts = [
+        *(" ".join([*page, f"visitor{n}"]) for n in range(600)),
+        # These reach the crowd only through single members of it.
+        *(" ".join([*page, "visitor7", *tail[:size]]) for size in (14, 20)),
+        *(" ".join([*page, f"visitor{n}", *tail[6:]]) for n in range(100, 110)),
+        # These share the crowd's prefix tokens, but are just too far from it and from each other.
+        *(" ".join([*page, *(f"own{n}x{at}" for at in range(14))]) for n in range(6)),
+        *(prose("apart", 50), prose("apart", 51), *ODD_TEXTS),
+    ]
+    random.Random(1).shuffle(texts)
+    texts, traversed = sparsely_numbered(texts), []
+
+    def counted(pairs, trees, least, traverse=jaccard_join._traverse):
+        traversed.append(pairs.count())
+        return traverse(pairs, trees, least)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counted)
+    found = similarity_classes(untidy(spark, texts.items()), tree_tokens=2_560, count_links=False)
+    assert_rows(found, [row[:3] for row in classes_by_all_pairs(texts, 5, Fraction(4, 5))])
+    # The crowd fills 60 trees, which make 1,770 pairs.
+    assert len(traversed) == 2 and sum(traversed) < 400
+
+
 def test_the_sample_matches_its_definition(spark, sample_data):
     expected = defined_rows("near_duplicate_classes", sample_data)
     assert_rows(near_duplicate_classes(spark, sample_data), expected)

@@ -7,6 +7,9 @@
    sets' token bitmaps and the range of their sizes.
 4. Each pair of trees that is left, and each tree with itself, is traversed in a task. A task
    returns link counts and a spanning forest, never the pairs.
+
+Counting all links within a group of near copies is quadratic. Where only the classes are wanted,
+such a group is first connected along a few pairs of its trees, and the other pairs never meet.
 """
 
 from collections.abc import Iterator
@@ -34,17 +37,27 @@ ROOT_BITS = 4096
 # A prefix is long enough to hold one in this many of the tokens that a link needs. A longer one
 # costs more postings, and lets fewer documents through that only share a passage.
 PREFIX_WITNESS_RATE = 12
+# With more trees than this around one token, it pays to find out first which of them need not meet.
+CROWDED_GROVE = 32
+
+_LEAF = "size long, set_id long, copies long, tokens binary"
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tree_tokens: int = TREE_TOKENS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tree_tokens: int = TREE_TOKENS,
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every document.
 
     Two documents link if their ``shingle_sets`` have a Jaccard similarity of ``threshold`` or more.
     ``component_id`` is the lowest id that links lead to, and ``n_links`` the number of documents
     linked directly, copies included. A null or wordless text links with nothing. ``tree_tokens``
-    sizes the work of a task and does not change the result.
+    sizes the work of a task and does not change the result. Without ``count_links`` the classes
+    are the same, but there is no ``n_links``.
 
     Rows count as in ``unique_documents``; other columns are ignored, and an empty table gives no
     rows.
@@ -67,9 +80,13 @@ def similarity_classes(
         )
         planted = scratch.table(_plant(sets, tree_tokens, scratch))
         trees = scratch.table(_grow(planted, texts, shingle_words))
-        pairs = scratch.table(_hopeful_pairs(planted, trees, least))
-        links = scratch.table(_traverse(pairs, trees, least))
-        scratch.release(planted, trees, pairs)
+        with Intermediates() as search:
+            if count_links or planted.dropna(subset="neighbour").isEmpty():
+                pairs = search.table(_hopeful_pairs(_meetings(planted), trees, least))
+                links = scratch.table(_traverse(pairs, trees, least))
+            else:
+                links = scratch.table(_connecting_links(planted, trees, tree_tokens, least, search))
+        scratch.release(planted, trees)
 
         components = connected_components(links.select("set_id", "lowest"))
         degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("others"))
@@ -81,7 +98,7 @@ def similarity_classes(
                 (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
             )
         )
-        return materialize(
+        classified = materialize(
             lookup(summaries.drop("prefix"), classes, "digest", "left", spread_by="doc_id").select(
                 "doc_id",
                 "n_shingles",
@@ -89,13 +106,15 @@ def similarity_classes(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
             )
         )
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The document with the lowest id in each of the ``similarity_classes``, with all columns."""
-    firsts = similarity_classes(docs, shingle_words, threshold).where("doc_id = component_id")
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
+    firsts = classes.where("doc_id = component_id")
     docs = unique_documents(docs)
     return docs.join(beside_texts(firsts), docs["doc_id"] == firsts["doc_id"], "left_semi")
 
@@ -141,13 +160,71 @@ def _plant(sets: DataFrame, tree_tokens: int, scratch: Intermediates) -> DataFra
     suspects = scratch.table(
         grouped.join(sets.drop("digest", "prefix"), "set_id").where("size(shared) >= witnesses")
     )
-    weight = F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)))
-    groves = suspects.groupBy("grove").agg(F.ceil(weight / tree_tokens).alias("n_trees"))
-    large = scratch.table(groves.where("n_trees > 1"))
+    return _share_out(suspects, tree_tokens, scratch)
+
+
+def _share_out(sets: DataFrame, tree_tokens: int, scratch: Intermediates) -> DataFrame:
+    """Give each set a ``tree`` of its ``grove``, and in a crowded one that tree's ``neighbour``.
+
+    Neighbours join up a grove as parents do a binary heap, so none is named by many trees.
+    """
+    large = scratch.table(_larger_than_a_tree(sets, "grove", tree_tokens))
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("n_trees", F.lit(1)))
-    return lookup(suspects, large, "grove", "left", spread_by="set_id").select(
-        "set_id", "copies", F.xxhash64("grove", part).alias("tree"), "shared", "witnesses"
+    parent = F.when(F.col("n_trees") > CROWDED_GROVE, F.xxhash64("grove", F.shiftright(part, 1)))
+    return (
+        lookup(sets, large, "grove", "left", spread_by="set_id")
+        .withColumns({"tree": F.xxhash64("grove", part), "neighbour": parent})
+        .drop("n_trees")
+    )
+
+
+def _larger_than_a_tree(sets: DataFrame, key: str, tree_tokens: int) -> DataFrame:
+    weight = F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)))
+    return sets.groupBy(key).agg(F.ceil(weight / tree_tokens).alias("n_trees")).where("n_trees > 1")
+
+
+def _connecting_links(
+    planted: DataFrame, trees: DataFrame, tree_tokens: int, least: Fraction, scratch: Intermediates
+) -> DataFrame:
+    """Enough links to give the same components as all links do.
+
+    The trees of crowded groves first meet only their neighbours. A component that is then larger
+    than a tree becomes a ``stand``, with trees of its own. A link within a stand connects nothing
+    new, so only trees of different stands go on to meet. Any other tree is a stand by itself.
+    """
+    crowded = planted.dropna(subset="neighbour")
+    neighbours = scratch.table(crowded.select("tree", "neighbour").distinct())
+    felled, standing = (
+        lookup(trees, neighbours, "tree", how, spread_by="tree")
+        for how in ("left_semi", "left_anti")
     )
+    first_pairs = neighbours.where("tree != neighbour").toDF("light", "heavy")
+    first_links = scratch.table(_traverse(first_pairs, felled, least))
+
+    replanted = scratch.table(_replant(crowded, first_links, tree_tokens, scratch))
+    homes = beside_texts(replanted.select("set_id", "tree"))
+    regrown = scratch.table(_assemble(homes.join(felled.select(F.inline("leaves")), "set_id")))
+    forest = standing.unionByName(regrown)
+    sets = planted.where(F.isnull("neighbour")).unionByName(replanted, allowMissingColumns=True)
+    meetings = _meetings_across_stands(sets.withColumn("stand", F.coalesce("stand", "tree")))
+    pairs = scratch.table(_hopeful_pairs(meetings, forest, least))
+    return first_links.union(_traverse(pairs, forest, least))
+
+
+def _replant(
+    sets: DataFrame, links: DataFrame, tree_tokens: int, scratch: Intermediates
+) -> DataFrame:
+    """Move each large component to a grove of its own, its ``stand``, and close up the rest."""
+    components = connected_components(links.select("set_id", "lowest")).toDF("set_id", "component")
+    labelled = scratch.table(sets.join(components, "set_id", "left"))
+    large = scratch.table(_larger_than_a_tree(labelled, "component", tree_tokens))
+    moved = (
+        lookup(labelled, large, "component", "left", spread_by="set_id")
+        .withColumn("stand", F.when(F.isnotnull("n_trees"), F.xxhash64("component")))
+        .withColumn("grove", F.coalesce("stand", "grove"))
+        .drop("component", "n_trees")
+    )
+    return _share_out(scratch.table(moved), tree_tokens, scratch)
 
 
 def _grow(planted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -158,22 +235,27 @@ def _grow(planted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         sizes, tokens = [len(each) for each in sets], [each.tobytes() for each in sets]
         return [rows["tree"], sizes, rows["set_id"], rows["copies"], tokens]
 
+    homes = beside_texts(planted.select("set_id", "copies", "tree"))
+    members = homes.join(texts.toDF("set_id", "text"), "set_id")
+    return _assemble(map_texts(members, shingle, f"tree long, {_LEAF}"))
+
+
+def _assemble(leaves: DataFrame) -> DataFrame:
+    """Gather each tree's leaves, in order of size, under their root."""
+
     def sign(batch: pa.RecordBatch) -> Iterator[list]:
         for rows in slices(batch, batch["weight"].to_numpy(), TREE_TOKENS):
             yield [*rows.columns, *_root_bitmaps(rows["leaves"])]
 
-    members = beside_texts(planted.drop("shared")).join(texts.toDF("set_id", "text"), "set_id")
-    leaf = "size long, set_id long, copies long, tokens binary"
     trees = (
-        map_texts(members, shingle, f"tree long, {leaf}")
-        .groupBy("tree")
+        leaves.groupBy("tree")
         .agg(
             F.sum("size").alias("weight"),
             F.sort_array(F.collect_list(F.struct("size", "set_id", "copies", "tokens"))),
         )
         .toDF("tree", "weight", "leaves")
     )
-    columns = f"tree long, weight long, leaves array<struct<{leaf}>>, bits array<long>, slack long"
+    columns = f"tree long, weight long, leaves array<struct<{_LEAF}>>, bits array<long>, slack long"
     smallest, largest = F.array_min("leaves.size"), F.array_max("leaves.size")
     root = F.struct("weight", smallest.alias("smallest"), largest.alias("largest"), "bits", "slack")
     return map_batches(trees, sign, columns).select("tree", root.alias("root"), "leaves")
@@ -192,19 +274,38 @@ def _root_bitmaps(leaves: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
     return lists_of(words, np.arange(len(leaves) + 1) * (ROOT_BITS // 64)), slack
 
 
-def _hopeful_pairs(planted: DataFrame, trees: DataFrame, least: Fraction) -> DataFrame:
-    """``(light, heavy)``: trees that share enough prefix tokens and whose roots allow a link."""
-    tokens = (
-        planted.select("tree", F.explode("shared").alias("token"), "witnesses")
-        .groupBy("tree", "token")
-        .agg(F.min("witnesses"))
-    )
-    roots = trees.select("tree", "root")
-    pairs = (
+def _prefix_tokens(planted: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, each of their shared prefix tokens, and the fewest witnesses that its sets need."""
+    postings = planted.withColumn("token", F.explode("shared"))
+    return postings.groupBy(*keys, "token").agg(F.min("witnesses"))
+
+
+def _meetings(planted: DataFrame) -> DataFrame:
+    """A row for each prefix token that two trees, ``a`` and ``b``, have in common."""
+    tokens = _prefix_tokens(planted, "tree")
+    return (
         tokens.toDF("a", "token", "for_a")
         .join(tokens.toDF("b", "token", "for_b"), "token")
         .where("a < b")
-        .groupBy("a", "b")
+    )
+
+
+def _meetings_across_stands(planted: DataFrame) -> DataFrame:
+    """Like ``_meetings``, but the pairs within a stand are not even listed."""
+    tokens = _prefix_tokens(planted, "stand", "tree")
+    return (
+        tokens.toDF("own", "a", "token", "for_a")
+        .join(tokens.select("token", "stand").distinct(), "token")
+        .where("own < stand")
+        .join(tokens.toDF("stand", "b", "token", "for_b"), ["token", "stand"])
+    )
+
+
+def _hopeful_pairs(meetings: DataFrame, trees: DataFrame, least: Fraction) -> DataFrame:
+    """``(light, heavy)``: trees that share enough prefix tokens and whose roots allow a link."""
+    roots = trees.select("tree", "root")
+    pairs = (
+        meetings.groupBy("a", "b")
         .agg((F.count("*") >= F.min(F.greatest("for_a", "for_b"))).alias("enough"))
         .where("enough")
         .join(roots.toDF("a", "ours"), "a")
