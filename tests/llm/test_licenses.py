@@ -3,6 +3,8 @@ from hashlib import sha256
 from pathlib import Path
 from textwrap import fill, indent
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, untidy
 from tests.support import assert_rows, executed_plan
 from tillroll.llm import licenses
@@ -13,6 +15,7 @@ TEXTS = {
     path.stem: path.read_text(encoding="utf-8")
     for path in (Path(licenses.__file__).parent / "license_texts").iterdir()
 }
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_a_licence_is_known_in_any_layout_but_not_with_other_terms(shuffling_spark):
@@ -31,6 +34,25 @@ def test_a_licence_is_known_in_any_layout_but_not_with_other_terms(shuffling_spa
     assert_rows(found.select("doc_id", "text_license"), enumerate(name for name, _ in cases))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    identifiers = {
+        **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3")},
+        **{name: name for name in ("LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+        **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+        "Artistic": "Artistic-1.0-Perl",
+    }
+    cases = []
+    for name, identifier in identifiers.items():
+        text = (SYSTEM_LICENSES / name).read_text(encoding="utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(identifier, text), (identifier, indent(terms.upper(), "# "))]
+        cases.append((None, f"{terms}\nNo military use."))
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases))).collect()
+    assert [row.text_license for row in sorted(found)] == [identifier for identifier, _ in cases]
+    assert {row.digest for row in found if row.text_license} == licenses.LONG_TEXT_DIGESTS.keys()
+
+
 def test_notices_in_the_sample_are_found_without_python(spark, sample_data):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",

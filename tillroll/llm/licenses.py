@@ -70,6 +70,30 @@ NOTICE_SUBJECTS = ["work", "file", "code", "project", "software", "document"]
 NOTICE_VERBS = ["licensed", "released", "distributed", "available"]
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Digests of the long licences as Debian ships them. Where a licence has two, the second is of its
+# terms without the appendix on how to apply them.
+LONG_TEXT_DIGESTS = {
+    "6074c3536c43b739207170b87d1681477d0f07374ed3d862ba461334cce848e3": "Apache-2.0",
+    "f70a2718f78121f2da77cd6afbffffbd668d7c1fd36c85a3ef121e83cb5f48fe": "Apache-2.0",
+    "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702": "Artistic-1.0-Perl",
+    "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f": "CC0-1.0",
+    "94541e73869af10ab6bd68a29575eede324e54e7d5237e7386d12444f593af60": "GFDL-1.2",
+    "a92fdbaeafedd9cbeb812ebbded06ee07e3b1427c81cfc333e682109c594d826": "GFDL-1.3",
+    "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224": "GPL-1.0",
+    "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc": "GPL-1.0",
+    "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821": "GPL-2.0",
+    "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34": "GPL-2.0",
+    "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a": "GPL-3.0",
+    "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636": "GPL-3.0",
+    "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908": "LGPL-2.0",
+    "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260": "LGPL-2.0",
+    "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891": "LGPL-2.1",
+    "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4": "LGPL-2.1",
+    "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be": "LGPL-3.0",
+    "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6": "MPL-1.1",
+    "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d": "MPL-2.0",
+}
+
 # A copyright statement, once its line is canonical: (c) and the copyright sign are then "c".
 _COPYRIGHT_LINE = r"^(copyright (c\b|\d{4})|c (copyright )?\d{4}|all rights reserved$)"
 
@@ -80,18 +104,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     ``digest`` is the SHA-256 of the whole text without its case, punctuation, layout, copyright
     lines and variant spellings, and ``text_license`` the licence with that digest, if any.
     ``licenses`` lists that one and those whose text or notice is an entire line of the document.
-    ``catalog`` has ``(license, text)`` and defaults to ``known_licenses``; should it give one text
-    several names, ``text_license`` is the lowest.
+    ``catalog`` has ``(license, text)`` and defaults to ``known_licenses`` with the
+    ``LONG_TEXT_DIGESTS``; should it give one text several names, ``text_license`` is the lowest.
 
     A null or wordless text has the digest of nothing and no licence. Rows count as in
     ``unique_documents``; other columns are ignored, and an empty table gives no rows.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    entries = catalog.select("license", _canonical_lines(F.col("text")).alias("lines"))
-    # An entry of one line is a notice, which may itself be a copyright statement.
-    wording = F.when(F.size("lines") == 1, F.get("lines", 0)).otherwise(_body(F.col("lines")))
-    known = entries.where(wording != "").select(_digest(wording).alias("digest"), "license")
-
+    known = _built_in_digests(docs.sparkSession) if catalog is None else _digests_of(catalog)
     lines = texts_of(unique_documents(docs)).select(
         "doc_id", _canonical_lines(F.col("text")).alias("lines")
     )
@@ -128,6 +147,18 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license"), F.col("value").alias("text"))
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    long_texts = small_frame(spark, [*LONG_TEXT_DIGESTS.items()], "digest string, license string")
+    return _digests_of(known_licenses(spark)).union(long_texts)
+
+
+def _digests_of(catalog: DataFrame) -> DataFrame:
+    entries = catalog.select("license", _canonical_lines(F.col("text")).alias("lines"))
+    # An entry of one line is a notice, which may itself be a copyright statement.
+    wording = F.when(F.size("lines") == 1, F.get("lines", 0)).otherwise(_body(F.col("lines")))
+    return entries.where(wording != "").select(_digest(wording).alias("digest"), "license")
+
+
 def _names(identifier: str) -> list[str]:
     names = [identifier, f"{identifier} License", *NAMES[identifier]]
     return [*names, *(f"the {name}" for name in names)]
