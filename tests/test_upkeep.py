@@ -10,6 +10,7 @@ from tests.worked_example import FEB_01, FEB_10, JAN_15, document, receipt
 from tillroll.ingest.quarantine import REJECTED_LINES
 from tillroll.plans import erasure, history
 from tillroll.plans import queries as jobs
+from tillroll.reports.queries import top_brands_by_receipts
 from tillroll.session import small_frame
 from tillroll.sources import files
 
@@ -138,3 +139,16 @@ def test_no_file_holds_an_erased_row_even_after_a_stop(spark, data_folder, tmp_p
     assert_rows(erase(*listed), [(name, after, 0, after) for name, _, _, after in counts])
     with pytest.raises(erasure.TargetInUseError):
         erase("GONE")
+
+
+def test_reports_run_on_what_an_erasure_leaves(spark, data_folder, tmp_path):
+    folder = data_folder(
+        users=[{"user_id": "gone", "active": False}, {"user_id": "stays"}],
+        brands=[{"barcode": "1", "name": "Acorn"}],
+        receipts=[{"receipt_id": user_id, "user_id": user_id} for user_id in ("gone", "stays")],
+        items=[{"receipt_id": user_id, "barcode": "1"} for user_id in ("gone", "stays")],
+        raw_brands=[document("b")],
+    )
+    jobs.erase_users(spark, folder, target=str(tmp_path))
+    assert_rows(top_brands_by_receipts(spark, str(tmp_path)), [("Acorn", 1)])
+    assert len(pq.read_table(tmp_path / "raw_brands.parquet")) == 1

@@ -18,6 +18,9 @@ from tillroll.sources.exports import read_archived_lines
 from tillroll.sources.runs import has_run, new_run
 from tillroll.sources.scratch import Intermediates
 
+# These tables hold no personal data.
+CATALOG_TABLES = ("brands", "raw_brands")
+
 RECORDS = "_erasures"
 RECORD_SCHEMA = "table_name string, rows_before bigint, erased_rows bigint, rows_after bigint"
 
@@ -30,7 +33,8 @@ def erase_users(spark: SparkSession, data_dir: str, user_ids: DataFrame, target:
     """Write the five tables with personal data to ``target``, without the users of ``user_ids``.
 
     A raw line goes if it has a listed id, or the id of such a user's receipt, between two double
-    quotes, valid JSON or not. The counts are returned, and recorded under ``_erasures``.
+    quotes, valid JSON or not. The counts are returned, and recorded under ``_erasures``. The brand
+    catalog, if the folder has it, is carried over, so that loads and reports run on the target.
 
     A run after a stop writes the tables that are missing. A run into a finished target confirms
     that nothing is left to erase. For a further list, erase from that target into a new one.
@@ -62,6 +66,9 @@ def erase_users(spark: SparkSession, data_dir: str, user_ids: DataFrame, target:
             return name, before, before - after, after
 
         record = small_frame(spark, list(in_parallel(spark, erase, plans).values()), RECORD_SCHEMA)
+    for name in CATALOG_TABLES:
+        if files.exists(spark, source := table_path(data_dir, name)):
+            files.write_once(spark.read.parquet(source), table_path(target, name))
     with new_run(spark, f"{target}/{RECORDS}") as folder:
         record.coalesce(1).write.json(f"{folder}/counts")
     return record
