@@ -104,6 +104,60 @@ def test_each_language_rejects_what_lies_outside_its_own_band(shuffling_spark):
     assert_rows(verdicts, expected)
 
 
+def two_languages() -> list[tuple[str, str | None, bool]]:
+    """``(text, lang, is_good)`` for a large language and a small one, which has no name."""
+    chance = random.Random(2)
+
+    def junk() -> str:
+        # Made up for the test: random letters, in words long enough to surprise a tiny model.
+        return " ".join("".join(chance.choices(string.ascii_letters, k=16)) for _ in range(60))
+
+    good = [(prose(n, 200), "large") for n in range(166)]
+    good += [(prose(n, 200), None) for n in range(30)]
+    bad = [(junk(), lang) for lang in ("large", "large", None, None)]
+    return [(*case, True) for case in good] + [(*case, False) for case in bad]
+
+
+def verdicts_of(spark, cases: list[tuple]):
+    docs = documents(spark, [(n, *case[:2]) for n, case in enumerate(cases)])
+    return judge_quality(docs).toArrow().sort_by("doc_id").to_pydict()
+
+
+@pytest.fixture(scope="module")
+def without_copies(spark):
+    return verdicts_of(spark, two_languages())
+
+
+@pytest.mark.parametrize("lang", ["large", None])
+def test_copies_in_a_third_of_the_rows_change_no_score_and_no_band(spark, without_copies, lang):
+    cases = two_languages() + [(prose(0, 200), lang, True)] * 100
+    verdicts = verdicts_of(spark, cases)
+    assert verdicts["kept"] == [is_good for *_, is_good in cases]
+    for name in ("perplexity", "lowest", "highest"):
+        expected = [without_copies[name][cases.index(case)] for case in cases]
+        assert verdicts[name] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("lang", ["large", None])
+def test_near_copies_in_a_third_of_the_rows_change_no_verdict(spark, without_copies, lang):
+    words = prose(0, 200).split()
+    edited = [[*words[:n], prose(("edit", n), 2), *words[n + 1 :]] for n in range(0, 200, 2)]
+    cases = two_languages() + [(" ".join(copy), lang, True) for copy in edited]
+    verdicts = verdicts_of(spark, cases)
+    assert verdicts["kept"] == [is_good for *_, is_good in cases]
+    for name in ("lowest", "highest"):
+        expected = [math.log(bound) for bound in without_copies[name]]
+        assert list(map(math.log, verdicts[name][:200])) == pytest.approx(expected, rel=0.05)
+
+
+def test_far_apart_quartiles_do_not_open_the_band(spark):
+    # Made up for the test: a third of the texts have their words joined in pairs.
+    halves = [(prose((n, 0), 60).split(), prose((n, 1), 60).split()) for n in range(100)]
+    joined = [(" ".join(map("".join, zip(*pair))), "large", False) for pair in halves]
+    cases = two_languages() + joined
+    assert verdicts_of(spark, cases)["kept"] == [is_good for *_, is_good in cases]
+
+
 def test_the_sample_keeps_what_is_labelled_good(spark, sample_data):
     verdicts = quality_verdicts(spark, sample_data).toArrow()
     texts = sample_texts(sample_data)

@@ -45,13 +45,17 @@ class LanguageModels(NamedTuple):
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame, order: int = 4, shard_entries: int = SHARD_ENTRIES, weight: Column | float = 1
 ) -> LanguageModels:
-    """Count every n-gram of every row, by ``lang``. A null language is one like any other."""
+    """Count every n-gram of every row, by ``lang``. A null language is one like any other.
+
+    A row counts ``weight`` times. Totals are rounded, but an n-gram that occurs has at least 1.
+    """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}")
     with Intermediates() as scratch:
-        longest = scratch.table(_count(_by_language(docs), order))
+        texts = _by_language(docs, F.lit(weight).cast("double").alias("weight"))
+        longest = scratch.table(_count(texts, order))
         entries = scratch.table(_weights(scratch.table(_with_shorter_grams(longest, order))))
         n_shards = max(1, -(-entries.count() // shard_entries))
         own = F.pmod(F.pmod("language", F.lit(n_shards)) + F.col("route"), F.lit(n_shards))
@@ -81,15 +85,15 @@ def log_losses(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return materialize(losses.agg(F.sum("loss").alias("log_loss")))
 
 
-def _by_language(docs: DataFrame) -> DataFrame:
-    return texts_of(docs, F.xxhash64(F.col("lang").cast("string")).alias("language"))
+def _by_language(docs: DataFrame, *more: Column) -> DataFrame:
+    return texts_of(docs, F.xxhash64(F.col("lang").cast("string")).alias("language"), *more)
 
 
-def _languages(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    languages = batch["language"].to_numpy()
-    order = np.argsort(languages, kind="stable")
-    for rows in np.split(order, np.flatnonzero(run_heads(languages[order])))[1:]:
-        yield int(languages[rows[0]]), batch.take(rows)
+def _groups(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int | float, pa.RecordBatch]]:
+    values = batch[column].to_numpy()
+    order = np.argsort(values, kind="stable")
+    for rows in np.split(order, np.flatnonzero(run_heads(values[order])))[1:]:
+        yield values[rows[0]].item(), batch if len(rows) == len(batch) else batch.take(rows)
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +113,18 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(texts: DataFrame, order: int) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Iterator[list]:
-        for language, rows in _languages(batch):
-            grams = (_grams(part["text"], order)[0] for part in text_slices(rows, _SLICE_BYTES))
-            seen, counts = zip(*(np.unique(part, return_counts=True) for part in grams))
-            codes, distinct = pd.factorize(np.concatenate(seen))
-            totals = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
-            yield [np.full(len(distinct), language), distinct.astype(np.int64), totals]
+        for language, own in _groups(batch, "language"):
+            for weight, rows in _groups(own, "weight"):
+                grams = (_grams(part["text"], order)[0] for part in text_slices(rows, _SLICE_BYTES))
+                seen, counts = zip(*(np.unique(part, return_counts=True) for part in grams))
+                codes, distinct = pd.factorize(np.concatenate(seen))
+                totals = weight * np.bincount(codes, np.concatenate(counts))
+                yield [np.full(len(distinct), language), distinct.astype(np.int64), totals]
 
-    partial = map_batches(texts.drop("doc_id"), count, "language long, gram long, n long")
-    return partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    partial = map_batches(texts.drop("doc_id"), count, "language long, gram long, n double")
+    # The first rounding keeps the order of summing from deciding which way a half goes.
+    total = F.greatest(F.round(F.round(F.sum("n"), 6)).cast("long"), F.lit(1))
+    return partial.groupBy("language", "gram").agg(total.alias("n"))
 
 
 def _with_shorter_grams(longest: DataFrame, order: int) -> DataFrame:
@@ -216,7 +223,7 @@ def _score(texts: DataFrame, models: LanguageModels, shard: int, scratch: Interm
     shared = PerWorker(texts.sparkSession, _Shard, *(arrays or ()))
 
     def score(batch: pa.RecordBatch) -> Iterator[list]:
-        for language, rows in _languages(batch):
+        for language, rows in _groups(batch, "language"):
             for part in text_slices(rows, _SLICE_BYTES):
                 grams, offsets = _grams(part["text"], order)
                 codes, distinct = pd.factorize(grams, size_hint=1 << 15)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import sums
 from tillroll.llm.batches import bytes_of, map_texts
+from tillroll.llm.copies import copy_weights
 from tillroll.llm.corpus import beside_texts, texts_of, unique_documents
 from tillroll.llm.kneser_ney import LanguageModels, fit_language_models, log_losses
 from tillroll.llm.words import hash_words, in_words, window_hashes
@@ -35,28 +36,38 @@ def judge_quality(
     max_repeat_percent: int = 50,
     spreads: float = 4.0,
     min_ratio: float = 1.25,
+    max_ratio: float = 1.35,
 ) -> DataFrame:
     """``text_measures`` with ``base_failed``, ``perplexity``, ``lowest``, ``highest`` and ``kept``.
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. The others are kept if their perplexity lies
     in their language's band, ends included. The band is set on the entropy, the log of perplexity:
-    it may differ from their median by the ratio of their quartiles to the power of ``spreads``, and
-    in any case by ``min_ratio``. Without ``models``, these are counted from all of ``docs``.
+    it may differ from their median by the ratio of their quartiles to the power of ``spreads``, up
+    to ``max_ratio``, and in any case by ``min_ratio``. Without ``models``, these are counted from
+    ``docs``. Models and quartiles take each distinct text once, and large groups of near copies as
+    ``copy_weights`` says, so that copies can neither widen a band nor move it. Every row is scored.
 
     A null or empty text fails the base rules. A null language is one like any other, and one whose
     documents all fail has no band. Rows count as in ``unique_documents``; other columns are
     ignored, and an empty table gives no rows.
     """
-    docs = unique_documents(docs)
+    docs = texts_of(unique_documents(docs), F.col("lang"))
+    copies, weight = copy_weights(docs), F.coalesce("weight", F.lit(1.0))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "doc_id", "left").withColumn("weight", weight).where("weight > 0")
+
+    models = models or fit_language_models(distinct(docs), weight=F.col("weight"))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = materialize(
         text_measures(docs)
         .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
-        .join(log_losses(docs, models or fit_language_models(docs)), "doc_id")
+        .join(log_losses(docs, models), "doc_id")
         .withColumn("entropy", F.col("log_loss") / (F.col("n_terms") + 1))
     ).withColumn("language", F.struct("lang"))
-    bands = materialize(_bands(scored.where(~F.col("base_failed")), spreads, min_ratio))
+    passing = distinct(scored.where(~F.col("base_failed")))
+    bands = materialize(_bands(passing, spreads, min_ratio, max_ratio))
     usual = F.col("entropy").between(F.col("least"), F.col("most"))
     return lookup(scored, bands, "language", "left", spread_by="doc_id").select(
         *scored.drop("language", "log_loss", "entropy").columns,
@@ -128,10 +139,14 @@ def _words_in_repeats(windows: np.ndarray) -> int:
     return REPEAT_WINDOW + int(np.minimum(starts[1:] - starts[:-1], REPEAT_WINDOW).sum())
 
 
-def _bands(scored: DataFrame, spreads: float, min_ratio: float) -> DataFrame:
+def _bands(scored: DataFrame, spreads: float, min_ratio: float, max_ratio: float) -> DataFrame:
     # Rounding leaves a few thousand different values, so exact quartiles need little memory.
-    quartiles = F.percentile(F.round(F.log("entropy"), 3), [0.25, 0.5, 0.75])
-    reach = F.greatest(spreads * (quartiles[2] - quartiles[0]), F.lit(math.log(min_ratio)))
-    return scored.groupBy("language").agg(
+    level = F.round(F.log("entropy"), 3)
+    near_copies = scored.where("weight < 1").groupBy("language").agg(F.median(level))
+    levels = scored.where("weight = 1").select("language", level.alias("level")).union(near_copies)
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
+    reach = F.least(spreads * (quartiles[2] - quartiles[0]), F.lit(math.log(max_ratio)))
+    reach = F.greatest(reach, F.lit(math.log(min_ratio)))
+    return levels.groupBy("language").agg(
         F.exp(quartiles[1] - reach).alias("least"), F.exp(quartiles[1] + reach).alias("most")
     )
