@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql, tuples
-from tillroll.models import attribution, clues, forecast, lapse, queries, rejection
+from tests.support import assert_rows, executed_plan, run_sql, tuples
+from tillroll.models import attribution, clues, forecast, lapse, queries, recommendation, rejection
 from tillroll.models.evaluation import holdout_cutoff
 from tillroll.session import small_frame
 from tillroll.sources.data_folder import read_tables
@@ -185,6 +185,46 @@ def test_the_weakest_link_of_a_brand_can_decide_a_pick(spark, data_folder):
     assert_rows(picks, [(1, "niche", 25 / 12), (2, "popular", 0.0)])
 
 
+@pytest.mark.parametrize("links_per_block", [100, 10_000])
+def test_picks_add_up_all_links_without_a_row_per_vote(
+    spark, data_folder, monkeypatch, links_per_block
+):
+    pick = random.Random(5)
+    names = [f"brand {n}" for n in range(40)]
+    bought = {f"u{n}": set(pick.sample(names, pick.choice([1, 2, 4, 9]))) for n in range(60)}
+    receipts = [{"receipt_id": user, "user_id": user, "scanned_date": EARLY} for user in bought]
+    folder = data_folder(
+        brands=[{"barcode": name, "name": name} for name in names],
+        receipts=[*receipts, {"scanned_date": EARLY + timedelta(90)}],
+        items=[{"receipt_id": user, "barcode": name} for user in bought for name in bought[user]],
+    )
+    buyers = {name: {user for user in bought if name in bought[user]} for name in names}
+
+    def similarity(a: set, b: set) -> float:
+        return len(a & b) / (len(a) ** 0.5 * len(b) ** 0.5 + recommendation.SHRINKAGE)
+
+    expected = []
+    for user, own in bought.items():
+        scores = {
+            name: round(sum(similarity(buyers[name], buyers[voter]) for voter in own), 9)
+            for name in names
+            if buyers[name] and name not in own
+        }
+        best = sorted(scores, key=lambda name: (-scores[name], -len(buyers[name]), name))[:10]
+        expected += [(user, rank, name, scores[name]) for rank, name in enumerate(best, 1)]
+
+    plans = []
+
+    def materialize(frame, materialize=recommendation.materialize):
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(recommendation, "materialize", materialize)
+    monkeypatch.setattr(recommendation, "LINKS_PER_BLOCK", links_per_block)
+    assert_rows(queries.recommend_brands(spark, folder), expected)
+    assert plans and not any("Join [bought_no" in plan for plan in plans)
+
+
 def test_a_label_that_comes_second_on_every_clue_can_win(spark, tmp_path):
     seen = [(label, clue) for clue in "abc" for label in [*[clue.upper()] * 4, *["steady"] * 3]]
     seen += [("common", clues.FALLBACK_CLUE)] * 2 + [("A", clues.FALLBACK_CLUE)]

@@ -5,14 +5,18 @@ votes for all others, with their similarity. The model grows with the catalog an
 users, and unlike a factorization it never gathers a popular brand's buyers in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.models import evaluation
 from tillroll.operators.cooccurrence import cooccurrence_counts
 from tillroll.operators.joins import lookup
+from tillroll.operators.sizing import parts_for
 from tillroll.reports.purchases import brand_purchases
-from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
@@ -20,8 +24,9 @@ from tillroll.sources.warehouse import Warehouse
 PICKS = 10
 # Added to the cosine's denominator, so that brands with a handful of buyers do not look alike.
 SHRINKAGE = 10
-# Up to this size the links are broadcast, so that the many votes need no shuffle.
-MAX_BROADCAST_LINK_BYTES = 64 << 20
+# What a task scores at a time. Neither size changes the result.
+USERS_PER_SHARD = 50_000
+LINKS_PER_BLOCK = 2_000_000
 
 
 def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFrame:
@@ -43,9 +48,10 @@ def recommend_brands(tables: Tables, folder: str, picks: int = PICKS) -> DataFra
     names = model.read("names")
     numbered = lookup(bought, names, "name", spread_by="user_id")
     past, later = numbered.where("is_past"), numbered.where(~F.col("is_past"))
-    baseline = materialize(_most_popular_unbought(past, names.count(), picks))
+    lists = materialize(past.groupBy("user_id").agg(F.collect_list("name_no").alias("bought")))
+    baseline = _most_popular_unbought(lists, names.count(), picks)
     candidates = (
-        _best(_votes(past, model.read("neighbours")), picks)
+        _votes(lists, model.read("neighbours"), picks)
         .unionByName(baseline, allowMissingColumns=True)
         .groupBy("user_id", "name_no")
         .agg(F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
@@ -79,35 +85,73 @@ def _fit(purchases: DataFrame) -> dict[str, DataFrame]:
     return {"names": names, "neighbours": neighbours}
 
 
-def _votes(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """``(user_id, name_no, score)`` for the unbought neighbours of each user's brands.
+def _votes(lists: DataFrame, neighbours: DataFrame, picks: int) -> DataFrame:
+    """``(user_id, name_no, score)``: each user's best unbought brands in every block of names.
 
-    A link from each brand to itself marks it as bought. With that, and the purchases placed by
-    user beforehand, the votes are added up where they arise and never shuffled.
+    The scores are a matrix product, of who bought what with the similarities. Each shard of the
+    users meets each block of the names, with all links that lead into it. So a score is complete
+    where it arises, no vote becomes a row, and the best overall are among the best of the blocks.
     """
-    to_itself = neighbours.select("bought_no", "bought_no", F.lit(0.0)).distinct()
-    by_user = purchases.repartition(shuffle_partitions(purchases.sparkSession), "user_id")
-    votes = lookup(
-        by_user.withColumnRenamed("name_no", "bought_no"),
-        neighbours.union(to_itself),
-        "bought_no",
-        spread_by="user_id",
-        broadcast_up_to=MAX_BROADCAST_LINK_BYTES,
+    shards = parts_for(lists, USERS_PER_SHARD)
+    blocks = max(1, math.ceil(neighbours.count() / LINKS_PER_BLOCK))
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        tiled = rows.withColumn("tile", F.col("shard") * blocks + F.col("block"))
+        return tiled.repartitionById(shards * blocks, "tile").groupBy("tile")
+
+    users = lists.withColumn("shard", F.pmod(F.hash("user_id"), F.lit(shards)))
+    links = neighbours.groupBy("bought_no", (F.col("name_no") % blocks).alias("block")).agg(
+        F.collect_list(F.struct("name_no", "similarity")).alias("links")
     )
+    links = links.select("bought_no", "block", "links.name_no", "links.similarity")
     return (
-        votes.groupBy("user_id", "name_no")
-        .agg(
-            F.round(F.sum("similarity"), 9).alias("score"),
-            F.bool_and(F.col("name_no") != F.col("bought_no")).alias("is_unbought"),
+        by_tile(users.withColumn("block", each_of(blocks)))
+        .cogroup(by_tile(links.withColumn("shard", each_of(shards))))
+        .applyInArrow(
+            lambda shard, block: _score_tile(shard, block, picks),
+            "user_id string, name_no int, score double",
+        )
+    )
+
+
+def _score_tile(users: pa.Table, links: pa.Table, picks: int) -> pa.Table:
+    """Add up the links of each user's brands, and keep the best unbought, in ``_best``'s order."""
+    targets, similarities = (links[name].combine_chunks() for name in ("name_no", "similarity"))
+    names, columns = np.unique(targets.flatten().to_numpy(), return_inverse=True)
+    sources, ends = links["bought_no"].to_pylist(), np.cumsum(targets.value_lengths().to_numpy())
+    columns_of = dict(zip(sources, np.split(columns, ends)))
+    weights_of = dict(zip(sources, np.split(similarities.flatten().to_numpy(), ends)))
+    own_column = {name: column for column, name in enumerate(names.tolist())}
+
+    chosen = np.zeros((len(users), min(picks, len(names))), np.int32)
+    scores = np.zeros(chosen.shape)
+    for row, listed in enumerate(users["bought"]):
+        bought = np.sort(listed.values.to_numpy()).tolist()
+        if not (voters := [name for name in bought if name in columns_of]):
+            continue
+        sums = np.bincount(
+            np.concatenate([columns_of[name] for name in voters]),
+            np.concatenate([weights_of[name] for name in voters]),
+            len(names),
         )
-        .where("is_unbought")
-        .drop("is_unbought")
+        sums[[own_column[name] for name in bought if name in own_column]] = 0
+        voted = np.flatnonzero(sums)
+        rounded = sums[voted].round(9)
+        best = np.argsort(-rounded, kind="stable")[:picks]
+        chosen[row, : len(best)], scores[row, : len(best)] = names[voted[best]], rounded[best]
+    # Names are numbered from 1, so a 0 is a place that stayed empty.
+    filled = np.nonzero(chosen)
+    return pa.table(
+        [users["user_id"].take(filled[0]), chosen[filled], scores[filled]],
+        ["user_id", "name_no", "score"],
     )
 
 
-def _most_popular_unbought(purchases: DataFrame, name_count: int, picks: int) -> DataFrame:
+def _most_popular_unbought(lists: DataFrame, name_count: int, picks: int) -> DataFrame:
     """Each user's lowest unbought name numbers. A user's list is no longer than the catalog."""
-    lists = purchases.groupBy("user_id").agg(F.collect_list("name_no").alias("bought"))
     enough = F.sequence(F.lit(1), F.least(F.size("bought") + picks, F.lit(name_count)))
     unbought = F.slice(F.array_except(enough, "bought"), 1, picks)
     return lists.select("user_id", F.explode(unbought).alias("name_no"))
