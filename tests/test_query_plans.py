@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_matches_definition, executed_plan
 from tillroll.registry import all_queries
-from tillroll.reports import brands
+from tillroll.reports import brands, breakdowns
 from tillroll.sources.data_folder import read_tables
 
 QUERIES = all_queries()
@@ -75,6 +75,22 @@ def test_large_items_are_shuffled_once_for_the_join_and_the_distinct_count(spark
     assert sorted(shuffle_keys) == ["barcode, name", "name", "receipt_id", "receipt_id"]
 
 
+@pytest.mark.parametrize(("item_count", "tasks"), [(5_000_000, 10), (15_000_000, 30)])
+def test_the_rollup_sorts_more_items_in_more_tasks(spark, sample_data, item_count, tasks):
+    receipts = spark.range(item_count // 5).selectExpr("string(id) AS receipt_id")
+    items = spark.range(item_count).selectExpr(
+        "string(id) AS item_id",
+        "string(id div 5) AS receipt_id",
+        "string(id % 99) AS barcode",
+        "1.5D AS final_price",
+        "1 AS quantity_purchased",
+    )
+    tables = read_tables(spark, sample_data).replacing(receipts=receipts, items=items)
+    plan = re.sub(r"#\d+", "", executed_plan(breakdowns.category_spend_rollup(tables)))
+    assert set(re.findall(r"hashpartitioning\(receipt_id, (\d+)\)", plan)) == {str(tasks)}
+    assert "keys=[receipt_id, category" not in plan
+
+
 def test_large_tables_are_sampled_once_and_without_a_join(spark, data_folder, monkeypatch):
     folder = data_folder(
         users=[{"user_id": f"u{n}"} for n in range(0, 3000, 2)],

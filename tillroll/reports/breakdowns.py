@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scalars import fold, line_amount, sum_or_zero
 from tillroll.operators.ranking import keep_first, rank_within
+from tillroll.operators.sizing import parts_for
 from tillroll.reports.purchases import brand_purchases, with_catalog, with_receipts, with_users
 from tillroll.sources.tables import Tables
 
 CATALOG_LEVELS = ("category", "cpg_id", "name")
 BRANDS_PER_STATE = 3
+ITEMS_PER_SORT = 500_000
 
 
 def folded_brand_totals(tables: Tables) -> DataFrame:
@@ -36,12 +38,19 @@ def category_spend_rollup(tables: Tables) -> DataFrame:
     """
     entries = tables.brands.select("barcode", "brand_id", *CATALOG_LEVELS)
     catalog = keep_first(entries, "barcode", "brand_id").drop("brand_id")
-    lines = with_receipts(tables.items, tables.receipts.select("receipt_id"))
-    per_receipt = (
-        with_catalog(lines, catalog, keys_from=tables.items)
-        .groupBy("receipt_id", *CATALOG_LEVELS)
+
+    # Totals per barcode leave a receipt no more rows than the catalog has, however long it is.
+    items = tables.items
+    totalled = (
+        with_catalog(items, entries.select("barcode"), "left_semi")
+        .groupBy("receipt_id", "barcode")
         .agg(F.count("*").alias("item_rows"), sum_or_zero(line_amount()).alias("spend"))
     )
+    # Adaptive execution would size the tasks by these narrow rows, which the catalog then widens.
+    placed = totalled.repartition(parts_for(items, ITEMS_PER_SORT), "receipt_id")
+    receipts = tables.receipts.select("receipt_id")
+    lines = with_receipts(placed, receipts, keys_from=items, spread_by="barcode")
+    per_receipt = with_catalog(lines, catalog, keys_from=items, spread_by="receipt_id")
 
     # A distinct count in a rollup would shuffle every row once per depth. Marking a receipt's
     # first row in each group instead turns the counts into sums, which roll up cheaply.

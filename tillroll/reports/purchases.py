@@ -16,19 +16,28 @@ from tillroll.operators.sizing import fits_broadcast
 from tillroll.sources.tables import Tables
 
 
-def with_receipts(items: DataFrame, receipts: DataFrame) -> DataFrame:
+def with_receipts(
+    items: DataFrame,
+    receipts: DataFrame,
+    keys_from: DataFrame | None = None,
+    spread_by: str = "item_id",
+) -> DataFrame:
     """Items with the columns of their receipt. Items of no such receipt drop out."""
-    return lookup(items, receipts, "receipt_id", spread_by="item_id")
+    return lookup(items, receipts, "receipt_id", spread_by=spread_by, keys_from=keys_from)
 
 
 def with_catalog(
-    items: DataFrame, catalog: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
+    items: DataFrame,
+    catalog: DataFrame,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    spread_by: str = "item_id",
 ) -> DataFrame:
     """Items with the columns of each row of ``catalog`` that has their barcode.
 
     If ``items`` have been through a join, ``keys_from`` is the table that they came from.
     """
-    return lookup(items, catalog, "barcode", how, spread_by="item_id", keys_from=keys_from)
+    return lookup(items, catalog, "barcode", how, spread_by=spread_by, keys_from=keys_from)
 
 
 def with_users(receipts: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
