@@ -2,15 +2,17 @@
 
 import random
 import statistics
+import tracemalloc
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, session_settings, tuples
-from tillroll.operators import quantiles, similarity
+from tillroll.operators import cooccurrence, quantiles, similarity
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import cooccurrence_counts
 from tillroll.operators.fingerprints import multiset_fingerprint
@@ -130,6 +132,34 @@ def test_cooccurrence_counts_groups_of_every_size(spark):
     assert_rows(found, [(*pair, count) for pair, count in expected.items()])
 
 
+def test_cooccurrence_needs_no_more_memory_for_more_groups():
+    pick = random.Random(6)
+    baskets = [pick.sample("abcdefghijkl", 5) for _ in range(10_000)]
+    batch = pa.record_batch({"members": baskets})
+    once = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+
+    def peak_bytes(copies: int) -> int:
+        found = Counter()
+        tracemalloc.start()
+        for cells in cooccurrence._multiply(repeat(batch, copies)):
+            for *pair, count in zip(*cells.to_pydict().values()):
+                found[tuple(sorted(pair))] += count
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert found == {pair: copies * count for pair, count in once.items()}
+        return peak
+
+    few, many = peak_bytes(11), peak_bytes(41)
+    assert many < 1.2 * few
+
+
+def test_the_pairs_of_a_large_group_leave_in_small_batches():
+    group = pa.record_batch({"members": [[f"n{number}" for number in range(1000)]]})
+    sizes = [len(cells) for cells in cooccurrence._multiply(iter([group]))]
+    assert sum(sizes) == 1000 * 999 // 2
+    assert max(sizes) < cooccurrence.CELLS_PER_BATCH + 1000
+
+
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
 def test_pagerank_equals_the_matrix_iteration(spark, max_broadcast_nodes):
     pick = random.Random(4)

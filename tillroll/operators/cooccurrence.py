@@ -1,13 +1,21 @@
 """Co-occurrence counts as a sparse matrix product, summed over shards of the groups."""
 
-import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import parts_for
+
+Part = TypeVar("Part")
+
 ROWS_PER_SHARD = 2_000_000
+# What a Python worker gathers before it multiplies, and before it hands cells back to Spark.
+ROWS_PER_PRODUCT = 250_000
+CELLS_PER_BATCH = 20_000
 
 
 def cooccurrence_counts(
@@ -16,44 +24,67 @@ def cooccurrence_counts(
     """``(member_a, member_b, groups)``: how many groups hold both members, with a before b.
 
     ``memberships`` must be distinct and have no nulls, and its members are strings. Seen as a
-    0/1 matrix A of groups by members, the counts are the upper triangle of AᵀA. Each shard of
+    0/1 matrix A of groups by members, the counts are the upper triangle of AᵀA. Each run of
     whole groups computes its own product and emits only the cells that are not zero, so no row
     is ever made for a pair within a single group, and a member of most groups is no hot key.
+    Groups stream in and cells stream out, so a worker holds neither a shard nor its product.
     """
-
-    def multiply(shard: pa.Table) -> pa.Table:
-        encoded = shard[member].combine_chunks().dictionary_encode()
-        members, names = encoded.indices.to_numpy(), encoded.dictionary
-        groups = shard[group].combine_chunks().dictionary_encode().indices.to_numpy()
-
-        # The rows of A: the members of each group, side by side and in ascending order.
-        order = np.lexsort((members, groups))
-        members = members[order]
-        group_end = np.cumsum(np.bincount(groups))[groups[order]]
-        # The columns of A: the places at which each member occurs.
-        places = np.split(np.argsort(members), np.cumsum(np.bincount(members))[:-1])
-
-        cells = []
-        for code, found_at in enumerate(places):
-            # One row of AᵀA is the sum of what follows this member in each of its groups.
-            lengths = group_end[found_at] - found_at - 1
-            offsets = np.repeat(found_at + 1 - (np.cumsum(lengths) - lengths), lengths)
-            following = members[offsets + np.arange(len(offsets))]
-            partners, counts = np.unique(following, return_counts=True)
-            cells.append((np.full(len(partners), code), partners, counts))
-        left, right, counts = (np.concatenate(column) for column in zip(*cells))
-        return pa.table({"left": names.take(left), "right": names.take(right), "groups": counts})
-
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(memberships.count() / rows_per_shard))
     return (
-        memberships.select(group, member, F.pmod(F.hash(group), F.lit(shards)).alias("shard"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(multiply, "left string, right string, groups bigint")
+        memberships.repartition(parts_for(memberships, rows_per_shard), group)
+        .groupBy(group)
+        .agg(F.collect_list(member).alias("_members"))
+        .select("_members")
+        .mapInArrow(_multiply, "left string, right string, groups bigint")
         .groupBy(
             F.least("left", "right").alias("member_a"),
             F.greatest("left", "right").alias("member_b"),
         )
         .agg(F.sum("groups").alias("groups"))
     )
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From batches with a list of members per group to partial counts of their pairs."""
+    arrays = (batch.column(0) for batch in batches)
+    for run in _runs(arrays, lambda lists: len(lists.flatten()), ROWS_PER_PRODUCT):
+        lists = pa.concat_arrays(run)
+        encoded = lists.flatten().dictionary_encode()
+        names = encoded.dictionary
+        rows = _product_rows(encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
+        for cells in _runs(rows, lambda row: len(row[0]), CELLS_PER_BATCH):
+            left, right, counts = (np.concatenate(column) for column in zip(*cells))
+            yield pa.record_batch(
+                {"left": names.take(left), "right": names.take(right), "groups": counts}
+            )
+    pa.default_memory_pool().release_unused()
+
+
+def _product_rows(members: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+    """``(left, right, counts)`` for each row of the triangle, of groups laid end to end."""
+    # The rows of A: the members of each group, side by side and in ascending order.
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    members = members[np.lexsort((members, groups))]
+    group_end = np.cumsum(sizes)[groups]
+    # The columns of A: the places at which each member occurs.
+    places = np.split(np.argsort(members), np.cumsum(np.bincount(members))[:-1])
+
+    for code, found_at in enumerate(places):
+        # One row of AᵀA is the sum of what follows this member in each of its groups.
+        lengths = group_end[found_at] - found_at - 1
+        offsets = np.repeat(found_at + 1 - (np.cumsum(lengths) - lengths), lengths)
+        following = members[offsets + np.arange(len(offsets))]
+        partners, counts = np.unique(following, return_counts=True)
+        yield np.full(len(partners), code), partners, counts
+
+
+def _runs(parts: Iterable[Part], size: Callable[[Part], int], limit: int) -> Iterator[list[Part]]:
+    """All parts, in runs that end as soon as their sizes add up to ``limit``."""
+    run, total = [], 0
+    for part in parts:
+        run.append(part)
+        total += size(part)
+        if total >= limit:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
